@@ -1,0 +1,23 @@
+"""Glue between SQL expressions and the DataFrame API."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, computed by its SQL expression: for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def defined(**expressions: str) -> dict[str, Column]:
+    """The same as a mapping, for ``withColumns``."""
+    return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
+def computed_once(expression: str) -> str:
+    """The expression's own value, behind a one-row generator that filters cannot be pushed through.
+
+    Catalyst copies a column's definition into every filter that mentions it. That is a loss for a
+    costly expression, such as the split of a line.
+    """
+    return f"explode(array({expression}))"
