@@ -9,6 +9,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.plans import maintenance
 from tallyloom.plans.daily_run import RunFailed, run_day
 from tallyloom.plans.forecasts import jobs as forecasts
 from tallyloom.plans.ingest import jobs as ingest
@@ -18,14 +19,13 @@ from tallyloom.plans.series import jobs as series
 from tallyloom.plans.sketches import jobs as sketches
 from tallyloom.plans.upkeep import jobs as upkeep
 from tallyloom.session import session_builder
-from tallyloom.sources.tables import query_warehouse, superseded_folders
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming import feeds, files, messages
 
 # Each stream's feed and job.
 STREAMS = {
-    "stream_ingest_files": (feeds.csv_line_feed, files.ingest_files),
-    "stream_monthly_sales": (feeds.csv_line_feed, files.keep_monthly_sales),
+    "stream_ingest_files": (feeds.file_feed, files.ingest_files),
+    "stream_monthly_sales": (feeds.line_feed, files.keep_monthly_sales),
     "stream_ingest_messages": (feeds.message_feed, messages.ingest_messages),
     "stream_high_value_alerts": (feeds.message_feed, messages.alert_high_value),
     "stream_hourly_sales": (feeds.message_feed, messages.keep_hourly_sales),
@@ -58,8 +58,8 @@ def _jobs_of(module: ModuleType) -> list[Callable[..., DataFrame]]:
 BATCH_JOBS = {
     job.__name__: job
     for job in (
-        *(run_day, load_csv, land_csv, query_warehouse, superseded_folders),
-        *(job for module in (ingest, upkeep, reports, series, forecasts, sketches) for job in _jobs_of(module)),
+        *(run_day, load_csv, land_csv),
+        *(job for module in (ingest, upkeep, reports, series, forecasts, sketches, maintenance) for job in _jobs_of(module)),
     )
 }
 

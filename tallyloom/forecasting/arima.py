@@ -3,23 +3,41 @@
 A model is a trend and a yearly season with ARIMA(p,d,q) deviations from them. As in Hyndman and
 Khandakar (J. Stat. Software 27(3), 2008), a KPSS test sets d, and the p and q with the lowest AICc
 win. Every candidate of every series is a row of its own, and a model is a row of plain numbers from
-which SQL alone computes the forecast. Series come from ``operators.series.monthly_series``.
+which built-in functions compute the forecast. Series come from ``operators.series.monthly_series``.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyloom.forecasting.intervals import CONFIDENCE_LEVEL, HORIZON_MONTHS, horizon_steps, normal_score
 from tallyloom.forecasting.least_squares import SEASON, TERMS, fit_arma
 from tallyloom.forecasting.trend_and_season import with_trend_and_season
 from tallyloom.functions.arrays import collect_in_order, dot
-from tallyloom.functions.columns import defined, named
 from tallyloom.functions.numbers import finite
-from tallyloom.operators.large_groups import over
-
-# The orders (p, q) that are tried.
-CANDIDATE_ORDERS = ((0, 0), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2))
+from tallyloom.operators.series import by_month
+
+# Every p and q that add up to no more than this is tried, if the series has enough months for each.
+MAX_ORDER = 2
+MONTHS_PER_COEFFICIENT = 6
+
+# What a model row says about its fit.
+FIT_COLUMNS = (
+    "series_months",
+    "model_form",
+    "p",
+    "d",
+    "q",
+    "slope",
+    "ar1",
+    "ar2",
+    "ma1",
+    "ma2",
+    "residual_sd",
+    "log_likelihood",
+    "aicc",
+)
 
 # What a model row keeps, beside its coefficients, to continue its series. Arrays run newest first.
 STATE_COLUMNS = (
@@ -35,51 +53,64 @@ STATE_COLUMNS = (
 # The 1% critical value of the KPSS test for stationarity around a trend.
 _KPSS_LIMIT = 0.216
 
-_MONTHS_PER_COEFFICIENT = 6
 _AIRLINE_MIN_MONTHS = 2 * SEASON + 2
 
 
-def _newest(value: str, count: int) -> str:
-    return f"slice(reverse({collect_in_order(value, 'month_start')}), 1, {count})"
+def _newest(value: str, count: int) -> Column:
+    return F.slice(F.reverse(collect_in_order(value, "month_start")), 1, count)
 
 
 def _one_row_per_series(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each series' trend and season, the order ``d``, and the ``stationary`` deviations that remain."""
-    in_order = over(keys, "month_start")
+    in_order, deviation, months = by_month(keys), F.col("deviation"), F.count("*")
     # Bartlett's estimate of the long-run variance, from two lags.
-    neighbours = f"4 * lag(deviation, 1, 0D) {in_order} / 3 + 2 * lag(deviation, 2, 0D) {in_order} / 3"
-    wanders = f"sum(drifted * drifted) > {_KPSS_LIMIT}D * count(*) * sum(long_run_variance)"
-    season = """
-        CASE WHEN any(season_factor != 1) THEN 'multiplicative' WHEN any(season_offset != 0) THEN 'additive' END"""
+    neighbours = (4 * F.lag(deviation, 1, 0.0).over(in_order) + 2 * F.lag(deviation, 2, 0.0).over(in_order)) / 3
+    wanders = F.expr("sum(drifted * drifted)") > _KPSS_LIMIT * months * F.sum("long_run_variance")
+    has_factors, has_offsets = F.expr("any(season_factor != 1)"), F.expr("any(season_offset != 0)")
     return (
         with_trend_and_season(series, keys, value)
         .withColumns(
-            defined(
-                change=f"deviation - lag(deviation) {in_order}",
-                drifted=f"sum(deviation) {in_order}",
-                long_run_variance=f"deviation * (deviation + {neighbours})",
-            )
+            {
+                "change": deviation - F.lag(deviation).over(in_order),
+                "drifted": F.sum(deviation).over(in_order),
+                "long_run_variance": deviation * (deviation + neighbours),
+            }
         )
         .groupBy(*keys)
         .agg(
-            *named(
-                series_months="int(count(*))",
-                last_month="max(month_start)",
-                mean_square=f"avg(pow({value}, 2))",
-                shape_parameters="max(shape_parameters)",
-                slope="max(slope)",
-                last_trend="max_by(trend, month_start)",
-                season=season,
-                recent_factors=_newest("season_factor", SEASON),
-                recent_offsets=_newest("season_offset", SEASON),
-                recent_deviations=_newest("deviation", 3),
-                d=f"IF(count(*) >= {SEASON} AND {wanders}, 1, 0)",
-                deviations=collect_in_order("deviation", "month_start"),
-                changes=collect_in_order("change", "month_start"),
-            )
+            months.cast("int").alias("series_months"),
+            F.max("month_start").alias("last_month"),
+            F.avg(F.pow(value, 2)).alias("mean_square"),
+            F.max("shape_parameters").alias("shape_parameters"),
+            F.max("slope").alias("slope"),
+            F.max_by("trend", "month_start").alias("last_trend"),
+            F.when(has_factors, "multiplicative").when(has_offsets, "additive").alias("season"),
+            _newest("season_factor", SEASON).alias("recent_factors"),
+            _newest("season_offset", SEASON).alias("recent_offsets"),
+            _newest("deviation", MAX_ORDER + 1).alias("recent_deviations"),
+            ((months >= SEASON) & wanders).cast("int").alias("d"),
+            collect_in_order("deviation", "month_start").alias("deviations"),
+            collect_in_order("change", "month_start").alias("changes"),
         )
         .where("series_months > 0")
-        .withColumns(defined(stationary="IF(d = 1, changes, deviations)", fitted_months="series_months - d"))
+        .selectExpr("*", "IF(d = 1, changes, deviations) AS stationary", "series_months - d AS fitted_months")
+    )
+
+
+def _scored(fits: DataFrame) -> DataFrame:
+    # An exact fit would have an infinite likelihood; the floor lets the plainest exact fit win.
+    log_likelihood = "-fitted_months / 2 * (ln(2 * pi() * greatest(variance, 1e-18 * mean_square, 1e-300)) + 1)"
+    residual_sd = "sqrt(try_divide(squared_error, series_months - shape_parameters - p - q))"
+    return (
+        fits.withColumn("variance", F.expr("squared_error / fitted_months"))
+        .withColumns({"residual_sd": finite(F.expr(residual_sd)), "log_likelihood": finite(F.expr(log_likelihood))})
+        .selectExpr(
+            "*",
+            "2 * (p + q + 1) * try_divide(fitted_months, greatest(fitted_months - p - q - 2, 0)) AS penalty",
+            "penalty - 2 * log_likelihood AS aicc",
+            "format_string('ARIMA(%d,%d,%d)', p, d, q) AS orders",
+            "concat_ws(' + ', orders, IF(slope != 0, 'trend', NULL), season || ' season') AS model_form",
+        )
     )
 
 
@@ -89,32 +120,16 @@ def fit_candidates(series: DataFrame, keys: Sequence[str], value: str = "total_s
     ARIMA(0,d,0) is always among a series' candidates. It needs no solver and wins wherever the
     others cannot be scored, so no series is too short or too odd to get a model.
     """
-    orders = ", ".join(f"struct{order}" for order in CANDIDATE_ORDERS)
-    # An exact fit would have an infinite likelihood; the floor lets the plainest exact fit win.
-    variance = "greatest(squared_error / fitted_months, 1e-18 * mean_square, 1e-300)"
-    penalty = "2 * (p + q + 1) * fitted_months / nullif(greatest(fitted_months - p - q - 2, 0), 0)"
-    form = "concat_ws(' + ', format_string('ARIMA(%d,%d,%d)', p, d, q), IF(slope != 0, 'trend', NULL), season || ' season')"
-    return (
+    fits = (
         _one_row_per_series(series, keys, value)
-        .selectExpr("*", f"inline(array({orders})) AS (p, q)")
-        .where(f"fitted_months >= {_MONTHS_PER_COEFFICIENT} * (p + q)")
-        .withColumn("fit", fit_arma("stationary", "array(p > 0, p > 1, q > 0, q > 1, false)"))
-        .selectExpr("*", "fit.*")
-        .withColumns(
-            defined(
-                residual_sd=finite("sqrt(try_divide(squared_error, series_months - shape_parameters - p - q))"),
-                log_likelihood=finite(f"-fitted_months / 2 * (ln(2 * pi() * {variance}) + 1)"),
-            )
-        )
-        .withColumns(defined(model_form=form, aicc=f"{penalty} - 2 * log_likelihood"))
-        .selectExpr(
-            *keys,
-            *("series_months", "model_form", "p", "d", "q", "slope", "ar1", "ar2", "ma1", "ma2"),
-            *("residual_sd", "log_likelihood", "aicc"),
-            f"row_number() {over(keys, 'aicc NULLS LAST, p + q, q')} AS aicc_rank",
-            *STATE_COLUMNS,
-        )
+        .withColumn("p", F.explode(F.sequence(F.lit(0), F.lit(MAX_ORDER))))
+        .withColumn("q", F.explode(F.sequence(F.lit(0), MAX_ORDER - F.col("p"))))
+        .where(F.col("fitted_months") >= MONTHS_PER_COEFFICIENT * F.expr("p + q"))
+        .withColumn("fit", fit_arma(F.col("stationary"), F.expr("array(p > 0, p > 1, q > 0, q > 1, false)")))
+        .select("*", "fit.*")
     )
+    best_first = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("aicc"), F.expr("p + q"), "q")
+    return _scored(fits).select(*keys, *FIT_COLUMNS, F.row_number().over(best_first).alias("aicc_rank"), *STATE_COLUMNS)
 
 
 def fit_models(series: DataFrame, keys: Sequence[str], value: str = "total_sales") -> DataFrame:
@@ -122,12 +137,25 @@ def fit_models(series: DataFrame, keys: Sequence[str], value: str = "total_sales
     return fit_candidates(series, keys, value).where("aicc_rank = 1").drop("aicc_rank")
 
 
-def _continued(start: str, errors: str, steps: str) -> str:
-    """SQL for the deviations that follow ``start`` and ``errors`` if no new error occurs, oldest first."""
-    from_deviations = dot("array(ar1 + d, ar2 - d * ar1, -d * ar2)", "path")
-    from_errors = dot("slice(array(ma1, ma2), step, 2)", errors)
-    path = f"aggregate({steps}, {start}, (path, step) -> concat(array({from_deviations} + {from_errors}), path))"
-    return f"reverse(slice({path}, 1, size({steps})))"
+def _continued(deviations: Column, errors: Column, steps: Column) -> Column:
+    """The deviations that follow the given ones and their errors if no new error occurs, oldest first."""
+    on_deviations, on_errors = F.expr("array(ar1 + d, ar2 - d * ar1, -d * ar2)"), F.array("ma1", "ma2")
+
+    def prepend_next(path: Column, step: Column) -> Column:
+        following = dot(on_deviations, path) + dot(F.slice(on_errors, step, MAX_ORDER), errors)
+        return F.concat(F.array(following), path)
+
+    return F.reverse(F.slice(F.aggregate(steps, deviations, prepend_next), 1, F.size(steps)))
+
+
+def _in_season(recent: str, step: Column, neutral: float) -> Column:
+    return F.coalesce(F.get(recent, F.pmod(-step, F.lit(SEASON))), F.lit(neutral))
+
+
+def _standard_error(step: Column) -> Column:
+    echoes = F.slice("echoes", 1, step)
+    spread = F.sqrt(dot(echoes, echoes) + F.expr("shape_parameters / series_months"))
+    return _in_season("recent_factors", step, 1.0) * F.col("residual_sd") * spread
 
 
 def forecast(
@@ -141,57 +169,49 @@ def forecast(
     The standard error allows for the estimated trend and season. It never falls as the step grows,
     also where a quiet month of a multiplicative season follows a busy one.
     """
-    steps, score = horizon_steps(horizon), normal_score(confidence_level)
-    factor = f"coalesce(get(recent_factors, pmod(-step, {SEASON})), 1D)"
-    offset = f"coalesce(get(recent_offsets, pmod(-step, {SEASON})), 0D)"
-    value = f"(last_trend + slope * step + ahead) * {factor} + {offset}"
-    # How much of one error is still felt in each later month.
-    echoes = f"concat(array(1D), {_continued('array(1D)', 'array(1D)', steps)})"
-    error = f"{factor} * residual_sd * sqrt({dot('slice(echoes, 1, step)', 'echoes')} + shape_parameters / series_months)"
+    steps, step = horizon_steps(horizon), F.col("horizon_step")
+    one_error = F.array(F.lit(1.0))
+    level = F.expr("last_trend + slope * horizon_step + element_at(ahead, horizon_step)")
+    value = level * _in_season("recent_factors", step, 1.0) + _in_season("recent_offsets", step, 0.0)
+    error = F.array_max(F.slice("errors", 1, step))
+    reach = normal_score(confidence_level) * error
     return (
-        models.withColumns(defined(echoes=echoes, ahead=_continued("recent_deviations", "recent_errors", steps)))
-        .withColumns(defined(errors=f"transform({steps}, step -> {error})"))
-        .selectExpr("* EXCEPT (ahead)", f"inline(arrays_zip({steps}, ahead)) AS (step, ahead)")
-        .selectExpr(
+        models.withColumn("ahead", _continued(F.col("recent_deviations"), F.col("recent_errors"), steps))
+        # How much of one error is still felt in each later month.
+        .withColumn("echoes", F.concat(one_error, _continued(one_error, one_error, steps)))
+        .withColumn("errors", F.transform(steps, _standard_error))
+        .withColumn("horizon_step", F.explode(steps))
+        .select(
             *keep,
-            "add_months(last_month, step) AS forecast_month",
-            "step AS horizon_step",
-            f"{value} AS forecast_value",
-            "array_max(slice(errors, 1, step)) AS standard_error",
-            f"{float(confidence_level)}D AS confidence_level",
-        )
-        .withColumns(
-            defined(
-                interval_lower=f"forecast_value - {score}D * standard_error",
-                interval_upper=f"forecast_value + {score}D * standard_error",
-            )
+            F.add_months("last_month", step).alias("forecast_month"),
+            step,
+            value.alias("forecast_value"),
+            error.alias("standard_error"),
+            F.lit(float(confidence_level)).alias("confidence_level"),
+            (value - reach).alias("interval_lower"),
+            (value + reach).alias("interval_upper"),
         )
     )
 
 
 def fit_airline(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """ARIMA(0,1,1)(0,1,1)[12] for every series of 26 months or more, with its one-step ``next_value``."""
-    lagged = {lag: f"lag(y, {lag}) {over(keys, 'month_start')}" for lag in (1, SEASON, SEASON + 1)}
-    from_values = f"recent[0] + recent[{SEASON - 1}] - recent[{SEASON}]"
-    from_errors = f"ma * errors[0] + seasonal_ma * (errors[{SEASON - 1}] + ma * errors[{SEASON}])"
-    free_terms = f"array{tuple(term in ('ma1', 'seasonal_ma') for term in TERMS)}"
+    before = {lag: F.lag("y", lag).over(by_month(keys)) for lag in (1, SEASON, SEASON + 1)}
+    free_terms = F.lit([term in ("ma1", "seasonal_ma") for term in TERMS])
+    from_values = F.expr("recent[0] + recent[11] - recent[12]")
+    from_errors = F.expr("ma1 * recent_errors[0] + seasonal_ma * (recent_errors[11] + ma1 * recent_errors[12])")
     return (
-        series.withColumns(defined(y=f"double({value})"))
-        .withColumns(defined(w=f"y - {lagged[1]} - {lagged[SEASON]} + {lagged[SEASON + 1]}"))
+        series.withColumn("y", F.col(value).cast("double"))
+        .withColumn("differenced", F.col("y") - before[1] - before[SEASON] + before[SEASON + 1])
         .groupBy(*keys)
         .agg(
-            *named(
-                series_months="int(count(*))",
-                recent=_newest("y", SEASON + 1),
-                stationary=collect_in_order("w", "month_start"),
-            )
-        )
-        .where(f"series_months >= {_AIRLINE_MIN_MONTHS}")
-        .withColumn("fit", fit_arma("stationary", free_terms, scan_moving_averages=True))
-        .withColumns(defined(ma="fit.ma1", seasonal_ma="fit.seasonal_ma", errors="fit.recent_errors"))
-        .selectExpr(
-            *keys,
-            *("series_months", "ma", "seasonal_ma", "fit.squared_error"),
-            f"{from_values} + {from_errors} AS next_value",
+            F.count("*").cast("int").alias("series_months"),
+            _newest("y", SEASON + 1).alias("recent"),
+            collect_in_order("differenced", "month_start").alias("stationary"),
         )
+        .where(F.col("series_months") >= _AIRLINE_MIN_MONTHS)
+        .withColumn("fit", fit_arma(F.col("stationary"), free_terms, scan_moving_averages=True))
+        .select("*", "fit.*")
+        .withColumns({"ma": F.col("ma1"), "next_value": from_values + from_errors})
+        .select(*keys, "series_months", "ma", "seasonal_ma", "squared_error", "next_value")
     )

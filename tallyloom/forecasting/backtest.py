@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyloom.forecasting.arima import fit_models, forecast
 from tallyloom.forecasting.intervals import HORIZON_MONTHS
-from tallyloom.functions.columns import defined, named
-from tallyloom.operators.large_groups import over
+from tallyloom.operators.series import by_month
 
 
 def backtest(
@@ -21,46 +21,50 @@ def backtest(
 
     Each series cut at each origin is a series of its own, so one pass trains all of them.
     """
-    origins = ", ".join(f"add_months(last_month, -{int(months)})" for months in months_back)
+    origins = F.array(*(F.add_months("last_month", -months) for months in months_back))
+    cut = (*keys, "origin_month")
     known_by_origin = (
-        series.withColumns(defined(last_month=f"max(month_start) {over(keys)}"))
-        .selectExpr(*keys, "month_start", "total_sales", f"explode(array({origins})) AS origin_month")
+        series.withColumn("last_month", F.max("month_start").over(Window.partitionBy(*keys)))
+        .withColumn("origin_month", F.explode(origins))
         .where("month_start <= origin_month")
+        .select(*cut, "month_start", "total_sales")
     )
-    cut = (*keys, "origin_month")
-    models = fit_models(known_by_origin, cut).where(f"series_months >= {int(min_months)}")
+    models = fit_models(known_by_origin, cut).where(F.col("series_months") >= min_months)
     outcomes = series.select(
         *keys,
-        *named(
-            forecast_month="month_start",
-            actual_sales="total_sales",
-            baseline_sales=f"lag(total_sales, 12) {over(keys, 'month_start')}",
-        ),
+        F.col("month_start").alias("forecast_month"),
+        F.col("total_sales").alias("actual_sales"),
+        F.lag("total_sales", 12).over(by_month(keys)).alias("baseline_sales"),
     )
     return (
         forecast(models, cut, horizon)
         .join(outcomes, [*keys, "forecast_month"])
-        .selectExpr(
+        .select(
             *cut,
-            *("horizon_step", "forecast_month", "actual_sales", "baseline_sales"),
-            *("forecast_value", "interval_lower", "interval_upper"),
-            "actual_sales BETWEEN interval_lower AND interval_upper AS covered",
+            "horizon_step",
+            "forecast_month",
+            "actual_sales",
+            "baseline_sales",
+            "forecast_value",
+            "interval_lower",
+            "interval_upper",
+            F.expr("actual_sales BETWEEN interval_lower AND interval_upper AS covered"),
         )
     )
 
 
 def accuracy(tested: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A ``backtest`` summed up per series: errors of model and baseline, bias, and interval coverage."""
+    error = F.col("forecast_value") - F.col("actual_sales")
+    baseline_error = F.col("baseline_sales") - F.col("actual_sales")
     return (
         tested.groupBy(*keys)
         .agg(
-            *named(
-                forecast_count="count(*)",
-                mean_absolute_error="avg(abs(forecast_value - actual_sales))",
-                baseline_absolute_error="avg(abs(baseline_sales - actual_sales))",
-                bias="avg(forecast_value - actual_sales)",
-                coverage="avg(int(covered))",
-            )
+            F.count("*").alias("forecast_count"),
+            F.avg(F.abs(error)).alias("mean_absolute_error"),
+            F.avg(F.abs(baseline_error)).alias("baseline_absolute_error"),
+            F.avg(error).alias("bias"),
+            F.avg(F.col("covered").cast("int")).alias("coverage"),
         )
-        .withColumns(defined(beats_baseline="mean_absolute_error < baseline_absolute_error"))
+        .withColumn("beats_baseline", F.expr("mean_absolute_error < baseline_absolute_error"))
     )

@@ -1,58 +1,85 @@
-"""Daily sales as a local trend times a weekday factor times a month factor, all in window functions."""
+"""Daily sales as a local trend times a weekday factor times a month factor, all in window functions.
+
+Past and future days are rows of one series. ``step`` counts days from the last order, and ``sales``
+is null in the future.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyloom.forecasting.intervals import CONFIDENCE_LEVEL, horizon_steps, tail_probabilities
-from tallyloom.functions.columns import defined
 from tallyloom.functions.measures import money_sum
-from tallyloom.operators.large_groups import over
 from tallyloom.operators.series import daily_series
 
 HORIZON_DAYS = 28
 
 # The days of history that each part of the model needs.
-_MIN_DAYS = {"weekdays": 14, "interval": 28, "yearly": 730}
+_DAYS_FOR_WEEKDAYS = 14
+_DAYS_FOR_INTERVAL = 28
+_DAYS_FOR_YEARS = 730
+
+# A day's weight in the trend halves with every so many days of age, with and without a yearly season.
+_LONG_HALF_LIFE = 270
+_SHORT_HALF_LIFE = 28
+
+_WHOLE_WEEKS_OF_A_YEAR = 364
+
 
-# A day's weight in the trend halves with every so many days of age.
-_HALF_LIFE_DAYS = {"yearly": 270, "short": 28}
+def _given_history(days: int, estimate: Column, neutral: float) -> Column:
+    return F.coalesce(F.when(F.col("history") >= days, estimate), F.lit(neutral))
+
+
+def _past_and_future_days(sales: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    whole, today = Window.partitionBy(*keys), F.array(F.lit(0))
+    ahead = F.when(F.expr("order_date = last_day"), F.concat(today, horizon_steps(horizon))).otherwise(today)
+    return (
+        daily_series(sales, keys, sales=money_sum("sales"))
+        .withColumns({"last_day": F.max("order_date").over(whole), "history": F.count("*").over(whole)})
+        .withColumn("ahead", F.explode(ahead))
+        .selectExpr(
+            *keys,
+            "history",
+            "order_date + ahead AS day",
+            "datediff(order_date, last_day) + ahead AS step",
+            "IF(ahead = 0, sales, NULL) AS sales",
+        )
+    )
 
 
 def _with_factors(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each day's ``factor``: how its weekday and calendar month compare with an ordinary day."""
-    whole, weekday, month = over(keys), over([*keys, "weekday(day)"]), over([*keys, "month(day)"])
-    year_around = over(keys, "day", "ROWS BETWEEN 182 PRECEDING AND 181 FOLLOWING")
-    weekday_factor = f"try_divide(avg(sold) {weekday}, avg(sold) {whole})"
-    month_factor = f"try_divide(sum(IF(ordinary IS NULL, NULL, sold)) {month}, sum(ordinary * weekday_factor) {month})"
+    whole = Window.partitionBy(*keys)
+    weekday, month = Window.partitionBy(*keys, F.weekday("day")), Window.partitionBy(*keys, F.month("day"))
+    half_year = _WHOLE_WEEKS_OF_A_YEAR // 2
+    year_around = whole.orderBy("day").rowsBetween(-half_year, half_year - 1)
+    sold = F.expr("IF(sales < 0, 0D, sales)")
+    weekday_factor = F.try_divide(F.avg(sold).over(weekday), F.avg(sold).over(whole))
+    ordinary = F.when(F.count(sold).over(year_around) == _WHOLE_WEEKS_OF_A_YEAR, F.avg(sold).over(year_around))
+    month_factor = F.try_divide(
+        F.sum(F.when(F.isnotnull("ordinary"), sold)).over(month), F.expr("sum(ordinary * weekday_factor)").over(month)
+    )
     return (
-        days.withColumns(defined(sold="IF(sales < 0, 0D, sales)"))
-        .withColumns(
-            defined(
-                weekday_factor=f"coalesce(IF(history >= {_MIN_DAYS['weekdays']}, {weekday_factor}, NULL), 1D)",
-                ordinary=f"IF(count(sold) {year_around} = 364, avg(sold) {year_around}, NULL)",
-            )
-        )
-        .withColumns(
-            defined(factor=f"weekday_factor * coalesce(IF(history >= {_MIN_DAYS['yearly']}, {month_factor}, NULL), 1D)")
-        )
+        days.withColumn("weekday_factor", _given_history(_DAYS_FOR_WEEKDAYS, weekday_factor, 1.0))
+        .withColumn("ordinary", ordinary)
+        .withColumn("factor", F.col("weekday_factor") * _given_history(_DAYS_FOR_YEARS, month_factor, 1.0))
     )
 
 
 def _with_fit(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``fit``: the factor times a line through the adjusted sales, in which recent days weigh most."""
-    has_years = f"history >= {_MIN_DAYS['yearly']}"
-    half_life = f"IF({has_years}, {_HALF_LIFE_DAYS['yearly']}, {_HALF_LIFE_DAYS['short']})"
+    whole, step, weight = Window.partitionBy(*keys), F.col("step"), F.col("weight")
+    half_life = F.when(F.col("history") >= _DAYS_FOR_YEARS, _LONG_HALF_LIFE).otherwise(_SHORT_HALF_LIFE)
+    total_weight = F.sum(weight * F.col("factor")).over(whole)
     terms = {"mean": "sales", "centre": "factor * step", "square": "factor * step * step", "product": "sales * step"}
-    moments = {
-        name: f"try_divide(sum(weight * {term}) {over(keys)}, sum(weight * factor) {over(keys)})"
-        for name, term in terms.items()
-    }
-    slope = f"IF({has_years}, try_divide(product - centre * mean, square - centre * centre), NULL)"
+    moments = {name: F.try_divide(F.sum(weight * F.expr(term)).over(whole), total_weight) for name, term in terms.items()}
+    slope = F.expr("try_divide(product - centre * mean, square - centre * centre)")
     return (
-        days.withColumns(defined(weight=f"IF(step <= 0, pow(2, step / {half_life}), 0D)"))
-        .withColumns(defined(**moments))
-        .withColumns(defined(fit=f"coalesce(factor * (mean + coalesce({slope}, 0D) * (step - centre)), 0D)"))
+        days.withColumn("weight", F.when(step <= 0, F.pow(2, step / half_life)))
+        .withColumns(moments)
+        .withColumn("slope", _given_history(_DAYS_FOR_YEARS, slope, 0.0))
+        .withColumn("fit", F.expr("coalesce(factor * (mean + slope * (step - centre)), 0D)"))
     )
 
 
@@ -67,32 +94,19 @@ def forecast_daily(
     Promotions and closed days make the errors lopsided, so the interval comes from the quantiles
     of the last year's errors, which are taken to grow with the square root of expected sales.
     """
-    tails = f"array{tail_probabilities(confidence_level)}"
-    ahead = f"IF(order_date = last_day, concat(array(0), {horizon_steps(horizon)}), array(0))"
-    days = (
-        daily_series(sales, keys, sales=money_sum("sales"))
-        .withColumns(defined(last_day=f"max(order_date) {over(keys)}", history=f"count(*) {over(keys)}"))
-        .selectExpr("*", f"explode({ahead}) AS ahead")
-        .selectExpr(
-            *keys,
-            "history",
-            "order_date + ahead AS day",
-            "datediff(order_date, last_day) + ahead AS step",
-            "IF(ahead = 0, sales, NULL) AS sales",
-        )
-    )
-    recent_error = "IF(step > -364, try_divide(sales - fit, sqrt(abs(fit))), NULL)"
-    has_interval = f"history >= {_MIN_DAYS['interval']}"
+    recent_error = F.when(F.col("step") > -_WHOLE_WEEKS_OF_A_YEAR, F.expr("try_divide(sales - fit, sqrt(abs(fit)))"))
+    reach = F.percentile(recent_error, tail_probabilities(confidence_level)).over(Window.partitionBy(*keys))
+    has_interval = F.col("history") >= _DAYS_FOR_INTERVAL
+    days = _with_fit(_with_factors(_past_and_future_days(sales, keys, horizon), keys), keys)
     return (
-        _with_fit(_with_factors(days, keys), keys)
-        .withColumns(defined(reach=f"percentile({recent_error}, {tails}) {over(keys)}"))
+        days.withColumn("reach", reach)
         .where("step > 0")
-        .selectExpr(
+        .select(
             *keys,
-            "day AS forecast_date",
-            "step AS horizon_step",
-            "fit AS forecast_value",
-            f"IF({has_interval}, fit + least(reach[0], 0D) * sqrt(abs(fit)), NULL) AS interval_lower",
-            f"IF({has_interval}, fit + greatest(reach[1], 0D) * sqrt(abs(fit)), NULL) AS interval_upper",
+            F.col("day").alias("forecast_date"),
+            F.col("step").alias("horizon_step"),
+            F.col("fit").alias("forecast_value"),
+            F.when(has_interval, F.expr("fit + least(reach[0], 0D) * sqrt(abs(fit))")).alias("interval_lower"),
+            F.when(has_interval, F.expr("fit + greatest(reach[1], 0D) * sqrt(abs(fit))")).alias("interval_upper"),
         )
     )

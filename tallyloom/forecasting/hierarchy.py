@@ -7,11 +7,12 @@ closest coherent forecasts are b + S'u, where (I + SS') u = a - Sb. So the only
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.forecasting.arima import fit_models, forecast
 from tallyloom.forecasting.intervals import HORIZON_MONTHS
-from tallyloom.functions.columns import defined, named
+from tallyloom.functions.measures import money_sum
 from tallyloom.sources.scratch import materialize
 
 NODE = ("node_level", "region", "category")
@@ -20,38 +21,41 @@ NODE = ("node_level", "region", "category")
 MAX_NODES_FOR_DIRECT_SOLVE = 2000
 
 _TOLERANCE = 1e-9
+_SUM_AND_MONTH = ["node", "horizon_step"]
 
 
-def _node(level: str, region: str = "string(NULL)", category: str = "string(NULL)") -> str:
-    return f"struct('{level}' AS node_level, {region} AS region, {category} AS category)"
+def _node(*labels: str) -> Column:
+    """The node that keeps only these labels of a pair."""
+    kept = (F.col(name) if name in labels else F.lit(None).cast("string").alias(name) for name in NODE[1:])
+    return F.struct(F.lit("_".join(labels) or "total").alias("node_level"), *kept)
 
 
-_PAIR = _node("region_category", "region", "category")
-_SUMS = ", ".join((_node("region", region="region"), _node("category", category="category"), _node("total")))
+def _sums() -> list[Column]:
+    return [_node("region"), _node("category"), _node()]
 
 
-def _to_all_nodes(pairs: DataFrame, *columns: str) -> DataFrame:
+def _to_all_nodes(pairs: DataFrame, *columns: Column | str) -> DataFrame:
     """Each row of a region and category, once for the pair itself and once for each sum it is in."""
-    return pairs.selectExpr(f"inline(array({_PAIR}, {_SUMS}))", *columns)
+    return pairs.select(F.inline(F.array(_node("region", "category"), *_sums())), *columns)
 
 
 def _links(pairs: DataFrame, *columns: str) -> DataFrame:
     """The entries of S: one row per pair, month and sum that the pair is in."""
-    return pairs.selectExpr("region", "category", "horizon_step", f"explode(array({_SUMS})) AS node", *columns)
+    return pairs.select("region", "category", "horizon_step", F.explode(F.array(*_sums())).alias("node"), *columns)
 
 
 def _add_up(pairs: DataFrame, value: str) -> DataFrame:
     """S times a value per pair."""
-    return _links(pairs, value).groupBy("node", "horizon_step").agg(*named(added_up=f"sum({value})"))
+    return _links(pairs, value).groupBy(*_SUM_AND_MONTH).agg(F.sum(value).alias("added_up"))
 
 
 def _hand_down(pairs: DataFrame, sums: DataFrame, value: str) -> DataFrame:
     """S' times a value per sum."""
     return (
         _links(pairs, "base_forecast")
-        .join(sums.select("node", "horizon_step", value), ["node", "horizon_step"])
+        .join(sums.select(*_SUM_AND_MONTH, value), _SUM_AND_MONTH)
         .groupBy("region", "category", "horizon_step", "base_forecast")
-        .agg(*named(handed_down=f"sum({value})"))
+        .agg(F.sum(value).alias("handed_down"))
     )
 
 
@@ -64,28 +68,28 @@ def _solve_directly(pairs: DataFrame, gaps: DataFrame) -> DataFrame:
         correction = np.linalg.solve(np.eye(len(sums)) + adding @ adding.T, sums["gap"])
         return sums[["node", "horizon_step"]].assign(correction=correction)
 
-    schema = gaps.selectExpr("node", "horizon_step", "gap AS correction").schema
-    links = _links(pairs).join(gaps, ["node", "horizon_step"]).withColumns(defined(node_key="to_json(node)"))
+    schema = gaps.withColumnRenamed("gap", "correction").schema
+    links = _links(pairs).join(gaps, _SUM_AND_MONTH).withColumn("node_key", F.to_json("node"))
     return links.groupBy("horizon_step").applyInPandas(solve_month, schema)
 
 
 def _solve_iteratively(pairs: DataFrame, gaps: DataFrame) -> DataFrame:
     """Conjugate gradients over all months at once, with the matrix applied by joins and aggregates."""
+    correction, gap, direction, effect = map(F.col, ("correction", "gap", "direction", "effect"))
 
-    def total(rows: DataFrame, value: str) -> float:
-        return rows.selectExpr(f"coalesce(sum({value}), 0D)").first()[0]
+    def total(rows: DataFrame, value: Column) -> float:
+        return rows.select(F.sum(value)).first()[0] or 0.0
 
-    state = materialize(gaps.withColumns(defined(correction="0D", direction="gap")))
-    remaining = initial = total(state, "gap * gap")
+    state = materialize(gaps.withColumns({"correction": F.lit(0.0), "direction": gap}))
+    remaining = initial = total(state, gap * gap)
     while remaining > _TOLERANCE**2 * initial:
         echo = _add_up(_hand_down(pairs, state, "direction"), "handed_down")
-        state = materialize(
-            state.join(echo, ["node", "horizon_step"]).withColumns(defined(effect="direction + added_up")).drop("added_up")
-        )
-        stride = remaining / total(state, "direction * effect")
-        state = state.withColumns(defined(correction=f"correction + {stride}D * direction", gap=f"gap - {stride}D * effect"))
-        before, remaining = remaining, total(state, "gap * gap")
-        state = state.withColumns(defined(direction=f"gap + {remaining / before}D * direction"))
+        state = state.join(echo, _SUM_AND_MONTH).withColumn("effect", direction + F.col("added_up"))
+        state = materialize(state.drop("added_up"))
+        stride = remaining / total(state, direction * effect)
+        state = state.withColumns({"correction": correction + stride * direction, "gap": gap - stride * effect})
+        before, remaining = remaining, total(state, gap * gap)
+        state = state.withColumn("direction", gap + remaining / before * direction)
     return state
 
 
@@ -97,24 +101,22 @@ def reconcile(base: DataFrame, max_direct_nodes: int = MAX_NODES_FOR_DIRECT_SOLV
     base = materialize(base)
     pairs = base.where("node_level = 'region_category'")
     gaps = (
-        base.selectExpr(f"struct({', '.join(NODE)}) AS node", "horizon_step", "base_forecast")
-        .join(_add_up(pairs, "base_forecast"), ["node", "horizon_step"])
-        .selectExpr("node", "horizon_step", "base_forecast - added_up AS gap")
+        base.withColumn("node", F.struct(*NODE))
+        .join(_add_up(pairs, "base_forecast"), _SUM_AND_MONTH)
+        .selectExpr(*_SUM_AND_MONTH, "base_forecast - added_up AS gap")
     )
     solve = _solve_directly if base.where("horizon_step = 1").count() <= max_direct_nodes else _solve_iteratively
     corrected = _hand_down(pairs, solve(pairs, gaps), "correction")
     return (
-        _to_all_nodes(corrected, "horizon_step", "base_forecast + handed_down AS reconciled_forecast")
+        _to_all_nodes(corrected, "horizon_step", F.expr("base_forecast + handed_down AS reconciled_forecast"))
         .unionByName(base, allowMissingColumns=True)
         .groupBy(*NODE, "horizon_step")
         .agg(
-            *named(
-                forecast_month="max(forecast_month)",
-                base_forecast="max(base_forecast)",
-                reconciled_forecast="sum(reconciled_forecast)",
-            )
+            F.max("forecast_month").alias("forecast_month"),
+            F.max("base_forecast").alias("base_forecast"),
+            F.sum("reconciled_forecast").alias("reconciled_forecast"),
         )
-        .selectExpr(*base.columns, "reconciled_forecast")
+        .select(*base.columns, "reconciled_forecast")
     )
 
 
@@ -123,7 +125,7 @@ def reconciled_forecast(series: DataFrame, horizon: int = HORIZON_MONTHS) -> Dat
     node_series = (
         _to_all_nodes(series, "month_start", "total_sales")
         .groupBy(*NODE, "month_start")
-        .agg(*named(total_sales="round(sum(total_sales), 2)"))
+        .agg(money_sum("total_sales").alias("total_sales"))
     )
     base = forecast(fit_models(node_series, NODE), NODE, horizon)
     return reconcile(base.selectExpr(*NODE, "forecast_month", "horizon_step", "forecast_value AS base_forecast"))

@@ -2,15 +2,18 @@
 
 from statistics import NormalDist
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 HORIZON_MONTHS = 6
 CONFIDENCE_LEVEL = 0.8
 
 
-def horizon_steps(horizon: int) -> str:
-    """SQL for the array of steps 1 to ``horizon``."""
+def horizon_steps(horizon: int) -> Column:
+    """The array of steps 1 to ``horizon``."""
     if horizon < 1:
         raise ValueError(f"the horizon must be at least 1, not {horizon}")
-    return f"sequence(1, {int(horizon)})"
+    return F.sequence(F.lit(1), F.lit(horizon))
 
 
 def tail_probabilities(confidence_level: float) -> tuple[float, float]:

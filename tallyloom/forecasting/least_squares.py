@@ -101,12 +101,12 @@ def _solve(series, free, scan):
     return fits.assign(recent_errors=[errors[:end, no][::-1][: SEASON + 2].copy() for no, end in enumerate(lengths)])
 
 
-def fit_arma(series: str, free_terms: str, scan_moving_averages: bool = False) -> Column:
+def fit_arma(series: Column, free_terms: Column, scan_moving_averages: bool = False) -> Column:
     """A struct of the ``TERMS``, ``squared_error`` and ``recent_errors`` (newest first) for each row.
 
-    ``series`` is SQL for a non-empty array of doubles, and ``free_terms`` for an array that says
-    of each term whether it is fitted or stays 0. The descent starts from 0. For a model of just
-    ``ma1`` and ``seasonal_ma``, ``scan_moving_averages`` starts it near the global minimum instead.
+    ``series`` is a non-empty array of doubles, and ``free_terms`` an array that says of each term
+    whether it is fitted or stays 0. The descent starts from 0. For a model of just ``ma1`` and
+    ``seasonal_ma``, ``scan_moving_averages`` starts it near the global minimum instead.
     """
 
     def fit_batch(values: pd.Series, free: pd.Series) -> pd.DataFrame:
@@ -121,4 +121,4 @@ def fit_arma(series: str, free_terms: str, scan_moving_averages: bool = False) -
         return pd.concat(fits).sort_index()
 
     # Marked so that Catalyst calls it once per row and not once per field that is read.
-    return F.pandas_udf(fit_batch, _RESULT).asNondeterministic()(F.expr(series), F.expr(free_terms))
+    return F.pandas_udf(fit_batch, _RESULT).asNondeterministic()(series, free_terms)

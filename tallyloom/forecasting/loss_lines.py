@@ -6,53 +6,57 @@ return turns that verdict around. So every feature carries the sign of the line'
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined, named
+_HASH_BUCKETS = 4096
+_RIDGE = 1e-4
 
-_DIRECTION = "coalesce(sign(sales), sign(quantity), 1D)"
 
-# Text features are hashed, so null and unseen values need no vocabulary and drop no row.
-FEATURES = {
-    "direction": f"string({_DIRECTION} + 0D)",
-    "product_group": f"concat_ws('|', {_DIRECTION} < 0, lower(trim(category)))",
-    "product_kind": f"concat_ws('|', {_DIRECTION} < 0, lower(trim(sub_category)))",
-    "signed_discount": f"{_DIRECTION} * round(least(greatest(discount, 0D), 1D), 2)",
-    "discount_unknown": "double(discount IS NULL)",
-}
+def _features() -> dict[str, Column]:
+    direction = F.expr("int(coalesce(sign(sales), sign(quantity), 1))")
+    return {
+        "direction": direction.cast("string"),
+        "product_group": F.concat_ws("|", direction < 0, F.expr("lower(trim(category))")),
+        "product_kind": F.concat_ws("|", direction < 0, F.expr("lower(trim(sub_category))")),
+        "signed_discount": direction * F.expr("round(least(greatest(discount, 0D), 1D), 2)"),
+        "discount_unknown": F.isnull("discount").cast("double"),
+    }
 
-_HASH_BUCKETS = 4096
-_RIDGE = 1e-4
+
+def _hashed(cases: DataFrame) -> DataFrame:
+    """Text features are hashed, so null and unseen values need no vocabulary and drop no row."""
+    hasher = FeatureHasher(inputCols=list(_features()), outputCol="features", numFeatures=_HASH_BUCKETS)
+    return hasher.transform(cases)
+
+
+def _is_loss() -> Column:
+    return F.col("profit") <= 0
 
 
 def split_at(order_lines: DataFrame, first_scored_day: date) -> tuple[DataFrame, DataFrame]:
     """The earlier lines with a known profit, to learn from, and all the others, to score."""
-    known = f"(order_date < DATE '{first_scored_day.isoformat()}' AND profit IS NOT NULL) IS TRUE"
-    return order_lines.where(known), order_lines.where(f"NOT ({known})")
+    known = F.isnotnull("profit") & F.isnotnull("order_date") & (F.col("order_date") < first_scored_day)
+    return order_lines.where(known), order_lines.where(~known)
 
 
-def train(order_lines: DataFrame) -> PipelineModel:
+def train(order_lines: DataFrame) -> LogisticRegressionModel:
     """Fit the model. Lines with equal features are counted first, so the iterations never read the lines."""
-    cases = order_lines.groupBy(*named(**FEATURES, label="double(profit <= 0)")).agg(*named(weight="count(*)"))
+    labelled = {**_features(), "label": _is_loss().cast("double")}
+    cases = order_lines.withColumns(labelled).groupBy(*labelled).count()
     # Laplace's rule: one featureless count for either outcome defines the model even without examples.
-    prior = order_lines.sparkSession.range(2, numPartitions=1).select(*named(label="double(id)", weight="1L"))
-    pipeline = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASH_BUCKETS),
-            LogisticRegression(weightCol="weight", regParam=_RIDGE, tol=1e-4, family="binomial"),
-        ]
-    )
-    return pipeline.fit(cases.unionByName(prior, allowMissingColumns=True))
+    prior = order_lines.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
+    regression = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4, family="binomial")
+    return regression.fit(_hashed(cases.unionByName(prior, allowMissingColumns=True)))
 
 
-def score(model: PipelineModel, order_lines: DataFrame) -> DataFrame:
+def score(model: LogisticRegressionModel, order_lines: DataFrame) -> DataFrame:
     """Each line's ``loss_probability``, with the true ``is_loss`` where the profit is known."""
-    return model.transform(order_lines.withColumns(defined(**FEATURES))).select(
-        *("row_id", "order_date", "product_id", "sales", "discount"),
-        *named(is_loss="profit <= 0"),
-        vector_to_array("probability")[1].alias("loss_probability"),
+    return (
+        model.transform(_hashed(order_lines.withColumns(_features())))
+        .withColumns({"is_loss": _is_loss(), "loss_probability": vector_to_array(F.col("probability"))[1]})
+        .select("row_id", "order_date", "product_id", "sales", "discount", "is_loss", "loss_probability")
     )

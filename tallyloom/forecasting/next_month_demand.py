@@ -2,12 +2,11 @@
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyloom.forecasting.product_demand import market_demand, product_demand
-from tallyloom.functions.columns import defined, named
-from tallyloom.operators.large_groups import over
-from tallyloom.operators.series import PRODUCT
+from tallyloom.forecasting.product_demand import market_demand, product_demand, with_markets
+from tallyloom.operators.series import PRODUCT, by_month
 from tallyloom.sources.scratch import materialize
 
 # Each feature is a guess at the month's units, so the model is a blend that suits products of any size.
@@ -16,17 +15,22 @@ FEATURES = ("last_month", "recent_mean", "by_recent_share", "by_yearly_share")
 _RIDGE = 1e-4
 
 
-def _mean_before(value: str, months: int) -> str:
-    return f"avg({value}) {over(PRODUCT, 'month_start', f'ROWS BETWEEN {months} PRECEDING AND 1 PRECEDING')}"
+def _mean_before(value: str, months: int) -> Column:
+    return F.avg(value).over(by_month(PRODUCT).rowsBetween(-months, -1))
+
+
+def _by_share_of_last(months: int) -> Column:
+    share = F.try_divide(_mean_before("units", months), _mean_before("market", months))
+    return F.coalesce(share * F.col("expected_market"), F.lit(0.0))
 
 
 def _with_expected_market(markets: DataFrame) -> DataFrame:
     """Add the last twelve months' mean, times how this calendar month has compared with that mean before."""
-    year_before = over(["category"], "month_start", "ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING")
-    earlier_years = over(["category", "month(month_start)"], "month_start", "ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING")
+    year_before = by_month(["category"]).rowsBetween(-12, -1)
+    earlier_years = Window.partitionBy("category", F.month("month_start")).orderBy("month_start").rowsBetween(-5, -1)
     return (
-        markets.withColumns(defined(level=f"avg(market) {year_before}", known=f"count(*) {year_before}"))
-        .withColumns(defined(season=f"avg(IF(known = 12, try_divide(market, level), NULL)) {earlier_years}"))
+        markets.withColumns({"level": F.avg("market").over(year_before), "known": F.count("*").over(year_before)})
+        .withColumn("season", F.expr("avg(IF(known = 12, try_divide(market, level), NULL))").over(earlier_years))
         .selectExpr(*markets.columns, "level * coalesce(season, 1D) AS expected_market")
     )
 
@@ -35,48 +39,45 @@ def demand_features(order_lines: DataFrame) -> DataFrame:
     """The ``FEATURES`` of every month but a product's first. Each is made from earlier months only."""
     products = product_demand(order_lines)
     markets = materialize(_with_expected_market(market_demand(products)))
-    demand = products.join(markets, ["category", "month_start"])
-    guesses = {
-        name: f"coalesce(expected_market * try_divide({_mean_before('units', months)}, {_mean_before('market', months)}), 0D)"
-        for name, months in (("by_recent_share", 3), ("by_yearly_share", 12))
-    }
-    return demand.select(
+    final_month = F.max("month_start").over(Window.partitionBy(*PRODUCT))
+    months = with_markets(products, markets).select(
         "product_id",
         "month_start",
         "quantity",
         "units",
-        *named(
-            previous_quantity=f"lag(quantity) {over(PRODUCT, 'month_start')}",
-            months_to_end=f"int(months_between(max(month_start) {over(PRODUCT)}, month_start))",
-            last_month=_mean_before("units", 1),
-            recent_mean=_mean_before("units", 3),
-            **guesses,
-            # The variance of a count grows with its mean.
-            weight=f"1 / (1 + {_mean_before('units', 12)})",
-        ),
-    ).where("previous_quantity IS NOT NULL")
+        F.lag("quantity").over(by_month(PRODUCT)).alias("previous_quantity"),
+        F.months_between(final_month, "month_start").alias("months_to_end"),
+        _mean_before("units", 1).alias("last_month"),
+        _mean_before("units", 3).alias("recent_mean"),
+        _by_share_of_last(3).alias("by_recent_share"),
+        _by_share_of_last(12).alias("by_yearly_share"),
+        # The variance of a count grows with its mean.
+        (1 / (1 + _mean_before("units", 12))).alias("weight"),
+    )
+    return months.where("previous_quantity IS NOT NULL")
 
 
 def train(examples: DataFrame) -> DataFrame:
     """The model as one row with a weight per feature. With nothing to learn from, it repeats last month."""
-    weights = [float(name == "last_month") for name in FEATURES]
+    weights = [name == "last_month" for name in FEATURES]
     if not examples.where("units > 0 AND last_month > 0").isEmpty():
         regression = LinearRegression(
             labelCol="units", weightCol="weight", fitIntercept=False, regParam=_RIDGE, solver="normal"
         )
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
         weights = regression.fit(vectors).coefficients
-    return examples.sparkSession.range(1, numPartitions=1).select(
-        *named(**{name: f"double('{weight}')" for name, weight in zip(FEATURES, weights)})
-    )
+    columns = (F.lit(float(weight)).alias(name) for name, weight in zip(FEATURES, weights, strict=True))
+    return examples.sparkSession.range(1, numPartitions=1).select(*columns)
 
 
 def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
     """Each month's predicted quantity beside the actual one and the month before's."""
     weights = model.first()
-    blend = " + ".join(f"double('{weights[name]}') * {name}" for name in FEATURES)
+    blend = sum(weights[name] * F.col(name) for name in FEATURES)
     return examples.select(
         "product_id",
         "month_start",
-        *named(actual_quantity="quantity", baseline_quantity="previous_quantity", predicted_quantity=f"greatest({blend}, 0D)"),
+        F.col("quantity").alias("actual_quantity"),
+        F.col("previous_quantity").alias("baseline_quantity"),
+        F.greatest(blend, F.lit(0.0)).alias("predicted_quantity"),
     )

@@ -3,13 +3,14 @@
 A product is therefore seen as a share of its *market*, the demand of its whole category.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyloom.forecasting.arima import fit_models, forecast
 from tallyloom.forecasting.intervals import CONFIDENCE_LEVEL, HORIZON_MONTHS, normal_score
-from tallyloom.functions.columns import defined, named
-from tallyloom.functions.measures import ORDER_MONTH_START
-from tallyloom.operators.large_groups import over
+from tallyloom.functions.measures import sum_if
+from tallyloom.functions.periods import order_month_start
+from tallyloom.operators.large_groups import lookup
 from tallyloom.operators.series import PRODUCT, product_series
 from tallyloom.sources.scratch import materialize
 
@@ -27,18 +28,24 @@ def product_demand(order_lines: DataFrame) -> DataFrame:
     """
     categories = (
         order_lines.where("product_id IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy("product_id", *named(month_start=ORDER_MONTH_START, category="coalesce(category, '')"))
+        .fillna({"category": ""})
+        .groupBy("product_id", order_month_start(), "category")
         .count()
         .groupBy("product_id")
-        .agg(*named(category="min(struct(month_start, -count, category)).category"))
+        .agg(F.expr("min(struct(month_start, -count, category)).category AS category"))
     )
     products = product_series(order_lines).join(categories, "product_id")
-    return materialize(products.withColumns(defined(units="greatest(double(quantity), 0D)")))
+    return materialize(products.withColumn("units", F.greatest("quantity", F.lit(0.0))))
 
 
 def market_demand(products: DataFrame) -> DataFrame:
     """The monthly units of each category in a ``product_demand``."""
-    return products.groupBy("category", "month_start").agg(*named(market="sum(units)"))
+    return products.groupBy("category", "month_start").agg(F.sum("units").alias("market"))
+
+
+def with_markets(products: DataFrame, markets: DataFrame) -> DataFrame:
+    """Add to each product's month the columns of a materialized ``market_demand``."""
+    return lookup(products, markets, ["category", "month_start"], "inner", spread_by=PRODUCT)
 
 
 def _product_shares(demand: DataFrame) -> DataFrame:
@@ -47,32 +54,32 @@ def _product_shares(demand: DataFrame) -> DataFrame:
     The longer a product has not sold, measured in the orders that were to be expected meanwhile,
     the likelier it is to be discontinued.
     """
-    newest_first = over(PRODUCT, "month_start DESC")
-    silence = "exp(-first(share) * sum(IF(selling, 0D, market)) / dispersion)"
-    exit_odds = f"(pow({1 - _MONTHLY_EXIT_RATE}D, -count_if(NOT selling)) - 1)"
-    misfit = "try_divide(sum(weight * pow(units - share * market, 2)), sum(weight * units))"
+    whole = Window.partitionBy(*PRODUCT)
+    newest_first = whole.orderBy(F.desc("month_start"))
+    selling = F.col("selling")
+    share = F.try_divide(F.expr("sum(weight * units)").over(whole), F.expr("sum(weight * market)").over(whole))
+    misfit = F.expr("try_divide(sum(weight * pow(units - share * market, 2)), sum(weight * units))")
+    chance_of_silence = F.expr("exp(-share * missed_market / dispersion)")
+    exit_odds = F.pow(1 - _MONTHLY_EXIT_RATE, -F.col("silent_months")) - 1
     return (
-        demand.withColumns(defined(age=f"row_number() {newest_first}", selling=f"max(units) {newest_first} > 0"))
-        .withColumns(defined(weight=f"IF(selling, pow(0.5D, age / {_HALF_LIFE_MONTHS}), 0D)"))
-        .withColumns(
-            defined(share=f"try_divide(sum(weight * units) {over(PRODUCT)}, sum(weight * market) {over(PRODUCT)})")
-        )
-        .fillna({"share": 0.0})
-        .groupBy("product_id", "category")
+        demand.withColumns({"age": F.row_number().over(newest_first), "selling": F.max("units").over(newest_first) > 0})
+        .withColumn("weight", F.when(selling, F.pow(0.5, F.col("age") / _HALF_LIFE_MONTHS)))
+        .withColumn("share", F.coalesce(share, F.lit(0.0)))
+        .groupBy("product_id", "category", "share")
         .agg(
-            *named(
-                series_months="int(count(*))",
-                share="first(share)",
-                dispersion=f"greatest({misfit}, 1D)",
-                alive=f"coalesce(try_divide({silence}, {silence} + {exit_odds}), 0D)",
-            )
+            F.count("*").cast("int").alias("series_months"),
+            F.greatest(misfit, F.lit(1.0)).alias("dispersion"),
+            F.count_if(~selling).alias("silent_months"),
+            sum_if(~selling, "market").alias("missed_market"),
         )
+        .withColumn("alive", F.coalesce(F.try_divide(chance_of_silence, chance_of_silence + exit_odds), F.lit(0.0)))
     )
 
 
-def _gamma_quantile(score: float) -> str:
-    """SQL for Wilson and Hilferty's quantile of a gamma distribution of mean ``forecast_value``."""
-    return f"greatest(forecast_value * pow(1 - skew + {score}D * sqrt(skew), 3), 0D)"
+def _gamma_quantile(mean: Column, variance: Column, score: float) -> Column:
+    """Wilson and Hilferty's quantile of a gamma distribution, at a score of the normal one."""
+    skew = F.least(F.try_divide(variance, 9 * mean * mean), F.lit(9.0))
+    return F.greatest(mean * F.pow(1 - skew + score * F.sqrt(skew), 3), F.lit(0.0))
 
 
 def forecast_product_demand(
@@ -89,16 +96,16 @@ def forecast_product_demand(
         "greatest(forecast_value, 0D) AS market",
         "coalesce(standard_error, 0D) AS market_error",
     )
-    variance = "dispersion * forecast_value + alive * share * share * (pow(market_error, 2) + (1 - alive) * market * market)"
-    return (
-        _product_shares(products.join(markets, ["category", "month_start"]))
-        .join(materialize(outlook), "category")
-        .withColumns(defined(forecast_value="alive * share * market"))
-        .withColumns(defined(skew=f"least(try_divide({variance}, 9 * pow(forecast_value, 2)), 9D)"))
-        .selectExpr(
-            *("product_id", "forecast_month", "horizon_step", "forecast_value"),
-            f"least({_gamma_quantile(-score)}, forecast_value) AS interval_lower",
-            f"greatest({_gamma_quantile(score)}, forecast_value) AS interval_upper",
-            "series_months",
-        )
+    shares = _product_shares(with_markets(products, markets))
+    mean = F.expr("alive * share * market")
+    market_variance = F.expr("alive * (pow(market_error, 2) + (1 - alive) * pow(market, 2))")
+    variance = F.col("dispersion") * mean + F.pow("share", 2) * market_variance
+    return lookup(shares, materialize(outlook), ["category"], "inner", spread_by=PRODUCT).select(
+        "product_id",
+        "forecast_month",
+        "horizon_step",
+        mean.alias("forecast_value"),
+        F.least(_gamma_quantile(mean, variance, -score), mean).alias("interval_lower"),
+        F.greatest(_gamma_quantile(mean, variance, score), mean).alias("interval_upper"),
+        "series_months",
     )

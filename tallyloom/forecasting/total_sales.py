@@ -1,12 +1,10 @@
 """The forecast of total monthly sales: the model that the daily run stores, and the chart drawn from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from tallyloom.forecasting.arima import fit_models
-from tallyloom.functions.columns import defined, named
-from tallyloom.functions.dates import months_apart
 from tallyloom.functions.measures import money, money_sum
-from tallyloom.operators.large_groups import over
 from tallyloom.operators.series import monthly_series
 
 GAP_FILLINGS = ("zero", "interpolate")
@@ -14,43 +12,54 @@ GAP_FILLINGS = ("zero", "interpolate")
 
 def _interpolated(series: DataFrame) -> DataFrame:
     """Empty months on the straight line between their nearest observed neighbours."""
-    known = "IF(observations > 0, struct(month_start, total_sales), NULL)"
-    passed = months_apart("before.month_start", "month_start")
-    gap = months_apart("before.month_start", "after.month_start")
-    between = f"before.total_sales + (after.total_sales - before.total_sales) * {passed} / {gap}"
-    return series.withColumns(
-        defined(
-            before=f"last({known}, true) {over((), 'month_start')}",
-            after=f"last({known}, true) {over((), 'month_start DESC')}",
-        )
-    ).withColumns(defined(total_sales=f"IF(observations > 0, total_sales, {between})"))
+    is_observed = F.col("observations") > 0
+    last_known = F.last(F.when(is_observed, F.struct("month_start", "total_sales")), ignorenulls=True)
+    passed = F.months_between("month_start", "before.month_start")
+    gap = F.months_between("after.month_start", "before.month_start")
+    between = F.col("before.total_sales") + F.expr("after.total_sales - before.total_sales") * passed / gap
+    return (
+        series.withColumn("before", last_known.over(Window.orderBy("month_start")))
+        .withColumn("after", last_known.over(Window.orderBy(F.desc("month_start"))))
+        .select("month_start", F.when(is_observed, F.col("total_sales")).otherwise(between).alias("total_sales"))
+    )
+
+
+def whole_months(monthly: DataFrame, sales: DataFrame) -> DataFrame:
+    """The months of a ``reports.sales_forecast_data`` table whose last day the sales have reached."""
+    first_open_month = sales.select(F.trunc(F.date_add(F.max("order_date"), 1), "month")).scalar()
+    return monthly.where(F.col("month") < first_open_month)
 
 
 def fit_sales_model(monthly: DataFrame, fill_gaps: str = "zero") -> DataFrame:
     """The model of a ``reports.sales_forecast_data`` table as one row, or none without a dated month.
 
     A month without rows keeps its place in the calendar. It counts as no sales, or with
-    ``fill_gaps='interpolate'`` as a month whose data is missing. A partial last month stays.
+    ``fill_gaps='interpolate'`` as a month whose data is missing.
     """
     if fill_gaps not in GAP_FILLINGS:
         raise ValueError(f"fill_gaps must be one of {GAP_FILLINGS}, not {fill_gaps!r}")
     dated = monthly.where("month IS NOT NULL").withColumnRenamed("month", "order_date")
     # Whole cents, so that the order in which lines were added up cannot sway the fit.
-    series = monthly_series(dated, (), total_sales=money_sum("total_sales"), observations="count(*)")
-    coverage = "struct(min(order_date) AS first_month, count(*) AS observed_months, avg(total_sales) AS mean_sales)"
+    series = monthly_series(dated, (), total_sales=money_sum("total_sales"), observations=F.count("*"))
+    coverage = F.struct(
+        F.min("order_date").alias("first_month"),
+        F.count("*").alias("observed_months"),
+        F.avg("total_sales").alias("mean_sales"),
+    )
     return (
         fit_models(_interpolated(series) if fill_gaps == "interpolate" else series, keys=())
-        .withColumn("coverage", dated.selectExpr(coverage).scalar())
-        .selectExpr("* EXCEPT (coverage)", "coverage.*", "bigint(series_months) AS span_months")
+        .withColumns({"coverage": dated.select(coverage).scalar(), "span_months": F.col("series_months").cast("long")})
+        .select("*", "coverage.*")
+        .drop("coverage")
     )
 
 
 def forecast_trend(monthly: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The dated months of a ``reports.sales_forecast_data`` table, and the forecast months after them."""
     actual = monthly.where("month IS NOT NULL").select(
-        *named(month_start="month", kind="'actual'", actual_sales=money("total_sales"))
+        F.col("month").alias("month_start"), F.lit("actual").alias("kind"), money("total_sales").alias("actual_sales")
     )
-    ahead = forecasts.select(
-        *named(month_start="forecast_month", kind="'forecast'"), "forecast_value", "interval_lower", "interval_upper"
+    ahead = forecasts.selectExpr(
+        "forecast_month AS month_start", "'forecast' AS kind", "forecast_value", "interval_lower", "interval_upper"
     )
     return actual.unionByName(ahead, allowMissingColumns=True)

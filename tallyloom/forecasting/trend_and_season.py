@@ -1,76 +1,92 @@
 """The trend and yearly season of monthly series, by least squares in window functions.
 
 Trend and season are each kept only as far as they stand out from the noise, so a flat or unseasonal
-series gets neither, and an exact line with an exact pattern gets both in full.
+series gets neither, and an exact line with an exact pattern gets both in full. Below, ``y`` is the
+value, ``t`` numbers the months, and *like* months share their place in the season.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined
 from tallyloom.functions.numbers import finite
-from tallyloom.operators.large_groups import over
 
 SEASON_MIN_MONTHS = 24
-_TREND_MIN_MONTHS = 6
+TREND_MIN_MONTHS = 6
 
 # Seasonal swings usually grow with the level, so that form is taken unless it fits clearly worse.
 _PROPORTIONAL_ALLOWANCE = 1.25
 
 
-def signal_share(explained: str, coefficients: str, noise: str) -> str:
-    """SQL for the share of an explained sum of squares that the noise variance alone would not give."""
-    return f"greatest(0D, {finite(f'1 - try_divide(({coefficients}) * ({noise}), {explained})')})"
+def _signal_share(explained: Column, by_chance: Column) -> Column:
+    """The share of an explained sum of squares that noise alone would not give."""
+    return F.greatest(F.lit(0.0), finite(1 - F.try_divide(by_chance, explained)))
 
 
-def with_trend_and_season(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Split a gapless series as ``value = (trend + deviation) * season_factor + season_offset``.
-
-    ``slope`` is the trend's rise per month. It is measured between like calendar months, so that
-    the season cannot tilt it.
-    """
-    whole, like_months = over(keys), over([*keys, "season_month"])
-    explained = "try_divide(co_spread * co_spread, time_spread)"
-    noise = f"try_divide(greatest(spread - {explained}, 0D), months - seasons - 1)"
-    slope = f"IF(months >= {_TREND_MIN_MONTHS}, {signal_share(explained, '1', noise)} * co_spread / time_spread, 0D)"
-    fixed_misfit = f"sum(pow(y - trend - swing, 2)) {whole}"
-    proportional_misfit = f"sum(pow(y - trend - relative_swing * trend, 2)) {whole}"
-    is_proportional = f"""
-        min(least(y, trend)) {whole} > 0 AND {proportional_misfit} < {_PROPORTIONAL_ALLOWANCE}D * {fixed_misfit}"""
+def _with_trend(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``trend``, its ``slope`` and the ``noise`` variance, all from differences between like months."""
+    whole = Window.partitionBy(*keys)
+    like_months = Window.partitionBy(*keys, F.expr("month(month_start) % seasons"))
+    explained = F.expr("try_divide(co_spread * co_spread, time_spread)")
+    noise = F.try_divide(F.greatest(F.col("spread") - explained, F.lit(0.0)), F.expr("months - seasons - 1"))
+    slope = _signal_share(explained, noise) * F.expr("co_spread / time_spread")
     return (
-        series.withColumns(
-            defined(y=f"double({value})", t="12D * year(month_start) + month(month_start)", months=f"count(*) {whole}")
-        )
-        .withColumns(defined(seasons=f"IF(months >= {SEASON_MIN_MONTHS}, 12, 1)"))
-        .withColumns(defined(season_month="month(month_start) % seasons"))
-        .withColumns(defined(like_y=f"avg(y) {like_months}", like_t=f"avg(t) {like_months}"))
+        series.withColumns({"like_y": F.avg("y").over(like_months), "like_t": F.avg("t").over(like_months)})
         .withColumns(
-            defined(
-                mean_y=f"avg(y) {whole}",
-                mean_t=f"avg(t) {whole}",
-                spread=f"sum(pow(y - like_y, 2)) {whole}",
-                time_spread=f"sum(pow(t - like_t, 2)) {whole}",
-                co_spread=f"sum((y - like_y) * (t - like_t)) {whole}",
-            )
+            {
+                "mean_y": F.avg("y").over(whole),
+                "mean_t": F.avg("t").over(whole),
+                "spread": F.expr("sum(pow(y - like_y, 2))").over(whole),
+                "time_spread": F.expr("sum(pow(t - like_t, 2))").over(whole),
+                "co_spread": F.expr("sum((y - like_y) * (t - like_t))").over(whole),
+            }
         )
-        .withColumns(defined(slope=slope, noise=noise))
-        .withColumns(
-            defined(trend="mean_y + slope * (t - mean_t)", swing="like_y - mean_y - slope * (like_t - mean_t)")
-        )
-        .withColumns(defined(relative_swing="try_divide(swing, like_y - swing)"))
-        .withColumns(defined(swings=f"sum(swing * swing) {whole}", is_proportional=is_proportional))
-        .withColumns(defined(kept=f"IF(seasons > 1, {signal_share('swings', 'seasons - 1', 'noise')}, 0D)"))
+        .withColumns({"slope": F.when(F.col("months") >= TREND_MIN_MONTHS, slope).otherwise(0.0), "noise": noise})
+        .withColumn("trend", F.expr("mean_y + slope * (t - mean_t)"))
+    )
+
+
+def _with_season(trended: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each month's ``swing`` around the trend, the share of it that is ``kept``, and its form."""
+    whole = Window.partitionBy(*keys)
+    fixed_misfit = F.expr("sum(pow(y - trend - swing, 2))").over(whole)
+    proportional_misfit = F.expr("sum(pow(y - trend - relative_swing * trend, 2))").over(whole)
+    is_positive = F.expr("min(least(y, trend))").over(whole) > 0
+    kept = _signal_share(F.expr("sum(swing * swing)").over(whole), F.expr("(seasons - 1) * noise"))
+    return (
+        trended.withColumn("swing", F.expr("like_y - mean_y - slope * (like_t - mean_t)"))
+        .withColumn("relative_swing", F.expr("try_divide(swing, like_y - swing)"))
         .withColumns(
-            defined(
-                season_factor="IF(is_proportional, 1 + kept * relative_swing, 1D)",
-                season_offset="IF(is_proportional, 0D, kept * swing)",
-            )
-        )
-        .selectExpr(
-            *series.columns,
-            *("slope", "trend", "season_factor", "season_offset"),
-            "coalesce(try_divide(y - season_offset, season_factor) - trend, 0D) AS deviation",
-            "1 + int(slope != 0) + kept * (seasons - 1) AS shape_parameters",
+            {
+                "kept": F.when(F.col("seasons") > 1, kept).otherwise(0.0),
+                "is_proportional": is_positive & (proportional_misfit < _PROPORTIONAL_ALLOWANCE * fixed_misfit),
+            }
         )
     )
+
+
+def with_trend_and_season(series: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Split a gapless series as ``value = (trend + deviation) * season_factor + season_offset``.
+
+    ``slope`` is the trend's rise per month. It is measured between like calendar months, so that
+    the season cannot tilt it. ``shape_parameters`` counts the degrees of freedom that the split uses.
+    """
+    months = F.count("*").over(Window.partitionBy(*keys))
+    numbered = series.withColumns(
+        {
+            "y": F.col(value).cast("double"),
+            "t": F.expr("12D * year(month_start) + month(month_start)"),
+            "months": months,
+            "seasons": F.when(months >= SEASON_MIN_MONTHS, 12).otherwise(1),
+        }
+    )
+    return _with_season(_with_trend(numbered, keys), keys).selectExpr(
+        *series.columns,
+        "slope",
+        "trend",
+        "IF(is_proportional, 1 + kept * relative_swing, 1D) AS season_factor",
+        "IF(is_proportional, 0D, kept * swing) AS season_offset",
+        "coalesce(try_divide(y - season_offset, season_factor) - trend, 0D) AS deviation",
+        "1 + int(slope != 0) + kept * (seasons - 1) AS shape_parameters",
+    )

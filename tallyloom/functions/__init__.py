@@ -1,5 +1 @@
-"""Reusable Spark SQL expressions.
-
-Each function takes SQL text, usually a column name, and returns SQL text for ``selectExpr``,
-``where``, ``spark.sql`` or ``columns.named``. All of them compile to built-in functions.
-"""
+"""Reusable column expressions, all made of built-in functions."""

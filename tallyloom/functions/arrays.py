@@ -1,13 +1,38 @@
-"""Arithmetic on short arrays of doubles."""
+"""Short arrays, such as the months of one series, and the generators that turn them into rows."""
 
+from collections.abc import Mapping
 
-def dot(left: str, right: str) -> str:
-    """The sum of the products of the elements, as far as the shorter array goes."""
-    products = f"zip_with({left}, {right}, (one, other) -> coalesce(one * other, 0D))"
-    return f"aggregate({products}, 0D, (so_far, term) -> so_far + term)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
-def collect_in_order(value: str, order: str) -> str:
+def collect_in_order(value: str, order: str) -> Column:
     """The aggregate array of a group's non-null values by ``order``. For groups of bounded size only."""
-    pairs = f"collect_list(struct({order} AS place, {value} AS value))"
-    return f"array_compact(sort_array({pairs}).value)"
+    return F.array_compact(F.sort_array(F.collect_list(F.struct(order, value)))[value])
+
+
+def dot(left: Column, right: Column) -> Column:
+    """The sum of the products of the elements, as far as the shorter array goes."""
+    products = F.array_compact(F.zip_with(left, right, lambda one, other: one * other))
+    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+
+
+def median_of_sorted(values: Column) -> Column:
+    """The middle element, or the mean of the two middle ones."""
+    size = F.size(values)
+    return (values[F.shiftright(size - 1, 1)] + values[F.shiftright(size, 1)]) / 2
+
+
+def one_row_each(values: Mapping[str, Column]) -> Column:
+    """A generator of two columns, label and value, with one row per entry."""
+    cells = (cell for label, value in values.items() for cell in (F.lit(label), value))
+    return F.stack(F.lit(len(values)), *cells)
+
+
+def computed_once(value: Column) -> Column:
+    """The value itself, taken out of a one-element array so that filters are not pushed through it.
+
+    Catalyst copies a column's definition into every filter that mentions it. That is a loss for a
+    costly expression, such as the split of a line.
+    """
+    return F.explode(F.array(value))

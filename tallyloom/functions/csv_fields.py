@@ -6,46 +6,46 @@ two quotes inside mean one, an unclosed quote runs to the end, and text after th
 joins the field. Every repetition is possessive, which keeps matching linear on very long lines.
 """
 
-# The longest field that a load accepts, in characters.
-MAX_FIELD_LENGTH = 131_072
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _FIELD = r'(?:"[^"]*+"?)*+[^,]*+'
-_UNCLOSED_FIELD = r'^(?:"[^"]*+")*+"[^"]*+\z'
+_UNCLOSED_FIELD = r'(?:"[^"]*+")*+"[^"]*+'
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: Column) -> Column:
     """The line's fields as an array, still with their quoting."""
-    return f"""
-        IF(contains({line}, '"'),
-           regexp_extract_all(concat(',', {line}), r',({_FIELD})', 1),
-           split({line}, ','))"""
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def unquote(field: str) -> str:
+def unquote(field: Column) -> Column:
     """The text that one element of ``split_fields`` stands for."""
-    return f"""
-        IF(startswith({field}, '"'),
-           regexp_replace(substr({field}, 2), r'(?s)"("|.*)', '$1'),
-           {field})"""
+    return F.when(field.startswith('"'), F.regexp_replace(field, r'(?s)^"|"("|.*)', "$1")).otherwise(field)
 
 
-def has_long_field(line: str) -> str:
-    """Whether any field exceeds the length limit. Lines of ordinary length are not looked into.
+def has_fields(line: Column, count: int) -> Column:
+    """Whether the line has at least so many fields."""
+    return line.rlike(f"^(?:{_FIELD},){{{count - 1}}}")
+
+
+def has_field_longer_than(line: Column, length: int) -> Column:
+    """Whether any field's text has more characters than that. Shorter lines are not looked into.
 
     A lambda over the fields would take the whole load out of generated code. Instead a bar is put
     before each field, the quoting is taken out, and the distance between bars is tested.
     """
-    barred = f"regexp_replace(concat(',', replace({line}, '|', ' ')), r',({_FIELD})', '|$1')"
-    unquoted = rf"""regexp_replace({barred}, r'(\|)"|(\|[^|]*+)|"("|[^|]*+)', '$1$2$3')"""
-    too_long = rf"\|[^|]{{{MAX_FIELD_LENGTH + 1}}}"
-    return f"IF(octet_length({line}) > {MAX_FIELD_LENGTH}, {unquoted} RLIKE r'{too_long}', false)"
+    without_bars = F.replace(line, F.lit("|"), F.lit(" "))
+    barred = F.regexp_replace(F.concat(F.lit(","), without_bars), f",({_FIELD})", "|$1")
+    unquoted = F.regexp_replace(barred, r'(\|)"|(\|[^|]*+)|"("|[^|]*+)', "$1$2$3")
+    return (F.octet_length(line) > length) & unquoted.rlike(rf"\|[^|]{{{length + 1}}}")
 
 
-def ends_in_open_quote(fields: str) -> str:
-    """Whether the last of the fields opens a quote and never closes it."""
-    return f"(element_at({fields}, -1) RLIKE r'{_UNCLOSED_FIELD}')"
+def ends_in_open_quote(line: Column) -> Column:
+    """Whether the line's last field opens a quote and never closes it."""
+    return line.rlike(rf"^(?:{_FIELD},)*+{_UNCLOSED_FIELD}\z")
 
 
-def has_odd_quotes(line: str) -> str:
+def has_odd_quotes(line: Column) -> Column:
     """Whether the line holds an odd number of double quotes."""
-    return f"""((octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1)"""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1

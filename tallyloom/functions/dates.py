@@ -1,72 +1,62 @@
-"""Reading dates in mixed layouts, and calendar arithmetic."""
+"""Reading dates in mixed layouts: ``date_text``, then ``in_iso_order``, then ``read_date``.
 
-import re
-from datetime import datetime
+Trying eight date formats in turn would cost an exception per miss, so one pattern reads them all.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tallyloom.functions.text import strip
 
-# The accepted layouts in the order in which they are tried. Y has four digits and y two.
+# The accepted layouts in their order of precedence. Y has four digits and y two.
 LAYOUTS = ("m-d-Y", "d-m-Y", "Y-m-d", "m/d/Y", "d/m/Y", "Y/m/d", "m-d-y", "d-m-y")
 
 # Two-digit years from this one on lie in the 1900s.
 CENTURY_PIVOT = 69
 
-_PART_PATTERNS = {"m": r"(1[0-2]|0?[1-9])", "d": r"(\d\d?)", "Y": r"(?!0000)(\d{4})", "y": r"(\d\d)"}
-_MICROS_PER_HOUR = 3_600_000_000
-
-
-def date_text(field: str) -> str:
-    """A date field made ready for reading: trimmed, then without double quotes."""
-    return f"""replace({strip(field)}, '"')"""
+_PART_PATTERNS = {"m": r"(1[0-2]|0?[1-9])", "d": r"(3[01]|[12]\d|0?[1-9])", "Y": r"(?!0000)(\d{4})", "y": r"(\d\d)"}
 
 
 def _pattern(layout: str) -> str:
     return "".join(_PART_PATTERNS.get(symbol, symbol) for symbol in layout)
 
 
-def read_date(text: str) -> str:
-    """The date by the first layout that reads a ``date_text`` as a real day, else null.
+def _groups_of(part: str) -> str:
+    """References to the groups that capture a part, one for each layout."""
+    captured = (symbol.lower() for symbol in "".join(LAYOUTS) if symbol in _PART_PATTERNS)
+    return "".join(f"${number}" for number, symbol in enumerate(captured, 1) if symbol == part)
 
-    One replacement rewrites any layout as year-month-day, since the groups of the layouts that do
-    not match stay empty. Only the first layout of the right shape needs trying: if its day does not
-    exist, that day is no month either, so the layout with day and month swapped would fail too.
-    """
-    parts = re.findall("[ymd]", "".join(LAYOUTS).lower())
-    groups = ("".join(f"${no}" for no, part in enumerate(parts, 1) if part == wanted) for wanted in "ymd")
-    any_layout = "|".join(map(_pattern, LAYOUTS))
-    iso = rf"regexp_replace({text}, r'(?s)^(?:{any_layout}|.*)\z', '{'-'.join(groups)}')"
-    century = f"""
-        CASE WHEN instr({iso}, '-') = 5 THEN ''
-             WHEN {iso} >= '{CENTURY_PIVOT}' THEN '19'
-             WHEN {iso} >= '00' THEN '20'
-        END"""
-    return f"try_cast(concat({century}, {iso}) AS DATE)"
 
+def date_text(field: Column) -> Column:
+    """A date field made ready for reading: trimmed, then without double quotes."""
+    return F.replace(strip(field), F.lit('"'))
 
-def layout_of(text: str) -> str:
-    """The name of the layout by which ``read_date`` reads a readable ``date_text``."""
-    branches = (rf"WHEN {text} RLIKE r'^{_pattern(layout)}\z' THEN '{layout}'" for layout in LAYOUTS)
-    return f"CASE {' '.join(branches)} END"
 
+def in_iso_order(text: Column) -> Column:
+    """A ``date_text`` rewritten as year-month-day by the first layout of its shape; '--' if there is none.
 
-def instant(moment: datetime) -> str:
-    """A timestamp literal. The moment must have a time zone, so that the session's cannot shift it."""
-    if moment.tzinfo is None:
-        raise ValueError(f"{moment} has no time zone")
-    return f"TIMESTAMP '{moment.isoformat()}'"
+    The groups of the other layouts stay empty. No later layout needs trying: if the day does not
+    exist it is no month either, so the layout with day and month swapped would fail too.
+    """
+    any_layout = "|".join(map(_pattern, LAYOUTS))
+    return F.regexp_replace(text, rf"(?s)^(?:{any_layout}|.*)\z", "-".join(map(_groups_of, "ymd")))
 
 
-def months_apart(earlier: str, later: str) -> str:
-    """The number of calendar months from one date's month to another's."""
-    return f"(12 * (year({later}) - year({earlier})) + month({later}) - month({earlier}))"
+def read_date(ordered: Column) -> Column:
+    """The day that a result of ``in_iso_order`` stands for, or null if the calendar has no such day."""
+    century = (
+        F.when(F.instr(ordered, "-") == len("yyyy-"), "")
+        .when(ordered >= str(CENTURY_PIVOT), "19")
+        .when(ordered >= "00", "20")
+    )
+    return F.concat(century, ordered).try_cast("date")
 
 
-def utc_hour(timestamp: str) -> str:
-    """The start of the instant's UTC clock hour, whatever the session's time zone."""
-    micros = f"unix_micros({timestamp})"
-    return f"timestamp_micros({micros} - pmod({micros}, {_MICROS_PER_HOUR}))"
+def is_year_last(text: Column) -> Column:
+    """Whether a readable ``date_text`` starts with its day or month."""
+    return text.rlike(r"^\d\d?\D")
 
 
-def utc_date(timestamp: str) -> str:
-    """The instant's UTC day, whatever the session's time zone."""
-    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+def layout_of(text: Column) -> Column:
+    """The name of the layout by which a readable ``date_text`` is read."""
+    return F.coalesce(*(F.when(text.rlike(rf"^{_pattern(layout)}\z"), layout) for layout in LAYOUTS))

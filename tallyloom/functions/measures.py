@@ -1,45 +1,62 @@
 """The business definitions that loads, reports and streams share."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # A line is high-value if its sales are strictly above this amount.
 HIGH_VALUE_THRESHOLD = 200.0
 
-ORDER_YEAR = "bigint(year(order_date))"
-ORDER_MONTH = "bigint(month(order_date))"
-ORDER_MONTH_START = "trunc(order_date, 'month')"
-
 
-def money(amount: str) -> str:
+def money(amount: Column | str) -> Column:
     """The amount to the cent, halves going away from zero."""
-    return f"round({amount}, 2)"
+    return F.round(amount, 2)
 
 
-def money_sum(amount: str) -> str:
+def money_sum(amount: Column | str) -> Column:
     """The aggregate sum of the amount, to the cent."""
-    return money(f"sum({amount})")
+    return money(F.sum(amount))
 
 
-def margin(profit: str, sales: str) -> str:
-    """Profit over sales, 0 where nothing was sold."""
-    return f"IF({sales} = 0, 0D, {profit} / {sales})"
+def sum_if(condition: Column, amount: str) -> Column:
+    """The aggregate sum of the amount over the rows that meet the condition, 0 if none does."""
+    return F.sum(F.when(condition, F.col(amount)).otherwise(0))
 
 
-def share(part: str, whole: str) -> str:
-    """The part's fraction of the whole, null unless the whole is positive."""
-    return f"IF({whole} > 0, ({part}) / {whole}, NULL)"
+def sums(*names: str) -> list[Column]:
+    """The unrounded sums of the columns under their own names, so that they can be added up again."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def commonest(value: str, count: str) -> Column:
+    """The aggregate non-null value with the highest count; ties go to the smallest."""
+    return F.min(F.when(F.isnotnull(value), F.struct(-F.col(count), value)))[value]
+
 
+def money_totals() -> list[Column]:
+    """The aggregates ``total_sales`` and ``total_profit``."""
+    return [money_sum("sales").alias("total_sales"), money_sum("profit").alias("total_profit")]
 
-def profit_status(profit: str) -> str:
-    """'Profitable' or 'Loss'. Breaking even counts as a loss."""
-    return f"IF({profit} > 0, 'Profitable', 'Loss')"
 
+def totals() -> list[Column]:
+    """The aggregates ``total_sales``, ``total_profit`` and ``total_quantity``."""
+    return [*money_totals(), F.sum("quantity").alias("total_quantity")]
 
-def is_high_value(sales: str, threshold: float = HIGH_VALUE_THRESHOLD) -> str:
-    """Whether the sales lie strictly above the threshold."""
-    return f"({sales} > double('{float(threshold)}'))"
 
+def mean_margin() -> Column:
+    """``avg_profit_margin``: the plain mean of the lines' margins, not total profit over total sales."""
+    return F.round(F.avg("profit_margin"), 4).alias("avg_profit_margin")
+
+
+def margin(profit: Column, sales: Column) -> Column:
+    """Profit over sales, 0 where nothing was sold."""
+    return F.when(sales == 0, 0.0).otherwise(profit / sales)
+
+
+def share(part: Column, whole: Column) -> Column:
+    """The part's fraction of the whole, null unless the whole is positive."""
+    return F.when(whole > 0, part / whole)
 
-MONEY_TOTALS = {"total_sales": money_sum("sales"), "total_profit": money_sum("profit")}
-TOTALS = {**MONEY_TOTALS, "total_quantity": "sum(quantity)"}
 
-# The plain mean of the lines' margins, which is not total profit over total sales.
-MEAN_MARGIN = "round(avg(profit_margin), 4)"
+def profit_status(profit: str) -> Column:
+    """``profit_status``, 'Profitable' or 'Loss'. Breaking even counts as a loss."""
+    return F.when(F.col(profit) > 0, "Profitable").otherwise("Loss").alias("profit_status")

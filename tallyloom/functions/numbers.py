@@ -1,32 +1,36 @@
 """Reading amounts as spreadsheets write them, such as ``"$1,234.50"``."""
 
-from tallyloom.functions.text import is_blank, strip
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Currency sign, thousands separator and quote: the characters that are ignored in a number.
+IGNORED_MARKS = ("$", ",", '"')
 
 # Spark's cast alone would accept '1.5d' or 'NaN', refuse '1_000', and throw on every bad value.
 _DIGITS = r"\d++(?:_\d++)*+"
 _NUMBER = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?\z"
-_PLAIN_NUMBER = r"^-?\d++\.?\d*+\z"
 
 
-def without_marks(text: str) -> str:
-    """The text without dollar signs, thousands separators and quotes; null becomes empty."""
-    return f"""replace(replace(replace(coalesce({text}, ''), '$'), ','), '"')"""
+def without_marks(text: Column) -> Column:
+    """The text without ``IGNORED_MARKS``; null becomes empty."""
+    bare = F.coalesce(text, F.lit(""))
+    for mark in IGNORED_MARKS:
+        bare = F.replace(bare, F.lit(mark))
+    return bare
 
 
-def read_number(bare: str) -> str:
-    """The double that a result of ``without_marks`` holds: 0 if blank, null if unreadable."""
-    return f"""
-        CASE WHEN {bare} RLIKE r'{_PLAIN_NUMBER}' THEN double({bare})
-             WHEN {strip(bare)} RLIKE r'{_NUMBER}' THEN double(replace({strip(bare)}, '_'))
-             WHEN {is_blank(bare)} THEN 0D
-        END"""
+def read_number(bare: Column) -> Column:
+    """The double in a text without marks and padding: 0 if it is empty, null if it is unreadable."""
+    return F.when(bare.rlike(_NUMBER), F.replace(bare, F.lit("_")).cast("double")).when(bare == "", 0.0)
 
 
-def finite(number: str) -> str:
+def finite(number: Column) -> Column:
     """The number, or null if it is infinite or not a number."""
-    return f"IF(abs({number}) < double('Infinity'), {number}, NULL)"
+    return F.when(F.abs(number) < math.inf, number)
 
 
-def whole_units(number: str) -> str:
+def whole_units(number: Column) -> Column:
     """The number cut toward zero, or null if that does not fit 64 bits."""
-    return f"IF({number} >= -pow(2, 63) AND {number} < pow(2, 63), bigint({number}), NULL)"
+    return F.when((number >= -(2.0**63)) & (number < 2.0**63), number.cast("long"))

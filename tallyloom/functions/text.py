@@ -1,19 +1,22 @@
 """White space handling. Spark's own ``trim`` removes plain spaces only."""
 
-# Everything Python counts as white space: tabs, no-break spaces and so on, up to U+3000.
-_WHITE_SPACE = "".join(f"\\u{code:04x}" for code in range(0x3001) if chr(code).isspace())
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+# The inside of a character class: tabs, line breaks, separators, no-break and other Unicode spaces.
+_WHITE_SPACE = r"\t-\r\x1c-\x20\x85\p{Z}"
 
-def _starts_with_visible_ascii(text: str) -> str:
-    return f"({text} >= '!' AND {text} < '~')"
 
+def strip(text: Column) -> Column:
+    """The text without outer white space."""
+    return F.regexp_extract(text, rf"(?s)^[{_WHITE_SPACE}]*+(.*[^{_WHITE_SPACE}])", 1)
 
-def strip(text: str) -> str:
-    """The text without outer Unicode white space. Most values are spared the slow general trim."""
-    unpadded = f"{_starts_with_visible_ascii(text)} AND {_starts_with_visible_ascii(f'substr({text}, -1)')}"
-    return f"IF({unpadded}, {text}, btrim({text}, '{_WHITE_SPACE}'))"
 
+def matches_trimmed(text: Column, pattern: str) -> Column:
+    """Whether the whole text, apart from outer white space, matches the pattern."""
+    return text.rlike(rf"^[{_WHITE_SPACE}]*+(?:{pattern})[{_WHITE_SPACE}]*+\z")
 
-def is_blank(text: str) -> str:
-    """Whether the text is empty or only Unicode white space."""
-    return f"(NOT {_starts_with_visible_ascii(text)} AND btrim({text}, '{_WHITE_SPACE}') = '')"
+
+def is_blank(text: Column) -> Column:
+    """Whether the text is empty or only white space."""
+    return matches_trimmed(text, "")

@@ -1,19 +1,21 @@
 """What a load drops and why, and what the uploaded text looks like before it is cleaned."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined, named
-from tallyloom.functions.dates import date_text, layout_of, read_date
-from tallyloom.functions.measures import money_sum
+from tallyloom.functions.arrays import one_row_each
+from tallyloom.functions.csv_fields import unquote
+from tallyloom.functions.dates import date_text, in_iso_order, layout_of, read_date
+from tallyloom.functions.measures import commonest, money, sum_if
 from tallyloom.functions.text import strip
-from tallyloom.operators.cleaning import REJECT_STAGE, check_lines
-from tallyloom.operators.parsing import body_lines, record_field, split_lines
+from tallyloom.operators.cleaning import check_lines, reject_stage
+from tallyloom.operators.parsing import body_lines, quoted_field, split_lines
 from tallyloom.schemas import DATE_FIELDS
 
 
 def rejected_lines(checked: DataFrame, *identity: str, text: str = "line_text") -> DataFrame:
     """The checked lines that do not load: the ``identity`` columns, stage, reason and the whole text."""
-    return checked.where("reason IS NOT NULL").selectExpr(*identity, f"{REJECT_STAGE} AS stage", "reason", text)
+    return checked.where("reason IS NOT NULL").select(*identity, reject_stage(), "reason", text)
 
 
 def reject_counts(checked: DataFrame) -> DataFrame:
@@ -21,18 +23,18 @@ def reject_counts(checked: DataFrame) -> DataFrame:
     return (
         rejected_lines(checked, "file_name")
         .groupBy("stage", "reason")
-        .agg(*named(line_count="count(*)", file_count="count(DISTINCT file_name)"))
+        .agg(F.count("*").alias("line_count"), F.count_distinct("file_name").alias("file_count"))
     )
 
 
 def date_warnings(checked: DataFrame, *identity: str) -> DataFrame:
     """One row for each date of a loaded line that was written but could not be read."""
-    unread = ", ".join(f"'{name}', IF({name} IS NULL, {name}_text, NULL)" for name in DATE_FIELDS)
+    unread = {name: F.when(F.isnull(name), F.col(f"{name}_text")) for name in DATE_FIELDS}
     return (
         checked.where("reason IS NULL")
-        .selectExpr(*identity, "row_id", f"stack({len(DATE_FIELDS)}, {unread}) AS (field_name, date_text)")
+        .select(*identity, "row_id", one_row_each(unread).alias("field_name", "date_text"))
         .where("date_text IS NOT NULL")
-        .selectExpr(*identity, "field_name", "row_id", "date_text")
+        .select(*identity, "field_name", "row_id", "date_text")
     )
 
 
@@ -49,24 +51,23 @@ def load_issues(checked: DataFrame) -> DataFrame:
 
 def file_audit(lines: DataFrame) -> DataFrame:
     """Per file, how many lines are skipped, rejected and loaded, and the span and sales of the loaded."""
-    outcome = f"CASE WHEN line_no = 1 THEN 'skipped' WHEN reason IS NULL THEN 'loaded' ELSE {REJECT_STAGE} END"
+    outcome = F.when(F.col("line_no") == 1, "skipped").when(F.isnull("reason"), "loaded").otherwise(reject_stage())
+    loaded = outcome == "loaded"
+    loaded_date = F.when(loaded, F.col("order_date"))
     return (
         check_lines(lines)
-        .withColumns(defined(outcome=outcome))
         .groupBy("file_name")
         .agg(
-            *named(
-                uploaded_at="min(uploaded_at)",
-                total_lines="count(*)",
-                skipped_lines="count_if(outcome = 'skipped')",
-                parse_rejects="count_if(outcome = 'parse')",
-                clean_rejects="count_if(outcome = 'clean')",
-                loaded_rows="count_if(outcome = 'loaded')",
-                undated_rows="count_if(outcome = 'loaded' AND order_date IS NULL)",
-                first_order_date="min(order_date) FILTER (WHERE outcome = 'loaded')",
-                last_order_date="max(order_date) FILTER (WHERE outcome = 'loaded')",
-                total_sales=money_sum("IF(outcome = 'loaded', sales, 0)"),
-            )
+            F.min("uploaded_at").alias("uploaded_at"),
+            F.count("*").alias("total_lines"),
+            F.count_if(outcome == "skipped").alias("skipped_lines"),
+            F.count_if(outcome == "parse").alias("parse_rejects"),
+            F.count_if(outcome == "clean").alias("clean_rejects"),
+            F.count_if(loaded).alias("loaded_rows"),
+            F.count_if(loaded & F.isnull("order_date")).alias("undated_rows"),
+            F.min(loaded_date).alias("first_order_date"),
+            F.max(loaded_date).alias("last_order_date"),
+            money(sum_if(loaded, "sales")).alias("total_sales"),
         )
     )
 
@@ -76,49 +77,46 @@ def date_layouts(lines: DataFrame) -> DataFrame:
 
     A file repeats few date texts many times, so they are counted first and read afterwards.
     """
-    both_dates = ", ".join(f"'{name}', {record_field(name)}" for name in DATE_FIELDS)
-    layout = f"CASE WHEN text = '' THEN 'blank' WHEN day IS NULL THEN 'unreadable' ELSE {layout_of('text')} END"
-    ambiguous = "startswith(layout, 'm') AND day(day) <= 12 AND day(day) != month(day)"
+    text = F.col("text")
+    layout = F.when(text == "", "blank").when(F.isnull("date"), "unreadable").otherwise(layout_of(text))
+    ambiguous = F.expr("startswith(layout, 'm') AND day(date) <= 12 AND day(date) != month(date)")
+    both_dates = one_row_each({name: quoted_field(name) for name in DATE_FIELDS})
     return (
         split_lines(body_lines(lines))
         .where("reason IS NULL")
-        .selectExpr("file_name", f"stack({len(DATE_FIELDS)}, {both_dates}) AS (field_name, text)")
+        .select("file_name", both_dates.alias("field_name", "text"))
         .groupBy("file_name", "field_name", "text")
-        .agg(*named(uses="count(*)"))
-        .withColumns(defined(text=date_text("text")))
-        .withColumns(defined(day=read_date("text")))
-        .withColumns(defined(layout=layout))
+        .count()
+        .withColumn("text", date_text(unquote(text)))
+        .withColumn("date", read_date(in_iso_order(text)))
+        .withColumn("layout", layout)
         .groupBy("file_name", "field_name", "layout")
-        .agg(*named(value_count="sum(uses)", ambiguous_count=f"sum(IF({ambiguous}, uses, 0))"))
+        .agg(F.sum("count").alias("value_count"), sum_if(ambiguous, "count").alias("ambiguous_count"))
     )
 
 
 def field_profile(records: DataFrame) -> DataFrame:
     """Per text column: missing, blank and padded values, distinct values, longest and commonest value."""
-    names = records.columns
-    cells = ", ".join(f"{place}, `{name}`" for place, name in enumerate(names))
+    value, trimmed = F.col("value"), F.col("trimmed")
+    counts = {
+        "total_rows": F.sum("count"),
+        "null_count": sum_if(value.isNull(), "count"),
+        "blank_count": sum_if(trimmed == "", "count"),
+        "padded_count": sum_if((trimmed != "") & (trimmed != value), "count"),
+        "distinct_count": F.count(value),
+    }
     profile = (
-        records.selectExpr(f"stack({len(names)}, {cells}) AS (place, value)")
+        records.select(F.posexplode(F.array(*records.columns)).alias("place", "value"))
         .groupBy("place", "value")
-        .agg(*named(uses="count(*)"))
-        .withColumns(defined(trimmed=strip("value")))
+        .count()
+        .withColumn("trimmed", strip(value))
         .groupBy("place")
         .agg(
-            *named(
-                total_rows="sum(uses)",
-                null_count="sum(uses) FILTER (WHERE value IS NULL)",
-                blank_count="sum(uses) FILTER (WHERE trimmed = '')",
-                padded_count="sum(uses) FILTER (WHERE trimmed != '' AND trimmed != value)",
-                distinct_count="count(value)",
-                max_length="bigint(max(length(value)))",
-                top="min(struct(-uses AS fewer_uses, value)) FILTER (WHERE value IS NOT NULL)",
-            )
+            *(count.alias(name) for name, count in counts.items()),
+            F.max(F.length(value)).cast("long").alias("max_length"),
+            commonest("value", "count").alias("top_value"),
+            F.max(F.when(value.isNotNull(), F.col("count"))).alias("top_count"),
         )
     )
-    counts = ["total_rows", "null_count", "blank_count", "padded_count", "distinct_count"]
-    every_field = records.sparkSession.sql("SELECT posexplode(:names) AS (place, field_name)", {"names": names})
-    return (
-        every_field.join(profile, "place", "left")
-        .fillna(0, counts)
-        .selectExpr("field_name", *counts, "max_length", "top.value AS top_value", "-top.fewer_uses AS top_count")
-    )
+    every_field = records.sparkSession.sql("SELECT posexplode(?) AS (place, field_name)", [records.columns])
+    return every_field.join(profile, "place", "left").fillna(0, list(counts)).drop("place")

@@ -3,42 +3,71 @@
 A bad number rejects its record, a bad date becomes null, and neither fails the job.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable
+from functools import cache
 
-from tallyloom.functions.columns import computed_once, defined
-from tallyloom.functions.dates import date_text, read_date
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.arrays import computed_once
+from tallyloom.functions.dates import date_text, in_iso_order, read_date
 from tallyloom.functions.measures import margin
 from tallyloom.functions.numbers import finite, read_number, whole_units, without_marks
-from tallyloom.functions.text import is_blank, strip
-from tallyloom.operators.parsing import body_lines, record_field, split_lines
+from tallyloom.functions.text import strip
+from tallyloom.operators.parsing import body_lines, quoted_field, record_field, split_lines
 from tallyloom.schemas import DATE_FIELDS, LABEL_FIELDS, RECORD_FIELDS, SALES_COLUMNS
 
 # The numbers without which a record is rejected, in the order in which they are checked.
 _REQUIRED_NUMBERS = ("sales", "profit", "quantity")
 
-# The step that gave a rejected line its reason.
-REJECT_STAGE = "IF(startswith(reason, 'bad_'), 'clean', 'parse')"
+# Cleaning is a chain of projections. Nesting the expressions instead would compute the inner ones many times.
+Projection = dict[str, Column]
 
 
-def _check_records(records: DataFrame, earlier_reason: str = "NULL") -> DataFrame:
-    bad_number = " ".join(f"WHEN {name} IS NULL THEN 'bad_{name}'" for name in _REQUIRED_NUMBERS)
-    date_texts = {f"{name}_text": f"IF({name} = '', NULL, {date_text(name)})" for name in DATE_FIELDS}
-    return (
-        records.withColumns(defined(**{name: without_marks(name) for name in _REQUIRED_NUMBERS}))
-        .withColumns(defined(**{name: read_number(name) for name in _REQUIRED_NUMBERS}))
-        .withColumns(defined(sales=finite("sales"), profit=finite("profit"), quantity=whole_units("quantity")))
-        .withColumns(
-            defined(reason=computed_once(f"coalesce({earlier_reason}, CASE {bad_number} END)"), **date_texts)
-        )
-        .withColumns(
-            defined(
-                row_id="coalesce(row_id, '')",
-                order_id="coalesce(order_id, '')",
-                profit_margin=margin("profit", "sales"),
-                **{name: read_date(f"{name}_text") for name in DATE_FIELDS},
-            )
-        )
-    )
+def _each(names: Iterable[str], *steps: Callable[[Column], Column]) -> list[Projection]:
+    return [{name: step(F.col(name)) for name in names} for step in steps]
+
+
+def _project(rows: DataFrame, projections: Iterable[Projection]) -> DataFrame:
+    for columns in projections:
+        rows = rows.withColumns(columns)
+    return rows
+
+
+def _unless_empty(text: Column) -> Column:
+    return F.when(text != "", text)
+
+
+@cache
+def _from_fields() -> Projection:
+    """The fields that a sales row needs. Numbers lose all their quotes anyway."""
+    return {
+        **{name: record_field(name) for name in ("order_id", *DATE_FIELDS)},
+        **{name: quoted_field(name) for name in _REQUIRED_NUMBERS},
+    }
+
+
+@cache
+def _cleaning() -> list[Projection]:
+    sales, profit, quantity = map(F.col, _REQUIRED_NUMBERS)
+    bad_numbers = (F.when(F.isnull(name), f"bad_{name}") for name in _REQUIRED_NUMBERS)
+    return [
+        *_each(_REQUIRED_NUMBERS, lambda text: strip(without_marks(text)), read_number),
+        {"sales": finite(sales), "profit": finite(profit), "quantity": whole_units(quantity)},
+        {
+            "reason": computed_once(F.coalesce("reason", *bad_numbers)),
+            "row_id": F.coalesce("row_id", F.lit("")),
+            "order_id": F.coalesce("order_id", F.lit("")),
+            "profit_margin": margin(profit, sales),
+            **{f"{name}_text": date_text(_unless_empty(F.col(name))) for name in DATE_FIELDS},
+        },
+        {name: in_iso_order(F.col(f"{name}_text")) for name in DATE_FIELDS},
+        *_each(DATE_FIELDS, read_date),
+    ]
+
+
+def _check_records(records: DataFrame) -> DataFrame:
+    return _project(records, [{"reason": F.lit(None)}, *_cleaning()])
 
 
 def check_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
@@ -47,20 +76,29 @@ def check_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
     Adds the eight typed sales columns, ``reason`` (null for a line that loads), the split
     ``fields``, and ``order_date_text`` and ``ship_date_text`` (null for an empty field).
     """
-    needed = {name: record_field(name) for name in SALES_COLUMNS if name in RECORD_FIELDS}
-    return _check_records(split_lines(lines, text).withColumns(defined(**needed)), earlier_reason="reason")
+    return _project(split_lines(lines, text), [_from_fields(), *_cleaning()])
 
 
-def accepted(checked: DataFrame, *also: str) -> DataFrame:
-    """The sales rows among checked lines, preceded by the columns named in ``also``."""
-    return checked.where("reason IS NULL").selectExpr(*also, *SALES_COLUMNS)
+def reject_stage() -> Column:
+    """The ``stage``, 'parse' or 'clean', that gave a rejected line its reason."""
+    return F.when(F.col("reason").startswith("bad_"), "clean").otherwise("parse").alias("stage")
 
 
-def clean_lines(lines: DataFrame, *also: str) -> DataFrame:
+def accepted(checked: DataFrame, *also: Column | str) -> DataFrame:
+    """The sales rows among checked lines, preceded by the columns in ``also``."""
+    return checked.where("reason IS NULL").select(*also, *SALES_COLUMNS)
+
+
+def clean_lines(lines: DataFrame, *also: Column | str) -> DataFrame:
     """The sales rows in the numbered lines of uploaded files."""
     return accepted(check_lines(body_lines(lines)), *also)
 
 
+def clean_payloads(messages: DataFrame, *also: Column | str) -> DataFrame:
+    """The sales rows in queue messages, each of which holds one line."""
+    return accepted(check_lines(messages, "payload"), *also)
+
+
 def clean_records(records: DataFrame) -> DataFrame:
     """The sales rows in records that are already split into fields."""
     return accepted(_check_records(records))
@@ -68,14 +106,13 @@ def clean_records(records: DataFrame) -> DataFrame:
 
 def clean_all_fields(records: DataFrame) -> DataFrame:
     """Like ``clean_records``, but with trimmed labels and the discount, null where it is unreadable."""
-    labels = {name: f"IF({is_blank(name)}, NULL, {strip(name)})" for name in LABEL_FIELDS}
+    discount = _each(["discount"], without_marks, strip, read_number, finite)
     return (
-        _check_records(records)
-        .where("reason IS NULL")
-        .withColumns(defined(discount=without_marks("discount"), **labels))
-        .withColumns(defined(discount=read_number("discount")))
-        .withColumns(defined(discount=finite("discount")))
-        .selectExpr(*RECORD_FIELDS, "profit_margin")
+        _project(_check_records(records).where("reason IS NULL"), discount)
+        # Trimming the labels one by one would generate a method too large for the JVM to compile.
+        .withColumn("labels", F.transform(F.array(*LABEL_FIELDS), strip))
+        .withColumns({name: _unless_empty(F.get("labels", place)) for place, name in enumerate(LABEL_FIELDS)})
+        .select(*RECORD_FIELDS, "profit_margin")
     )
 
 
@@ -83,6 +120,6 @@ def conform_order_lines(order_lines: DataFrame) -> DataFrame:
     """The order system's typed extract as sales rows, with missing amounts as 0."""
     return (
         order_lines.fillna({"order_id": "", "sales": 0.0, "quantity": 0, "profit": 0.0})
-        .withColumns(defined(profit_margin=margin("profit", "sales")))
-        .selectExpr(*SALES_COLUMNS)
+        .withColumn("profit_margin", margin(F.col("profit"), F.col("sales")))
+        .select(*SALES_COLUMNS)
     )

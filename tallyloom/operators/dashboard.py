@@ -1,82 +1,83 @@
 """The data behind the dashboard's cards, charts and filters."""
 
 from datetime import date
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined, named
+from tallyloom.functions.arrays import one_row_each
 from tallyloom.functions.measures import (
     HIGH_VALUE_THRESHOLD,
-    MEAN_MARGIN,
-    MONEY_TOTALS,
-    ORDER_MONTH_START,
-    ORDER_YEAR,
-    TOTALS,
     margin,
+    mean_margin,
+    money_totals,
     profit_status,
+    sums,
+    totals,
 )
-from tallyloom.operators.large_groups import over, top_rows
+from tallyloom.functions.periods import GRAINS, order_month_start, order_year, period_start
+from tallyloom.operators.large_groups import top_rows
 from tallyloom.operators.reports import high_value_orders
 
-_ORDERS = "count(DISTINCT order_id)"
+CUBE_DIMENSIONS = ("year", "region", "category", "segment")
 
-# For each grain, the first day of the period that holds a date.
-_PERIOD_STARTS = {
-    "day": "{}",
-    "month": "trunc({}, 'month')",
-    "quarter": "trunc({}, 'quarter')",
-    "year": "trunc({}, 'year')",
-    "all": "date(NULL)",
-}
+# The amounts whose sums can be added up again, and from which all cards but the orders follow.
+_ADDITIVE = ("sales", "profit", "quantity", "profit_margin", "lines")
 
-CUBE_DIMENSIONS = ("year", "region", "category", "segment")
 
-# Sums that can be added up again, and the cards that follow from them.
-_PARTIAL_SUMS = {name: f"sum({name})" for name in ("sales", "profit", "quantity", "profit_margin")}
-_CARDS_FROM_PARTIAL_SUMS = {
-    **TOTALS,
-    "avg_profit_margin": "sum(profit_margin) / sum(lines)",
-    "total_orders": "coalesce(sum(orders), 0)",
-    "total_lines": "sum(lines)",
-}
+def _cards_from_sums(orders: str) -> list[Column]:
+    return [
+        *totals(),
+        (F.sum("profit_margin") / F.sum("lines")).alias("avg_profit_margin"),
+        F.coalesce(F.sum(orders), F.lit(0)).alias("total_orders"),
+        F.sum("lines").alias("total_lines"),
+    ]
 
 
 def kpi_summary(sales: DataFrame) -> DataFrame:
     """One row with total sales, profit, orders and lines, and the mean line margin."""
-    cards = named(**MONEY_TOTALS, total_orders=_ORDERS, total_lines="count(*)", avg_profit_margin=MEAN_MARGIN)
-    return sales.agg(*cards)
+    return sales.agg(
+        *money_totals(),
+        F.count_distinct("order_id").alias("total_orders"),
+        F.count("*").alias("total_lines"),
+        mean_margin(),
+    )
 
 
 def monthly_trend(sales: DataFrame) -> DataFrame:
     """Sales, profit and quantity of each month that has dated rows."""
-    dated = sales.where("order_date IS NOT NULL")
-    return dated.groupBy(*named(month_start=ORDER_MONTH_START)).agg(*named(**TOTALS))
+    return sales.where("order_date IS NOT NULL").groupBy(order_month_start()).agg(*totals())
 
 
 def profit_loss_counts(sales: DataFrame) -> DataFrame:
     """Lines, orders and amounts on either side of zero profit. An order can be on both sides."""
     return (
-        sales.groupBy(*named(profit_status=profit_status("profit")))
-        .agg(*named(line_count="count(*)", order_count=_ORDERS, **MONEY_TOTALS))
-        .withColumns(defined(line_share="line_count / sum(line_count) OVER ()"))
-        .selectExpr("profit_status", "line_count", "line_share", "order_count", *MONEY_TOTALS)
+        sales.groupBy(profit_status("profit"))
+        .agg(F.count("*").alias("line_count"), F.count_distinct("order_id").alias("order_count"), *money_totals())
+        .withColumn("line_share", F.expr("line_count / sum(line_count) OVER ()"))
+        .select("profit_status", "line_count", "line_share", "order_count", "total_sales", "total_profit")
     )
 
 
 def high_value_top_lines(sales: DataFrame, count: int = 100, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """The ``count`` largest high-value lines of each year."""
     lines = high_value_orders(sales, threshold)
-    largest_first = "sales DESC, order_date, order_id, profit DESC, quantity DESC"
-    ranked = top_rows(lines.withColumns(defined(year=ORDER_YEAR)), ["year"], largest_first, count, "sales_rank")
-    return ranked.selectExpr("year", "sales_rank", *lines.columns)
+    largest_first = [F.desc("sales"), "order_date", "order_id", F.desc("profit"), F.desc("quantity")]
+    ranked = top_rows(lines.select("*", order_year()), ["year"], largest_first, count, "sales_rank")
+    return ranked.select("year", "sales_rank", *lines.columns)
 
 
 def daily_kpis(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The cards for each day of a range, both ends included. The filter prunes a partitioned table."""
     return (
-        sales.where(f"order_date BETWEEN DATE '{first_day.isoformat()}' AND DATE '{last_day.isoformat()}'")
+        sales.where(F.col("order_date").between(first_day, last_day))
         .groupBy("order_date")
-        .agg(*named(**TOTALS, avg_profit_margin="avg(profit_margin)", total_orders=_ORDERS))
+        .agg(
+            *totals(),
+            F.avg("profit_margin").alias("avg_profit_margin"),
+            F.count_distinct("order_id").alias("total_orders"),
+        )
     )
 
 
@@ -86,23 +87,23 @@ def period_rollup(sales: DataFrame) -> DataFrame:
     An order is counted on its first day within each period. Those marks add up like any amount, so
     lines are reduced to days once, not shuffled once per grain. An order has one row per day at most.
     """
-    by_day = over(["order_id"], "order_date")
-    opens_period = {
-        f"{grain}_orders": f"count_if(is_first OR NOT {start.format('order_date')} <=> {start.format('day_before')})"
-        for grain, start in _PERIOD_STARTS.items()
-    }
-    periods = ", ".join(
-        f"'{grain}', {start.format('order_date')}, {grain}_orders" for grain, start in _PERIOD_STARTS.items()
-    )
+    days_of_order = Window.partitionBy("order_id").orderBy("order_date")
+    periods = {}
+    for grain in GRAINS:
+        start = period_start("order_date", grain)
+        opens_period = (F.col("day_no") == 1) | ~start.eqNullSafe(period_start("day_before", grain))
+        periods[grain] = F.struct(start.alias("period_start"), F.count_if(opens_period).alias("orders"))
     return (
-        sales.groupBy("order_id", "order_date")
-        .agg(*named(**_PARTIAL_SUMS, lines="count(*)"))
-        .withColumns(defined(is_first=f"row_number() {by_day} = 1", day_before=f"lag(order_date) {by_day}"))
+        sales.withColumn("lines", F.lit(1))
+        .groupBy("order_id", "order_date")
+        .agg(*sums(*_ADDITIVE))
+        .withColumn("day_no", F.row_number().over(days_of_order))
+        .withColumn("day_before", F.lag("order_date").over(days_of_order))
         .groupBy("order_date")
-        .agg(*named(**_PARTIAL_SUMS, lines="sum(lines)", **opens_period))
-        .selectExpr("*", f"stack({len(_PERIOD_STARTS)}, {periods}) AS (grain, period_start, orders)")
-        .groupBy("grain", "period_start")
-        .agg(*named(**_CARDS_FROM_PARTIAL_SUMS))
+        .agg(*sums(*_ADDITIVE), *(period.alias(grain) for grain, period in periods.items()))
+        .select(*_ADDITIVE, one_row_each({grain: F.col(grain) for grain in GRAINS}).alias("grain", "period"))
+        .groupBy("grain", "period.period_start")
+        .agg(*_cards_from_sums("period.orders"))
     )
 
 
@@ -114,25 +115,23 @@ def kpi_cube(order_lines: DataFrame) -> DataFrame:
     However many lines an order has, its footprint holds each combination of filter values only once.
     """
     lines = order_lines.fillna(0, ["sales", "profit", "quantity"]).withColumns(
-        defined(year=ORDER_YEAR, profit_margin=margin("profit", "sales"))
+        {"year": order_year(), "profit_margin": margin(F.col("profit"), F.col("sales")), "lines": F.lit(1)}
     )
-    amounts = lines.groupBy(*CUBE_DIMENSIONS).agg(*named(**_PARTIAL_SUMS, lines="count(*)"))
+    amounts = lines.groupBy(*CUBE_DIMENSIONS).agg(*sums(*_ADDITIVE))
     footprints = (
         lines.where("order_id IS NOT NULL")
         .groupBy("order_id")
-        .agg(*named(cells=f"sort_array(collect_set(struct({', '.join(CUBE_DIMENSIONS)})))"))
+        .agg(F.sort_array(F.collect_set(F.struct(*CUBE_DIMENSIONS))).alias("cells"))
         .groupBy("cells")
-        .agg(*named(orders="count(*)", footprint="min(order_id)"))
-        .selectExpr("footprint", "orders", "inline(cells)")
+        .agg(F.count("*").alias("orders"), F.min("order_id").alias("footprint"))
+        .select("footprint", "orders", F.inline("cells"))
     )
-    subsets = [
-        ["footprint", *(name for bit, name in enumerate(CUBE_DIMENSIONS) if subset >> bit & 1)]
-        for subset in range(2 ** len(CUBE_DIMENSIONS))
-    ]
+    sizes = range(len(CUBE_DIMENSIONS) + 1)
+    subsets = [["footprint", *subset] for size in sizes for subset in combinations(CUBE_DIMENSIONS, size)]
     return (
         amounts.unionByName(footprints, allowMissingColumns=True)
         .groupingSets(subsets, "footprint", *CUBE_DIMENSIONS)
-        .agg(*named(rolled_up="int(grouping_id())", **_PARTIAL_SUMS, lines="sum(lines)", orders="max(orders)"))
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums(*_ADDITIVE), F.max("orders").alias("orders"))
         .groupBy("rolled_up", *CUBE_DIMENSIONS)
-        .agg(*named(**_CARDS_FROM_PARTIAL_SUMS))
+        .agg(*_cards_from_sums("orders"))
     )

@@ -1,59 +1,53 @@
 """Who buys and when: new and returning customers, and the season of each sub-category."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined, named
-from tallyloom.functions.measures import ORDER_MONTH_START, money_sum
-from tallyloom.operators.large_groups import over
+from tallyloom.functions.measures import money_sum
+from tallyloom.functions.periods import order_month, order_month_start, order_year
+from tallyloom.operators.large_groups import lookup
 from tallyloom.sources.scratch import materialize
 
 
 def seasonal_demand_index(order_lines: DataFrame) -> DataFrame:
     """Per sub-category and calendar month, demand against an average month, with all years weighing the same."""
-    by_month = ", ".join(f"sum(IF(month = {month}, quantity, 0))" for month in range(1, 13))
     return (
         order_lines.where("sub_category IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy("sub_category", *named(year="year(order_date)", month="month(order_date)"))
-        .agg(*named(quantity="coalesce(sum(quantity), 0)"))
+        .groupBy("sub_category", order_year(), order_month())
+        .agg(F.sum("quantity").alias("quantity"))
         .groupBy("sub_category", "year")
-        .agg(*named(year_quantity="sum(quantity)", by_month=f"array({by_month})"))
+        .agg(
+            F.sum("quantity").alias("year_quantity"),
+            F.map_from_entries(F.collect_list(F.struct("month", "quantity"))).alias("by_month"),
+        )
         .where("year_quantity > 0")
-        .selectExpr("sub_category", "year_quantity", "posexplode(by_month) AS (place, quantity)")
-        .groupBy("sub_category", *named(month="place + 1L"))
+        .withColumn("month", F.expr("explode(sequence(1L, 12L))"))
+        .withColumn("quantity", F.expr("coalesce(by_month[month], 0)"))
+        .groupBy("sub_category", "month")
         .agg(
-            *named(
-                years_used="count(*)",
-                total_quantity="sum(quantity)",
-                seasonal_index="avg(12D * quantity / year_quantity)",
-            )
+            F.count("*").alias("years_used"),
+            F.sum("quantity").alias("total_quantity"),
+            F.avg(12.0 * F.col("quantity") / F.col("year_quantity")).alias("seasonal_index"),
         )
     )
 
 
 def new_and_returning_customers(order_lines: DataFrame) -> DataFrame:
-    """Each month's customers, orders and sales, split into 'new', 'returning' and 'unknown' customers.
-
-    The walk-in customer can hold a large share of all lines. Customers are therefore reduced to one
-    row per month before their first month is sought, and lines look that up by customer *and* month
-    in a stored table, a join that Spark splits further where a single month is still too large.
-    """
-    lines = order_lines.where("order_date IS NOT NULL").select(
-        "order_id", *named(customer="coalesce(customer_id, '')", month_start=ORDER_MONTH_START, sales="nvl(sales, 0)")
-    )
-    visits = materialize(
-        lines.groupBy("customer", "month_start")
-        .agg(*named(sales="sum(sales)"))
-        .withColumns(defined(is_first=f"month_start = min(month_start) {over(['customer'])}"))
-    )
-    kind = named(customer_kind="CASE WHEN customer = '' THEN 'unknown' WHEN is_first THEN 'new' ELSE 'returning' END")
-    customers = visits.groupBy("month_start", *kind).agg(
-        *named(customer_count="count_if(customer != '')", total_sales=money_sum("sales"))
+    """Each month's customers, orders and sales, split into 'new', 'returning' and 'unknown' customers."""
+    lines = (
+        order_lines.where("order_date IS NOT NULL")
+        .fillna({"customer_id": "", "sales": 0.0})
+        .select("customer_id", "order_id", "row_id", "sales", order_month_start())
     )
-    orders = (
-        lines.join(visits.where("is_first").drop("sales"), ["customer", "month_start"], "left")
-        .groupBy("month_start", *kind)
-        .agg(*named(order_count="count(DISTINCT order_id)"))
-    )
-    return customers.join(orders, ["month_start", "customer_kind"]).selectExpr(
-        "month_start", "customer_kind", "customer_count", "order_count", "total_sales"
+    first_months = materialize(lines.groupBy("customer_id").agg(F.min("month_start").alias("first_month")))
+    is_known = F.col("customer_id") != ""
+    kind = F.when(~is_known, "unknown").when(F.expr("month_start = first_month"), "new").otherwise("returning")
+    return (
+        lookup(lines, first_months, ["customer_id"], "inner", spread_by=["row_id", "order_id", "sales"])
+        .groupBy("month_start", kind.alias("customer_kind"))
+        .agg(
+            F.count_distinct(F.when(is_known, F.col("customer_id"))).alias("customer_count"),
+            F.count_distinct("order_id").alias("order_count"),
+            money_sum("sales").alias("total_sales"),
+        )
     )

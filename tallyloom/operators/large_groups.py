@@ -1,101 +1,109 @@
-"""Window-like operations for groups too large for one task, such as the lines of a backlog file.
+"""Joins and windows for groups too large for one task, such as a backlog file or the walk-in customer.
 
-A window function sends each whole group to one task. These helpers cut a group into pieces, work
-on the pieces in parallel, and run a window only over the one summary row of each piece.
+A join or a window function sends each whole group to one task. These helpers cut a group into
+pieces, work on the pieces in parallel, and bring together only one summary row of each piece.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined, named
-from tallyloom.sources.scratch import materialize
+from tallyloom.functions.measures import sums
+from tallyloom.sources.scratch import materialize, stored_bytes
+
+# A lookup table is broadcast while its Parquet files are no larger than this.
+MAX_BROADCAST_BYTES = 10 * 2**20
+
+# A key on at least this share of all rows is crowded, and is spread over this many pieces.
+CROWDED_SHARE = 0.002
+PIECES = 512
 
-STRIPES = 4096
 LINES_PER_BLOCK = 65_536
+FILE_BLOCK = ["file_name", "block"]
 
-# Consecutive lines of a file. Line numbers are unique within a file, which bounds a block's size.
-LINE_BLOCK = f"line_no DIV {LINES_PER_BLOCK}"
 
-# A row's place in its task, from 1: the lower 33 bits of Spark's increasing id.
-PLACE_IN_TASK = f"(monotonically_increasing_id() & {2**33 - 1}) + 1"
+def line_block() -> Column:
+    """The ``block`` of consecutive lines that a line is in. Unique line numbers bound a block's size."""
+    return F.expr(f"line_no DIV {LINES_PER_BLOCK} AS block")
 
 
-def stripe(*spread_by: str) -> str:
-    """SQL for a salt that spreads a key's rows over at most ``STRIPES`` pieces.
+def place_in_task() -> Column:
+    """A row's place in its task, from 1: the lower 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
 
-    It is a hash and not a random number, so a task that is run again puts each row where it was.
-    """
-    return f"pmod(xxhash64({', '.join(spread_by)}), {STRIPES})"
+
+def _is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a key may hold ``CROWDED_SHARE`` of the rows, by a sketch of 500 counters per task."""
+    key = F.xxhash64(*keys)
+    hashes = rows.select(key.alias("key")).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return key.isin(hashes.freqItems(["key"], CROWDED_SHARE).first()[0])
 
 
-# Neighbouring lines share a stripe, so that a small file has only one.
-FILE_STRIPE = stripe(LINE_BLOCK)
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    """Join the rows to a materialized table with few rows per key, however many of them share a key.
+
+    A small table is broadcast, and the rows stay where they are. Otherwise the rows of crowded keys
+    are salted with a hash of the ``spread_by`` columns. Unlike a random salt, that stays the same
+    when a task is run again.
+    """
+    if stored_bytes(table) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    pieces = F.when(_is_crowded(rows, keys), PIECES).otherwise(1)
+    salted = rows.withColumn("piece", F.pmod(F.hash(*spread_by), pieces))
+    copies = table.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copies, [*keys, "piece"], how).drop("piece")
 
 
-def over(keys: Sequence[str], order_by: str = "", frame: str = "") -> str:
-    """SQL for a window clause."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    order = f"ORDER BY {order_by}" if order_by else ""
-    return f"OVER ({partition} {order} {frame})"
+def sum_of_earlier_blocks(amount: str) -> Column:
+    """For rows that each sum up a ``FILE_BLOCK``: the amount in the blocks before it in its file."""
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(amount).over(earlier), F.lit(0))
 
 
-def with_running_sums(lines: DataFrame, **amounts: str) -> DataFrame:
+def with_running_sums(lines: DataFrame, **amounts: Column) -> DataFrame:
     """Add each amount's running sum within its file, in line order, the line itself included."""
-    blocked = lines.withColumns(defined(block=LINE_BLOCK, **amounts))
-    earlier_blocks = over(["file_name"], "block", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    blocked = lines.withColumns({"block": line_block(), **amounts})
     carried = (
-        blocked.groupBy("file_name", "block")
-        .agg(*named(**{name: f"sum({name})" for name in amounts}))
-        .select(
-            "file_name",
-            "block",
-            *named(**{f"{name}_carried": f"coalesce(sum({name}) {earlier_blocks}, 0)" for name in amounts}),
-        )
+        blocked.groupBy(*FILE_BLOCK)
+        .agg(*sums(*amounts))
+        .select(*FILE_BLOCK, F.struct(*(sum_of_earlier_blocks(name).alias(name) for name in amounts)).alias("carried"))
     )
-    in_block = over(["file_name", "block"], "line_no", "ROWS UNBOUNDED PRECEDING")
+    in_block = Window.partitionBy(*FILE_BLOCK).orderBy("line_no")
     return (
-        blocked.join(carried, ["file_name", "block"])
-        .withColumns(defined(**{name: f"{name}_carried + sum({name}) {in_block}" for name in amounts}))
-        .drop("block", *(f"{name}_carried" for name in amounts))
+        blocked.join(carried, FILE_BLOCK)
+        .withColumns({name: F.col(f"carried.{name}") + F.sum(name).over(in_block) for name in amounts})
+        .drop("block", "carried")
     )
 
 
-def top_rows(rows: DataFrame, keys: Sequence[str], order_by: str, count: int, rank: str) -> DataFrame:
+def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark already keeps only each task's first rows before it shuffles. With hundreds of thousands
     of tasks even those are too many for one reducer, so they go through heats before the final.
     """
-    in_heat = over([*keys, "heat"], order_by)
-    return (
-        rows.withColumns(defined(heat=f"spark_partition_id() % {STRIPES}"))
-        .withColumns(defined(**{rank: f"row_number() {in_heat}"}))
-        .where(f"{rank} <= {int(count)}")
-        .withColumns(defined(**{rank: f"row_number() {over(keys, order_by)}"}))
-        .where(f"{rank} <= {int(count)}")
-        .drop("heat")
-    )
+    rows = rows.withColumn("heat", F.spark_partition_id() % PIECES)
+    for group in ([*keys, "heat"], keys):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        rows = rows.withColumn(rank, place).where(F.col(rank) <= count)
+    return rows.drop("heat")
 
 
-def with_overall_rank(rows: DataFrame, order_by: Sequence[str], ascending: Sequence[bool]) -> DataFrame:
+def with_overall_rank(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``overall_rank``, from 1, and the ``row_total``, by a distributed sort.
 
     The sorted ranges are stored before they are counted, because their bounds come from a sample
-    and would differ in a second pass.
+    and would differ in a second pass. What is broadcast has one row per shuffle partition.
     """
-    in_order = rows.orderBy(*order_by, ascending=list(ascending))
-    ranges = materialize(in_order.withColumns(defined(range_no="spark_partition_id()", place=PLACE_IN_TASK)))
-    offsets = (
-        ranges.groupBy("range_no")
-        .agg(*named(size="count(*)"))
-        .select(
-            "range_no",
-            *named(rows_before="sum(size) OVER (ORDER BY range_no) - size", row_total="sum(size) OVER ()"),
-        )
+    placed = rows.orderBy(*order).withColumns({"range_no": F.spark_partition_id(), "place": place_in_task()})
+    ranges = materialize(placed)
+    sizes = ranges.groupBy("range_no").count()
+    offsets = sizes.selectExpr(
+        "range_no", "sum(count) OVER (ORDER BY range_no) - count AS rows_before", "sum(count) OVER () AS row_total"
     )
     return (
-        ranges.join(materialize(offsets), "range_no")
-        .withColumns(defined(overall_rank="rows_before + place"))
+        ranges.join(F.broadcast(offsets), "range_no")
+        .withColumn("overall_rank", F.col("rows_before") + F.col("place"))
         .drop("range_no", "place", "rows_before")
     )

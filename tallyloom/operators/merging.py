@@ -4,17 +4,17 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined, named
 from tallyloom.functions.measures import money_sum
-from tallyloom.operators.large_groups import over, stripe
+from tallyloom.operators.large_groups import lookup
 from tallyloom.schemas import SALES_COLUMNS
 from tallyloom.sources.scratch import materialize
 
 
 def distinct_with_copies(sales: DataFrame) -> DataFrame:
     """Each distinct sales row once, with the number of ``copies`` that it stands for."""
-    return sales.groupBy(*SALES_COLUMNS).agg(*named(copies="count(*)"))
+    return sales.groupBy(*SALES_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def newest_versions(sales: DataFrame, newest_by: Sequence[str]) -> DataFrame:
@@ -22,44 +22,36 @@ def newest_versions(sales: DataFrame, newest_by: Sequence[str]) -> DataFrame:
 
     Unlike a ranking window, an aggregate reduces a much-corrected id before the shuffle.
     """
-    values = ", ".join((*newest_by, *SALES_COLUMNS[1:]))
-    return (
-        sales.groupBy("row_id")
-        .agg(*named(newest=f"max(struct({values}))"))
-        .selectExpr("row_id", *(f"newest.{name}" for name in (*SALES_COLUMNS[1:], *newest_by)))
-    )
+    others = [name for name in sales.columns if name not in ("row_id", *newest_by)]
+    newest = sales.groupBy("row_id").agg(F.max(F.struct(*newest_by, *others)).alias("newest"))
+    return newest.select("row_id", "newest.*").select(*sales.columns)
 
 
 def merge_by_row_id(target: DataFrame, changes: DataFrame) -> DataFrame:
     """The target after ``changes``, which hold one row per row id, with each row's ``merge_action``.
 
-    The corrected ids are found from the ids alone and stored. While they are few, Spark broadcasts
-    them and the target's rows are never shuffled; otherwise its skew join splits a crowded id.
+    The corrected ids are found from the ids alone. While they are few, no sales row is shuffled.
     """
     changes = materialize(changes.select(*SALES_COLUMNS))
-    corrected = materialize(changes.select("row_id").join(target.select("row_id").distinct(), "row_id"))
-    kept = target.join(corrected, "row_id", "left_anti").selectExpr(*SALES_COLUMNS, "'kept' AS merge_action")
-    merged = changes.join(corrected.selectExpr("row_id", "'updated' AS merge_action"), "row_id", "left")
-    return kept.unionByName(merged.fillna({"merge_action": "inserted"}))
+    corrected = materialize(target.select("row_id").distinct().join(changes, "row_id", "left_semi"))
+    kept = lookup(target, corrected, ["row_id"], "left_anti", spread_by=SALES_COLUMNS)
+    merged = changes.join(corrected.withColumn("merge_action", F.lit("updated")), "row_id", "left")
+    return kept.withColumn("merge_action", F.lit("kept")).unionByName(merged.fillna({"merge_action": "inserted"}))
 
 
 def from_first_source(sources: Mapping[str, DataFrame]) -> DataFrame:
     """The distinct rows of several sources, each row id only from the first source that reports it."""
-    numbered = (rows.selectExpr(f"{no} AS source_no", *SALES_COLUMNS) for no, rows in enumerate(sources.values()))
-    versions = materialize(
-        reduce(DataFrame.unionByName, numbered).distinct().withColumns(defined(stripe=stripe(*SALES_COLUMNS)))
-    )
-    claim = ["row_id", "source_no", "stripe"]
-    outranked = (
-        versions.select(*claim)
-        .distinct()
-        .withColumns(defined(first_source=f"min(source_no) {over(['row_id'])}"))
-        .where("source_no > first_source")
-        .select(*claim)
+    numbered = (rows.withColumn("source_no", F.lit(number)) for number, rows in enumerate(sources.values()))
+    versions = materialize(reduce(DataFrame.unionByName, numbered).distinct())
+    contested = (
+        versions.groupBy("row_id")
+        .agg(F.min("source_no").alias("first_source"), F.max("source_no").alias("last_source"))
+        .where("first_source < last_source")
     )
-    names = ", ".join(map(repr, sources))
-    return versions.join(materialize(outranked), claim, "left_anti").selectExpr(
-        f"array({names})[source_no] AS source_name", *SALES_COLUMNS
+    return (
+        lookup(versions, materialize(contested), ["row_id"], "left", spread_by=SALES_COLUMNS)
+        .where("first_source IS NULL OR source_no = first_source")
+        .select(F.get(F.lit(list(sources)), "source_no").alias("source_name"), *SALES_COLUMNS)
     )
 
 
@@ -69,24 +61,23 @@ def reconcile(file_sales: DataFrame, table_sales: DataFrame) -> DataFrame:
     Two aggregates over the union take the place of a full outer join, which could not be split.
     """
     compared = [name for name in SALES_COLUMNS if name != "profit_margin"]
-    status = """
-        CASE WHEN sum(in_table) = 0 THEN 'only_files'
-             WHEN sum(in_files) = 0 THEN 'only_table'
-             WHEN every(in_files > 0 AND in_table > 0) THEN 'same'
-             ELSE 'different'
-        END"""
+    from_files, in_files, in_table = F.col("from_files"), F.col("in_files"), F.col("in_table")
+    status = (
+        F.when(F.sum(in_table) == 0, "only_files")
+        .when(F.sum(in_files) == 0, "only_table")
+        .when(F.every((in_files > 0) & (in_table > 0)), "same")
+        .otherwise("different")
+    )
     return (
-        file_sales.selectExpr(*compared, "true AS from_files")
-        .unionByName(table_sales.selectExpr(*compared, "false AS from_files"))
+        file_sales.withColumn("from_files", F.lit(True))
+        .unionByName(table_sales.withColumn("from_files", F.lit(False)))
         .groupBy(*compared)
-        .agg(*named(in_files="count_if(from_files)", in_table="count_if(NOT from_files)"))
+        .agg(F.count_if(from_files).alias("in_files"), F.count_if(~from_files).alias("in_table"))
         .groupBy("row_id")
         .agg(
-            *named(
-                file_rows="sum(in_files)",
-                table_rows="sum(in_table)",
-                status=status,
-                sales_difference=money_sum("sales * (in_files - in_table)"),
-            )
+            F.sum(in_files).alias("file_rows"),
+            F.sum(in_table).alias("table_rows"),
+            status.alias("status"),
+            money_sum(F.col("sales") * (in_files - in_table)).alias("sales_difference"),
         )
     )

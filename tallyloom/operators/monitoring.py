@@ -1,71 +1,82 @@
-"""Watching the business over time: growth, running totals, shipping delays and unusual days."""
+"""Watching the business over time: growth, running totals, shipping delays and unusual days.
+
+Every window here runs over totals per day or month, never over lines.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined, named
-from tallyloom.functions.measures import ORDER_MONTH_START, money, money_sum, share
-from tallyloom.operators.large_groups import over
+from tallyloom.functions.measures import money, money_sum, share, sum_if
+from tallyloom.functions.periods import order_month_start
 from tallyloom.operators.series import daily_series, monthly_series
 
 
+def _growth(total: str, months: int) -> Column:
+    earlier = F.lag(total, months).over(Window.orderBy("month_start"))
+    return share(F.col(total) - earlier, earlier)
+
+
 def sales_and_order_growth(sales: DataFrame) -> DataFrame:
     """Each month's sales and orders against the month before and the same month a year before."""
-    growth = {}
-    for name in ("sales", "orders"):
-        for span, months in (("month", 1), ("year", 12)):
-            earlier = f"lag(total_{name}, {months}) OVER (ORDER BY month_start)"
-            growth[f"{name}_growth_{span}"] = share(f"total_{name} - {earlier}", earlier)
-    series = monthly_series(sales, (), total_sales=money_sum("sales"), total_orders="count(DISTINCT order_id)")
-    return series.withColumns(defined(**growth))
+    series = monthly_series(sales, (), total_sales=money_sum("sales"), total_orders=F.count_distinct("order_id"))
+    return series.withColumns(
+        {
+            "sales_growth_month": _growth("total_sales", 1),
+            "sales_growth_year": _growth("total_sales", 12),
+            "orders_growth_month": _growth("total_orders", 1),
+            "orders_growth_year": _growth("total_orders", 12),
+        }
+    )
+
+
+def _moving_average(value: str, days: int) -> Column:
+    span = Window.orderBy("order_date").rowsBetween(1 - days, 0)
+    return F.when(F.count("*").over(span) == days, F.avg(value).over(span))
 
 
 def daily_running_totals(sales: DataFrame) -> DataFrame:
     """Each calendar day's sales, their 7- and 28-day means, and year-to-date sales and profit."""
-    means = {}
-    for days in (7, 28):
-        span = over((), "order_date", f"ROWS {days - 1} PRECEDING")
-        means[f"avg_sales_{days}d"] = f"IF(count(*) {span} = {days}, avg(total_sales) {span}, NULL)"
-    year_so_far = over(["year(order_date)"], "order_date")
-    to_date = {f"ytd_{name}": money(f"sum({name}) {year_so_far}") for name in ("sales", "profit")}
-    return (
-        daily_series(sales, (), sales="sum(sales)", profit="sum(profit)")
-        .withColumns(defined(total_sales=money("sales")))
-        .select("order_date", "total_sales", *named(**means, **to_date))
+    year_so_far = Window.partitionBy(F.year("order_date")).orderBy("order_date")
+    days = daily_series(sales, (), total_sales=money_sum("sales"), sales=F.sum("sales"), profit=F.sum("profit"))
+    return days.select(
+        "order_date",
+        "total_sales",
+        _moving_average("total_sales", 7).alias("avg_sales_7d"),
+        _moving_average("total_sales", 28).alias("avg_sales_28d"),
+        money(F.sum("sales").over(year_so_far)).alias("ytd_sales"),
+        money(F.sum("profit").over(year_so_far)).alias("ytd_profit"),
     )
 
 
+def _delay_percentile(percent: int) -> Column:
+    reached = (F.col("shipped") > 0) & (100 * F.col("shipped_within") >= percent * F.col("shipped_in_month"))
+    return F.min(F.when(reached, F.col("delay")))
+
+
 def shipping_delays(sales: DataFrame) -> DataFrame:
     """Per month, the mean, median, 90th percentile and maximum of the days from order to shipment.
 
     Delays are whole days, so exact percentiles follow from a count per delay; no lines are sorted.
     """
-    percentiles = {
-        name: f"min(delay) FILTER (WHERE delay >= 0 AND 100 * shipped_within >= {percent} * shipped_in_month)"
-        for name, percent in (("median_days", 50), ("p90_days", 90))
-    }
+    month, delay = Window.partitionBy("month_start"), F.col("delay")
     return (
         sales.where("order_date IS NOT NULL")
-        .groupBy(*named(month_start=ORDER_MONTH_START, delay="datediff(ship_date, order_date)"))
-        .agg(*named(lines="count(*)"))
-        .withColumns(defined(shipped="IF(delay >= 0, lines, 0)"))
-        .withColumns(
-            defined(
-                shipped_within=f"sum(shipped) {over(['month_start'], 'delay')}",
-                shipped_in_month=f"sum(shipped) {over(['month_start'])}",
-            )
-        )
+        .groupBy(order_month_start(), F.datediff("ship_date", "order_date").alias("delay"))
+        .count()
+        .withColumn("shipped", F.when(delay >= 0, F.col("count")).otherwise(0))
+        .withColumn("shipped_within", F.sum("shipped").over(month.orderBy(delay)))
+        .withColumn("shipped_in_month", F.sum("shipped").over(month))
         .groupBy("month_start")
         .agg(
-            *named(
-                shipped_lines="sum(shipped)",
-                no_ship_date_lines="sum(IF(delay IS NULL, lines, 0))",
-                early_lines="sum(IF(delay < 0, lines, 0))",
-                avg_days="try_divide(sum(shipped * delay), sum(shipped))",
-                **percentiles,
-                max_days="max(delay) FILTER (WHERE delay >= 0)",
-            )
+            F.sum("shipped").alias("shipped_lines"),
+            sum_if(delay.isNull(), "count").alias("no_ship_date_lines"),
+            sum_if(delay < 0, "count").alias("early_lines"),
+            share(F.sum(F.col("shipped") * delay), F.sum("shipped")).alias("avg_days"),
+            _delay_percentile(50).alias("median_days"),
+            _delay_percentile(90).alias("p90_days"),
+            _delay_percentile(100).alias("max_days"),
         )
     )
 
@@ -74,18 +85,21 @@ def daily_sales_alerts(
     order_lines: DataFrame, keys: Sequence[str] = ("region",), weeks: int = 8, deviations: float = 3
 ) -> DataFrame:
     """The days whose sales lie far from those of the same weekday in the ``weeks`` before."""
-    baseline = over([*keys, "weekday(order_date)"], "order_date", f"ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING")
-    varies = f"min(total_sales) {baseline} < max(total_sales) {baseline}"
+    baseline = Window.partitionBy(*keys, F.weekday("order_date")).orderBy("order_date").rowsBetween(-weeks, -1)
+    sales = F.col("total_sales")
+    is_complete = F.count(sales).over(baseline) == weeks
+    varies = F.min(sales).over(baseline) < F.max(sales).over(baseline)
+    surprise = sales - F.col("expected_sales")
     return (
         daily_series(order_lines, keys, total_sales=money_sum("sales"))
         .withColumns(
-            defined(
-                expected_sales=f"avg(total_sales) {baseline}",
-                baseline_sd=f"stddev_samp(total_sales) {baseline}",
-                has_baseline=f"count(*) {baseline} = {weeks} AND {varies}",
-            )
+            {
+                "expected_sales": F.avg(sales).over(baseline),
+                "baseline_sd": F.stddev_samp(sales).over(baseline),
+                "has_baseline": is_complete & varies,
+            }
         )
-        .where(f"has_baseline AND abs(total_sales - expected_sales) > {deviations} * baseline_sd")
-        .withColumns(defined(direction="IF(total_sales > expected_sales, 'high', 'low')"))
+        .where(F.col("has_baseline") & (F.abs(surprise) > deviations * F.col("baseline_sd")))
+        .withColumn("direction", F.when(surprise > 0, "high").otherwise("low"))
         .drop("has_baseline")
     )

@@ -1,53 +1,64 @@
 """From text lines to records of 21 text fields. Each line stands alone, so nothing is shuffled."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from tallyloom.functions.columns import computed_once, defined, named
-from tallyloom.functions.csv_fields import has_long_field, split_fields, unquote
-from tallyloom.functions.text import is_blank, strip
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.arrays import computed_once
+from tallyloom.functions.csv_fields import has_field_longer_than, split_fields, unquote
+from tallyloom.functions.text import is_blank, matches_trimmed
 from tallyloom.schemas import RECORD_FIELDS
 
-# What the first field of a header line says, trimmed and in lower case.
+# What the first field of a header line says, in any case.
 HEADER_LABELS = ("row id", "row_id")
 
+# The longest field that a load accepts, in characters.
+MAX_FIELD_LENGTH = 131_072
+
 
 def body_lines(lines: DataFrame) -> DataFrame:
     """All lines but each file's first, which is skipped whatever it holds."""
     return lines.where("line_no != 1")
 
 
-def record_field(name: str) -> str:
-    """SQL for the text of one field after ``split_lines``. Position decides, never a header's names."""
-    return unquote(f"get(fields, {RECORD_FIELDS.index(name)})")
+def quoted_field(name: str) -> Column:
+    """One field after ``split_lines``, as it is written. Position decides, never a header's names."""
+    return F.get("fields", RECORD_FIELDS.index(name))
 
 
-def split_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
-    """Add each line's ``fields``, and as ``reason`` why it is no record (null if it is one)."""
-    reason = f"""
-        CASE WHEN {text} IS NULL THEN 'missing'
-             WHEN size(fields) = 1 AND {is_blank(text)} THEN 'blank'
-             WHEN {has_long_field(text)} THEN 'field_too_long'
-             WHEN size(fields) < {len(RECORD_FIELDS)} THEN 'short'
-             WHEN first_field IN {HEADER_LABELS} THEN 'header'
-             WHEN first_field = '' THEN 'no_row_id'
-        END"""
-    return (
-        lines.withColumns(defined(fields=computed_once(split_fields(text))))
-        .withColumns(defined(first_field=record_field("row_id")))
-        .withColumns(defined(first_field=f"lower({strip('first_field')})"))
-        .withColumns(defined(reason=computed_once(reason)))
-        .drop("first_field")
+def record_field(name: str) -> Column:
+    """The text of one field after ``split_lines``."""
+    return unquote(quoted_field(name))
+
+
+@cache
+def _fields_and_reason(text: str) -> tuple[Column, Column]:
+    line, row_id = F.col(text), F.col("row_id")
+    reason = (
+        F.when(line.isNull(), "missing")
+        .when((F.size("fields") == 1) & is_blank(line), "blank")
+        .when(has_field_longer_than(line, MAX_FIELD_LENGTH), "field_too_long")
+        .when(F.size("fields") < len(RECORD_FIELDS), "short")
+        .when(matches_trimmed(row_id, f"(?i){'|'.join(HEADER_LABELS)}"), "header")
+        .when(is_blank(row_id), "no_row_id")
     )
+    return computed_once(split_fields(line)), computed_once(reason)
+
+
+def split_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
+    """Add each line's ``fields``, its ``row_id``, and as ``reason`` why it is no record (null if it is one)."""
+    fields, reason = _fields_and_reason(text)
+    return lines.withColumn("fields", fields).withColumn("row_id", record_field("row_id")).withColumn("reason", reason)
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """The records among the numbered lines of uploaded files, without headers and short lines."""
     # Unquoting 21 fields one by one would generate a method too large for the JVM to compile.
-    texts = f"""IF(contains(line_text, '"'), transform(fields, field -> {unquote("field")}), fields)"""
-    by_position = {name: f"texts[{place}]" for place, name in enumerate(RECORD_FIELDS)}
+    texts = F.when(F.col("line_text").contains('"'), F.transform("fields", unquote)).otherwise(F.col("fields"))
     return (
         split_lines(body_lines(lines))
         .where("reason IS NULL")
-        .withColumns(defined(texts=texts))
-        .select("file_name", "line_no", *named(**by_position))
+        .withColumn("texts", texts)
+        .select("file_name", "line_no", *(F.get("texts", no).alias(name) for no, name in enumerate(RECORD_FIELDS)))
     )

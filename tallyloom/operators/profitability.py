@@ -1,103 +1,97 @@
 """Where revenue and profit come from: orders, high-value lines, categories, products and discounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined, named
 from tallyloom.functions.measures import (
     HIGH_VALUE_THRESHOLD,
-    MONEY_TOTALS,
-    ORDER_MONTH_START,
-    ORDER_YEAR,
-    TOTALS,
-    is_high_value,
+    commonest,
     margin,
     money,
     money_sum,
+    money_totals,
     profit_status,
     share,
+    sum_if,
+    sums,
+    totals,
 )
-from tallyloom.operators.large_groups import over, top_rows, with_overall_rank
+from tallyloom.functions.periods import order_month_start, order_year
+from tallyloom.operators.large_groups import top_rows, with_overall_rank
 
 # Differences between ratios up to this size are floating-point noise.
-_NOISE = "1e-9"
+_NOISE = 1e-9
 
 
 def order_profitability(sales: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Each order's totals, margin and profit status, and whether it is high-value as a whole."""
-    counts = {"line_count": "count(*)", "loss_lines": "count_if(profit <= 0)"}
-    return (
-        sales.groupBy("order_id")
-        .agg(*named(order_date="min(order_date)", **counts, **TOTALS))
-        .withColumns(
-            defined(
-                order_margin=margin("total_profit", "total_sales"),
-                profit_status=profit_status("total_profit"),
-                high_value=is_high_value("total_sales", threshold),
-            )
-        )
+    orders = sales.groupBy("order_id").agg(
+        F.min("order_date").alias("order_date"),
+        F.count("*").alias("line_count"),
+        F.count_if(F.col("profit") <= 0).alias("loss_lines"),
+        *totals(),
+    )
+    return orders.select(
+        "*",
+        margin(F.col("total_profit"), F.col("total_sales")).alias("order_margin"),
+        profit_status("total_profit"),
+        (F.col("total_sales") > threshold).alias("high_value"),
     )
 
 
 def high_value_revenue_share(sales: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Per month, the lines, sales and profit above the threshold, and their share of all sales."""
-    high = is_high_value("sales", threshold)
-    return (
-        sales.groupBy(*named(month_start=ORDER_MONTH_START))
-        .agg(
-            *named(
-                total_lines="count(*)",
-                total_sales=money_sum("sales"),
-                high_value_lines=f"count_if({high})",
-                high_value_sales=money_sum(f"IF({high}, sales, 0)"),
-                high_value_profit=money_sum(f"IF({high}, profit, 0)"),
-            )
-        )
-        .withColumns(defined(sales_share=share("high_value_sales", "total_sales")))
+    is_high = F.col("sales") > threshold
+    months = sales.groupBy(order_month_start()).agg(
+        F.count("*").alias("total_lines"),
+        money_sum("sales").alias("total_sales"),
+        F.count_if(is_high).alias("high_value_lines"),
+        money(sum_if(is_high, "sales")).alias("high_value_sales"),
+        money(sum_if(is_high, "profit")).alias("high_value_profit"),
     )
+    return months.withColumn("sales_share", share(F.col("high_value_sales"), F.col("total_sales")))
 
 
 def order_value_deciles(sales: DataFrame) -> DataFrame:
     """All orders ranked by value and cut into exact tenths, with each tenth's cumulative share of sales."""
-    orders = sales.groupBy("order_id").agg(*named(sales=money_sum("sales"), profit="sum(profit)"))
-    so_far, overall = money("sum(total_sales) OVER (ORDER BY decile)"), money("sum(total_sales) OVER ()")
+    orders = sales.groupBy("order_id").agg(money_sum("sales").alias("sales"), *sums("profit"))
+    so_far = money(F.sum("total_sales").over(Window.orderBy("decile")))
+    overall = money(F.sum("total_sales").over(Window.partitionBy()))
     return (
-        with_overall_rank(orders, order_by=["sales", "order_id"], ascending=[False, True])
-        .groupBy(*named(decile="int(10 * (overall_rank - 1) DIV row_total) + 1"))
-        .agg(*named(order_count="count(*)", min_value="min(sales)", max_value="max(sales)", **MONEY_TOTALS))
-        .withColumns(defined(cumulative_share=share(so_far, overall)))
+        with_overall_rank(orders, F.desc("sales"), "order_id")
+        .groupBy(F.expr("int(10 * (overall_rank - 1) DIV row_total) + 1 AS decile"))
+        .agg(
+            F.count("*").alias("order_count"),
+            F.min("sales").alias("min_value"),
+            F.max("sales").alias("max_value"),
+            *money_totals(),
+        )
+        .withColumn("cumulative_share", share(so_far, overall))
     )
 
 
 def low_margin_months(order_lines: DataFrame) -> DataFrame:
     """Each category's monthly margin against that of its year, with the month's discounts and losses."""
-    whole_year = over(["category", "year(month_start)"])
+    whole_year = Window.partitionBy("category", F.year("month_start"))
+    month_margin = margin(money("profit"), money("sales"))
+    year_margin = margin(money(F.sum("profit").over(whole_year)), money(F.sum("sales").over(whole_year)))
     return (
         order_lines.where("order_date IS NOT NULL")
         .fillna(0, ["sales", "profit", "discount"])
-        .groupBy("category", *named(month_start=ORDER_MONTH_START))
+        .groupBy("category", order_month_start())
         .agg(
-            *named(
-                sales="sum(sales)",
-                profit="sum(profit)",
-                avg_discount="avg(discount)",
-                loss_share="count_if(profit <= 0) / count(*)",
-            )
-        )
-        .withColumns(
-            defined(
-                total_sales=money("sales"),
-                total_profit=money("profit"),
-                month_margin=margin(money("profit"), money("sales")),
-                year_margin=margin(money(f"sum(profit) {whole_year}"), money(f"sum(sales) {whole_year}")),
-            )
+            *sums("sales", "profit"),
+            F.avg("discount").alias("avg_discount"),
+            (F.count_if(F.col("profit") <= 0) / F.count("*")).alias("loss_share"),
         )
-        .selectExpr(
+        .select(
             "category",
             "month_start",
-            *MONEY_TOTALS,
-            "month_margin",
-            "year_margin",
-            f"year_margin - month_margin > {_NOISE} AS low_margin",
+            money("sales").alias("total_sales"),
+            money("profit").alias("total_profit"),
+            month_margin.alias("month_margin"),
+            year_margin.alias("year_margin"),
+            (year_margin - month_margin > _NOISE).alias("low_margin"),
             "avg_discount",
             "loss_share",
         )
@@ -106,36 +100,34 @@ def low_margin_months(order_lines: DataFrame) -> DataFrame:
 
 def product_profit_ranking(order_lines: DataFrame, count: int = 10) -> DataFrame:
     """Per year and category, the most profitable and most loss-making products, under their usual name."""
-    usual_name = "min(struct(-lines, product_name)) FILTER (WHERE product_name IS NOT NULL).product_name"
     products = (
         order_lines.where("order_date IS NOT NULL AND category IS NOT NULL AND product_id IS NOT NULL")
         .fillna(0, ["sales", "profit"])
-        .groupBy(*named(year=ORDER_YEAR), "category", "product_id", "product_name")
-        .agg(*named(lines="count(*)", sales="sum(sales)", profit="sum(profit)"))
+        .groupBy(order_year(), "category", "product_id", "product_name")
+        .agg(F.count("*").alias("lines"), *sums("sales", "profit"))
         .groupBy("year", "category", "product_id")
-        .agg(*named(product_name=usual_name, **MONEY_TOTALS))
-        .withColumns(defined(profit_status=profit_status("total_profit")))
+        .agg(commonest("product_name", "lines").alias("product_name"), *money_totals())
+        .select("*", profit_status("total_profit"))
     )
     league = ("year", "category", "profit_status")
-    ranked = top_rows(products, league, "abs(total_profit) DESC, product_id", count, "profit_rank")
-    return ranked.selectExpr(*league, "profit_rank", "product_id", "product_name", *MONEY_TOTALS)
+    ranked = top_rows(products, league, [F.abs("total_profit").desc(), "product_id"], count, "profit_rank")
+    return ranked.select(*league, "profit_rank", "product_id", "product_name", "total_sales", "total_profit")
 
 
 def discount_margin_regression(order_lines: DataFrame) -> DataFrame:
     """Per sub-category, the least-squares line of margin on discount and the discount at which it hits 0."""
-    discounts_vary, margins_vary = "min(discount) < max(discount)", "min(margin) < max(margin)"
-    slope = f"IF({margins_vary}, regr_slope(margin, discount), 0D)"
+    discounts_vary = F.min("discount") < F.max("discount")
+    margins_vary = F.min("margin") < F.max("margin")
+    slope = F.when(margins_vary, F.regr_slope("margin", "discount")).otherwise(0.0)
     return (
         order_lines.where("sub_category IS NOT NULL AND discount IS NOT NULL AND profit IS NOT NULL AND sales > 0")
-        .withColumns(defined(margin="profit / sales"))
+        .withColumn("margin", F.col("profit") / F.col("sales"))
         .groupBy("sub_category")
         .agg(
-            *named(
-                line_count="count(*)",
-                slope=f"IF({discounts_vary}, {slope}, NULL)",
-                intercept=f"IF({discounts_vary}, regr_intercept(margin, discount), NULL)",
-                r_squared=f"IF({discounts_vary} AND {margins_vary}, regr_r2(margin, discount), NULL)",
-            )
+            F.count("*").alias("line_count"),
+            F.when(discounts_vary, slope).alias("slope"),
+            F.when(discounts_vary, F.regr_intercept("margin", "discount")).alias("intercept"),
+            F.when(discounts_vary & margins_vary, F.regr_r2("margin", "discount")).alias("r_squared"),
         )
-        .withColumns(defined(break_even_discount=f"IF(slope < -{_NOISE}, -intercept / slope, NULL)"))
+        .withColumn("break_even_discount", F.when(F.col("slope") < -_NOISE, -F.col("intercept") / F.col("slope")))
     )

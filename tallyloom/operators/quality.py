@@ -1,37 +1,41 @@
 """Checks on the sales table after a load."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import named
-from tallyloom.functions.measures import share
+from tallyloom.functions.measures import share, sum_if
 from tallyloom.functions.text import is_blank
 from tallyloom.operators.merging import distinct_with_copies
 
-# Checks that a row fails on its own, with the condition under which it does.
-ROW_CHECKS = {
-    "no_order_date": "order_date IS NULL",
-    "no_ship_date": "ship_date IS NULL",
-    "ship_before_order": "ship_date < order_date",
-    "blank_order_id": is_blank("order_id"),
-    "zero_sales": "sales = 0",
-    "negative_sales": "sales < 0",
-    "quantity_not_positive": "quantity <= 0",
-}
+
+def _row_checks() -> dict[str, Column]:
+    """The checks that a row fails on its own, with the condition under which it does."""
+    return {
+        "no_order_date": F.isnull("order_date"),
+        "no_ship_date": F.isnull("ship_date"),
+        "ship_before_order": F.col("ship_date") < F.col("order_date"),
+        "blank_order_id": is_blank(F.col("order_id")),
+        "zero_sales": F.col("sales") == 0,
+        "negative_sales": F.col("sales") < 0,
+        "quantity_not_positive": F.col("quantity") <= 0,
+    }
 
 
 def quality_checks(sales: DataFrame) -> DataFrame:
-    """How many rows fail each of ``ROW_CHECKS``, are surplus copies, or share an id with another version."""
+    """How many rows have implausible values, are surplus copies, or share an id with another version."""
+    rows, versions = F.sum("copies"), F.count("*")
     failures_per_id = {
-        **{name: f"sum(IF({fails}, copies, 0))" for name, fails in ROW_CHECKS.items()},
-        "exact_copy": "sum(copies - 1)",
-        "conflicting_row_id": "IF(count(*) > 1, sum(copies), 0)",
+        **{name: sum_if(fails, "copies") for name, fails in _row_checks().items()},
+        "exact_copy": rows - versions,
+        "conflicting_row_id": F.when(versions > 1, rows),
     }
     checks = list(failures_per_id)
     return (
         distinct_with_copies(sales)
         .groupBy("row_id")
-        .agg(*named(total_rows="sum(copies)", **failures_per_id))
-        .agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in ("total_rows", *checks)}))
+        .agg(rows.alias("total_rows"), *(failed.alias(name) for name, failed in failures_per_id.items()))
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("total_rows", *checks)))
         .unpivot("total_rows", checks, "check_name", "failed_rows")
-        .select("check_name", "failed_rows", "total_rows", *named(failed_share=share("failed_rows", "total_rows")))
+        .withColumn("failed_share", share(F.col("failed_rows"), F.col("total_rows")))
+        .select("check_name", "failed_rows", "total_rows", "failed_share")
     )

@@ -3,13 +3,15 @@
 One file can hold a large share of all lines, so nothing here groups lines by file name alone.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import computed_once, defined, named
-from tallyloom.functions.csv_fields import MAX_FIELD_LENGTH, ends_in_open_quote, has_odd_quotes, split_fields
+from tallyloom.functions.arrays import collect_in_order
+from tallyloom.functions.csv_fields import ends_in_open_quote, has_fields, has_odd_quotes
+from tallyloom.functions.dates import is_year_last
 from tallyloom.operators.cleaning import accepted, check_lines
-from tallyloom.operators.large_groups import FILE_STRIPE, over, with_running_sums
-from tallyloom.operators.parsing import body_lines, record_field
+from tallyloom.operators.large_groups import FILE_BLOCK, line_block, lookup, sum_of_earlier_blocks, with_running_sums
+from tallyloom.operators.parsing import MAX_FIELD_LENGTH, body_lines, record_field
 from tallyloom.schemas import DATE_FIELDS, RECORD_FIELDS
 from tallyloom.sources.scratch import materialize
 
@@ -17,54 +19,32 @@ from tallyloom.sources.scratch import materialize
 _MAX_RECORD_LENGTH = len(RECORD_FIELDS) * (2 * MAX_FIELD_LENGTH + 3)
 
 
+def _day_first_vote(name: str) -> Column:
+    """1 if a date evidently starts with its day, -1 if with its month, 0 if it could be either; else null."""
+    text, day = F.col(f"{name}_text"), F.day(name)
+    vote = F.when(day <= 12, 0).when(text.startswith(day.cast("string")), 1).when(day > 12, -1)
+    return F.when(is_year_last(text), vote)
+
+
 def repair_day_first(lines: DataFrame) -> DataFrame:
     """The dates of every loaded line, read day-first in the files that evidently write them so.
 
     A date whose day is above 12 shows which part comes first, and each file goes by the majority
     of those dates. ``changed`` marks the lines that an ordinary load would have misdated.
     """
-    votes = " + ".join(
-        f"IF({name}_year_last AND day({name}) > 12, IF(startswith({name}_text, string(day({name}))), 1, -1), 0)"
-        for name in DATE_FIELDS
-    )
-    year_last = {f"{name}_year_last": rf"{name}_text RLIKE r'^\d\d?\D'" for name in DATE_FIELDS}
-    dated = materialize(
-        check_lines(body_lines(lines))
-        .where("reason IS NULL")
-        .withColumns(defined(**year_last))
-        .select("file_name", "line_no", "row_id", *DATE_FIELDS, *year_last, *named(stripe=FILE_STRIPE, votes=votes))
-    )
-    verdicts = (
-        dated.groupBy("file_name", "stripe")
-        .agg(*named(votes="sum(votes)"))
-        .select("file_name", "stripe", *named(day_first=f"sum(votes) {over(['file_name'])} > 0"))
-    )
-    misread = {
-        name: f"(day_first AND {name}_year_last AND day({name}) <= 12 AND day({name}) != month({name})) IS TRUE"
-        for name in DATE_FIELDS
-    }
-    repaired = {
-        name: f"IF({misread[name]}, make_date(year({name}), day({name}), month({name})), {name})"
-        for name in DATE_FIELDS
-    }
-    return dated.join(materialize(verdicts), ["file_name", "stripe"]).select(
-        "file_name", "line_no", "row_id", "day_first", *named(**repaired, changed=" OR ".join(misread.values()))
-    )
-
-
-def _fragments(lines: DataFrame) -> DataFrame:
-    """The lines too short to be a record on their own."""
-    return (
-        body_lines(lines)
-        .withColumns(defined(fields=computed_once(split_fields("line_text"))))
-        .where(f"size(fields) < {len(RECORD_FIELDS)}")
-        .select(
-            "file_name",
-            "line_no",
-            "line_text",
-            *named(opens=ends_in_open_quote("fields"), odd=has_odd_quotes("line_text"), size="length(line_text)"),
-        )
-    )
+    votes = (_day_first_vote(name).alias(f"{name}_vote") for name in DATE_FIELDS)
+    loaded = check_lines(body_lines(lines)).where("reason IS NULL")
+    dated = materialize(loaded.select("file_name", "line_no", "row_id", *DATE_FIELDS, *votes))
+    majority = F.sum(F.expr("coalesce(order_date_vote, 0) + coalesce(ship_date_vote, 0)"))
+    verdicts = materialize(dated.groupBy("file_name").agg((majority > 0).alias("day_first")))
+    repaired = []
+    for name in DATE_FIELDS:
+        swapped = F.make_date(F.year(name), F.day(name), F.month(name))
+        is_misread = F.col("day_first") & (F.col(f"{name}_vote") == 0)
+        repaired.append(F.when(is_misread, swapped).otherwise(F.col(name)).alias(name))
+    changed = (F.struct(*repaired) != F.struct(*DATE_FIELDS)).alias("changed")
+    judged = lookup(dated, verdicts, ["file_name"], "inner", spread_by=["line_no"])
+    return judged.select("file_name", "line_no", "row_id", "day_first", *repaired, changed)
 
 
 def _spans(fragments: DataFrame) -> DataFrame:
@@ -74,8 +54,16 @@ def _spans(fragments: DataFrame) -> DataFrame:
     record go here: those too long, and those with more opening lines than a record has fields
     (each of them adds a field). That bounds both a run's text and the runs that share a line.
     """
+    text = F.col("line_text")
+    described = fragments.withColumns(
+        {"opens": ends_in_open_quote(text), "odd": has_odd_quotes(text), "size": F.length(text)}
+    )
     counted = with_running_sums(
-        fragments.drop("line_text"), lines_seen="1", odd_seen="int(odd)", opens_seen="int(opens)", text_seen="size + 1"
+        described.drop("line_text"),
+        lines_seen=F.lit(1),
+        odd_seen=F.col("odd").cast("int"),
+        opens_seen=F.col("opens").cast("int"),
+        text_seen=F.col("size") + 1,
     )
     marks = materialize(counted.where("opens OR odd").selectExpr("file_name", "struct(*) AS mark"))
     heads = marks.where("mark.opens").selectExpr("file_name", "mark.odd_seen + 1 AS closer", "mark AS head")
@@ -83,41 +71,41 @@ def _spans(fragments: DataFrame) -> DataFrame:
     return (
         heads.join(tails, ["file_name", "closer"])
         .where("tail.line_no - head.line_no = tail.lines_seen - head.lines_seen")
-        .where(f"tail.opens_seen - head.opens_seen <= {len(RECORD_FIELDS)}")
-        .where(f"head.size + tail.text_seen - head.text_seen <= {_MAX_RECORD_LENGTH}")
+        .where(F.expr("tail.opens_seen - head.opens_seen") <= len(RECORD_FIELDS))
+        .where(F.expr("head.size + tail.text_seen - head.text_seen") <= _MAX_RECORD_LENGTH)
         .selectExpr("file_name", "head.line_no AS first_line", "tail.line_no AS last_line")
     )
 
 
 def recover_split(lines: DataFrame) -> DataFrame:
     """The sales that a load loses because a line break inside a quoted field spreads them over lines."""
-    fragments = materialize(_fragments(lines))
-    joined_text = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"
+    too_short = body_lines(lines).where(~has_fields(F.col("line_text"), len(RECORD_FIELDS)))
+    fragments = materialize(too_short.select("file_name", "line_no", "line_text"))
+    joined_text = F.array_join(collect_in_order("line_text", "line_no"), "\n")
     candidates = (
         _spans(fragments)
-        .selectExpr("file_name", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
+        .withColumn("line_no", F.explode(F.sequence("first_line", "last_line")))
         .join(fragments, ["file_name", "line_no"])
         .groupBy("file_name", "first_line")
-        .agg(*named(line_count="count(*)", record_text=joined_text))
-    )
-    return accepted(
-        check_lines(candidates, "record_text").where(f"size(fields) = {len(RECORD_FIELDS)}"),
-        "file_name",
-        "first_line AS line_no",
-        "line_count",
-        f"{record_field('product_name')} AS product_name",
+        .agg(F.count("*").alias("line_count"), joined_text.alias("line_text"))
+        .withColumnRenamed("first_line", "line_no")
     )
+    records = check_lines(candidates).where(F.size("fields") == len(RECORD_FIELDS))
+    return accepted(records, "file_name", "line_no", "line_count", record_field("product_name").alias("product_name"))
 
 
-def _sequence_digests(lines: DataFrame) -> DataFrame:
-    """Per file, 240 bits of SHA-256 over each line and its place, combined so that tasks share the work."""
-    hashed = materialize(lines.selectExpr("file_name", "line_no", "sha2(line_text, 256) AS text_hash"))
-    words = (f"bit_xor(bigint(conv(substr(placed_hash, {start}, 15), 16, 10)))" for start in (1, 16, 31, 46))
+def _sequence_digests(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Per file among the blocks, 240 bits of SHA-256 over each line and its place, combined in any order."""
+    offsets = materialize(blocks.select(*FILE_BLOCK, sum_of_earlier_blocks("line_count").alias("lines_before")))
+    place = F.col("lines_before") + F.row_number().over(Window.partitionBy(*FILE_BLOCK).orderBy("line_no"))
+    words = (F.conv(F.substring("placed_hash", start, 15), 16, 10).cast("long") for start in (1, 16, 31, 46))
     return (
-        with_running_sums(hashed, place="1")
-        .withColumns(defined(placed_hash="sha2(concat(text_hash, string(place)), 256)"))
+        lines.select("*", line_block())
+        .join(offsets, FILE_BLOCK)
+        .withColumn("text_hash", F.sha2("line_text", 256))
+        .withColumn("placed_hash", F.sha2(F.concat("text_hash", place.cast("string")), 256))
         .groupBy("file_name")
-        .agg(*named(digest=f"array({', '.join(words)})"))
+        .agg(F.array(*map(F.bit_xor, words)).alias("digest"), F.min("uploaded_at").alias("uploaded_at"))
     )
 
 
@@ -127,23 +115,17 @@ def repeated_files(lines: DataFrame) -> DataFrame:
     A checksum that ignores order needs no shuffle of lines and clears most files. Only files that
     share one are read again and compared by a cryptographic digest of their sequence of lines.
     """
-    striped = lines.withColumns(defined(stripe=FILE_STRIPE))
-    stripes = materialize(
-        striped.groupBy("file_name", "stripe").agg(
-            *named(line_count="count(*)", uploaded_at="min(uploaded_at)", checksum="bit_xor(xxhash64(line_text))")
-        )
-    )
-    files = stripes.groupBy("file_name").agg(
-        *named(line_count="sum(line_count)", uploaded_at="min(uploaded_at)", checksum="bit_xor(checksum)")
-    )
+    summary = (F.sum("line_count").alias("line_count"), F.bit_xor("checksum").alias("checksum"))
+    summed = lines.withColumns({"line_count": F.lit(1), "checksum": F.xxhash64("line_text")})
+    blocks = materialize(summed.groupBy("file_name", line_block()).agg(*summary))
+    files = blocks.groupBy("file_name").agg(*summary)
     shared = files.groupBy("line_count", "checksum").count().where("count > 1")
-    suspects = files.join(shared, ["line_count", "checksum"], "left_semi").select("file_name")
-    suspect_stripes = materialize(stripes.select("file_name", "stripe").join(suspects, "file_name"))
-    digests = _sequence_digests(striped.join(suspect_stripes, ["file_name", "stripe"], "left_semi"))
-    uploads = materialize(digests.join(files, "file_name").select("file_name", "digest", "uploaded_at"))
-    originals = uploads.groupBy("digest").agg(*named(first_upload="min(struct(uploaded_at, file_name)).file_name"))
+    suspects = files.join(shared, ["line_count", "checksum"], "left_semi")
+
+    digests = materialize(_sequence_digests(lines, blocks.join(suspects, "file_name", "left_semi")))
+    originals = digests.groupBy("digest").agg(F.min(F.struct("uploaded_at", "file_name")).alias("original"))
     return (
-        files.join(uploads.join(originals, "digest").select("file_name", "first_upload"), "file_name", "left")
-        .selectExpr("file_name", "line_count", "coalesce(first_upload, file_name) AS original_file")
-        .withColumns(defined(is_repeat="original_file != file_name"))
+        files.join(digests.join(originals, "digest"), "file_name", "left")
+        .select("file_name", "line_count", F.coalesce("original.file_name", "file_name").alias("original_file"))
+        .withColumn("is_repeat", F.col("original_file") != F.col("file_name"))
     )

@@ -4,64 +4,54 @@ Repeated rows count, and undated rows form a group of their own, so totals match
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import named
-from tallyloom.functions.measures import (
-    HIGH_VALUE_THRESHOLD,
-    MEAN_MARGIN,
-    ORDER_MONTH,
-    ORDER_MONTH_START,
-    ORDER_YEAR,
-    TOTALS,
-    is_high_value,
-    money,
-    profit_status,
-)
+from tallyloom.functions.measures import HIGH_VALUE_THRESHOLD, mean_margin, money, profit_status, sums, totals
+from tallyloom.functions.periods import order_month, order_month_start, order_year
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """Sales, profit, quantity and mean line margin per year and month. Works on streams too."""
-    by_month = sales.groupBy(*named(year=ORDER_YEAR, month=ORDER_MONTH))
-    return by_month.agg(*named(**TOTALS, avg_profit_margin=MEAN_MARGIN))
+    return sales.groupBy(order_year(), order_month()).agg(*totals(), mean_margin())
 
 
 def yearly_sales(sales: DataFrame) -> DataFrame:
     """Sales, profit, quantity and mean line margin per year."""
-    return sales.groupBy(*named(year=ORDER_YEAR)).agg(*named(**TOTALS, avg_profit_margin=MEAN_MARGIN))
+    return sales.groupBy(order_year()).agg(*totals(), mean_margin())
 
 
 def profit_analysis(sales: DataFrame) -> DataFrame:
     """Every line, labelled 'Profitable' or 'Loss'."""
-    status = f"{profit_status('profit')} AS profit_status"
-    return sales.selectExpr("order_id", "order_date", "sales", "profit", "profit_margin", status)
+    return sales.select("order_id", "order_date", "sales", "profit", "profit_margin", profit_status("profit"))
 
 
 def high_value_orders(sales: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """The lines whose sales lie strictly above the threshold."""
-    high_value = sales.where(is_high_value("sales", threshold))
-    return high_value.selectExpr("order_id", "order_date", "sales", "profit", "quantity")
+    return sales.where(F.col("sales") > threshold).select("order_id", "order_date", "sales", "profit", "quantity")
 
 
 def sales_forecast_data(sales: DataFrame) -> DataFrame:
     """Unrounded sales per month, the series on which the sales forecast is trained."""
-    return sales.groupBy(*named(month=ORDER_MONTH_START)).agg(*named(total_sales="sum(sales)"))
+    return sales.groupBy(order_month_start().alias("month")).agg(F.sum("sales").alias("total_sales"))
 
 
 def monthly_state(sales: DataFrame, earlier_state: DataFrame | None = None) -> DataFrame:
     """Unrounded sums and counts per month, added to an earlier state if there is one."""
-    sums = ("sales", "profit", "quantity", "profit_margin")
-    rows = sales.select(*named(year=ORDER_YEAR, month=ORDER_MONTH, line_count="1L"), *sums)
+    amounts = ("sales", "profit", "quantity", "profit_margin", "line_count")
+    rows = sales.withColumn("line_count", F.lit(1)).select(order_year(), order_month(), *amounts)
     if earlier_state is not None:
         rows = rows.unionByName(earlier_state)
-    return rows.groupBy("year", "month").agg(*named(**{name: f"sum({name})" for name in (*sums, "line_count")}))
+    return rows.groupBy("year", "month").agg(*sums(*amounts))
 
 
 def monthly_figures(state: DataFrame) -> DataFrame:
     """The figures of ``monthly_sales`` from a ``monthly_state``, with each month's line count."""
-    figures = named(
-        total_sales=money("sales"),
-        total_profit=money("profit"),
-        total_quantity="quantity",
-        avg_profit_margin="round(profit_margin / line_count, 4)",
+    return state.select(
+        "year",
+        "month",
+        money("sales").alias("total_sales"),
+        money("profit").alias("total_profit"),
+        F.col("quantity").alias("total_quantity"),
+        F.round(F.col("profit_margin") / F.col("line_count"), 4).alias("avg_profit_margin"),
+        "line_count",
     )
-    return state.select("year", "month", *figures, "line_count")

@@ -4,13 +4,14 @@ Lines are always reduced to one row per series and period first. After that a se
 the calendar, however many lines it had, so windows may partition by the series alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined, named
-from tallyloom.functions.measures import ORDER_MONTH_START, money, money_sum
-from tallyloom.operators.large_groups import over
+from tallyloom.functions.arrays import median_of_sorted
+from tallyloom.functions.measures import money, money_sum
+from tallyloom.functions.periods import period_start
 
 REGION_CATEGORY = ("region", "category")
 PRODUCT = ("product_id",)
@@ -18,75 +19,77 @@ PRODUCT = ("product_id",)
 _TWO_YEARS = 24
 
 
-def _gapless(
-    lines: DataFrame, keys: Sequence[str], period: str, start: str, unit: str, totals: dict[str, str]
-) -> DataFrame:
+def by_month(keys: Sequence[str]) -> WindowSpec:
+    """The months of each series in order."""
+    return Window.partitionBy(*keys).orderBy("month_start")
+
+
+def _gapless(lines: DataFrame, keys: Sequence[str], grain: str, period: str, totals: Mapping[str, Column]) -> DataFrame:
     """Totals per series and period, from the series' first period to the whole table's last.
 
     Each period also emits the empty ones that follow it, so no calendar has to be joined.
     """
-    table_end = lines.agg(*named(order_date="max(order_date)")).selectExpr(start).scalar()
-    step = f"INTERVAL 1 {unit}"
+    start, step = period_start("order_date", grain), F.expr(f"INTERVAL 1 {grain}")
+    following = F.lead("observed").over(Window.partitionBy(*keys).orderBy("observed"))
+    is_observed = F.col(period) == F.col("observed")
+    filled = (F.coalesce(F.when(is_observed, F.col(name)), F.lit(0)).alias(name) for name in totals)
     return (
-        lines.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, "order_date")))
-        .groupBy(*keys, *named(observed=start))
-        .agg(*named(**totals))
-        .withColumns({"table_end": table_end, **defined(following=f"lead(observed) {over(keys, 'observed')}")})
-        .selectExpr("*", f"explode(sequence(observed, coalesce(following - {step}, table_end), {step})) AS {period}")
-        .selectExpr(*keys, period, *(f"coalesce(IF({period} = observed, {name}, 0), 0) AS {name}" for name in totals))
+        lines.dropna(subset=[*keys, "order_date"])
+        .groupBy(*keys, start.alias("observed"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumns({"gap_end": following - step, "table_end": lines.select(F.max(start)).scalar()})
+        .withColumn(period, F.explode(F.sequence("observed", F.coalesce("gap_end", "table_end"), step)))
+        .select(*keys, period, *filled)
     )
 
 
-def monthly_series(lines: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
+def monthly_series(lines: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """The aggregates per series and ``month_start``, 0 for empty months. Null keys and dates are left out."""
-    return _gapless(lines, keys, "month_start", ORDER_MONTH_START, "MONTH", totals)
+    return _gapless(lines, keys, "month", "month_start", totals)
 
 
-def daily_series(lines: DataFrame, keys: Sequence[str], **totals: str) -> DataFrame:
+def daily_series(lines: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """The aggregates per series and ``order_date``, 0 for empty days. Null keys and dates are left out."""
-    return _gapless(lines, keys, "order_date", "order_date", "DAY", totals)
+    return _gapless(lines, keys, "day", "order_date", totals)
 
 
 def region_category_series(order_lines: DataFrame) -> DataFrame:
     """Monthly lines and sales of every region and category, all ending in the same month."""
-    series = monthly_series(order_lines, REGION_CATEGORY, line_count="count(*)", total_sales=money_sum("sales"))
-    month_no = f"row_number() {over(REGION_CATEGORY, 'month_start')} AS month_no"
-    return series.selectExpr(*REGION_CATEGORY, "month_start", month_no, "line_count", "total_sales")
+    series = monthly_series(order_lines, REGION_CATEGORY, line_count=F.count("*"), total_sales=money_sum("sales"))
+    month_no = F.row_number().over(by_month(REGION_CATEGORY)).alias("month_no")
+    return series.select(*REGION_CATEGORY, "month_start", month_no, "line_count", "total_sales")
 
 
 def product_series(order_lines: DataFrame) -> DataFrame:
     """Monthly ``quantity`` of every product, all ending in the same month."""
-    return monthly_series(order_lines, PRODUCT, quantity="sum(quantity)")
+    return monthly_series(order_lines, PRODUCT, quantity=F.sum("quantity"))
 
 
-def _zero_below(size: float, value: str) -> str:
-    return f"IF(abs({value}) < {size}D, 0D, {value})"
+def _zero_below(size: float, value: Column) -> Column:
+    return F.when(F.abs(value) < size, 0.0).otherwise(value)
 
 
 def decompose(series: DataFrame, keys: Sequence[str] = REGION_CATEGORY) -> DataFrame:
     """Classical additive decomposition of monthly ``total_sales``, for series of two years or more."""
-    around = over(keys, "month_start", "ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING")
-    in_order = over(keys, "month_start")
-    outer_months = f"lag(total_sales, 6) {in_order} + lead(total_sales, 6) {in_order}"
-    same_month = over([*keys, "month(month_start)"])
+    whole, in_order = Window.partitionBy(*keys), by_month(keys)
+    same_month = Window.partitionBy(*keys, F.month("month_start"))
+    sales, effect = F.col("total_sales"), F.col("effect")
+    inner_months = F.sum(sales).over(in_order.rowsBetween(-5, 5))
+    outer_months = F.lag(sales, 6).over(in_order) + F.lead(sales, 6).over(in_order)
+    parts = (_zero_below(1e-6, F.col(part)).alias(part) for part in ("trend", "seasonal", "remainder"))
     return (
         series.withColumns(
-            defined(
-                months=f"count(*) {over(keys)}",
-                place=f"row_number() {in_order}",
-                trend=f"sum(total_sales) {around} / 12 + ({outer_months}) / 24",
-            )
-        )
-        .where(f"months >= {_TWO_YEARS}")
-        .withColumns(defined(effect=f"avg(total_sales - trend) {same_month}"))
-        .withColumns(defined(seasonal=f"effect - avg(IF(place <= 12, effect, NULL)) {over(keys)}"))
-        .withColumns(defined(remainder="total_sales - trend - seasonal"))
-        .select(
-            *keys,
-            "month_start",
-            "total_sales",
-            *named(**{part: _zero_below(1e-6, part) for part in ("trend", "seasonal", "remainder")}),
+            {
+                "months": F.count("*").over(whole),
+                "in_first_year": F.row_number().over(in_order) <= 12,
+                "trend": inner_months / 12 + outer_months / 24,
+            }
         )
+        .where(F.col("months") >= _TWO_YEARS)
+        .withColumn("effect", F.avg(sales - F.col("trend")).over(same_month))
+        .withColumn("seasonal", effect - F.avg(F.when(F.col("in_first_year"), effect)).over(whole))
+        .withColumn("remainder", F.expr("total_sales - trend - seasonal"))
+        .select(*keys, "month_start", "total_sales", *parts)
     )
 
 
@@ -94,56 +97,47 @@ def autocorrelation(
     series: DataFrame, keys: Sequence[str] = PRODUCT, value: str = "quantity", max_lag: int = 12
 ) -> DataFrame:
     """The autocorrelation of each monthly series at lags 1 to ``max_lag``; null for a constant series."""
-    lags = range(1, max_lag + 1)
-    earlier = {f"before_{lag}": f"lag({value}, {lag}) {over(keys, 'month_start')}" for lag in lags}
-    whole_series = over(keys, "month_start", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    products = ", ".join(f"sum(({value} - mean) * (before_{lag} - mean))" for lag in lags)
+    lags, in_order, deviation = range(1, max_lag + 1), by_month(keys), F.col("deviation")
     return (
-        series.withColumns(defined(mean=f"avg({value}) {whole_series}", **earlier))
+        series.withColumn("deviation", F.col(value) - F.avg(value).over(Window.partitionBy(*keys)))
+        .withColumns({f"product_{lag}": deviation * F.lag(deviation, lag).over(in_order) for lag in lags})
         .groupBy(*keys)
         .agg(
-            *named(
-                series_months="int(count(*))",
-                squares=f"IF(min({value}) < max({value}), sum(({value} - mean) * ({value} - mean)), NULL)",
-                products=f"array({products})",
-            )
+            F.count("*").cast("int").alias("series_months"),
+            F.when(F.min(value) < F.max(value), F.sum(deviation * deviation)).alias("squares"),
+            F.array(*(F.sum(f"product_{lag}") for lag in lags)).alias("products"),
         )
-        .selectExpr("*", "posexplode(products) AS (place, product)")
-        .where("place + 1 < series_months")
-        .selectExpr(
+        .select("*", F.posexplode("products").alias("place", "product"))
+        .select(
             *keys,
-            "place + 1 AS lag_months",
+            (F.col("place") + 1).alias("lag_months"),
             "series_months",
-            f"{_zero_below(1e-9, 'try_divide(product, squares)')} AS autocorrelation",
+            _zero_below(1e-9, F.try_divide("product", "squares")).alias("autocorrelation"),
         )
+        .where("lag_months < series_months")
     )
 
 
 def step_changes(series: DataFrame, keys: Sequence[str] = REGION_CATEGORY) -> DataFrame:
     """Per series, the month that best parts a low year from a high one. Whole years cancel the season."""
-    before = over(keys, "month_start", "ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING")
-    after = over(keys, "month_start", "ROWS BETWEEN CURRENT ROW AND 11 FOLLOWING")
+    before, after = by_month(keys).rowsBetween(-12, -1), by_month(keys).rowsBetween(0, 11)
+    largest_first = Window.partitionBy(*keys).orderBy(F.abs("level_shift").desc(), "month_start")
     return (
         series.withColumns(
-            defined(
-                months=f"count(*) {before} + count(*) {after}",
-                sales_before=money(f"sum(total_sales) {before}"),
-                sales_after=money(f"sum(total_sales) {after}"),
-            )
+            {
+                "months": F.count("*").over(before) + F.count("*").over(after),
+                "sales_before": money(F.sum("total_sales").over(before)),
+                "sales_after": money(F.sum("total_sales").over(after)),
+            }
         )
-        .where(f"months = {_TWO_YEARS}")
-        .withColumns(defined(level_shift=money("sales_after - sales_before")))
-        .withColumns(defined(place=f"row_number() {over(keys, 'abs(level_shift) DESC, month_start')}"))
+        .where(F.col("months") == _TWO_YEARS)
+        .withColumn("level_shift", money(F.col("sales_after") - F.col("sales_before")))
+        .withColumn("place", F.row_number().over(largest_first))
         .where("place = 1")
-        .selectExpr(*keys, "month_start AS change_month", "sales_before", "sales_after", "level_shift")
+        .select(*keys, F.col("month_start").alias("change_month"), "sales_before", "sales_after", "level_shift")
     )
 
 
-def _median(sorted_values: str) -> str:
-    size = f"size({sorted_values})"
-    return f"({sorted_values}[int(({size} - 1) / 2)] + {sorted_values}[int({size} / 2)]) / 2"
-
-
 def clean_spikes(
     order_lines: DataFrame, keys: Sequence[str] = ("category",), reach: int = 14, spreads: float = 5
 ) -> DataFrame:
@@ -152,15 +146,20 @@ def clean_spikes(
     The arithmetic is in cents, whose halves and quarters a double holds exactly, so a day that lies
     exactly on the limit is never pushed over it.
     """
-    nearby = over(keys, "order_date", f"ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING")
+    nearby = Window.partitionBy(*keys).orderBy("order_date").rowsBetween(-reach, reach)
+    centre, spread = F.col("centre"), median_of_sorted(F.col("distances"))
     return (
         daily_series(order_lines, keys, total_sales=money_sum("sales"))
-        .withColumns(defined(cents="rint(total_sales * 100)"))
-        .withColumns(defined(nearby=f"sort_array(collect_list(cents) {nearby})"))
-        .withColumns(defined(centre=_median("nearby")))
-        .withColumns(defined(distances="sort_array(transform(nearby, other -> abs(other - centre)))"))
-        .withColumns(defined(spread=_median("distances"), local_median="centre / 100"))
-        .withColumns(defined(is_outlier=f"spread > 0 AND abs(cents - centre) > {spreads} * spread"))
-        .withColumns(defined(cleaned_sales="IF(is_outlier, local_median, total_sales)"))
-        .selectExpr(*keys, "order_date", "total_sales", "local_median", "is_outlier", "cleaned_sales")
+        .withColumn("cents", F.rint(F.col("total_sales") * 100))
+        .withColumn("nearby", F.sort_array(F.collect_list("cents").over(nearby)))
+        .withColumn("centre", median_of_sorted(F.col("nearby")))
+        .withColumn("distances", F.sort_array(F.transform("nearby", lambda other: F.abs(other - centre))))
+        .select(
+            *keys,
+            "order_date",
+            "total_sales",
+            (centre / 100).alias("local_median"),
+            ((spread > 0) & (F.abs(F.col("cents") - centre) > spreads * spread)).alias("is_outlier"),
+        )
+        .withColumn("cleaned_sales", F.expr("IF(is_outlier, local_median, total_sales)"))
     )

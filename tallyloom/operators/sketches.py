@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import named
-from tallyloom.functions.measures import ORDER_MONTH_START, ORDER_YEAR
+from tallyloom.functions.arrays import one_row_each
+from tallyloom.functions.periods import order_month_start, order_year, period_start
 
 # 2^14 registers give a standard error of about 0.8% in at most 16 kB.
 _HLL_PRECISION = 14
@@ -21,41 +22,43 @@ PERCENT_POINTS = (1, 10, 50, 80, 90, 99)
 def monthly_sketches(order_lines: DataFrame) -> DataFrame:
     """Per region and month, the line count and HyperLogLog sketches of the orders and customers."""
     # The sketch would skip an empty id, so every id gets a prefix.
-    sketches = {
-        name: f"hll_sketch_agg(concat('#', {column}), {_HLL_PRECISION})"
-        for name, column in (("orders", "order_id"), ("customers", "customer_id"))
-    }
+    prefix = F.lit("#")
     return (
         order_lines.where("order_date IS NOT NULL")
-        .groupBy("region", *named(month_start=ORDER_MONTH_START))
-        .agg(*named(line_count="count(*)", **sketches))
+        .groupBy("region", order_month_start())
+        .agg(
+            F.count("*").alias("line_count"),
+            F.hll_sketch_agg(F.concat(prefix, "order_id"), _HLL_PRECISION).alias("orders"),
+            F.hll_sketch_agg(F.concat(prefix, "customer_id"), _HLL_PRECISION).alias("customers"),
+        )
     )
 
 
 def order_count_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct orders and customers per region by month, year and overall, from ``monthly_sketches`` alone."""
-    periods = "'month', month_start, 'year', trunc(month_start, 'year'), 'all', NULL"
-    estimates = {f"approx_{name}": f"hll_sketch_estimate(hll_union_agg({name}))" for name in ("orders", "customers")}
+    periods = {grain: period_start("month_start", grain) for grain in ("month", "year", "all")}
     return (
-        sketches.selectExpr("*", f"stack(3, {periods}) AS (grain, period_start)")
+        sketches.select("*", one_row_each(periods).alias("grain", "period_start"))
         .groupBy("region", "grain", "period_start")
-        .agg(*named(line_count="sum(line_count)", **estimates))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+        )
     )
 
 
 def yearly_quantiles(sales: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS) -> DataFrame:
     """Approximate quantiles of each of ``QUANTILE_MEASURES`` per year. Each is a value that occurs."""
-    fractions = ", ".join(f"{point / 100}D" for point in percent_points)
-    points = ", ".join(map(str, percent_points))
-    quantiles = {
-        name: f"percentile_approx({name}, array({fractions}), {_QUANTILE_ACCURACY})" for name in QUANTILE_MEASURES
-    }
+    fractions = [point / 100 for point in percent_points]
+    quantiles = (F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias(name) for name in QUANTILE_MEASURES)
+    by_point = F.map_from_arrays(F.lit(list(percent_points)), "quantiles")
     return (
-        sales.groupBy(*named(year=ORDER_YEAR))
-        .agg(*named(line_count="count(*)", **quantiles))
+        sales.groupBy(order_year())
+        .agg(F.count("*").alias("line_count"), *quantiles)
         .unpivot(["year", "line_count"], list(QUANTILE_MEASURES), "measure_name", "quantiles")
-        .selectExpr("*", f"explode(map_from_arrays(array({points}), quantiles)) AS (percent_point, quantile_value)")
-        .selectExpr("year", "measure_name", "percent_point", "line_count", "quantile_value")
+        .select("*", F.explode(by_point).alias("percent_point", "quantile_value"))
+        .select("year", "measure_name", "percent_point", "line_count", "quantile_value")
     )
 
 
@@ -67,12 +70,13 @@ def frequent_products(order_lines: DataFrame, min_share: float = 0.01) -> DataFr
     """
     error = min_share / 20
     cut = min_share - error
-    candidates, counters = ceil(1 / (cut - error)), ceil(3.5 / error)
+    most_above_cut, counters = ceil(1 / (cut - error)), ceil(3.5 / error)
+    frequent = F.call_function("approx_top_k", F.col("product_id"), F.lit(most_above_cut), F.lit(counters))
     return (
         order_lines.where("order_date IS NOT NULL AND product_id IS NOT NULL")
-        .groupBy(*named(year=ORDER_YEAR))
-        .agg(*named(year_lines="count(*)", frequent=f"approx_top_k(product_id, {candidates}, {counters})"))
-        .selectExpr("year", "year_lines", "inline(frequent) AS (product_id, approx_lines)")
-        .where(f"approx_lines >= {cut}D * year_lines")
-        .selectExpr("year", "product_id", "year_lines", "approx_lines")
+        .groupBy(order_year())
+        .agg(F.count("*").alias("year_lines"), frequent.alias("frequent"))
+        .select("*", F.inline("frequent").alias("product_id", "approx_lines"))
+        .where(F.col("approx_lines") >= cut * F.col("year_lines"))
+        .select("year", "product_id", "year_lines", "approx_lines")
     )

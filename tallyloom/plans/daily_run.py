@@ -10,24 +10,26 @@ import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
-from functools import reduce
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.forecasting.arima import forecast
 from tallyloom.forecasting.total_sales import fit_sales_model
-from tallyloom.functions.columns import named
 from tallyloom.functions.measures import money_sum
 from tallyloom.operators import reports
 from tallyloom.plans.ingest.load import load_csv
-from tallyloom.sources.warehouse import Warehouse
+from tallyloom.sources.warehouse import Table, Warehouse, checked_name
 
 logger = logging.getLogger(__name__)
 
 RETRIES = 1
 RETRY_DELAY_SECONDS = 300.0
 
+_REPORT_SCHEMA = "step string, status string, attempts int, row_count bigint, total_sales double"
+
 
 @dataclass(frozen=True)
 class Step:
@@ -41,10 +43,13 @@ class Step:
 
 @dataclass(frozen=True)
 class Outcome:
-    """How a step ended: 'success', 'already_done', 'failed' or 'upstream_failed'."""
+    """How a step ended ('success', 'already_done', 'failed' or 'upstream_failed') and what its table holds."""
 
+    step: str
     status: str
-    attempts: int = 0
+    attempts: int
+    row_count: int | None
+    total_sales: float | None
 
     @property
     def done(self) -> bool:
@@ -84,36 +89,48 @@ def daily_steps(input_path: str) -> list[Step]:
     ]
 
 
-def _run_step(step: Step, upstream: Future | None, warehouse: Warehouse, run_id: str, retry_delay: float) -> Outcome:
-    if upstream is not None and not upstream.result().done:
-        return Outcome("upstream_failed")
-    if warehouse.table(step.table).has_batch(run_id):
-        return Outcome("already_done")
+def _write_with_retries(step: Step, warehouse: Warehouse, run_id: str, retry_delay: float) -> tuple[str, int]:
     for attempt in range(1, RETRIES + 2):
+        if attempt > 1:
+            time.sleep(retry_delay)
         try:
             step.write(warehouse, run_id)
-            logger.info("run %s: %s succeeded", run_id, step.name)
-            return Outcome("success", attempt)
         except Exception:
             logger.exception("run %s: attempt %d of %s failed", run_id, attempt, step.name)
-            if attempt <= RETRIES:
-                time.sleep(retry_delay)
-    return Outcome("failed", RETRIES + 1)
-
-
-def _report(warehouse: Warehouse, outcomes: dict[Step, Outcome]) -> DataFrame:
-    """Each step's outcome, with the rows and sales of its table as stored; null where there is none."""
-    parts = []
-    for step, outcome in outcomes.items():
-        table = warehouse.table(step.table)
-        rows, figures = warehouse.spark.range(0), {"row_count": "max(id)", "total_sales": "double(NULL)"}
-        if table.exists():
-            rows, figures["row_count"] = table.read(), "count(*)"
-            for amount in {"sales", "total_sales"}.intersection(rows.columns):
-                figures["total_sales"] = f"coalesce({money_sum(amount)}, 0D)"
-        labels = {name: repr(value) for name, value in {"step": step.name, **asdict(outcome)}.items()}
-        parts.append(rows.select(*named(**labels, **figures)))
-    return reduce(DataFrame.unionByName, parts).coalesce(1)
+        else:
+            return "success", attempt
+    return "failed", RETRIES + 1
+
+
+def _stored_figures(table: Table) -> tuple[int | None, float | None]:
+    """The table's rows and sales; None for a missing table, and for the sales of one that has none."""
+    if not table.exists():
+        return None, None
+    rows = table.read()
+    amount = next((name for name in ("sales", "total_sales") if name in rows.columns), None)
+    if amount is None:
+        return rows.count(), None
+    row_count, total_sales = rows.select(F.count("*"), money_sum(amount)).first()
+    return row_count, total_sales or 0.0
+
+
+def _run_step(step: Step, upstream: Future | None, warehouse: Warehouse, run_id: str, retry_delay: float) -> Outcome:
+    table = warehouse.table(step.table)
+    if upstream is not None and not upstream.result().done:
+        status, attempts = "upstream_failed", 0
+    elif table.has_batch(run_id):
+        status, attempts = "already_done", 0
+    else:
+        status, attempts = _write_with_retries(step, warehouse, run_id, retry_delay)
+    logger.info("run %s: %s ended as %s", run_id, step.name, status)
+    return Outcome(step.name, status, attempts, *_stored_figures(table))
+
+
+def _log_run(warehouse: Warehouse, run_id: str, outcomes: Sequence[Outcome]) -> DataFrame:
+    steps = warehouse.spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, outcomes))), _REPORT_SCHEMA)
+    report = steps.select(F.lit(run_id).alias("run_id"), F.now().alias("ended_at"), "*").hint("rebalance")
+    entry = f"{run_id}.{time.time_ns()}"
+    return warehouse.table("daily_runs").append(report, entry).read_batch(entry)
 
 
 def run_steps(
@@ -123,18 +140,16 @@ def run_steps(
 
     A failed step is tried again after ``retry_delay`` seconds, and holds up only the steps that need it.
     """
-    logger.info("run %s: started", run_id)
+    logger.info("run %s: started", checked_name(run_id))
     writers: dict[str, Future] = {}
     with ThreadPoolExecutor(len(steps)) as pool:
         for step in steps:
             run = inheritable_thread_target(warehouse.spark)(_run_step)
             writers[step.table] = pool.submit(run, step, writers.get(step.source), warehouse, run_id, retry_delay)
-    outcomes = {step: writers[step.table].result() for step in steps}
+    outcomes = [writer.result() for writer in writers.values()]
 
-    entry = f"{run_id}.{time.time_ns()}"
-    report = _report(warehouse, outcomes).selectExpr(f"'{run_id}' AS run_id", "now() AS ended_at", "*")
-    report = warehouse.table("daily_runs").append(report, entry).read_batch(entry)
-    if failed := [step.name for step, outcome in outcomes.items() if outcome.status == "failed"]:
+    report = _log_run(warehouse, run_id, outcomes)
+    if failed := [outcome.step for outcome in outcomes if outcome.status == "failed"]:
         raise RunFailed(f"run {run_id} failed at {', '.join(failed)}", report)
     logger.info("run %s: finished", run_id)
     return report

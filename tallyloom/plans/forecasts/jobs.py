@@ -2,8 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.forecasting import (
     arima,
@@ -28,13 +29,23 @@ def _regional_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_forecast_model(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, fill_gaps: str = "zero"
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    fill_gaps: str = "zero",
+    drop_partial_last_month: bool = False,
 ) -> DataFrame:
-    """Rebuild the monthly series, train and store the model of total sales, and describe it."""
-    root = Warehouse(spark, warehouse).root
-    monthly = store(reports.sales_forecast_data(read_table(spark, data_dir, "sales_data")), root, "sales_forecast_data")
+    """Rebuild the monthly series, train and store the model of total sales, and describe it.
+
+    A month that is not over yet looks like a slump. With ``drop_partial_last_month`` the model does
+    not see it, and the forecast starts with that month.
+    """
+    root, sales = Warehouse(spark, warehouse).root, read_table(spark, data_dir, "sales_data")
+    monthly = store(reports.sales_forecast_data(sales), root, "sales_forecast_data")
+    if drop_partial_last_month:
+        monthly = total_sales.whole_months(monthly, sales)
     model = store(total_sales.fit_sales_model(monthly, fill_gaps), root, "sales_forecast_model")
-    return model.selectExpr(
+    return model.select(
         "first_month", "last_month", "observed_months", "span_months", "mean_sales", "model_form", "residual_sd"
     )
 
@@ -85,11 +96,9 @@ def forecast_by_region_category(
     """Train and store a model for each region and category, and rebuild the table of their forecasts."""
     root = Warehouse(spark, warehouse).root
     models = store(arima.fit_models(_regional_series(spark, data_dir), REGION_CATEGORY), root, "region_category_models")
-    ahead = arima.forecast(models, (*REGION_CATEGORY, "series_months"), horizon, confidence_level).selectExpr(
-        *REGION_CATEGORY,
-        *("forecast_month", "horizon_step", "forecast_value", "interval_lower", "interval_upper", "series_months"),
-    )
-    return store(ahead, root, "forecast_by_region_category")
+    ahead = arima.forecast(models, (*REGION_CATEGORY, "series_months"), horizon, confidence_level)
+    figures = ("forecast_month", "horizon_step", "forecast_value", "interval_lower", "interval_upper", "series_months")
+    return store(ahead.select(*REGION_CATEGORY, *figures), root, "forecast_by_region_category")
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +143,8 @@ def global_demand_model(
 ) -> DataFrame:
     """Train and store one model of next month's demand for all products, and test it on the last months."""
     examples = materialize(next_month_demand.demand_features(read_table(spark, data_dir, "order_lines")))
-    is_test = f"months_to_end < {int(test_months)}"
-    model = store(next_month_demand.train(examples.where(f"NOT {is_test}")), warehouse, "global_demand_model")
+    is_test = F.col("months_to_end") < test_months
+    model = store(next_month_demand.train(examples.where(~is_test)), warehouse, "global_demand_model")
     return next_month_demand.predict(model, examples.where(is_test))
 
 
@@ -146,4 +155,4 @@ def loss_line_classifier(
     known, open_lines = loss_lines.split_at(read_table(spark, data_dir, "order_lines"), first_scored_day)
     stored = Warehouse(spark, warehouse).model("loss_line_classifier")
     stored.publish(lambda draft: loss_lines.train(known).save(draft.path))
-    return loss_lines.score(PipelineModel.load(stored.current().path), open_lines)
+    return loss_lines.score(LogisticRegressionModel.load(stored.current().path), open_lines)

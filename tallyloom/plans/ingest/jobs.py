@@ -4,13 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.functions.columns import defined, named
-from tallyloom.functions.dates import instant
 from tallyloom.operators import audit, cleaning, parsing, repair
-from tallyloom.operators.large_groups import FILE_STRIPE, over
 from tallyloom.plans.ingest.load import load_new_files
-from tallyloom.sources.scratch import materialize
-from tallyloom.sources.tables import read_lines, read_table, store
+from tallyloom.sources.tables import read_lines, read_table, spread_for_parsing, store
 from tallyloom.sources.warehouse import Warehouse
 
 
@@ -18,6 +14,10 @@ def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.check_lines(parsing.body_lines(read_lines(spark, data_dir)))
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_for_parsing(read_table(spark, data_dir, "raw_records"))
+
+
 def parse_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the uploaded lines into records of 21 text fields."""
     return parsing.parse_records(read_lines(spark, data_dir))
@@ -25,13 +25,12 @@ def parse_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn text records into typed sales rows."""
-    return cleaning.clean_records(read_table(spark, data_dir, "raw_records"))
+    return cleaning.clean_records(_records(spark, data_dir))
 
 
 def clean_records_all_fields(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild a wide table of clean records, which reports can split by customer, place and product."""
-    cleaned = cleaning.clean_all_fields(read_table(spark, data_dir, "raw_records"))
-    return store(cleaned, warehouse, "clean_records_all_fields")
+    return store(cleaning.clean_all_fields(_records(spark, data_dir)), warehouse, "clean_records_all_fields")
 
 
 def ingest_rejected_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -73,7 +72,7 @@ def repair_day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the sales whose records are broken over several lines."""
-    return repair.recover_split(read_lines(spark, data_dir))
+    return repair.recover_split(read_table(spark, data_dir, "csv_lines"))
 
 
 def repeated_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,18 +80,6 @@ def repeated_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repeated_files(read_table(spark, data_dir, "csv_lines"))
 
 
-def _files_begun_before(lines: DataFrame, moment: datetime) -> DataFrame:
-    """All lines of the files whose first upload precedes the moment."""
-    striped = lines.withColumns(defined(stripe=FILE_STRIPE))
-    begun = (
-        striped.groupBy("file_name", "stripe")
-        .agg(*named(begun_at="min(uploaded_at)"))
-        .withColumns(defined(begun_at=f"min(begun_at) {over(['file_name'])}"))
-        .where(f"begun_at < {instant(moment)}")
-    )
-    return striped.join(materialize(begun), ["file_name", "stripe"], "left_semi").drop("stripe")
-
-
 def ingest_new_files_only(
     spark: SparkSession,
     data_dir: str,
@@ -101,6 +88,6 @@ def ingest_new_files_only(
 ) -> DataFrame:
     """Load each file once: a backfill run of the older files, a run of the rest, and a run for stragglers."""
     tables = Warehouse(spark, warehouse)
-    load_new_files(_files_begun_before(read_lines(spark, data_dir), backfill_until), tables)
-    load_new_files(read_lines(spark, data_dir), tables)
-    return load_new_files(read_lines(spark, data_dir), tables)
+    load_new_files(read_table(spark, data_dir, "csv_lines"), tables, uploaded_before=backfill_until)
+    load_new_files(read_table(spark, data_dir, "csv_lines"), tables)
+    return load_new_files(read_table(spark, data_dir, "csv_lines"), tables)

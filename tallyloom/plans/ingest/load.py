@@ -1,19 +1,19 @@
 """The load: uploaded CSV files are parsed, cleaned and appended to the warehouse's sales table."""
 
 import logging
+from datetime import datetime
 from uuid import uuid4
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined, named
 from tallyloom.operators.audit import load_issues
 from tallyloom.operators.cleaning import accepted, check_lines, clean_lines
-from tallyloom.operators.large_groups import FILE_STRIPE
+from tallyloom.operators.large_groups import lookup
 from tallyloom.sources.csv_files import read_body_lines, read_numbered_lines
-from tallyloom.sources.scratch import materialize
-from tallyloom.sources.tables import store
-from tallyloom.sources.warehouse import Table, Warehouse
+from tallyloom.sources.scratch import cached, materialize
+from tallyloom.sources.tables import spread_for_parsing, store
+from tallyloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -24,41 +24,33 @@ def load_csv(
     warehouse: str | None = None,
     table: str = "sales_data",
     batch: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Append the sales in the CSV files at ``input_path`` to a table, and return the whole table.
 
     The table is created if it is missing. Dropped lines and unreadable dates go to ``<table>_issues``.
     Loading the same files again adds their rows again, unless both loads name the same ``batch``.
+    With ``replace`` the rows take the place of the table's earlier ones.
     """
     tables = Warehouse(spark, warehouse)
-    sales = tables.table(table)
-    append_lines(read_body_lines(spark, input_path), sales, tables.table(f"{table}_issues"), batch or uuid4().hex)
-    return sales.read()
+    load_lines(read_body_lines(spark, input_path), tables, table, batch or uuid4().hex, replace)
+    return tables.table(table).read()
 
 
-def append_lines(body_lines: DataFrame, sales: Table, issues: Table, batch: str) -> None:
-    """Parse the lines once, then append their issues and, last, their sales rows as one batch each."""
+def load_lines(body_lines: DataFrame, warehouse: Warehouse, table: str, batch: str, replace: bool = False) -> None:
+    """Parse the lines once, then write their issues and, last, their sales rows as one batch each."""
+    sales, issues = warehouse.table(table), warehouse.table(f"{table}_issues")
     if sales.has_batch(batch):
         return
-    if issues.has_batch(batch):
-        sales.append(accepted(check_lines(body_lines)), batch)
-        return
-    checked = (
-        check_lines(body_lines)
-        .drop("fields")
-        .withColumns(defined(line_text="IF(reason IS NULL, NULL, line_text)"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        found = Observation()
-        counts = named(dropped="count_if(dropped)", undated="count_if(NOT dropped)")
-        issues.append(load_issues(checked).observe(found, *counts).hint("rebalance"), batch)
-        if any(found.get.values()):
-            message = "%(dropped)d lines dropped and %(undated)d dates unreadable; see %(path)s"
-            logger.warning(message, {**found.get, "path": issues.folder.path})
-        sales.append(accepted(checked), batch)
-    finally:
-        checked.unpersist()
+    rejected_text = F.when(F.isnotnull("reason"), F.col("line_text"))
+    with cached(check_lines(body_lines).drop("fields").withColumn("line_text", rejected_text)) as checked:
+        issues.append(load_issues(checked).hint("rebalance"), batch)
+        write = sales.replace if replace else sales.append
+        write(accepted(checked), batch)
+
+    counts = issues.read_batch(batch).selectExpr("count_if(dropped)", "count_if(NOT dropped)").first()
+    if any(counts):
+        logger.warning("%d lines dropped and %d dates unreadable; see %s", *counts, issues.folder.path)
 
 
 def land_csv(spark: SparkSession, input_path: str, warehouse: str | None = None) -> DataFrame:
@@ -66,24 +58,30 @@ def land_csv(spark: SparkSession, input_path: str, warehouse: str | None = None)
     return store(read_numbered_lines(spark, input_path), warehouse, "csv_lines")
 
 
-def load_new_files(lines: DataFrame, warehouse: Warehouse, table: str = "sales_by_file") -> DataFrame:
+def load_new_files(
+    lines: DataFrame, warehouse: Warehouse, table: str = "sales_by_file", uploaded_before: datetime | None = None
+) -> DataFrame:
     """Load the files among ``lines`` that no earlier run has loaded, and return the whole table.
 
-    A run appends its rows and then records its files in ``<table>_files``. If it stops in between,
-    the next run completes that record from the stored rows before it looks for new files.
+    ``uploaded_before`` leaves the files that arrived since then to a later run. A run appends its
+    rows and then records its files in ``<table>_files``. If it stops in between, the next run
+    completes that record from the stored rows before it looks for new files.
     """
     sales, record = warehouse.table(table), warehouse.table(f"{table}_files")
-    runs = sales.batches()
-    for batch in sorted(set(runs) - set(record.batches())):
+    for batch in sorted(set(sales.batches()) - set(record.batches())):
         record.append(sales.read_batch(batch).select("file_name", "run_no").distinct(), batch)
+    run_no = len(record.batches()) + 1
+
+    found = lines.groupBy("file_name").agg(F.min("uploaded_at").alias("arrived_at"))
+    if uploaded_before is not None:
+        found = found.where(F.col("arrived_at") < uploaded_before)
+    if record.exists():
+        found = found.join(record.read(), "file_name", "left_anti")
+    new_files = materialize(found.select("file_name", F.lit(run_no).alias("run_no")))
 
-    run_no = len(runs) + 1
-    striped = lines.withColumns(defined(stripe=FILE_STRIPE))
-    found = striped.select("file_name", "stripe").distinct()
-    new = materialize(found.join(record.read(), "file_name", "left_anti") if runs else found)
-    if not runs or not new.isEmpty():
-        batch, numbered = f"run-{run_no:08d}", f"{run_no} AS run_no"
-        new_lines = striped.join(new, ["file_name", "stripe"], "left_semi")
-        sales.append(clean_lines(new_lines, "file_name", "line_no", numbered), batch)
-        record.append(new.selectExpr("file_name", numbered).distinct(), batch)
+    if not sales.exists() or not new_files.isEmpty():
+        batch = f"run-{run_no:08d}-{uuid4().hex}"
+        new_lines = lookup(spread_for_parsing(lines), new_files, ["file_name"], "inner", spread_by=["line_no"])
+        sales.append(clean_lines(new_lines, "file_name", "line_no", "run_no"), batch)
+        record.append(new_files, batch)
     return sales.read()

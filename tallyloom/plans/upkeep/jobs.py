@@ -8,28 +8,11 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.functions.columns import named
-from tallyloom.functions.dates import instant
-from tallyloom.functions.measures import money_sum
 from tallyloom.operators import merging, quality, reports
-from tallyloom.operators.cleaning import accepted, check_lines, clean_lines, conform_order_lines
-from tallyloom.sources.tables import read_lines, read_table, store
-from tallyloom.sources.warehouse import Table, Warehouse
-
-
-def sales_table(spark: SparkSession, data_dir: str, warehouse: str | None) -> Table:
-    """The warehouse's sales table, started as a copy of the input's if it is missing."""
-    table = Warehouse(spark, warehouse).table("sales_data")
-    return table if table.exists() else table.replace(read_table(spark, data_dir, "sales_data"))
-
-
-def _uploads_around(lines: DataFrame, moment: datetime) -> dict[str, DataFrame]:
-    """The sales uploaded before the moment and those since, under batch names that a rerun repeats."""
-    stamp = f"{moment.astimezone(UTC):%Y%m%dT%H%M%SZ}"
-    return {
-        f"before-{stamp}": clean_lines(lines.where(f"uploaded_at < {instant(moment)}")),
-        f"since-{stamp}": clean_lines(lines.where(f"uploaded_at >= {instant(moment)}")),
-    }
+from tallyloom.operators.cleaning import clean_lines, clean_payloads, conform_order_lines
+from tallyloom.plans.upkeep.batches import Batch, add_to_monthly_state, add_to_partitions, uploads_around
+from tallyloom.sources.tables import read_lines, read_table, sales_table, store
+from tallyloom.sources.warehouse import Warehouse
 
 
 def dedupe_sales_data(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -46,23 +29,6 @@ def upsert_sales_data(spark: SparkSession, data_dir: str, warehouse: str | None
     return table.replace(merging.merge_by_row_id(table.read(), changes), notes=["merge_action"]).read("merge_action")
 
 
-def add_to_partitions(table: Table, sales: DataFrame, batch: str) -> DataFrame:
-    """Add a batch to a date-partitioned table once, and report each stored date before and after it."""
-    return (
-        table.append(sales, batch, partition_by=["order_date"])
-        .read("batch")
-        .groupBy("order_date")
-        .agg(
-            *named(
-                rows_before=f"count_if(batch != '{batch}')",
-                rows_added=f"count_if(batch = '{batch}')",
-                rows_after="count(*)",
-                total_sales=money_sum("sales"),
-            )
-        )
-    )
-
-
 def partition_late_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -74,16 +40,11 @@ def partition_late_refresh(
     A missing table is first built from the sales table and the earlier uploads.
     """
     table = Warehouse(spark, warehouse).table("sales_data_partitioned")
-    (start, earlier), (batch, later) = _uploads_around(read_lines(spark, data_dir), since).items()
+    earlier, later = uploads_around(read_lines(spark, data_dir), since)
     if not table.exists():
-        history = read_table(spark, data_dir, "sales_data").unionByName(earlier)
-        table.replace(history, start, partition_by=["order_date"])
-    return add_to_partitions(table, later, batch)
-
-
-def add_to_monthly_state(state: Table, sales: DataFrame, batch: str) -> None:
-    """Merge a batch into the stored monthly sums once, without reading any earlier line."""
-    state.replace(reports.monthly_state(sales, state.read() if state.exists() else None), batch)
+        history = read_table(spark, data_dir, "sales_data").unionByName(earlier.sales)
+        table.replace(history, earlier.name, partition_by=["order_date"])
+    return add_to_partitions(table, later)
 
 
 def monthly_sales_incremental(
@@ -92,11 +53,15 @@ def monthly_sales_incremental(
     warehouse: str | None = None,
     since: datetime = datetime(2024, 7, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Keep monthly figures batch by batch: the sales table, the uploads before a moment, those since."""
+    """Add the lines uploaded since a moment to the stored monthly sums, and give the monthly figures.
+
+    Missing sums are first started from the sales table, to which the earlier uploads are added.
+    """
     state = Warehouse(spark, warehouse).table("monthly_sales_state")
-    add_to_monthly_state(state, read_table(spark, data_dir, "sales_data"), "history")
-    for batch, sales in _uploads_around(read_lines(spark, data_dir), since).items():
-        add_to_monthly_state(state, sales, batch)
+    earlier, later = uploads_around(read_lines(spark, data_dir), since)
+    add_to_monthly_state(state, Batch("history", read_table(spark, data_dir, "sales_data")))
+    add_to_monthly_state(state, earlier)
+    add_to_monthly_state(state, later)
     return reports.monthly_figures(state.read())
 
 
@@ -105,7 +70,7 @@ def multi_source_ingest(spark: SparkSession, data_dir: str, warehouse: str | Non
     sources = {
         "csv_lines": clean_lines(read_lines(spark, data_dir)),
         "order_lines": conform_order_lines(read_table(spark, data_dir, "order_lines")),
-        "sale_messages": accepted(check_lines(read_table(spark, data_dir, "sale_messages"), "payload")),
+        "sale_messages": clean_payloads(read_table(spark, data_dir, "sale_messages")),
     }
     return store(merging.from_first_source(sources), warehouse, "sales_all_sources")
 

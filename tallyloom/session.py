@@ -16,6 +16,8 @@ def session_builder(app_name: str = "tallyloom") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Streams and file loads run in copies of the session, which should share its generated code.
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
     )
 

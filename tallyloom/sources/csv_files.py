@@ -5,16 +5,15 @@ unseen, so the files are read as text. The text reader does not number lines. It
 split starts, though, and in a task that reads a single split a row's place is its line's place.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import defined, named
-from tallyloom.operators.large_groups import PLACE_IN_TASK, over
+from tallyloom.operators.large_groups import place_in_task
 from tallyloom.session import LISTING_TASKS, session_with
 from tallyloom.sources.scratch import materialize
 
 # Only a line feed ends a line. A carriage return before it is dropped; any other is text.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_WITHOUT_ENDING = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
 
 
 def _keep_splits_apart(session: SparkSession) -> SparkSession:
@@ -35,13 +34,11 @@ def one_split_per_task(spark: SparkSession) -> SparkSession:
 
 def scanned_lines(text: DataFrame) -> DataFrame:
     """Each line of a text scan or stream, with its file and the offset of its split in that file."""
-    return text.select(
-        *named(
-            file_name="_metadata.file_path",
-            uploaded_at="_metadata.file_modification_time",
-            split_start="_metadata.file_block_start",
-            line_text=_WITHOUT_ENDING,
-        )
+    return text.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_modification_time AS uploaded_at",
+        "_metadata.file_block_start AS split_start",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
     )
 
 
@@ -50,7 +47,7 @@ def without_first_lines(lines: DataFrame) -> DataFrame:
 
     Takes the ``scanned_lines`` of a ``one_split_per_task`` session, before anything has moved them.
     """
-    placed = lines.withColumns(defined(place=PLACE_IN_TASK))
+    placed = lines.withColumn("place", place_in_task())
     return placed.where("split_start > 0 OR place > 1").select("file_name", "line_text")
 
 
@@ -70,16 +67,17 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     Splits that others follow are counted first; files that fit one split are read only once.
     """
     text = one_split_per_task(spark).read.options(**TEXT_OPTIONS).text(path)
-    split_end = "_metadata.file_block_start + _metadata.file_block_length"
+    split_end = F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")
+    splits_so_far = Window.partitionBy("file_name").orderBy("split_start")
     offsets = (
-        text.where(f"{split_end} < _metadata.file_size")
-        .groupBy(*named(file_name="_metadata.file_path", split_start=split_end))
-        .agg(*named(size="count(*)"))
-        .select("file_name", "split_start", *named(lines_before=f"sum(size) {over(['file_name'], 'split_start')}"))
+        text.where(split_end < F.col("_metadata.file_size"))
+        .groupBy(F.col("_metadata.file_path").alias("file_name"), split_end.alias("split_start"))
+        .count()
+        .select("file_name", "split_start", F.sum("count").over(splits_so_far).alias("lines_before"))
     )
     return (
         scanned_lines(text)
-        .withColumns(defined(place=PLACE_IN_TASK))
+        .withColumn("place", place_in_task())
         .join(materialize(offsets), ["file_name", "split_start"], "left")
         .selectExpr("file_name", "coalesce(lines_before, 0) + place AS line_no", "uploaded_at", "line_text")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -21,11 +23,22 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def names(self, prefix: str) -> list[str]:
-        """The sorted names of the entries that start with the prefix; none if the folder is missing."""
-        entries = self._files.listStatus(self._location) if self.exists() else ()
-        names = (entries[index].getPath().getName() for index in range(len(entries)))
-        return sorted(name for name in names if name.startswith(prefix))
+    def is_on_local_file_system(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match a glob pattern; none if the folder is missing."""
+        entries = self._matches(pattern)
+        return [entries[index].getPath().getName() for index in range(len(entries))]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        entries = self._matches(pattern)
+        return entries[-1].getPath().getName() if entries else None
 
     def publish_as(self, target: Folder) -> None:
         """Rename this finished folder into place, failing if another writer got there first."""
@@ -54,3 +67,7 @@ class Folder:
             raise FileExistsError(self.path)
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+
+    def _matches(self, pattern: str):
+        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return self._files.globStatus(self._hadoop_path(f"{literal_path}/{pattern}")) or ()

@@ -1,8 +1,12 @@
 """Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.folders import Folder
@@ -20,19 +24,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty shared folder that lasts until the application ends."""
     folder = Folder(spark, f"{checkpoint_root(spark)}/tallyloom-{uuid4().hex}")
     folder.create_for_this_run()
-    return folder.path
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and return that table.
-
-    This cuts the lineage safely, and it tells Spark the true size of the rows: a join then
-    broadcasts them only if they are under the broadcast threshold, and shuffles them otherwise.
-    """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    """Compute the rows once into a scratch table and return that table, which cuts the lineage safely."""
+    path = f"{scratch_folder(rows.sparkSession).path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the folders from which a table, such as a materialized one, is read."""
+    folders = {unquote(file.rpartition("/")[0]) for file in table.inputFiles()}
+    return sum(Folder(table.sparkSession, path).size() for path in folders)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the actions in a ``with`` block. Lost parts are computed again."""
+    try:
+        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        rows.unpersist()

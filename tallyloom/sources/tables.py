@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.schemas import INPUT_TABLES
-from tallyloom.sources.warehouse import Warehouse
+from tallyloom.sources.warehouse import Table, Warehouse
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,14 +14,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table ``csv_lines``, spread over the cores if its scan would leave most of them idle.
+def spread_for_parsing(scan: DataFrame) -> DataFrame:
+    """A table's rows, spread over the cores if their scan would leave most of them idle.
 
-    Spark sizes a scan by compressed bytes, which says little about the work of parsing the text.
+    Spark sizes a scan by compressed bytes, which says little about the work of parsing text.
     """
-    lines = read_table(spark, data_dir, "csv_lines")
-    cores = spark.sparkContext.defaultParallelism
-    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() < cores else lines
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered lines of the uploaded files, ready to be parsed."""
+    return spread_for_parsing(read_table(spark, data_dir, "csv_lines"))
 
 
 def store(rows: DataFrame, warehouse: str | None, name: str) -> DataFrame:
@@ -29,16 +33,7 @@ def store(rows: DataFrame, warehouse: str | None, name: str) -> DataFrame:
     return Warehouse(rows.sparkSession, warehouse).table(name).replace(rows).read()
 
 
-def query_warehouse(spark: SparkSession, warehouse: str, sql: str) -> DataFrame:
-    """Run Spark SQL over the warehouse's tables, which become temporary views under their own names."""
-    tables = Warehouse(spark, warehouse)
-    for name in tables.table_names():
-        tables.table(name).read().createOrReplaceTempView(f"`{name}`")
-    return spark.sql(sql)
-
-
-def superseded_folders(spark: SparkSession, warehouse: str) -> DataFrame:
-    """List the warehouse's old versions and abandoned writes, for a retention policy to expire."""
-    tables = Warehouse(spark, warehouse)
-    folders = [(name, path) for name in tables.names() for path in tables.model(name).superseded()]
-    return spark.createDataFrame(folders, "name string, path string")
+def sales_table(spark: SparkSession, data_dir: str, warehouse: str | None) -> Table:
+    """The warehouse's sales table, started as a copy of the input's if it is missing."""
+    table = Warehouse(spark, warehouse).table("sales_data")
+    return table if table.exists() else table.replace(read_table(spark, data_dir, "sales_data"))

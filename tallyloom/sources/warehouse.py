@@ -20,20 +20,27 @@ from dataclasses import asdict, dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.functions.columns import named
 from tallyloom.session import LISTING_TASKS, setting
 from tallyloom.sources.folders import Folder
 from tallyloom.sources.scratch import scratch_folder
 
+# A table with a key is compacted when it has this many batches, so that reading it stays cheap.
+MAX_KEYED_BATCHES = 32
+
 _NAME = r"[A-Za-z0-9][A-Za-z0-9_.+-]*"
 _VERSION = "version-"
 _BATCH = "batch="
 _UNPUBLISHED = "_unpublished-"
 _DECLARATION = "_table.json"
 
+# Parquet pages carry their own checksums, so Hadoop need not put a .crc file beside each local file.
+_WITHOUT_CRC_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
-def _checked_name(name: str) -> str:
+def checked_name(name: str) -> str:
+    """The name of a table, model or batch, if it is safe as part of a path."""
     if not re.fullmatch(_NAME, name):
         raise ValueError(f"{name!r} is not a valid name: use letters, digits and _ . + -")
     return name
@@ -44,57 +51,58 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root or scratch_folder(spark))
+        self.root = str(root or scratch_folder(spark).path)
 
     def table(self, name: str) -> Table:
-        return Table(Folder(self.spark, f"{self.root}/{_checked_name(name)}"))
-
-    def names(self) -> list[str]:
-        """The names of all tables and models."""
-        entries = (name for name in Folder(self.spark, self.root).names("") if re.fullmatch(_NAME, name))
-        return [name for name in entries if self.model(name).exists()]
-
-    def table_names(self) -> list[str]:
-        """The names of all tables."""
-        return [name for name in self.names() if (self.table(name).current() / _DECLARATION).exists()]
+        return Table(self, name)
 
     def model(self, name: str) -> Versions:
         """The place of a model that Spark ML saves and loads in its own format."""
-        return Versions(Folder(self.spark, f"{self.root}/{_checked_name(name)}"))
+        return Versions(self, name)
+
+    def contents(self) -> list[Versions]:
+        """All stored tables and models."""
+        names = (name for name in Folder(self.spark, self.root).names() if re.fullmatch(_NAME, name))
+        return [stored for stored in map(self.model, names) if stored.exists()]
 
-    def stream_checkpoint(self, name: str) -> str:
-        """Where a stream keeps its progress: beside its tables, as neither is valid alone."""
-        return f"{self.root}/_streams/{_checked_name(name)}"
+    def tables(self) -> list[Table]:
+        """All stored tables."""
+        return [self.table(stored.name) for stored in self.contents() if (stored.current() / _DECLARATION).exists()]
 
 
 class Versions:
     """A folder whose contents are replaced by publishing a new numbered version."""
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
-        self.spark = folder.spark
+    def __init__(self, warehouse: Warehouse, name: str):
+        self.spark = warehouse.spark
+        self.name = checked_name(name)
+        self.folder = Folder(self.spark, f"{warehouse.root}/{name}")
 
     def exists(self) -> bool:
-        return bool(self.folder.names(_VERSION))
+        return self._number() > 0
 
     def current(self) -> Folder:
-        versions = self.folder.names(_VERSION)
-        if not versions:
+        if not (number := self._number()):
             raise FileNotFoundError(f"nothing is stored at {self.folder.path}")
-        return self.folder / versions[-1]
+        return self._version(number)
 
     def publish(self, write: Callable[[Folder], None]) -> None:
         """Let ``write`` fill a hidden folder, then make that folder the current version."""
-        numbers = [int(name.removeprefix(_VERSION)) for name in self.folder.names(_VERSION)]
-        draft = self._draft()
+        draft, following = self._draft(), self._version(self._number() + 1)
         write(draft)
-        draft.publish_as(self.folder / f"{_VERSION}{max(numbers, default=0) + 1:08d}")
+        draft.publish_as(following)
 
     def superseded(self) -> list[str]:
         """Paths of older versions and of unpublished writes, which no new reader needs."""
-        names = self.folder.names(_VERSION)[:-1] + self.folder.names(_UNPUBLISHED)
+        names = self.folder.names(f"{_VERSION}*")[:-1] + self.folder.names(f"{_UNPUBLISHED}*")
         return [f"{self.folder.path}/{name}" for name in names]
 
+    def _number(self) -> int:
+        return int((self.folder.last_name(f"{_VERSION}*") or "0").removeprefix(_VERSION))
+
+    def _version(self, number: int) -> Folder:
+        return self.folder / f"{_VERSION}{number:08d}"
+
     def _draft(self) -> Folder:
         return self.folder / f"{_UNPUBLISHED}{uuid4().hex}"
 
@@ -113,7 +121,7 @@ class _Declaration:
         return cls(**json.loads(version.read_text(_DECLARATION)))
 
     @property
-    def declared(self) -> list[tuple[str, str]]:
+    def dtypes(self) -> list[tuple[str, str]]:
         return [(name, sql_type) for name, sql_type in self.columns.items() if name not in self.notes]
 
 
@@ -122,13 +130,12 @@ class Table(Versions):
 
     def batches(self) -> list[str]:
         """The sorted names of the batches that make up the table."""
-        names = self.current().names(_BATCH) if self.exists() else []
+        names = self.current().names(f"{_BATCH}*") if self.exists() else []
         return [name.removeprefix(_BATCH) for name in names]
 
     def has_batch(self, batch: str) -> bool:
-        """Whether a write under this name was ever published, even if a rewrite has absorbed it."""
-        folder = f"{_BATCH}{_checked_name(batch)}"
-        return any((self.folder / f"{version}/{folder}").exists() for version in reversed(self.folder.names(_VERSION)))
+        """Whether a write under this name was published, even if a rewrite has absorbed it since."""
+        return self.folder.last_name(f"{_VERSION}*/{_BATCH}{checked_name(batch)}") is not None
 
     def replace(self, rows: DataFrame, batch: str | None = None, **layout: Sequence[str]) -> Table:
         """Create or replace the table. The rows may be derived from its present contents.
@@ -139,7 +146,7 @@ class Table(Versions):
         declaration = _Declaration(dict(rows.dtypes), **layout)
 
         def write(draft: Folder) -> None:
-            _write(rows, f"{draft.path}/{_BATCH}{batch or uuid4().hex}", declaration.partition_by)
+            _write(rows, draft / f"{_BATCH}{batch or uuid4().hex}", declaration.partition_by)
             draft.write_text(_DECLARATION, json.dumps(asdict(declaration)))
 
         if not (batch and self.has_batch(batch)):
@@ -152,26 +159,34 @@ class Table(Versions):
             return self.replace(rows, batch, **layout)
         version = self.current()
         declaration = _Declaration.of(version)
-        if rows.dtypes != declaration.declared:
-            raise ValueError(f"{self.folder.path} is declared as {declaration.declared}, not {rows.dtypes}")
+        if rows.dtypes != declaration.dtypes:
+            raise ValueError(f"{self.folder.path} is declared as {declaration.dtypes}, not {rows.dtypes}")
         if not (batch and self.has_batch(batch)):
             draft = self._draft()
-            _write(rows, draft.path, declaration.partition_by)
+            _write(rows, draft, declaration.partition_by)
             draft.publish_as(version / f"{_BATCH}{batch or uuid4().hex}")
         return self
 
-    def upsert(self, changes: DataFrame, batch: str, key: Sequence[str], fold_after: int = 32) -> Table:
+    def upsert(self, changes: DataFrame, batch: str, key: Sequence[str]) -> Table:
         """Insert or replace rows by key; one with a true ``removed`` deletes its key. Batch names must ascend.
 
-        Only the changes are written, and reading takes each key's row from its latest batch. So
-        that this stays cheap, the batches are folded into one whenever there are ``fold_after``.
+        Only the changes are written, and reading takes each key's row from its latest batch.
         """
-        stored = self.batches()
-        if len(stored) >= fold_after and not self.has_batch(batch):
-            self.replace(self.read().selectExpr("*", "false AS removed"), f"{stored[-1]}.folded", key=key)
-        marked = changes if "removed" in changes.columns else changes.selectExpr("*", "false AS removed")
+        if len(self.batches()) >= MAX_KEYED_BATCHES and not self.has_batch(batch):
+            self.compact()
+        marked = changes if "removed" in changes.columns else changes.withColumn("removed", F.lit(False))
         return self.append(marked, batch, key=key)
 
+    def compact(self) -> Table:
+        """Rewrite the same rows as one batch of evenly sized files."""
+        declaration, rows = _Declaration.of(self.current()), self.read()
+        if declaration.key:
+            current = rows.withColumn("removed", F.lit(False))
+            return self.replace(current, f"{self.batches()[-1]}.compacted", key=declaration.key)
+        if declaration.partition_by:
+            return self.replace(rows, partition_by=declaration.partition_by)
+        return self.replace(rows.hint("rebalance"))
+
     def read(self, *also: str, among: DataFrame | None = None) -> DataFrame:
         """The rows as they are now; later writes do not change the result.
 
@@ -179,18 +194,17 @@ class Table(Versions):
         match it in all its columns, which in a table with a key must be key columns.
         """
         declaration, rows = self._scan()
-        columns = [name for name, _ in declaration.declared] + list(also)
+        columns = [name for name, _ in declaration.dtypes] + list(also)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        if declaration.key:
-            latest = {name: f"max_by({name}, batch)" for name in columns if name not in declaration.key}
-            rows = rows.groupBy(*declaration.key).agg(*named(**latest)).where("NOT removed")
-            columns.remove("removed")
-        return rows.selectExpr(*(f"`{name}`" for name in columns))
+        if not declaration.key:
+            return rows.select(*columns)
+        latest = rows.groupBy(*declaration.key).agg(F.max_by(F.struct(*columns), "batch").alias("latest"))
+        return latest.select("latest.*").where("NOT removed").drop("removed")
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one write put into the current version."""
-        return self._scan()[1].where(f"batch = '{_checked_name(batch)}'").drop("batch")
+        return self._scan()[1].where(F.col("batch") == batch).drop("batch")
 
     def _scan(self) -> tuple[_Declaration, DataFrame]:
         version = self.current()
@@ -203,11 +217,12 @@ class Table(Versions):
             return declaration, reader.parquet(version.path)
 
 
-def _write(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def _write(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
+    options = _WITHOUT_CRC_FILES if folder.is_on_local_file_system() else {}
     if not partition_by:
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(folder.path)
         return
     # Rebalancing gives a small partition one file and splits a large one over many tasks. Opening
     # files costs more than their bytes suggest, so small tasks are not merged below the core count.
     with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1):
-        rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(path)
+        rows.hint("rebalance", *partition_by).write.options(**options).partitionBy(*partition_by).parquet(folder.path)

@@ -1,18 +1,21 @@
-"""The streams that the jobs read: CSV files and queue messages as they land in a folder.
+"""The streams that the jobs read: CSV files, numbered lines and queue messages as they land in a folder.
 
-The message jobs accept any streaming DataFrame with the same columns, such as one read from Kafka.
+The jobs over lines and messages accept any streaming DataFrame with the same columns, such as one
+read from Kafka. A job's first start fixes the number of its state partitions: ``state_partitions``,
+or else the session's shuffle partitions.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tallyloom.schemas import SALE_MESSAGES
+from tallyloom.schemas import CSV_LINES, SALE_MESSAGES
 from tallyloom.session import session_with
 from tallyloom.sources.csv_files import TEXT_OPTIONS, one_split_per_task, scanned_lines
 
 FILES_PER_BATCH = 1000
 
-# A copy or correction must be recognised however late it comes, so state cannot expire. It is kept
-# on disk instead of the heap, and each batch uploads only its changes to the checkpoint.
+# A copy or correction must be recognised however late it comes, so the state of messages cannot
+# expire. It is kept on disk instead of the heap, and each batch uploads only its changes.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,24 +25,28 @@ _STATE_ON_DISK = {
 }
 
 
-def csv_line_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def _arrivals(session: SparkSession, files_per_batch: int, state_partitions: int | None = None) -> DataStreamReader:
+    if state_partitions:
+        session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    # By default Spark ignores a new file whose timestamp is a week older than the newest it has seen.
+    return session.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
+def file_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of the CSV files that land under ``path``. A file must be complete when it appears."""
-    reader = one_split_per_task(spark).readStream.options(**TEXT_OPTIONS, **_arrival_options(files_per_batch))
-    return scanned_lines(reader.text(path))
+    return scanned_lines(_arrivals(one_split_per_task(spark), files_per_batch).options(**TEXT_OPTIONS).text(path))
 
 
-def message_feed(
+def line_feed(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH, state_partitions: int | None = None
 ) -> DataFrame:
-    """The deliveries in the Parquet files that land in ``path``.
-
-    A job's first start fixes its ``state_partitions``, by default the session's shuffle partitions.
-    """
-    sizing = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
-    reader = session_with(spark, _STATE_ON_DISK | sizing).readStream.schema(SALE_MESSAGES)
-    return reader.options(**_arrival_options(files_per_batch)).parquet(path)
+    """The numbered lines, laid out as in ``csv_lines``, in the Parquet files that land in ``path``."""
+    return _arrivals(session_with(spark, {}), files_per_batch, state_partitions).schema(CSV_LINES).parquet(path)
 
 
-def _arrival_options(files_per_batch: int) -> dict[str, object]:
-    # By default Spark ignores a new file whose timestamp is a week older than the newest it has seen.
-    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+def message_feed(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH, state_partitions: int | None = None
+) -> DataFrame:
+    """The deliveries of queue messages in the Parquet files that land in ``path``."""
+    session = session_with(spark, _STATE_ON_DISK)
+    return _arrivals(session, files_per_batch, state_partitions).schema(SALE_MESSAGES).parquet(path)

@@ -1,38 +1,28 @@
-"""Streams over uploaded CSV files. Each takes a ``feeds.csv_line_feed`` and returns the started query."""
+"""Streams over uploaded CSV files and their lines. Each returns the started query."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.operators.cleaning import accepted, check_lines
-from tallyloom.operators.reports import monthly_figures
-from tallyloom.plans.ingest.load import append_lines
-from tallyloom.plans.upkeep.jobs import add_to_monthly_state
+from tallyloom.operators.cleaning import clean_lines
+from tallyloom.operators.reports import monthly_sales
+from tallyloom.plans.ingest.load import load_lines
 from tallyloom.sources.csv_files import without_first_lines
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.sinks import start
 
 
-def _body_lines(batch_lines: DataFrame) -> DataFrame:
-    """The feed reads each file in a task of its own; after the skip, one task per core is enough."""
-    return without_first_lines(batch_lines).coalesce(batch_lines.sparkSession.sparkContext.defaultParallelism)
+def ingest_files(file_feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Append each line of the arriving files to ``sales_data`` once, and its issues to ``sales_data_issues``."""
 
+    def write(lines: DataFrame, batch: str) -> None:
+        # The feed reads each file in a task of its own; after the skip, one task per core is enough.
+        body_lines = without_first_lines(lines).coalesce(warehouse.spark.sparkContext.defaultParallelism)
+        load_lines(body_lines, warehouse, "sales_data", batch)
 
-def ingest_files(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append each arriving line to ``sales_data`` exactly once, and its issues to ``sales_data_issues``."""
-    sales, issues = warehouse.table("sales_data"), warehouse.table("sales_data_issues")
-
-    def write(rows: DataFrame, batch: str) -> None:
-        append_lines(_body_lines(rows), sales, issues, batch)
-
-    return start(lines, warehouse, "ingest_files", write, "append", interval)
+    return start(file_feed, "append", warehouse.table("sales_data"), write, interval)
 
 
 def keep_monthly_sales(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Replace ``live_monthly_sales`` after each batch. Sums are kept per month, so no month ever closes."""
-    state, monthly = warehouse.table("live_monthly_sales_state"), warehouse.table("live_monthly_sales")
-
-    def write(rows: DataFrame, batch: str) -> None:
-        add_to_monthly_state(state, accepted(check_lines(_body_lines(rows))), batch)
-        monthly.replace(monthly_figures(state.read()).drop("line_count"), batch)
-
-    return start(lines, warehouse, "monthly_sales", write, "append", interval)
+    """Replace ``live_monthly_sales`` after each batch of numbered lines. No month ever closes."""
+    table = warehouse.table("live_monthly_sales")
+    return start(monthly_sales(clean_lines(lines)), "complete", table, table.replace, interval)

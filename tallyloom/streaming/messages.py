@@ -5,16 +5,17 @@ None uses a watermark: a watermark drops late rows, and then results would depen
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.functions.columns import defined, named
-from tallyloom.functions.dates import utc_date, utc_hour
-from tallyloom.functions.measures import MONEY_TOTALS, is_high_value, money_sum, profit_status
+from tallyloom.functions.measures import HIGH_VALUE_THRESHOLD, money, money_totals, profit_status, sum_if
+from tallyloom.functions.periods import MICROS_PER_HOUR, utc_date, utc_hour
 from tallyloom.operators.audit import rejected_lines
-from tallyloom.operators.cleaning import accepted, check_lines
+from tallyloom.operators.cleaning import accepted, check_lines, clean_payloads
 from tallyloom.operators.merging import newest_versions
 from tallyloom.schemas import SALES_COLUMNS
+from tallyloom.sources.scratch import cached
 from tallyloom.sources.warehouse import Table, Warehouse
 from tallyloom.streaming.sinks import start
 
@@ -27,114 +28,109 @@ ALERT_ONE_IN = 5
 _ENVELOPE = ("message_id", "published_at", "store_id")
 
 
-def _each_once(checked: DataFrame, *columns: str) -> DataFrame:
+def _each_once(checked: DataFrame, *columns: Column | str) -> DataFrame:
     """The columns of each message's first delivery. Payloads are parsed before this, so they are not shuffled."""
-    return checked.selectExpr(*_ENVELOPE, *columns).dropDuplicates(["message_id"])
+    return checked.select(*_ENVELOPE, *columns).dropDuplicates(["message_id"])
+
+
+def _keep(changes: DataFrame, table: Table, key: list[str], interval: str | None) -> StreamingQuery:
+    return start(changes, "update", table, partial(table.upsert, key=key), interval)
 
 
 def ingest_messages(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each message once, to ``message_sales`` or, with its reason, to ``rejected_messages``."""
-    checked = _each_once(
-        check_lines(messages, "payload"), *SALES_COLUMNS, "reason", "IF(reason IS NULL, NULL, payload) AS payload"
-    )
+    sales, quarantine = warehouse.table("message_sales"), warehouse.table("rejected_messages")
+    rejected_payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
+    first_deliveries = _each_once(check_lines(messages, "payload"), *SALES_COLUMNS, "reason", rejected_payload)
 
     def write(rows: DataFrame, batch: str) -> None:
-        rows.persist()
-        try:
-            warehouse.table("message_sales").append(accepted(rows, *_ENVELOPE), batch)
-            warehouse.table("rejected_messages").append(rejected_lines(rows, *_ENVELOPE, text="payload"), batch)
-        finally:
-            rows.unpersist()
+        with cached(rows) as checked:
+            quarantine.append(rejected_lines(checked, *_ENVELOPE, text="payload"), batch)
+            sales.append(accepted(checked, *_ENVELOPE), batch)
 
-    return start(checked, warehouse, "ingest_messages", write, "append", interval)
+    return start(first_deliveries, "append", sales, write, interval)
 
 
-def alert_high_value(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def alert_high_value(
+    messages: DataFrame, warehouse: Warehouse, interval: str | None = None, threshold: float = HIGH_VALUE_THRESHOLD
+) -> StreamingQuery:
     """Append an alert to ``high_value_alerts`` for each high-value message, saying whether it makes a loss."""
-    high_value = accepted(check_lines(messages, "payload"), *_ENVELOPE).where(is_high_value("sales"))
-    status = f"{profit_status('profit')} AS profit_status"
-    alerts = _each_once(high_value, "order_id", "order_date", "sales", "profit", "quantity", status)
-    write = warehouse.table("high_value_alerts").append
-    return start(alerts, warehouse, "high_value_alerts", write, "append", interval)
+    high_value = clean_payloads(messages, *_ENVELOPE).where(F.col("sales") > threshold)
+    alerts = _each_once(high_value, "order_id", "order_date", "sales", "profit", "quantity", profit_status("profit"))
+    table = warehouse.table("high_value_alerts")
+    return start(alerts, "append", table, table.append, interval)
 
 
 def keep_hourly_sales(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``hourly_sales`` per store and UTC hour of sale, counting messages published a day late apart."""
-    sold_at = "coalesce(sold_at, published_at)"
-    is_late = f"unix_micros(published_at) - unix_micros({sold_at}) > {LATE_AFTER_HOURS} * 3600000000"
-    sales = accepted(check_lines(messages, "payload"), *_ENVELOPE, "sold_at")
+    sold_at, late = F.coalesce("sold_at", "published_at"), F.col("late")
+    is_late = F.unix_micros("published_at") - F.unix_micros(sold_at) > LATE_AFTER_HOURS * MICROS_PER_HOUR
+    sales = clean_payloads(messages, *_ENVELOPE, "sold_at")
+    key = ["store_id", "hour_start"]
     hourly = (
-        _each_once(sales, "sales", "profit", f"{utc_hour(sold_at)} AS hour_start", f"{is_late} AS late")
-        .groupBy("store_id", "hour_start")
+        _each_once(sales, "sales", "profit", utc_hour(sold_at).alias("hour_start"), is_late.alias("late"))
+        .groupBy(*key)
         .agg(
-            *named(
-                line_count="count_if(NOT late)",
-                total_sales=money_sum("IF(late, 0, sales)"),
-                total_profit=money_sum("IF(late, 0, profit)"),
-                late_count="count_if(late)",
-            )
+            F.count_if(~late).alias("line_count"),
+            money(sum_if(~late, "sales")).alias("total_sales"),
+            money(sum_if(~late, "profit")).alias("total_profit"),
+            F.count_if(late).alias("late_count"),
         )
     )
-    write = partial(warehouse.table("hourly_sales").upsert, key=["store_id", "hour_start"])
-    return start(hourly, warehouse, "hourly_sales", write, "update", interval)
+    return _keep(hourly, warehouse.table("hourly_sales"), key, interval)
 
 
 def keep_reject_rates(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``reject_rates`` per store and UTC day, with an ``alert`` where many messages are rejected."""
+    rejected, total = F.col("rejected_count"), F.col("message_count")
     rates = (
-        _each_once(check_lines(messages, "payload"), "reason IS NOT NULL AS rejected", "order_date IS NULL AS undated")
-        .groupBy("store_id", *named(publish_date=utc_date("published_at")))
+        _each_once(check_lines(messages, "payload"), "reason", "order_date")
+        .groupBy("store_id", utc_date(F.col("published_at")).alias("publish_date"))
         .agg(
-            *named(
-                message_count="count(*)",
-                rejected_count="count_if(rejected)",
-                undated_count="count_if(undated AND NOT rejected)",
-            )
-        )
-        .withColumns(
-            defined(
-                reject_share="rejected_count / message_count",
-                alert=f"rejected_count >= {ALERT_MIN_REJECTS} AND {ALERT_ONE_IN} * rejected_count > message_count",
-            )
+            F.count("*").alias("message_count"),
+            F.count("reason").alias("rejected_count"),
+            F.count_if(F.isnull("reason") & F.isnull("order_date")).alias("undated_count"),
         )
+        .withColumn("reject_share", rejected / total)
+        .withColumn("alert", (rejected >= ALERT_MIN_REJECTS) & (ALERT_ONE_IN * rejected > total))
     )
-    write = partial(warehouse.table("reject_rates").upsert, key=["store_id", "publish_date"])
-    return start(rates, warehouse, "reject_rates", write, "update", interval)
+    return _keep(rates, warehouse.table("reject_rates"), ["store_id", "publish_date"], interval)
 
 
 def _newest_lines(messages: DataFrame) -> DataFrame:
     """The newest version of each line. A redelivery cannot change a maximum, so copies need no removing."""
-    newest = newest_versions(accepted(check_lines(messages, "payload"), *_ENVELOPE), ["published_at", "message_id"])
-    return newest.selectExpr(*SALES_COLUMNS, "message_id", "published_at")
+    versions = clean_payloads(messages, *_ENVELOPE).select(*SALES_COLUMNS, "message_id", "published_at")
+    return newest_versions(versions, ["published_at", "message_id"])
 
 
 def keep_current_sales(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``current_sales``, the newest version of every order line."""
-    write = partial(warehouse.table("current_sales").upsert, key=["row_id"])
-    return start(_newest_lines(messages), warehouse, "current_sales", write, "update", interval)
+    return _keep(_newest_lines(messages), warehouse.table("current_sales"), ["row_id"], interval)
 
 
-def _update_orders(changed_lines: DataFrame, batch: str, lines: Table, orders: Table) -> None:
-    """File the lines under their orders, out of those they have left, and add up the orders touched.
+def _file_under_orders(changed_lines: DataFrame, lines: Table, batch: str) -> None:
+    """Store the lines by order, and take each out of the order that a correction has moved it from."""
+    filed = changed_lines.selectExpr("order_id", "row_id", "sales", "profit", "published_at", "false AS removed")
+    if lines.exists():
+        new_orders = filed.selectExpr("row_id", "order_id AS new_order_id")
+        moved = lines.read(among=filed.select("row_id")).join(new_orders, "row_id").where("order_id != new_order_id")
+        filed = filed.unionByName(moved.drop("new_order_id").withColumn("removed", F.lit(True)))
+    lines.upsert(filed, batch, key=["order_id", "row_id"])
+
+
+def _touched_orders(lines: Table, batch: str) -> DataFrame:
+    """The totals of the orders in a batch of lines; ``removed`` marks those that have no line left.
 
     Totals are added up afresh and not adjusted, as an order's latest time cannot be subtracted from.
     """
-    moves = changed_lines.selectExpr("order_id", "row_id", "sales", "profit", "published_at", "false AS removed")
-    if lines.exists():
-        new_orders = moves.selectExpr("row_id", "order_id AS new_order_id")
-        left = lines.read(among=moves.select("row_id")).join(new_orders, "row_id").where("order_id != new_order_id")
-        moves = moves.unionByName(left.drop("new_order_id").withColumns(defined(removed="true")))
-    lines.upsert(moves, batch, key=["order_id", "row_id"])
-
     touched = lines.read_batch(batch).select("order_id")
-    totals = (
+    return (
         lines.read(among=touched)
         .unionByName(touched, allowMissingColumns=True)
         .groupBy("order_id")
-        .agg(*named(line_count="count(row_id)", **MONEY_TOTALS, last_published_at="max(published_at)"))
-        .withColumns(defined(profit_status=profit_status("total_profit"), removed="line_count = 0"))
+        .agg(F.count("row_id").alias("line_count"), *money_totals(), F.max("published_at").alias("last_published_at"))
+        .select("*", profit_status("total_profit"), (F.col("line_count") == 0).alias("removed"))
     )
-    orders.upsert(totals, batch, key=["order_id"])
 
 
 def keep_order_profitability(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -142,10 +138,10 @@ def keep_order_profitability(messages: DataFrame, warehouse: Warehouse, interval
     lines, orders = warehouse.table("current_order_lines"), warehouse.table("current_orders")
 
     def write(rows: DataFrame, batch: str) -> None:
-        rows.persist().count()
-        try:
-            _update_orders(rows, batch, lines, orders)
-        finally:
-            rows.unpersist()
+        with cached(rows) as changed_lines:
+            # Filling the cache first updates the stream's state once, not once per use of the rows.
+            changed_lines.count()
+            _file_under_orders(changed_lines, lines, batch)
+        orders.upsert(_touched_orders(lines, batch), batch, key=["order_id"])
 
-    return start(_newest_lines(messages), warehouse, "current_orders", write, "update", interval)
+    return start(_newest_lines(messages), "update", orders, write, interval)

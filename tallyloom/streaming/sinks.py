@@ -9,26 +9,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.sources.warehouse import Warehouse
+from tallyloom.sources.warehouse import Table
 
 
 def start(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    write: Callable[[DataFrame, str], object],
-    output_mode: str,
-    interval: str | None,
+    rows: DataFrame, output_mode: str, table: Table, write: Callable[[DataFrame, str], object], interval: str | None
 ) -> StreamingQuery:
-    """Start or resume the stream ``name``, which calls ``write(rows, batch_name)`` for each micro-batch.
+    """Start or resume the stream into ``table``, calling ``write(rows, batch_name)`` for each micro-batch.
 
-    With an ``interval`` such as '1 minute' it keeps running; without, it stops once it has caught up.
+    ``write`` must write to that table last. The stream keeps its progress in the table's folder, as
+    neither is valid without the other. With an ``interval`` such as '1 minute' it keeps running;
+    without one it stops once it has caught up.
     """
+
+    def write_once(batch_rows: DataFrame, number: int) -> None:
+        batch = f"stream-{number:012d}"
+        if table.has_batch(batch):
+            # The stream's own state advances only if the repeated batch is computed.
+            batch_rows.write.format("noop").mode("append").save()
+        else:
+            write(batch_rows, batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", warehouse.stream_checkpoint(name))
-        .foreachBatch(lambda batch, number: write(batch, f"{name}-{number:012d}"))
+        .option("checkpointLocation", f"{table.folder.path}/_stream")
+        .foreachBatch(write_once)
         .trigger(**trigger)
         .start()
     )
