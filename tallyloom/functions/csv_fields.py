@@ -3,13 +3,13 @@
 ``from_csv`` cannot tell a short line from one with empty fields and has its own view of stray
 quotes, so the split is a regular expression. A quote opens quoting only at a field's very start,
 two quotes inside mean one, an unclosed quote runs to the end, and text after the closing quote
-joins the field. Every repetition is possessive, which keeps matching linear on very long lines.
+joins the field. Groups repeat possessively, which keeps matching linear on very long lines.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"[^"]*+"?)*+[^,]*+'
+_FIELD = r'(?:"[^"]*"?)*+[^,]*'
 _UNCLOSED_FIELD = r'(?:"[^"]*+")*+"[^"]*+'
 
 
@@ -26,7 +26,7 @@ def unquote(field: Column) -> Column:
 
 def has_fields(line: Column, count: int) -> Column:
     """Whether the line has at least so many fields."""
-    return line.rlike(f"^(?:{_FIELD},){{{count - 1}}}")
+    return line.rlike(f"^(?:{_FIELD},){{{count - 1}}}+")
 
 
 def has_field_longer_than(line: Column, length: int) -> Column:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tallyloom.operators.audit import load_issues
 from tallyloom.operators.cleaning import accepted, check_lines, clean_lines
 from tallyloom.operators.large_groups import lookup
+from tallyloom.schemas import DATE_FIELDS, SALES_COLUMNS
 from tallyloom.sources.csv_files import read_body_lines, read_numbered_lines
-from tallyloom.sources.scratch import cached, materialize
+from tallyloom.sources.scratch import ScratchFolder, materialize
 from tallyloom.sources.tables import spread_for_parsing, store
 from tallyloom.sources.warehouse import Warehouse
 
@@ -37,13 +38,23 @@ def load_csv(
     return tables.table(table).read()
 
 
+def _without_readable_text(checked: DataFrame) -> DataFrame:
+    """The typed columns of checked lines, and of their text only what the log of issues needs."""
+    unread_dates = (F.when(F.isnull(name), F.col(f"{name}_text")).alias(f"{name}_text") for name in DATE_FIELDS)
+    rejected_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    return checked.select(*SALES_COLUMNS, "file_name", "reason", rejected_text, *unread_dates)
+
+
 def load_lines(body_lines: DataFrame, warehouse: Warehouse, table: str, batch: str, replace: bool = False) -> None:
-    """Parse the lines once, then write their issues and, last, their sales rows as one batch each."""
+    """Parse the lines once, then write their issues and, last, their sales rows as one batch each.
+
+    Both come from a narrow staging table, which is rebalanced so that small uploads give no small files.
+    """
     sales, issues = warehouse.table(table), warehouse.table(f"{table}_issues")
     if sales.has_batch(batch):
         return
-    rejected_text = F.when(F.isnotnull("reason"), F.col("line_text"))
-    with cached(check_lines(body_lines).drop("fields").withColumn("line_text", rejected_text)) as checked:
+    with ScratchFolder(warehouse.spark) as staging:
+        checked = staging.hold(_without_readable_text(check_lines(body_lines)).hint("rebalance"))
         issues.append(load_issues(checked).hint("rebalance"), batch)
         write = sales.replace if replace else sales.append
         write(accepted(checked), batch)

@@ -15,21 +15,26 @@ from tallyloom.sources.scratch import materialize
 # Only a line feed ends a line. A carriage return before it is dropped; any other is text.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-
-def _keep_splits_apart(session: SparkSession) -> SparkSession:
-    """Make opening a file count as a full task, so that Spark never packs two splits into one."""
-    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+# The most text that one task reads. Parsing costs far more per byte than an ordinary scan.
+SPLIT_BYTES = 32 * 2**20
+
+
+def one_split_per_task(spark: SparkSession, split_bytes: int = SPLIT_BYTES) -> SparkSession:
+    """A copy of the session in which opening a file counts as a full task, so that no two splits share one."""
+    session = session_with(
+        spark,
+        {
+            "spark.sql.files.maxPartitionBytes": split_bytes,
+            "spark.sql.files.openCostInBytes": split_bytes,
+            LISTING_TASKS: spark.sparkContext.defaultParallelism,
+        },
+    )
     session.conf.unset("spark.sql.files.maxPartitionNum")
     return session
 
 
-def _own_session(spark: SparkSession) -> SparkSession:
-    return session_with(spark, {LISTING_TASKS: spark.sparkContext.defaultParallelism})
-
-
-def one_split_per_task(spark: SparkSession) -> SparkSession:
-    """A copy of the session whose file scans give every split a task of its own."""
-    return _keep_splits_apart(_own_session(spark))
+def _scan(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
+    return one_split_per_task(spark, split_bytes).read.options(**TEXT_OPTIONS).text(path)
 
 
 def scanned_lines(text: DataFrame) -> DataFrame:
@@ -51,22 +56,17 @@ def without_first_lines(lines: DataFrame) -> DataFrame:
     return placed.where("split_start > 0 OR place > 1").select("file_name", "line_text")
 
 
-def read_body_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_body_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The lines after the first of a file, or of all files under a folder, in one pass without a shuffle."""
-    session = _own_session(spark)
-    text = session.read.options(**TEXT_OPTIONS).text(path)
-    usual_tasks = max(text.rdd.getNumPartitions(), 1)
-    _keep_splits_apart(session)
-    # Small files are packed again afterwards, or each would give an output file of its own.
-    return without_first_lines(scanned_lines(text)).coalesce(usual_tasks)
+    return without_first_lines(scanned_lines(_scan(spark, path, split_bytes)))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every line of the files in the layout of ``csv_lines``, which the audits and repairs take.
 
     Splits that others follow are counted first; files that fit one split are read only once.
     """
-    text = one_split_per_task(spark).read.options(**TEXT_OPTIONS).text(path)
+    text = _scan(spark, path, split_bytes)
     split_end = F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")
     splits_so_far = Window.partitionBy("file_name").orderBy("split_start")
     offsets = (

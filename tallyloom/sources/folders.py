@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+
+# Parquet pages carry their own checksums, so Hadoop need not put a .crc file beside each local file.
+_WITHOUT_CRC_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 class Folder:
@@ -23,9 +26,6 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def is_on_local_file_system(self) -> bool:
-        return self._files.getUri().getScheme() == "file"
-
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
@@ -47,6 +47,11 @@ class Folder:
         if not renamed or (target / self._location.getName()).exists():
             raise OSError(f"could not publish {self.path} as {target.path}")
 
+    def write_parquet(self, writer: DataFrameWriter) -> None:
+        """Create the folder, which must be new, from a writer's rows."""
+        is_local = self._files.getUri().getScheme() == "file"
+        writer.options(**_WITHOUT_CRC_FILES if is_local else {}).parquet(self.path)
+
     def write_text(self, name: str, text: str) -> None:
         stream = self._files.create(self._hadoop_path(self._location, name), False)
         try:
@@ -61,13 +66,6 @@ class Folder:
         finally:
             stream.close()
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
-
     def _matches(self, pattern: str):
         literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         return self._files.globStatus(self._hadoop_path(f"{literal_path}/{pattern}")) or ()

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -24,18 +25,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty shared folder that lasts until the application ends."""
-    folder = Folder(spark, f"{checkpoint_root(spark)}/tallyloom-{uuid4().hex}")
-    folder.create_for_this_run()
-    return folder
+class ScratchFolder(Folder):
+    """A new, empty shared folder that lasts until its ``with`` block or else the application ends.
+
+    These folders, which it has just made itself, are all that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{checkpoint_root(spark)}/tallyloom-{uuid4().hex}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write the rows into the folder, and return them as the folder's own session reads them."""
+        table = self / uuid4().hex
+        table.write_parquet(rows.write)
+        return self.spark.read.schema(rows.schema).parquet(table.path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and return that table, which cuts the lineage safely."""
-    path = f"{scratch_folder(rows.sparkSession).path}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return ScratchFolder(rows.sparkSession).hold(rows)
 
 
 def stored_bytes(table: DataFrame) -> int:

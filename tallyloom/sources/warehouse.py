@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.session import LISTING_TASKS, setting
 from tallyloom.sources.folders import Folder
-from tallyloom.sources.scratch import scratch_folder
+from tallyloom.sources.scratch import ScratchFolder
 
 # A table with a key is compacted when it has this many batches, so that reading it stays cheap.
 MAX_KEYED_BATCHES = 32
@@ -35,9 +35,6 @@ _BATCH = "batch="
 _UNPUBLISHED = "_unpublished-"
 _DECLARATION = "_table.json"
 
-# Parquet pages carry their own checksums, so Hadoop need not put a .crc file beside each local file.
-_WITHOUT_CRC_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def checked_name(name: str) -> str:
     """The name of a table, model or batch, if it is safe as part of a path."""
@@ -51,7 +48,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root or scratch_folder(spark).path)
+        self.root = str(root or ScratchFolder(spark).path)
 
     def table(self, name: str) -> Table:
         return Table(self, name)
@@ -218,11 +215,10 @@ class Table(Versions):
 
 
 def _write(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
-    options = _WITHOUT_CRC_FILES if folder.is_on_local_file_system() else {}
     if not partition_by:
-        rows.write.options(**options).parquet(folder.path)
+        folder.write_parquet(rows.write)
         return
     # Rebalancing gives a small partition one file and splits a large one over many tasks. Opening
     # files costs more than their bytes suggest, so small tasks are not merged below the core count.
     with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1):
-        rows.hint("rebalance", *partition_by).write.options(**options).partitionBy(*partition_by).parquet(folder.path)
+        folder.write_parquet(rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by))

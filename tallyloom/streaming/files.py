@@ -15,9 +15,7 @@ def ingest_files(file_feed: DataFrame, warehouse: Warehouse, interval: str | Non
     """Append each line of the arriving files to ``sales_data`` once, and its issues to ``sales_data_issues``."""
 
     def write(lines: DataFrame, batch: str) -> None:
-        # The feed reads each file in a task of its own; after the skip, one task per core is enough.
-        body_lines = without_first_lines(lines).coalesce(warehouse.spark.sparkContext.defaultParallelism)
-        load_lines(body_lines, warehouse, "sales_data", batch)
+        load_lines(without_first_lines(lines), warehouse, "sales_data", batch)
 
     return start(file_feed, "append", warehouse.table("sales_data"), write, interval)
 

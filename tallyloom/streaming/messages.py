@@ -123,7 +123,7 @@ def _touched_orders(lines: Table, batch: str) -> DataFrame:
 
     Totals are added up afresh and not adjusted, as an order's latest time cannot be subtracted from.
     """
-    touched = lines.read_batch(batch).select("order_id")
+    touched = lines.read_batch(batch).select("order_id").distinct()
     return (
         lines.read(among=touched)
         .unionByName(touched, allowMissingColumns=True)
