@@ -6,10 +6,10 @@ by any process, skips exactly the finished steps and never loads the files twice
 """
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from time import sleep, time_ns
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -92,7 +92,7 @@ def daily_steps(input_path: str) -> list[Step]:
 def _write_with_retries(step: Step, warehouse: Warehouse, run_id: str, retry_delay: float) -> tuple[str, int]:
     for attempt in range(1, RETRIES + 2):
         if attempt > 1:
-            time.sleep(retry_delay)
+            sleep(retry_delay)
         try:
             step.write(warehouse, run_id)
         except Exception:
@@ -129,7 +129,7 @@ def _run_step(step: Step, upstream: Future | None, warehouse: Warehouse, run_id:
 def _log_run(warehouse: Warehouse, run_id: str, outcomes: Sequence[Outcome]) -> DataFrame:
     steps = warehouse.spark.createDataFrame(pa.Table.from_pylist(list(map(asdict, outcomes))), _REPORT_SCHEMA)
     report = steps.select(F.lit(run_id).alias("run_id"), F.now().alias("ended_at"), "*").hint("rebalance")
-    entry = f"{run_id}.{time.time_ns()}"
+    entry = f"{run_id}.{time_ns()}"
     return warehouse.table("daily_runs").append(report, entry).read_batch(entry)
 
 

@@ -64,16 +64,15 @@ def read_body_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYT
 def read_numbered_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Every line of the files in the layout of ``csv_lines``, which the audits and repairs take.
 
-    Splits that others follow are counted first; files that fit one split are read only once.
+    The splits of large files are counted first; files that fit one split are read only once.
     """
     text = _scan(spark, path, split_bytes)
-    split_end = F.col("_metadata.file_block_start") + F.col("_metadata.file_block_length")
-    splits_so_far = Window.partitionBy("file_name").orderBy("split_start")
+    lines_before = F.sum("count").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("count")
     offsets = (
-        text.where(split_end < F.col("_metadata.file_size"))
-        .groupBy(F.col("_metadata.file_path").alias("file_name"), split_end.alias("split_start"))
+        scanned_lines(text.where(F.col("_metadata.file_size") > split_bytes))
+        .groupBy("file_name", "split_start")
         .count()
-        .select("file_name", "split_start", F.sum("count").over(splits_so_far).alias("lines_before"))
+        .select("file_name", "split_start", lines_before.alias("lines_before"))
     )
     return (
         scanned_lines(text)

@@ -1,7 +1,8 @@
 """Comparing a job's rows with those of a DuckDB statement or of a plain Python computation."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import duckdb
@@ -18,14 +19,15 @@ def _comparable(value):
     return value.isoformat() if isinstance(value, date) else value
 
 
-def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Sorted by the exact columns first, so that floating-point noise cannot change the order."""
 
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
-    return sorted((tuple(map(_comparable, row)) for row in rows), key=key)
+    collected = rows.collect() if isinstance(rows, DataFrame) else rows
+    return sorted((tuple(map(_comparable, row)) for row in collected), key=key)
 
 
 def _same(actual, expected) -> bool:
@@ -36,7 +38,7 @@ def _same(actual, expected) -> bool:
 
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """Both hold the same rows the same number of times, in any order."""
-    actual, expected = (_in_order(rows.collect() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
+    actual, expected = _in_order(actual), _in_order(expected)
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
@@ -57,3 +59,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
     assert actual.dtypes == columns, f"got {actual.dtypes}, expected {columns}"
     assert_same_rows(actual, rows)
+
+
+def side_by_side(action: Callable, *cases) -> list:
+    """The action's result for each case. Small jobs spend most time in planning, so they run in threads."""
+    with ThreadPoolExecutor(len(cases)) as pool:
+        return list(pool.map(action, cases))
