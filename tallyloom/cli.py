@@ -9,11 +9,10 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.plans import maintenance
-from tallyloom.plans.daily_run import RunFailed, run_day
+from tallyloom.plans import daily_run, maintenance
 from tallyloom.plans.forecasts import jobs as forecasts
 from tallyloom.plans.ingest import jobs as ingest
-from tallyloom.plans.ingest.load import land_csv, load_csv
+from tallyloom.plans.ingest import load
 from tallyloom.plans.reports import jobs as reports
 from tallyloom.plans.series import jobs as series
 from tallyloom.plans.sketches import jobs as sketches
@@ -55,12 +54,11 @@ def _jobs_of(module: ModuleType) -> list[Callable[..., DataFrame]]:
     ]
 
 
+# Each job is a command, and its parameters are the command's options.
 BATCH_JOBS = {
     job.__name__: job
-    for job in (
-        *(run_day, load_csv, land_csv),
-        *(job for module in (ingest, upkeep, reports, series, forecasts, sketches, maintenance) for job in _jobs_of(module)),
-    )
+    for module in (daily_run, load, ingest, upkeep, reports, series, forecasts, sketches, maintenance)
+    for job in _jobs_of(module)
 }
 
 
@@ -89,28 +87,21 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--input-path", required=True, help="the folder in which files arrive")
         command.add_argument("--warehouse", required=True)
         command.add_argument("--files-per-batch", type=int, default=feeds.FILES_PER_BATCH)
+        command.add_argument("--state-partitions", type=int, help="fixed at the stream's first start")
         command.add_argument("--interval", help="such as '1 minute'; without it the stream stops once caught up")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the process's exit code."""
-    options = vars(_parser().parse_args(arguments))
-    command = options.pop("command")
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tallyloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or session_builder(f"tallyloom {command}").getOrCreate()
+def _run_stream(spark: SparkSession, name: str, input_path: str, warehouse: str, interval: str | None, **pace) -> int:
+    feed, job = STREAMS[name]
+    job(feed(spark, input_path, **pace), Warehouse(spark, warehouse), interval).awaitTermination()
+    return 0
 
-    if command in STREAMS:
-        feed, job = STREAMS[command]
-        arrivals = feed(spark, options["input_path"], options["files_per_batch"])
-        job(arrivals, Warehouse(spark, options["warehouse"]), options["interval"]).awaitTermination()
-        return 0
 
-    output = options.pop("output")
+def _run_batch_job(spark: SparkSession, name: str, output: str | None, **options) -> int:
     try:
-        result, exit_code = BATCH_JOBS[command](spark, **options), 0
-    except RunFailed as failure:
+        result, exit_code = BATCH_JOBS[name](spark, **options), 0
+    except daily_run.RunFailed as failure:
         logging.error("%s", failure)
         result, exit_code = failure.report, 1
     if output:
@@ -118,3 +109,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     else:
         result.show(truncate=120)
     return exit_code
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the process's exit code."""
+    options = vars(_parser().parse_args(arguments))
+    command = options.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyloom").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or session_builder(f"tallyloom {command}").getOrCreate()
+    run = _run_stream if command in STREAMS else _run_batch_job
+    return run(spark, command, **options)

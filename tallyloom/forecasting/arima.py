@@ -57,6 +57,7 @@ _AIRLINE_MIN_MONTHS = 2 * SEASON + 2
 
 
 def _newest(value: str, count: int) -> Column:
+    """The aggregate array of a series' last ``count`` values, newest first."""
     return F.slice(F.reverse(collect_in_order(value, "month_start")), 1, count)
 
 
@@ -98,6 +99,7 @@ def _one_row_per_series(series: DataFrame, keys: Sequence[str], value: str) -> D
 
 
 def _scored(fits: DataFrame) -> DataFrame:
+    """Add each fit's ``residual_sd``, Gaussian ``log_likelihood``, ``aicc`` and readable ``model_form``."""
     # An exact fit would have an infinite likelihood; the floor lets the plainest exact fit win.
     log_likelihood = "-fitted_months / 2 * (ln(2 * pi() * greatest(variance, 1e-18 * mean_square, 1e-300)) + 1)"
     residual_sd = "sqrt(try_divide(squared_error, series_months - shape_parameters - p - q))"
@@ -132,6 +134,11 @@ def fit_candidates(series: DataFrame, keys: Sequence[str], value: str = "total_s
     return _scored(fits).select(*keys, *FIT_COLUMNS, F.row_number().over(best_first).alias("aicc_rank"), *STATE_COLUMNS)
 
 
+def order_search(series: DataFrame, keys: Sequence[str], value: str = "total_sales") -> DataFrame:
+    """A report of every series' candidates and of which one ``is_chosen``."""
+    return fit_candidates(series, keys, value).drop(*STATE_COLUMNS).selectExpr("*", "aicc_rank = 1 AS is_chosen")
+
+
 def fit_models(series: DataFrame, keys: Sequence[str], value: str = "total_sales") -> DataFrame:
     """The best candidate of each series: one row that holds all that ``forecast`` needs."""
     return fit_candidates(series, keys, value).where("aicc_rank = 1").drop("aicc_rank")
@@ -149,10 +156,12 @@ def _continued(deviations: Column, errors: Column, steps: Column) -> Column:
 
 
 def _in_season(recent: str, step: Column, neutral: float) -> Column:
+    """The seasonal effect of a future month: that of the same calendar month in the series' last year."""
     return F.coalesce(F.get(recent, F.pmod(-step, F.lit(SEASON))), F.lit(neutral))
 
 
 def _standard_error(step: Column) -> Column:
+    """The echoes of the errors up to a step and the doubt about trend and season, in sales units."""
     echoes = F.slice("echoes", 1, step)
     spread = F.sqrt(dot(echoes, echoes) + F.expr("shape_parameters / series_months"))
     return _in_season("recent_factors", step, 1.0) * F.col("residual_sd") * spread

@@ -73,7 +73,8 @@ def _with_fit(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     half_life = F.when(F.col("history") >= _DAYS_FOR_YEARS, _LONG_HALF_LIFE).otherwise(_SHORT_HALF_LIFE)
     total_weight = F.sum(weight * F.col("factor")).over(whole)
     terms = {"mean": "sales", "centre": "factor * step", "square": "factor * step * step", "product": "sales * step"}
-    moments = {name: F.try_divide(F.sum(weight * F.expr(term)).over(whole), total_weight) for name, term in terms.items()}
+    weighted_sums = {name: F.sum(weight * F.expr(term)).over(whole) for name, term in terms.items()}
+    moments = {name: F.try_divide(weighted_sum, total_weight) for name, weighted_sum in weighted_sums.items()}
     slope = F.expr("try_divide(product - centre * mean, square - centre * centre)")
     return (
         days.withColumn("weight", F.when(step <= 0, F.pow(2, step / half_life)))

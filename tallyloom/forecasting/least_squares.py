@@ -81,21 +81,28 @@ def _damped_step(w, observed, free, point, damping):
     return stepped, 1 - ((_errors(w, stepped) * observed) ** 2).sum(axis=0) / squares
 
 
-def _solve(series, free, scan):
-    lengths = np.array([len(values) for values in series])
-    observed = (np.arange(lengths.max())[:, None] < lengths).astype(float)
-    w = np.zeros(observed.shape)
-    w.T[observed.T > 0] = np.concatenate(series)
-    scaled = np.nan_to_num(w / np.abs(w).max(axis=0))
-    point = _scan_moving_averages(scaled, observed) if scan else np.zeros(free.shape)
-    damping, open_fits = np.full(len(series), 0.1), np.flatnonzero(free.any(axis=0) & scaled.any(axis=0))
+def _descend(w, observed, free, point):
+    """Take damped steps from the point, each fit for as long as they still change its error."""
+    damping, open_fits = np.full(w.shape[1], 0.1), np.flatnonzero(free.any(axis=0) & w.any(axis=0))
     for _ in range(_ITERATIONS):
         if not len(open_fits):
             break
-        stepped, gain = _damped_step(*(part.take(open_fits, -1) for part in (scaled, observed, free, point, damping)))
+        stepped, gain = _damped_step(*(part.take(open_fits, -1) for part in (w, observed, free, point, damping)))
         point[:, open_fits[gain > 0]] = stepped[:, gain > 0]
         damping[open_fits] = np.maximum(damping[open_fits] * np.where(gain > 0, 0.5, 8), 1e-6)
         open_fits = open_fits[np.abs(gain) > 1e-6]
+    return point
+
+
+def _solve(series, free, scan):
+    """One row of results per series. Shorter series are padded, and ``observed`` masks the padding."""
+    lengths = np.array([len(values) for values in series])
+    observed = (np.arange(lengths.max())[:, None] < lengths).astype(float)
+    w = np.zeros(observed.shape)
+    w.T[observed.T > 0] = np.concatenate(series)
+    scaled = np.nan_to_num(w / np.abs(w).max(axis=0))
+    start = _scan_moving_averages(scaled, observed) if scan else np.zeros(free.shape)
+    point = _descend(scaled, observed, free, start)
     errors = _errors(w, point) * observed
     fits = pd.DataFrame(dict(zip(TERMS, _coefficients(point)), squared_error=(errors**2).sum(axis=0)))
     return fits.assign(recent_errors=[errors[:end, no][::-1][: SEASON + 2].copy() for no, end in enumerate(lengths)])

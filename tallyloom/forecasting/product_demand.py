@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.forecasting.arima import fit_models, forecast
 from tallyloom.forecasting.intervals import CONFIDENCE_LEVEL, HORIZON_MONTHS, normal_score
-from tallyloom.functions.measures import sum_if
+from tallyloom.functions.measures import sum_if, sums
 from tallyloom.functions.periods import order_month_start
 from tallyloom.operators.large_groups import lookup
 from tallyloom.operators.series import PRODUCT, product_series
@@ -26,15 +26,14 @@ def product_demand(order_lines: DataFrame) -> DataFrame:
 
     A product keeps the category most often given in its first month, so no row depends on later ones.
     """
-    categories = (
-        order_lines.where("product_id IS NOT NULL AND order_date IS NOT NULL")
+    months = materialize(
+        order_lines.where("order_date IS NOT NULL")
         .fillna({"category": ""})
-        .groupBy("product_id", order_month_start(), "category")
-        .count()
-        .groupBy("product_id")
-        .agg(F.expr("min(struct(month_start, -count, category)).category AS category"))
+        .groupBy("product_id", order_month_start().alias("order_date"), "category")
+        .agg(F.count("*").alias("lines"), *sums("quantity"))
     )
-    products = product_series(order_lines).join(categories, "product_id")
+    first_category = F.expr("min(struct(order_date, -lines, category)).category AS category")
+    products = product_series(months).join(months.groupBy("product_id").agg(first_category), "product_id")
     return materialize(products.withColumn("units", F.greatest("quantity", F.lit(0.0))))
 
 

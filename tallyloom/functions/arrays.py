@@ -1,6 +1,4 @@
-"""Short arrays, such as the months of one series, and the generators that turn them into rows."""
-
-from collections.abc import Mapping
+"""Short arrays, such as the months of one series."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,18 +19,3 @@ def median_of_sorted(values: Column) -> Column:
     """The middle element, or the mean of the two middle ones."""
     size = F.size(values)
     return (values[F.shiftright(size - 1, 1)] + values[F.shiftright(size, 1)]) / 2
-
-
-def one_row_each(values: Mapping[str, Column]) -> Column:
-    """A generator of two columns, label and value, with one row per entry."""
-    cells = (cell for label, value in values.items() for cell in (F.lit(label), value))
-    return F.stack(F.lit(len(values)), *cells)
-
-
-def computed_once(value: Column) -> Column:
-    """The value itself, taken out of a one-element array so that filters are not pushed through it.
-
-    Catalyst copies a column's definition into every filter that mentions it. That is a loss for a
-    costly expression, such as the split of a line.
-    """
-    return F.explode(F.array(value))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import one_row_each
 from tallyloom.functions.csv_fields import unquote
 from tallyloom.functions.dates import date_text, in_iso_order, layout_of, read_date
 from tallyloom.functions.measures import commonest, money, sum_if
+from tallyloom.functions.rows import one_row_each
 from tallyloom.functions.text import strip
 from tallyloom.operators.cleaning import check_lines, reject_stage
 from tallyloom.operators.parsing import body_lines, quoted_field, split_lines

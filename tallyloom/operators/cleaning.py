@@ -9,10 +9,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import computed_once
 from tallyloom.functions.dates import date_text, in_iso_order, read_date
 from tallyloom.functions.measures import margin
 from tallyloom.functions.numbers import finite, read_number, whole_units, without_marks
+from tallyloom.functions.rows import computed_once
 from tallyloom.functions.text import strip
 from tallyloom.operators.parsing import body_lines, quoted_field, record_field, split_lines
 from tallyloom.schemas import DATE_FIELDS, LABEL_FIELDS, RECORD_FIELDS, SALES_COLUMNS

@@ -6,7 +6,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import one_row_each
 from tallyloom.functions.measures import (
     HIGH_VALUE_THRESHOLD,
     margin,
@@ -17,6 +16,7 @@ from tallyloom.functions.measures import (
     totals,
 )
 from tallyloom.functions.periods import GRAINS, order_month_start, order_year, period_start
+from tallyloom.functions.rows import one_row_each
 from tallyloom.operators.large_groups import top_rows
 from tallyloom.operators.reports import high_value_orders
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import sums
+from tallyloom.functions.rows import place_in_task
 from tallyloom.sources.scratch import materialize, stored_bytes
 
 # A lookup table is broadcast while its Parquet files are no larger than this.
@@ -28,11 +29,6 @@ def line_block() -> Column:
     return F.expr(f"line_no DIV {LINES_PER_BLOCK} AS block")
 
 
-def place_in_task() -> Column:
-    """A row's place in its task, from 1: the lower 33 bits of Spark's increasing id."""
-    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
-
-
 def _is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Whether a key may hold ``CROWDED_SHARE`` of the rows, by a sketch of 500 counters per task."""
     key = F.xxhash64(*keys)

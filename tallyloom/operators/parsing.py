@@ -5,8 +5,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import computed_once
 from tallyloom.functions.csv_fields import has_field_longer_than, split_fields, unquote
+from tallyloom.functions.rows import computed_once
 from tallyloom.functions.text import is_blank, matches_trimmed
 from tallyloom.schemas import RECORD_FIELDS
 

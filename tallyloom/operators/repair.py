@@ -113,7 +113,7 @@ def repeated_files(lines: DataFrame) -> DataFrame:
     """For each file, the earliest upload with the same lines in the same order.
 
     A checksum that ignores order needs no shuffle of lines and clears most files. Only files that
-    share one are read again and compared by a cryptographic digest of their sequence of lines.
+    share one are read again and compared by a 240-bit digest of their sequence of lines.
     """
     summary = (F.sum("line_count").alias("line_count"), F.bit_xor("checksum").alias("checksum"))
     summed = lines.withColumns({"line_count": F.lit(1), "checksum": F.xxhash64("line_text")})

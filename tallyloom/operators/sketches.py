@@ -6,8 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.arrays import one_row_each
 from tallyloom.functions.periods import order_month_start, order_year, period_start
+from tallyloom.functions.rows import one_row_each
 
 # 2^14 registers give a standard error of about 0.8% in at most 16 kB.
 _HLL_PRECISION = 14

@@ -82,8 +82,12 @@ def forecast_trend(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
 def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every ARIMA candidate of each region and category, and which one is chosen."""
-    candidates = arima.fit_candidates(_regional_series(spark, data_dir), REGION_CATEGORY)
-    return candidates.drop(*arima.STATE_COLUMNS).selectExpr("*", "aicc_rank = 1 AS is_chosen")
+    return arima.order_search(_regional_series(spark, data_dir), REGION_CATEGORY)
+
+
+def product_arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report every ARIMA candidate of each product's monthly demand, and which one is chosen."""
+    return arima.order_search(product_series(read_table(spark, data_dir, "order_lines")), PRODUCT, "quantity")
 
 
 def forecast_by_region_category(

@@ -12,6 +12,18 @@ def query_warehouse(spark: SparkSession, warehouse: str, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
+def publish_to_catalog(spark: SparkSession, warehouse: str, database: str = "retail") -> DataFrame:
+    """Give each table a view in a database of Spark's catalog, for dashboards and other SQL clients.
+
+    No rows are copied. A view shows the version that was current when it was published, so publish
+    again after a run: clients then never see the reports of a run that failed halfway.
+    """
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
+    for table in Warehouse(spark, warehouse).tables():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.`{table.name}` AS {table.select_statement()}")
+    return spark.sql("SHOW VIEWS IN IDENTIFIER(?)", [database]).where("NOT isTemporary").drop("isTemporary")
+
+
 def compact_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Rewrite a table that many small appends have scattered, and return its unchanged rows."""
     return Warehouse(spark, warehouse).table(table).compact().read()

@@ -8,7 +8,7 @@ split starts, though, and in a task that reads a single split a row's place is i
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators.large_groups import place_in_task
+from tallyloom.functions.rows import place_in_task
 from tallyloom.session import LISTING_TASKS, session_with
 from tallyloom.sources.scratch import materialize
 

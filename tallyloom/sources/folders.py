@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
@@ -26,6 +28,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def full_path(self) -> str:
+        """The absolute path with its scheme, which means the same to every process."""
+        return self._files.makeQualified(self._location).toString()
+
     def size(self) -> int:
         """The bytes of all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
@@ -69,3 +75,25 @@ class Folder:
     def _matches(self, pattern: str):
         literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         return self._files.globStatus(self._hadoop_path(f"{literal_path}/{pattern}")) or ()
+
+
+class TemporaryFolder(Folder):
+    """A folder under a new, unique name, which is removed when its ``with`` block ends.
+
+    These folders, which it makes itself, are all that the library ever removes.
+    """
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid4().hex}")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)
+
+    def create_until_exit(self) -> None:
+        """Create the folder, and have it removed at the latest when the application ends."""
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)

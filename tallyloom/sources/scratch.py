@@ -3,14 +3,13 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Self
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.sources.folders import Folder
+from tallyloom.sources.folders import Folder, TemporaryFolder
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -25,23 +24,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class ScratchFolder(Folder):
-    """A new, empty shared folder that lasts until its ``with`` block or else the application ends.
-
-    These folders, which it has just made itself, are all that the library ever removes.
-    """
+class ScratchFolder(TemporaryFolder):
+    """A new, empty shared folder that lasts until its ``with`` block or else the application ends."""
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{checkpoint_root(spark)}/tallyloom-{uuid4().hex}")
-        self._files.mkdirs(self._location)
-        self._files.deleteOnExit(self._location)
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *failure: object) -> None:
-        self._files.delete(self._location, True)
-        self._files.cancelDeleteOnExit(self._location)
+        super().__init__(Folder(spark, checkpoint_root(spark)), "tallyloom-")
+        self.create_until_exit()
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Write the rows into the folder, and return them as the folder's own session reads them."""

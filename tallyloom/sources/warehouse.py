@@ -8,7 +8,7 @@ safely. Here Spark writes to a hidden folder, which one rename then publishes::
 A replacement adds a version, an append adds a batch to the newest version, and readers see the
 newest version. A write under a batch name that the table already holds does nothing, which makes
 retries and restarts safe. A table takes one writer at a time, and the file system must rename
-folders atomically. Nothing is ever deleted; ``superseded`` lists what a retention policy may expire.
+folders atomically. Nothing published is deleted; ``superseded`` lists what a retention policy may expire.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.session import LISTING_TASKS, setting
-from tallyloom.sources.folders import Folder
+from tallyloom.sources.folders import Folder, TemporaryFolder
 from tallyloom.sources.scratch import ScratchFolder
 
 # A table with a key is compacted when it has this many batches, so that reading it stays cheap.
@@ -85,12 +85,13 @@ class Versions:
 
     def publish(self, write: Callable[[Folder], None]) -> None:
         """Let ``write`` fill a hidden folder, then make that folder the current version."""
-        draft, following = self._draft(), self._version(self._number() + 1)
-        write(draft)
-        draft.publish_as(following)
+        following = self._version(self._number() + 1)
+        with self._draft() as draft:
+            write(draft)
+            draft.publish_as(following)
 
     def superseded(self) -> list[str]:
-        """Paths of older versions and of unpublished writes, which no new reader needs."""
+        """Paths of older versions and of the drafts of killed writers, which no new reader needs."""
         names = self.folder.names(f"{_VERSION}*")[:-1] + self.folder.names(f"{_UNPUBLISHED}*")
         return [f"{self.folder.path}/{name}" for name in names]
 
@@ -100,8 +101,8 @@ class Versions:
     def _version(self, number: int) -> Folder:
         return self.folder / f"{_VERSION}{number:08d}"
 
-    def _draft(self) -> Folder:
-        return self.folder / f"{_UNPUBLISHED}{uuid4().hex}"
+    def _draft(self) -> TemporaryFolder:
+        return TemporaryFolder(self.folder, _UNPUBLISHED)
 
 
 @dataclass(frozen=True)
@@ -159,9 +160,9 @@ class Table(Versions):
         if rows.dtypes != declaration.dtypes:
             raise ValueError(f"{self.folder.path} is declared as {declaration.dtypes}, not {rows.dtypes}")
         if not (batch and self.has_batch(batch)):
-            draft = self._draft()
-            _write(rows, draft, declaration.partition_by)
-            draft.publish_as(version / f"{_BATCH}{batch or uuid4().hex}")
+            with self._draft() as draft:
+                _write(rows, draft, declaration.partition_by)
+                draft.publish_as(version / f"{_BATCH}{batch or uuid4().hex}")
         return self
 
     def upsert(self, changes: DataFrame, batch: str, key: Sequence[str]) -> Table:
@@ -203,15 +204,27 @@ class Table(Versions):
         """The rows that one write put into the current version."""
         return self._scan()[1].where(F.col("batch") == batch).drop("batch")
 
+    def select_statement(self) -> str:
+        """Spark SQL that reads the current version, later appends included, without this library."""
+        version = self.current()
+        declaration = _Declaration.of(version)
+        rows, names = f"parquet.{_quoted([version.full_path()])}", [name for name, _ in declaration.dtypes]
+        if not declaration.key:
+            return f"SELECT {_quoted(names)} FROM {rows}"
+        key = _quoted(declaration.key)
+        latest = f"SELECT max_by(struct({_quoted(names)}), batch) AS latest FROM {rows} GROUP BY {key}"
+        return f"SELECT * EXCEPT (removed) FROM (SELECT latest.* FROM ({latest})) WHERE NOT removed"
+
     def _scan(self) -> tuple[_Declaration, DataFrame]:
         version = self.current()
         declaration = _Declaration.of(version)
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in declaration.columns.items())
-        reader = self.spark.read.schema(f"{schema}, batch string")
-        if not declaration.partition_by:
-            return declaration, reader.parquet(version.path)
+        schema = ", ".join(f"{_quoted([name])} {sql_type}" for name, sql_type in declaration.columns.items())
         with setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return declaration, reader.parquet(version.path)
+            return declaration, self.spark.read.schema(f"{schema}, batch string").parquet(version.path)
+
+
+def _quoted(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name.replace('`', '``')}`" for name in names)
 
 
 def _write(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:

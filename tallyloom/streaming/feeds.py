@@ -25,16 +25,19 @@ _STATE_ON_DISK = {
 }
 
 
-def _arrivals(session: SparkSession, files_per_batch: int, state_partitions: int | None = None) -> DataStreamReader:
+def _arrivals(session: SparkSession, files_per_batch: int, state_partitions: int | None) -> DataStreamReader:
     if state_partitions:
         session.conf.set("spark.sql.shuffle.partitions", state_partitions)
     # By default Spark ignores a new file whose timestamp is a week older than the newest it has seen.
     return session.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def file_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def file_feed(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH, state_partitions: int | None = None
+) -> DataFrame:
     """The lines of the CSV files that land under ``path``. A file must be complete when it appears."""
-    return scanned_lines(_arrivals(one_split_per_task(spark), files_per_batch).options(**TEXT_OPTIONS).text(path))
+    arrivals = _arrivals(one_split_per_task(spark), files_per_batch, state_partitions)
+    return scanned_lines(arrivals.options(**TEXT_OPTIONS).text(path))
 
 
 def line_feed(

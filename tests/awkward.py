@@ -3,10 +3,11 @@
 from datetime import UTC, date, datetime, timedelta
 from random import Random
 
+from tallyloom.schemas import LABEL_FIELDS
 from tests.building import HEADER, NOON, csv_line, message, order_line, record, sale, upload
 
 # U+FF5E sorts before U+1F600 by code point, but after it in UTF-16.
-_IDS = ("hot", "hot", "hot", "hot", "", " ", "hot ", "HOT", "007", "7", "～", "\U0001f600")
+_IDS = ("hot", "hot", "hot", "hot", "", " ", "hot ", "HOT", "007", "7", "\uff5e", "\U0001f600")
 _LABELS = ("north", "north", "north", "south", "south", "NORTH", " north", "", None)
 _NUMBER_TEXTS = ("12.5", "200", "200.01", "-3.9", "0", "", '"$1,234.50"', "\t7\xa0", "1_000", "2e2", ".5", "310.")
 _BAD_NUMBER_TEXTS = ("(12.5)", "n/a", "nan", "inf", "1e999", "1.5d", "1__0", "20%")
@@ -32,7 +33,7 @@ def _texts(random: Random) -> dict:
 
 
 def _file_texts(random: Random) -> list[str | None]:
-    texts = [random.choice([HEADER, "", "﻿" + HEADER, csv_line(), None])]
+    texts = [random.choice([HEADER, "", "\ufeff" + HEADER, csv_line(), None])]
     for _ in range(70):
         product_name = random.choice(['"a, b"', "a\\b", '5" nail', "plain", '"two\nlines"', '"three\n\n""lines"""'])
         whole = csv_line(**_texts(random), product_name=product_name).split("\n")
@@ -72,9 +73,9 @@ def _sale(random: Random) -> dict:
 
 
 def _order_line(random: Random) -> dict:
-    labels = {name: random.choice(_LABELS) for name in ("region", "category", "sub_category", "segment", "product_name")}
-    ids = {name: random.choice(_IDS) for name in ("customer_id", "product_id")}
-    return _with_nulls(random, order_line(**_values(random), **labels, **ids, discount=random.randrange(8) / 10))
+    labels = {name: random.choice(_LABELS) for name in LABEL_FIELDS}
+    labels |= {name: random.choice(_IDS) for name in ("customer_id", "product_id")}
+    return _with_nulls(random, order_line(**_values(random), **labels, discount=random.randrange(8) / 10))
 
 
 def _with_nulls(random: Random, row: dict) -> dict:

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from tallyloom.forecasting.daily_sales import forecast_daily
+from tallyloom.operators.series import PRODUCT, REGION_CATEGORY
 from tallyloom.plans.forecasts import jobs
 from tests.awkward import awkward_tables
 from tests.building import frame, month, order_line, sale, write_tables
@@ -17,6 +18,10 @@ def totals(sql: str, data_dir: str) -> pd.Series:
     return pd.Series(dict(run_sql(sql, data_dir)[1]), dtype=float).sort_index()
 
 
+def error(guesses, actual) -> float:
+    return np.abs(guesses - actual).sum()
+
+
 def test_the_stored_sales_model_carries_the_yearly_season_forward(spark, large_dir, warehouse):
     sql = "SELECT date_trunc('month', order_date) AS m, sum(sales) FROM sales_data WHERE m IS NOT NULL GROUP BY m"
     monthly = totals(sql, large_dir).to_numpy()
@@ -51,12 +56,17 @@ def test_regional_forecasts_beat_last_years_sales_and_cover_about_four_months_in
     tested = jobs.forecast_backtest(spark, large_dir).toPandas()
     dense = tested.groupby(["region", "category"]).filter(lambda series: (series.actual_sales > 1000).all())
     assert len(dense) >= 10 * 18
-    assert (dense.forecast_value - dense.actual_sales).abs().sum() < (dense.baseline_sales - dense.actual_sales).abs().sum()
+    assert error(dense.forecast_value, dense.actual_sales) < error(dense.baseline_sales, dense.actual_sales)
     assert 0.6 < dense.covered.mean() < 0.97
 
 
-def test_the_order_search_chooses_each_series_lowest_criterion(spark, awkward_dir):
-    for _, candidates in jobs.arima_order_search(spark, awkward_dir).toPandas().groupby(["region", "category"]):
+@pytest.mark.parametrize(
+    ("job", "keys"), [(jobs.arima_order_search, REGION_CATEGORY), (jobs.product_arima_order_search, PRODUCT)]
+)
+def test_the_order_search_chooses_each_series_lowest_criterion(spark, awkward_dir, job, keys):
+    by_series = job(spark, awkward_dir).toPandas().groupby(list(keys))
+    assert len(by_series) > 5 and (by_series.size() == 6).all()
+    for _, candidates in by_series:
         assert list(candidates[candidates.is_chosen].aicc) == [candidates.aicc.min()]
         terms, months = candidates.p + candidates.q + 1, candidates.series_months - candidates.d
         penalty = 2 * terms + 2 * terms * (terms + 1) / (months - terms - 1)
@@ -65,8 +75,8 @@ def test_the_order_search_chooses_each_series_lowest_criterion(spark, awkward_di
 
 def test_an_exact_weekly_pattern_is_continued_and_a_short_series_has_no_interval(spark):
     week, last_day = (10.0, 20.0, 30.0, 40.0, 50.0, 300.0, 5.0), date(2024, 6, 30)
-    histories = {str(days): [last_day - timedelta(age) for age in range(days)] for days in (1, 56, 59, 800)}
-    sales = [sale(order_id=name, order_date=day, sales=week[day.weekday()]) for name in histories for day in histories[name]]
+    histories = [(str(days), last_day - timedelta(age)) for days in (1, 56, 59, 800) for age in range(days)]
+    sales = [sale(order_id=name, order_date=day, sales=week[day.weekday()]) for name, day in histories]
     rows = forecast_daily(frame(spark, "sales_data", sales), ["order_id"]).collect()
     assert len(rows) == 4 * 28
     for row in rows:
@@ -83,7 +93,7 @@ def test_daily_forecasts_beat_the_same_weekday_a_year_before(spark, large_dir):
     known = spark.read.parquet(f"{large_dir}/sales_data.parquet").where("order_date < '2024-01-01'")
     ahead = forecast_daily(known, horizon=84).toPandas()
     actual, year_before = (daily.reindex(ahead.forecast_date - timedelta(age), fill_value=0).values for age in (0, 364))
-    assert np.abs(ahead.forecast_value - actual).sum() < np.abs(year_before - actual).sum()
+    assert error(ahead.forecast_value, actual) < error(year_before, actual)
     assert 0.6 < ((ahead.interval_lower <= actual) & (actual <= ahead.interval_upper)).mean() < 0.97
 
 
@@ -98,7 +108,8 @@ def test_product_forecasts_follow_last_years_demand(spark, large_dir):
 def test_new_rare_discontinued_and_returned_products_all_get_sane_forecasts(spark, tmp_path):
     months = {"steady": range(36), "new": [35], "rare": [3, 30], "discontinued": range(18)}
     lines = [order_line(product_id=name, order_date=month(no), quantity=20) for name in months for no in months[name]]
-    lines += [order_line(product_id="returned", category=None, order_date=month(9), quantity=units) for units in (-1, None)]
+    returned = order_line(product_id="returned", category=None, order_date=month(9), quantity=-1)
+    lines += [returned, returned | {"quantity": None}]
     rows = jobs.forecast_product_demand(spark, write_tables(tmp_path, order_lines=lines)).toPandas()
     assert len(rows) == 5 * 6 and (rows.interval_lower >= 0).all()
     assert rows.forecast_value.between(rows.interval_lower, rows.interval_upper).all()
@@ -108,8 +119,7 @@ def test_new_rare_discontinued_and_returned_products_all_get_sane_forecasts(spar
 
 def test_the_global_demand_model_beats_repeating_last_month(spark, large_dir):
     rows = jobs.global_demand_model(spark, large_dir).toPandas()
-    model, baseline = ((guess - rows.actual_quantity).abs() for guess in (rows.predicted_quantity, rows.baseline_quantity))
-    assert model.sum() < baseline.sum()
+    assert error(rows.predicted_quantity, rows.actual_quantity) < error(rows.baseline_quantity, rows.actual_quantity)
 
 
 def test_no_demand_prediction_depends_on_its_own_month(spark, awkward_dir, tmp_path):

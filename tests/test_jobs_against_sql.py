@@ -8,7 +8,7 @@ from tests.comparing import assert_matches_sql, side_by_side
 
 
 @pytest.mark.parametrize("name", [name for name in BATCH_JOBS if name in STATEMENT_FILES])
-def test_job_matches_its_statement_on_ordinary_awkward_and_empty_tables(spark, name, medium_dir, awkward_dir, empty_dir):
+def test_job_matches_its_statement(spark, name, medium_dir, awkward_dir, empty_dir):
     def compare(data_dir: str) -> None:
         assert_matches_sql(BATCH_JOBS[name](spark, data_dir), statement(name), data_dir)
 

@@ -30,7 +30,7 @@ def test_a_load_of_real_files_matches_its_statement(spark, tmp_path, small_dir):
 def test_only_the_first_physical_line_of_each_file_is_skipped(spark, tmp_path):
     write_csv(tmp_path / "no header.csv", "skipped", "a")
     write_csv(tmp_path / "blank first.csv", "", "b")
-    write_csv(tmp_path / "deeper" / "windows.csv", "﻿" + HEADER, "c\rd", ending="\r\n")
+    write_csv(tmp_path / "deeper" / "windows.csv", "\ufeff" + HEADER, "c\rd", ending="\r\n")
     write_csv(tmp_path / "empty.csv")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"skipped\ne"))
     assert_same_rows(read_body_lines(spark, str(tmp_path)).select("line_text"), [("a",), ("b",), ("c\rd",), ("e",)])
@@ -74,7 +74,8 @@ def test_a_load_logs_its_issues_and_leaves_no_scratch_behind(spark, tmp_path, wa
 
 
 def test_new_files_load_once_even_if_a_run_stops_before_recording_them(spark, warehouse, monkeypatch):
-    old = upload("old", [HEADER, csv_line(row_id=1)], NOON - timedelta(1)) + upload("bare", [HEADER], NOON - timedelta(1))
+    yesterday = NOON - timedelta(1)
+    old = upload("old", [HEADER, csv_line(row_id=1)], yesterday) + upload("bare", [HEADER], yesterday)
     lines = frame(spark, "csv_lines", old + upload("new", [HEADER, csv_line(row_id=2)]))
     append = Table.append
 

@@ -32,7 +32,7 @@ def test_every_short_mix_of_quotes_and_commas_splits_like_the_csv_module(spark):
 
 
 @settings(max_examples=4, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.lists(st.text('"a\\ ,\xa0 \U0001f600', max_size=4), min_size=20, max_size=26), min_size=30))
+@given(st.lists(st.lists(st.text('"a\\ ,\xa0\u2028\U0001f600', max_size=4), min_size=20, max_size=26), min_size=30))
 def test_random_lines_split_like_the_csv_module(spark, fields_of_lines):
     assert_split_like_the_csv_module(spark, [",".join(fields) for fields in fields_of_lines])
 
@@ -53,7 +53,7 @@ def test_a_line_gets_the_first_reason_that_applies(spark):
         (csv_line(city='"never closed'), "short"),
         (csv_line(row_id='" Row ID\t"'), "header"),
         (HEADER, "header"),
-        (csv_line(row_id="　", sales="n/a"), "no_row_id"),
+        (csv_line(row_id="\u3000", sales="n/a"), "no_row_id"),
         (csv_line(sales="(1)", profit="n/a"), "bad_sales"),
         (csv_line(profit="nan", quantity="inf"), "bad_profit"),
         (csv_line(quantity="1e30"), "bad_quantity"),
@@ -72,10 +72,10 @@ def finite_float(text: str) -> float | None:
 
 def test_every_short_number_text_is_read_like_a_python_float(spark):
     texts = [*every_text("19.e-_$ ", 4), "1.5d", "1f", "0x10", "NaN", "-Infinity", "1e999", '"$1,234.5"', "\xa0+2E2\t"]
-    records = [record(row_id=text, sales=text, quantity=text) for text in texts]
-    numbers = {text: finite_float(text) for text in texts}
-    expected = [(text, value, int(value)) for text, value in numbers.items() if value is not None and abs(value) < 2**63]
-    assert_same_rows(clean_records(frame(spark, "raw_records", records)).select("row_id", "sales", "quantity"), expected)
+    records = frame(spark, "raw_records", [record(row_id=text, sales=text, quantity=text) for text in texts])
+    numbers = {text: value for text in texts if (value := finite_float(text)) is not None}
+    expected = [(text, value, int(value)) for text, value in numbers.items() if abs(value) < 2**63]
+    assert_same_rows(clean_records(records).select("row_id", "sales", "quantity"), expected)
 
 
 def test_quantities_reach_the_ends_of_64_bits_and_no_further(spark):
@@ -84,20 +84,19 @@ def test_quantities_reach_the_ends_of_64_bits_and_no_further(spark):
     assert_same_rows(kept, [(-(2**63),), (2**63 - 1024,)])
 
 
-def readings(text: str) -> list[date]:
-    """The date by each layout that fits, in the layouts' order."""
-    found = []
+def first_reading(text: str) -> date | None:
     for layout in LAYOUTS:
         with suppress(ValueError):
-            found.append(datetime.strptime(text, layout[1].join(f"%{part}" for part in layout[::2])).date())
-    return found
+            return datetime.strptime(text, layout[1].join(f"%{part}" for part in layout[::2])).date()
+    return None
 
 
 def test_every_mix_of_date_parts_is_read_by_the_first_layout_that_fits(spark):
     parts = ("0", "00", "2", "02", "12", "13", "29", "31", "68", "69", "123", "0000", "0017", "1900", "2024")
-    texts = [form.format(*chosen) for form in ("{}-{}-{}", "{}/{}/{}", "{}-{}/{}") for chosen in product(parts, repeat=3)]
+    forms = ("{}-{}-{}", "{}/{}/{}", "{}-{}/{}")
+    texts = [form.format(*chosen) for form in forms for chosen in product(parts, repeat=3)]
     cleaned = clean_records(frame(spark, "raw_records", [record(row_id=text, order_date=text) for text in texts]))
-    assert_same_rows(cleaned.select("row_id", "order_date"), [(text, next(iter(readings(text)), None)) for text in texts])
+    assert_same_rows(cleaned.select("row_id", "order_date"), [(text, first_reading(text)) for text in texts])
 
 
 def test_dates_are_trimmed_before_their_quotes_go(spark):

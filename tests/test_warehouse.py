@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyloom.plans import maintenance
 from tallyloom.sources import warehouse as warehouse_module
@@ -27,12 +26,12 @@ def test_a_replacement_may_read_the_table_and_leaves_earlier_readers_alone(spark
 
 def test_a_write_that_fails_midway_changes_nothing(spark, warehouse):
     table = warehouse.table("numbers").replace(spark.range(2))
-    failing = spark.range(8, numPartitions=4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")))
+    failing = spark.range(8, numPartitions=4).selectExpr("IF(id < 7, id, raise_error('lost')) AS id")
     for write in (table.replace, table.append):
         with pytest.raises(Exception, match="lost"):
-            write(failing.toDF("id"), "broken")
+            write(failing, "broken")
     assert ids(table.read()) == [0, 1]
-    assert not table.has_batch("broken")
+    assert not table.has_batch("broken") and not table.superseded()
 
 
 def test_a_named_batch_counts_once_even_after_compaction(spark, warehouse):
@@ -97,6 +96,20 @@ def test_the_warehouse_answers_sql_and_lists_what_may_expire(spark, warehouse):
     assert_same_rows(expired, [("numbers", f"{warehouse.root}/numbers/version-00000001")])
 
 
+def test_catalog_views_show_the_tables_as_last_published(spark, warehouse):
+    sales = frame(spark, "sales_data", [sale(), sale(order_date=None)])
+    warehouse.table("by_day").replace(sales, partition_by=["order_date"])
+    stock = warehouse.table("stock").upsert(spark.range(2).selectExpr("id", "1 AS units"), "a", key=["id"])
+    stock.upsert(spark.range(2).selectExpr("id", "2 AS units", "id = 0 AS removed"), "b", key=["id"])
+    views = maintenance.publish_to_catalog(spark, warehouse.root)
+    assert_same_rows(views, [("retail", "by_day"), ("retail", "stock")])
+    warehouse.table("by_day").replace(sales.limit(0))
+    assert_same_rows(spark.table("retail.by_day"), sales)
+    assert_same_rows(spark.table("retail.stock"), [(1, 2)])
+    maintenance.publish_to_catalog(spark, warehouse.root)
+    assert spark.table("retail.by_day").isEmpty()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
