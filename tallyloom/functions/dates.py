@@ -1,6 +1,7 @@
-"""Reading dates in mixed layouts: ``date_text``, then ``in_iso_order``, then ``read_date``.
+"""Reading dates in mixed layouts: ``with_dashes``, then ``in_iso_order``, then ``read_date``.
 
-Trying eight date formats in turn would cost an exception per miss, so one pattern reads them all.
+Trying eight date formats in turn would cost an exception per miss. Instead a text's shape is
+checked once, its parts are put in ISO order, and that is cast.
 """
 
 from pyspark.sql import Column
@@ -14,17 +15,12 @@ LAYOUTS = ("m-d-Y", "d-m-Y", "Y-m-d", "m/d/Y", "d/m/Y", "Y/m/d", "m-d-y", "d-m-y
 # Two-digit years from this one on lie in the 1900s.
 CENTURY_PIVOT = 69
 
-_PART_PATTERNS = {"m": r"(1[0-2]|0?[1-9])", "d": r"(3[01]|[12]\d|0?[1-9])", "Y": r"(?!0000)(\d{4})", "y": r"(\d\d)"}
+_PART_PATTERNS = {"m": r"(?:1[0-2]|0?[1-9])", "d": r"(?:[12]\d|3[01]|0?[1-9])", "Y": r"(?!0000)\d{4}", "y": r"\d\d"}
 
 
-def _pattern(layout: str) -> str:
-    return "".join(_PART_PATTERNS.get(symbol, symbol) for symbol in layout)
-
-
-def _groups_of(part: str) -> str:
-    """References to the groups that capture a part, one for each layout."""
-    captured = (symbol.lower() for symbol in "".join(LAYOUTS) if symbol in _PART_PATTERNS)
-    return "".join(f"${number}" for number, symbol in enumerate(captured, 1) if symbol == part)
+def _has_shape(text: Column, *layouts: str) -> Column:
+    pattern = "".join(_PART_PATTERNS.get(symbol, symbol) for symbol in "|".join(layouts))
+    return text.rlike(rf"^(?:{pattern})\z")
 
 
 def date_text(field: Column) -> Column:
@@ -32,24 +28,39 @@ def date_text(field: Column) -> Column:
     return F.replace(strip(field), F.lit('"'))
 
 
-def in_iso_order(text: Column) -> Column:
-    """A ``date_text`` rewritten as year-month-day by the first layout of its shape; '--' if there is none.
+def with_dashes(field: Column) -> Column:
+    """A field's ``date_text`` with dashes between its parts, or null if it has the shape of no layout.
+
+    Most fields need no trimming, so each is first tried as it is.
+    """
+    shaped = (F.when(_has_shape(text, *LAYOUTS), text) for text in (field, date_text(field)))
+    return F.replace(F.coalesce(*shaped), F.lit("/"), F.lit("-"))
+
+
+def in_iso_order(dashed: Column) -> Column:
+    """A result of ``with_dashes`` as year, month and day.
 
-    The groups of the other layouts stay empty. No later layout needs trying: if the day does not
-    exist it is no month either, so the layout with day and month swapped would fail too.
+    A first part of up to 12 is the month. The other order needs no trying: if the day does not
+    exist, it is no month either.
     """
-    any_layout = "|".join(map(_pattern, LAYOUTS))
-    return F.regexp_replace(text, rf"(?s)^(?:{any_layout}|.*)\z", "-".join(map(_groups_of, "ymd")))
+    first, first_two, last = (F.substring_index(dashed, "-", count) for count in (1, 2, -1))
+    dash, starts_with_month = F.lit("-"), (F.length(first) == 1) | (first <= "12")
+    swapped = F.concat(F.substring_index(first_two, "-", -1), dash, first)
+    month_and_day = F.when(starts_with_month, first_two).otherwise(swapped)
+    return F.when(F.length(first) == len("yyyy"), dashed).otherwise(F.concat(last, dash, month_and_day))
 
 
 def read_date(ordered: Column) -> Column:
-    """The day that a result of ``in_iso_order`` stands for, or null if the calendar has no such day."""
-    century = (
-        F.when(F.instr(ordered, "-") == len("yyyy-"), "")
-        .when(ordered >= str(CENTURY_PIVOT), "19")
-        .when(ordered >= "00", "20")
-    )
-    return F.concat(century, ordered).try_cast("date")
+    """The day that a result of ``in_iso_order`` stands for, or null if the calendar has no such day.
+
+    Days after the 28th are checked before the cast: even ``try_cast`` pays for an exception when it fails.
+    """
+    is_whole_year = F.instr(ordered, "-") == len("yyyy-")
+    century = F.when(is_whole_year, "").when(ordered >= str(CENTURY_PIVOT), "19").otherwise("20")
+    month_start = F.concat(century, F.substring_index(ordered, "-", 2)).cast("date")
+    last_two = F.substring(ordered, -2, 2)
+    exists = (last_two <= "28") | (last_two.cast("int") <= F.day(F.last_day(month_start)))
+    return F.when(exists, F.concat(century, ordered).cast("date"))
 
 
 def is_year_last(text: Column) -> Column:
@@ -59,4 +70,4 @@ def is_year_last(text: Column) -> Column:
 
 def layout_of(text: Column) -> Column:
     """The name of the layout by which a readable ``date_text`` is read."""
-    return F.coalesce(*(F.when(text.rlike(rf"^{_pattern(layout)}\z"), layout) for layout in LAYOUTS))
+    return F.coalesce(*(F.when(_has_shape(text, layout), layout) for layout in LAYOUTS))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.csv_fields import unquote
-from tallyloom.functions.dates import date_text, in_iso_order, layout_of, read_date
+from tallyloom.functions.dates import date_text, in_iso_order, layout_of, read_date, with_dashes
 from tallyloom.functions.measures import commonest, money, sum_if
 from tallyloom.functions.rows import one_row_each
 from tallyloom.functions.text import strip
@@ -87,8 +87,9 @@ def date_layouts(lines: DataFrame) -> DataFrame:
         .select("file_name", both_dates.alias("field_name", "text"))
         .groupBy("file_name", "field_name", "text")
         .count()
-        .withColumn("text", date_text(unquote(text)))
-        .withColumn("date", read_date(in_iso_order(text)))
+        .withColumn("text", unquote(text))
+        .withColumns({"date": with_dashes(text), "text": date_text(text)})
+        .withColumn("date", read_date(in_iso_order(F.col("date"))))
         .withColumn("layout", layout)
         .groupBy("file_name", "field_name", "layout")
         .agg(F.sum("count").alias("value_count"), sum_if(ambiguous, "count").alias("ambiguous_count"))

@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.dates import date_text, in_iso_order, read_date
+from tallyloom.functions.dates import date_text, in_iso_order, read_date, with_dashes
 from tallyloom.functions.measures import margin
 from tallyloom.functions.numbers import finite, read_number, whole_units, without_marks
 from tallyloom.functions.rows import computed_once
@@ -49,10 +49,11 @@ def _from_fields() -> Projection:
 
 @cache
 def _cleaning() -> list[Projection]:
+    """From text columns to typed ones. Built once, because that takes hundreds of calls into the JVM."""
     sales, profit, quantity = map(F.col, _REQUIRED_NUMBERS)
     bad_numbers = (F.when(F.isnull(name), f"bad_{name}") for name in _REQUIRED_NUMBERS)
     return [
-        *_each(_REQUIRED_NUMBERS, lambda text: strip(without_marks(text)), read_number),
+        *_each(_REQUIRED_NUMBERS, without_marks, read_number),
         {"sales": finite(sales), "profit": finite(profit), "quantity": whole_units(quantity)},
         {
             "reason": computed_once(F.coalesce("reason", *bad_numbers)),
@@ -61,8 +62,7 @@ def _cleaning() -> list[Projection]:
             "profit_margin": margin(profit, sales),
             **{f"{name}_text": date_text(_unless_empty(F.col(name))) for name in DATE_FIELDS},
         },
-        {name: in_iso_order(F.col(f"{name}_text")) for name in DATE_FIELDS},
-        *_each(DATE_FIELDS, read_date),
+        *_each(DATE_FIELDS, with_dashes, in_iso_order, read_date),
     ]
 
 
@@ -106,12 +106,13 @@ def clean_records(records: DataFrame) -> DataFrame:
 
 def clean_all_fields(records: DataFrame) -> DataFrame:
     """Like ``clean_records``, but with trimmed labels and the discount, null where it is unreadable."""
-    discount = _each(["discount"], without_marks, strip, read_number, finite)
+    # Treating the labels one by one would generate a method too large for the JVM to compile.
+    labels = {"labels": F.transform(F.array(*LABEL_FIELDS), strip)}
     return (
-        _project(_check_records(records).where("reason IS NULL"), discount)
-        # Trimming the labels one by one would generate a method too large for the JVM to compile.
-        .withColumn("labels", F.transform(F.array(*LABEL_FIELDS), strip))
-        .withColumns({name: _unless_empty(F.get("labels", place)) for place, name in enumerate(LABEL_FIELDS)})
+        _check_records(_project(records, [labels, *_each(["discount"], without_marks, read_number, finite)]))
+        .where("reason IS NULL")
+        .withColumn("labels", F.transform("labels", _unless_empty))
+        .withColumns({name: F.get("labels", place) for place, name in enumerate(LABEL_FIELDS)})
         .select(*RECORD_FIELDS, "profit_margin")
     )
 

@@ -35,13 +35,13 @@ def record_field(name: str) -> Column:
 @cache
 def _fields_and_reason(text: str) -> tuple[Column, Column]:
     line, row_id = F.col(text), F.col("row_id")
+    is_label_or_blank = matches_trimmed(row_id, f"(?i:{'|'.join(HEADER_LABELS)})?")
     reason = (
         F.when(line.isNull(), "missing")
         .when((F.size("fields") == 1) & is_blank(line), "blank")
         .when(has_field_longer_than(line, MAX_FIELD_LENGTH), "field_too_long")
         .when(F.size("fields") < len(RECORD_FIELDS), "short")
-        .when(matches_trimmed(row_id, f"(?i){'|'.join(HEADER_LABELS)}"), "header")
-        .when(is_blank(row_id), "no_row_id")
+        .when(is_label_or_blank, F.when(is_blank(row_id), "no_row_id").otherwise("header"))
     )
     return computed_once(split_fields(line)), computed_once(reason)
 

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from tallyloom.operators.cleaning import accepted, check_lines
-from tallyloom.plans.ingest import jobs as ingest
+from tallyloom.operators.audit import file_audit
+from tallyloom.operators.cleaning import accepted, check_lines, clean_all_fields, clean_records
+from tallyloom.operators.parsing import parse_records
 from tallyloom.plans.reports import jobs as reports
 from tallyloom.session import session_with
 from tallyloom.sources.csv_files import read_body_lines
+from tallyloom.sources.tables import read_table
 from tests.building import HEADER, write_csv
 
 # The JVM interprets any method with more bytes of code than this, many times slower.
@@ -30,9 +32,19 @@ def test_files_are_cleaned_in_one_pass_without_python_and_each_line_is_split_onc
     assert plan.count("regexp_extract_all") == 1
 
 
-@pytest.mark.parametrize("job", [ingest.parse_csv_records, ingest.clean_sales_records, ingest.ingest_file_audit])
-def test_the_generated_cleaning_code_is_small_enough_to_be_compiled(spark, small_dir, plan_of, job):
-    code = plan_of(job(session_with(spark, {"spark.sql.adaptive.enabled": "false"}), small_dir), "codegen")
+@pytest.mark.parametrize(
+    ("operator", "table"),
+    [
+        (parse_records, "csv_lines"),
+        (check_lines, "csv_lines"),
+        (file_audit, "csv_lines"),
+        (clean_records, "raw_records"),
+        (clean_all_fields, "raw_records"),
+    ],
+)
+def test_the_generated_cleaning_code_is_small_enough_to_be_compiled(spark, small_dir, plan_of, operator, table):
+    planned_at_once = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    code = plan_of(operator(read_table(planned_at_once, small_dir, table)), "codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < HUGE_METHOD_BYTES
 
 
