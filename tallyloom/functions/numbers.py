@@ -5,14 +5,14 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyloom.functions.text import is_blank, matches_trimmed, strip
+from tallyloom.functions.text import is_blank, strip
 
 # Currency sign, thousands separator and quote: the characters that are ignored in a number.
 IGNORED_MARKS = ("$", ",", '"')
 
 # Spark's cast alone would accept '1.5d' or 'NaN', refuse '1_000', and throw on every bad value.
 _DIGITS = r"\d++(?:_\d++)*+"
-_NUMBER = rf"[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
+_NUMBER = rf"^[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?\z"
 
 # The form of nearly all numbers, which is recognised in less than half the time.
 _PLAIN_NUMBER = r"^-?\d+(?:\.\d+)?\z"
@@ -30,7 +30,7 @@ def read_number(bare: Column) -> Column:
     """The double in a result of ``without_marks``: 0 if it is blank, null if it is unreadable."""
     return (
         F.when(bare.rlike(_PLAIN_NUMBER), bare.cast("double"))
-        .when(matches_trimmed(bare, _NUMBER), F.replace(strip(bare), F.lit("_")).cast("double"))
+        .when(strip(bare).rlike(_NUMBER), F.replace(strip(bare), F.lit("_")).cast("double"))
         .when(is_blank(bare), 0.0)
     )
 

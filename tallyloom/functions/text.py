@@ -3,20 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The inside of a character class: tabs, line breaks, separators, no-break and other Unicode spaces.
-_WHITE_SPACE = r"\t-\r\x1c-\x20\x85\p{Z}"
+# Tabs, line breaks, separators, no-break and other Unicode spaces, of which U+3000 is the last.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def strip(text: Column) -> Column:
     """The text without outer white space."""
-    return F.regexp_extract(text, rf"(?s)^[{_WHITE_SPACE}]*+(.*[^{_WHITE_SPACE}])", 1)
-
-
-def matches_trimmed(text: Column, pattern: str) -> Column:
-    """Whether the whole text, apart from outer white space, matches the pattern."""
-    return text.rlike(rf"^[{_WHITE_SPACE}]*+(?:{pattern})[{_WHITE_SPACE}]*+\z")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def is_blank(text: Column) -> Column:
     """Whether the text is empty or only white space."""
-    return matches_trimmed(text, "")
+    return strip(text) == ""

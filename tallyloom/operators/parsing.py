@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.csv_fields import has_field_longer_than, split_fields, unquote
 from tallyloom.functions.rows import computed_once
-from tallyloom.functions.text import is_blank, matches_trimmed
+from tallyloom.functions.text import is_blank, strip
 from tallyloom.schemas import RECORD_FIELDS
 
 # What the first field of a header line says, in any case.
@@ -35,7 +35,7 @@ def record_field(name: str) -> Column:
 @cache
 def _fields_and_reason(text: str) -> tuple[Column, Column]:
     line, row_id = F.col(text), F.col("row_id")
-    is_label_or_blank = matches_trimmed(row_id, f"(?i:{'|'.join(HEADER_LABELS)})?")
+    is_label_or_blank = strip(row_id).rlike(rf"^(?i:{'|'.join(HEADER_LABELS)})?\z")
     reason = (
         F.when(line.isNull(), "missing")
         .when((F.size("fields") == 1) & is_blank(line), "blank")

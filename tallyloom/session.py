@@ -18,6 +18,8 @@ def session_builder(app_name: str = "tallyloom") -> SparkSession.Builder:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Streams and file loads run in copies of the session, which should share its generated code.
         .config("spark.sql.artifact.isolation.enabled", "false")
+        # One micro-batch or model fit can generate more classes than the 100 that Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.ui.enabled", "false")
     )
 
