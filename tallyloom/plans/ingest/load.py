@@ -12,9 +12,10 @@ from tallyloom.operators.cleaning import accepted, check_lines, clean_lines
 from tallyloom.operators.large_groups import lookup
 from tallyloom.schemas import DATE_FIELDS, SALES_COLUMNS
 from tallyloom.sources.csv_files import read_body_lines, read_numbered_lines
-from tallyloom.sources.scratch import ScratchFolder, materialize
+from tallyloom.sources.folders import Folder
+from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import spread_for_parsing, store
-from tallyloom.sources.warehouse import Warehouse
+from tallyloom.sources.warehouse import Warehouse, WrittenRows
 
 logger = logging.getLogger(__name__)
 
@@ -38,26 +39,30 @@ def load_csv(
     return tables.table(table).read()
 
 
-def _without_readable_text(checked: DataFrame) -> DataFrame:
-    """The typed columns of checked lines, and of their text only what the log of issues needs."""
+def _write_by_outcome(checked: DataFrame, folder: Folder) -> DataFrame:
+    """Write the checked lines, the loaded apart from the dropped, with only the text that their log needs.
+
+    Rebalancing gives full-sized files however small the uploads are.
+    """
     unread_dates = (F.when(F.isnull(name), F.col(f"{name}_text")).alias(f"{name}_text") for name in DATE_FIELDS)
-    rejected_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
-    return checked.select(*SALES_COLUMNS, "file_name", "reason", rejected_text, *unread_dates)
+    dropped_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    loaded = F.isnull("reason").alias("loaded")
+    narrow = checked.select(*SALES_COLUMNS, "file_name", "reason", dropped_text, *unread_dates, loaded)
+    folder.write_parquet(narrow.hint("rebalance").write.partitionBy("loaded"))
+    return folder.spark.read.schema(narrow.schema).parquet(folder.path)
 
 
 def load_lines(body_lines: DataFrame, warehouse: Warehouse, table: str, batch: str, replace: bool = False) -> None:
-    """Parse the lines once, then write their issues and, last, their sales rows as one batch each.
-
-    Both come from a narrow staging table, which is rebalanced so that small uploads give no small files.
-    """
+    """Parse and write the lines once, then publish their issues and, last, their sales as one batch each."""
     sales, issues = warehouse.table(table), warehouse.table(f"{table}_issues")
     if sales.has_batch(batch):
         return
-    with ScratchFolder(warehouse.spark) as staging:
-        checked = staging.hold(_without_readable_text(check_lines(body_lines)).hint("rebalance"))
+    with sales.draft() as draft:
+        checked = _write_by_outcome(check_lines(body_lines), draft / "lines")
         issues.append(load_issues(checked).hint("rebalance"), batch)
-        write = sales.replace if replace else sales.append
-        write(accepted(checked), batch)
+        rows, files = accepted(checked), draft / "lines" / "loaded=true"
+        publish = sales.replace if replace else sales.append
+        publish(WrittenRows(files, rows.dtypes) if files.exists() else rows, batch)
 
     counts = issues.read_batch(batch).selectExpr("count_if(dropped)", "count_if(NOT dropped)").first()
     if any(counts):

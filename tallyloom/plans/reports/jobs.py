@@ -1,13 +1,14 @@
 """Jobs that report on the sales table (``sales_data``) and the order system's extract (``order_lines``)."""
 
 from datetime import date
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.measures import HIGH_VALUE_THRESHOLD
 from tallyloom.operators import dashboard, demand, monitoring, profitability, reports
 from tallyloom.sources.tables import read_table, store
-from tallyloom.sources.warehouse import Warehouse
+from tallyloom.sources.warehouse import Table, Warehouse
 
 
 def monthly_sales(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -41,10 +42,13 @@ def sales_forecast_data(spark: SparkSession, data_dir: str, warehouse: str | Non
     return store(series, warehouse, "sales_forecast_data").orderBy("month")
 
 
+def _partition_sales(data_dir: str, table: Table) -> Table:
+    return table.replace(read_table(table.spark, data_dir, "sales_data"), partition_by=["order_date"])
+
+
 def sales_data_partitioned(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild a copy of the sales table that is partitioned by order date."""
-    table = Warehouse(spark, warehouse).table("sales_data_partitioned")
-    return table.replace(read_table(spark, data_dir, "sales_data"), partition_by=["order_date"]).read()
+    return _partition_sales(data_dir, Warehouse(spark, warehouse).table("sales_data_partitioned")).read()
 
 
 def date_range_daily_kpis(
@@ -55,10 +59,11 @@ def date_range_daily_kpis(
     last_day: date = date(2024, 12, 31),
 ) -> DataFrame:
     """Give the cards for each day of a range from the partitioned table, which is built if it is missing."""
-    tables = Warehouse(spark, warehouse)
-    table = tables.table("sales_data_partitioned")
-    sales = table.read() if table.exists() else sales_data_partitioned(spark, data_dir, tables.root)
-    return dashboard.daily_kpis(sales, first_day, last_day)
+    table = Warehouse(spark, warehouse).table("sales_data_partitioned")
+    if not table.exists():
+        _partition_sales(data_dir, table)
+    nearby = table.read_partitions(f"{commonprefix([first_day.isoformat(), last_day.isoformat()])}*")
+    return dashboard.daily_kpis(nearby, first_day, last_day)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,9 +91,9 @@ class TemporaryFolder(Folder):
 
     def __exit__(self, *failure: object) -> None:
         self._files.delete(self._location, True)
-        self._files.cancelDeleteOnExit(self._location)
 
-    def create_until_exit(self) -> None:
-        """Create the folder, and have it removed at the latest when the application ends."""
+    def until_exit(self) -> Self:
+        """Instead of a ``with`` block: create the folder, and have it removed when the application ends."""
         self._files.mkdirs(self._location)
         self._files.deleteOnExit(self._location)
+        return self

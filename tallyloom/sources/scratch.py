@@ -4,7 +4,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,23 +23,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class ScratchFolder(TemporaryFolder):
-    """A new, empty shared folder that lasts until its ``with`` block or else the application ends."""
-
-    def __init__(self, spark: SparkSession):
-        super().__init__(Folder(spark, checkpoint_root(spark)), "tallyloom-")
-        self.create_until_exit()
-
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Write the rows into the folder, and return them as the folder's own session reads them."""
-        table = self / uuid4().hex
-        table.write_parquet(rows.write)
-        return self.spark.read.schema(rows.schema).parquet(table.path)
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new, empty shared folder that lasts until the application ends."""
+    return TemporaryFolder(Folder(spark, checkpoint_root(spark)), "tallyloom-").until_exit()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table and return that table, which cuts the lineage safely."""
-    return ScratchFolder(rows.sparkSession).hold(rows)
+    table = scratch_folder(rows.sparkSession) / "rows"
+    table.write_parquet(rows.write)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
 def stored_bytes(table: DataFrame) -> int:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.session import LISTING_TASKS, setting
 from tallyloom.sources.folders import Folder, TemporaryFolder
-from tallyloom.sources.scratch import ScratchFolder
+from tallyloom.sources.scratch import scratch_folder
 
 # A table with a key is compacted when it has this many batches, so that reading it stays cheap.
 MAX_KEYED_BATCHES = 32
@@ -48,7 +48,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root or ScratchFolder(spark).path)
+        self.root = str(root or scratch_folder(spark).path)
 
     def table(self, name: str) -> Table:
         return Table(self, name)
@@ -83,10 +83,14 @@ class Versions:
             raise FileNotFoundError(f"nothing is stored at {self.folder.path}")
         return self._version(number)
 
+    def draft(self) -> TemporaryFolder:
+        """A hidden folder from which a rename can publish files. Whatever is left in it is removed."""
+        return TemporaryFolder(self.folder, _UNPUBLISHED)
+
     def publish(self, write: Callable[[Folder], None]) -> None:
         """Let ``write`` fill a hidden folder, then make that folder the current version."""
         following = self._version(self._number() + 1)
-        with self._draft() as draft:
+        with self.draft() as draft:
             write(draft)
             draft.publish_as(following)
 
@@ -101,8 +105,16 @@ class Versions:
     def _version(self, number: int) -> Folder:
         return self.folder / f"{_VERSION}{number:08d}"
 
-    def _draft(self) -> TemporaryFolder:
-        return TemporaryFolder(self.folder, _UNPUBLISHED)
+
+@dataclass(frozen=True)
+class WrittenRows:
+    """Unpartitioned Parquet files in a table's ``draft``, which a write moves instead of copying.
+
+    They may have further columns, but the table shows only those in ``dtypes``.
+    """
+
+    files: Folder
+    dtypes: list[tuple[str, str]]
 
 
 @dataclass(frozen=True)
@@ -135,7 +147,7 @@ class Table(Versions):
         """Whether a write under this name was published, even if a rewrite has absorbed it since."""
         return self.folder.last_name(f"{_VERSION}*/{_BATCH}{checked_name(batch)}") is not None
 
-    def replace(self, rows: DataFrame, batch: str | None = None, **layout: Sequence[str]) -> Table:
+    def replace(self, rows: DataFrame | WrittenRows, batch: str | None = None, **layout: Sequence[str]) -> Table:
         """Create or replace the table. The rows may be derived from its present contents.
 
         ``partition_by`` names partition columns. ``notes`` names columns that describe this rewrite
@@ -144,14 +156,14 @@ class Table(Versions):
         declaration = _Declaration(dict(rows.dtypes), **layout)
 
         def write(draft: Folder) -> None:
-            _write(rows, draft / f"{_BATCH}{batch or uuid4().hex}", declaration.partition_by)
             draft.write_text(_DECLARATION, json.dumps(asdict(declaration)))
+            _write(rows, draft / f"{_BATCH}{batch or uuid4().hex}", declaration.partition_by)
 
         if not (batch and self.has_batch(batch)):
             self.publish(write)
         return self
 
-    def append(self, rows: DataFrame, batch: str | None = None, **layout: Sequence[str]) -> Table:
+    def append(self, rows: DataFrame | WrittenRows, batch: str | None = None, **layout: Sequence[str]) -> Table:
         """Add the rows without touching a stored file. A missing table is created as by ``replace``."""
         if not self.exists():
             return self.replace(rows, batch, **layout)
@@ -160,7 +172,7 @@ class Table(Versions):
         if rows.dtypes != declaration.dtypes:
             raise ValueError(f"{self.folder.path} is declared as {declaration.dtypes}, not {rows.dtypes}")
         if not (batch and self.has_batch(batch)):
-            with self._draft() as draft:
+            with self.draft() as draft:
                 _write(rows, draft, declaration.partition_by)
                 draft.publish_as(version / f"{_BATCH}{batch or uuid4().hex}")
         return self
@@ -202,7 +214,12 @@ class Table(Versions):
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one write put into the current version."""
-        return self._scan()[1].where(F.col("batch") == batch).drop("batch")
+        return self._scan(f"{_BATCH}{batch}")[1].drop("batch")
+
+    def read_partitions(self, pattern: str) -> DataFrame:
+        """The rows of the partitions whose value matches a glob pattern. No other file is even listed."""
+        declaration, rows = self._scan(f"{_BATCH}*/*={pattern}")
+        return rows.select(*(name for name, _ in declaration.dtypes))
 
     def select_statement(self) -> str:
         """Spark SQL that reads the current version, later appends included, without this library."""
@@ -215,23 +232,27 @@ class Table(Versions):
         latest = f"SELECT max_by(struct({_quoted(names)}), batch) AS latest FROM {rows} GROUP BY {key}"
         return f"SELECT * EXCEPT (removed) FROM (SELECT latest.* FROM ({latest})) WHERE NOT removed"
 
-    def _scan(self) -> tuple[_Declaration, DataFrame]:
+    def _scan(self, folders: str = f"{_BATCH}*") -> tuple[_Declaration, DataFrame]:
         version = self.current()
         declaration = _Declaration.of(version)
         schema = ", ".join(f"{_quoted([name])} {sql_type}" for name, sql_type in declaration.columns.items())
+        reader = self.spark.read.schema(f"{schema}, batch string").option("basePath", version.path)
+        paths = [f"{version.path}/{folders}"] if version.last_name(folders) else []
         with setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return declaration, self.spark.read.schema(f"{schema}, batch string").parquet(version.path)
+            return declaration, reader.parquet(*paths)
 
 
 def _quoted(names: Sequence[str]) -> str:
     return ", ".join(f"`{name.replace('`', '``')}`" for name in names)
 
 
-def _write(rows: DataFrame, folder: Folder, partition_by: Sequence[str]) -> None:
-    if not partition_by:
+def _write(rows: DataFrame | WrittenRows, folder: Folder, partition_by: Sequence[str]) -> None:
+    if isinstance(rows, WrittenRows):
+        rows.files.publish_as(folder)
+    elif not partition_by:
         folder.write_parquet(rows.write)
-        return
-    # Rebalancing gives a small partition one file and splits a large one over many tasks. Opening
-    # files costs more than their bytes suggest, so small tasks are not merged below the core count.
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1):
-        folder.write_parquet(rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by))
+    else:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks. Opening
+        # files costs more than their bytes suggest, so small tasks are not merged below the core count.
+        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1):
+            folder.write_parquet(rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by))

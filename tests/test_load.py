@@ -2,7 +2,6 @@
 
 import gzip
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
@@ -10,7 +9,6 @@ from tallyloom.plans.ingest.load import land_csv, load_csv, load_new_files
 from tallyloom.plans.statements import statement
 from tallyloom.schemas import SALES_DATA
 from tallyloom.sources.csv_files import read_body_lines, read_numbered_lines
-from tallyloom.sources.scratch import checkpoint_root
 from tallyloom.sources.warehouse import Table
 from tests.building import HEADER, NOON, csv_line, frame, upload, write_csv
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
@@ -62,15 +60,19 @@ def test_loads_append_unless_they_repeat_a_batch_or_replace(spark, tmp_path, war
     assert row_ids(load_csv(spark, folder, warehouse.root, replace=True)) == ["1", "2"]
 
 
-def test_a_load_logs_its_issues_and_leaves_no_scratch_behind(spark, tmp_path, warehouse, caplog):
+def test_a_load_logs_its_issues_and_leaves_no_draft_behind(spark, tmp_path, warehouse, caplog):
     bad = csv_line(row_id=2, sales="n/a")
     folder = write_csv(tmp_path / "in" / "a.csv", HEADER, csv_line(order_date="soon", ship_date=""), bad)
-    scratch_before = set(Path(checkpoint_root(spark)).iterdir())
     assert row_ids(load_csv(spark, folder, warehouse.root)) == ["1"]
     issues = warehouse.table("sales_data_issues").read().drop("file_name")
     assert_same_rows(issues, [("1", False, "unreadable_order_date", "soon"), ("2", True, "bad_sales", bad)])
     assert "1 lines dropped and 1 dates unreadable" in caplog.text
-    assert set(Path(checkpoint_root(spark)).iterdir()) == scratch_before
+    assert not warehouse.table("sales_data").superseded()
+
+
+def test_a_load_without_a_good_line_still_creates_the_table(spark, tmp_path):
+    sales = load_csv(spark, write_csv(tmp_path / "a.csv", HEADER, "short"))
+    assert sales.schema == SALES_DATA and sales.isEmpty()
 
 
 def test_new_files_load_once_even_if_a_run_stops_before_recording_them(spark, warehouse, monkeypatch):

@@ -60,5 +60,6 @@ def test_top_lines_are_filtered_in_the_scan_and_cut_before_the_shuffle(spark, sm
 
 
 def test_a_date_range_prunes_the_partitioned_table(spark, awkward_dir, plan_of):
-    plan = plan_of(reports.date_range_daily_kpis(spark, awkward_dir))
-    assert re.search(r"PartitionFilters: .*>= 2024-10-01.*<= 2024-12-31", plan)
+    cards = reports.date_range_daily_kpis(spark, awkward_dir)
+    assert re.search(r"PartitionFilters: .*>= 2024-10-01.*<= 2024-12-31", plan_of(cards))
+    assert cards.inputFiles() and all("/order_date=2024-1" in file for file in cards.inputFiles())

@@ -45,5 +45,15 @@ def test_breaking_even_is_a_loss_and_an_order_can_be_on_both_sides(spark, data_d
     assert_same_rows(counts, [("Profitable", 0.5, 2), ("Loss", 0.5, 2)])
 
 
+def test_a_date_range_may_span_years_or_hold_no_sales(spark, data_dir, warehouse):
+    def days(first_day: date, last_day: date) -> list[date]:
+        cards = jobs.date_range_daily_kpis(spark, data_dir, warehouse.root, first_day, last_day)
+        return sorted(row.order_date for row in cards.collect())
+
+    assert days(date(2023, 12, 31), date(2024, 2, 1)) == [date(2023, 12, 31), date(2024, 2, 1)]
+    assert days(date(1999, 1, 1), date(2023, 12, 31)) == [date(2023, 12, 31)]
+    assert days(date(2030, 1, 1), date(2030, 1, 2)) == []
+
+
 def test_orders_are_told_apart_by_their_exact_id(spark, data_dir):
     assert jobs.kpi_summary(spark, data_dir).select("total_orders", "total_lines").first() == (3, 4)
