@@ -29,6 +29,15 @@ def line_block() -> Column:
     return F.expr(f"line_no DIV {LINES_PER_BLOCK} AS block")
 
 
+def in_heats(rows: DataFrame) -> DataFrame:
+    """Add ``heat``, which deals the tasks out to ``PIECES`` groups.
+
+    With hundreds of thousands of tasks, even one summary from each is too much for a single reducer.
+    Grouping by heat first leaves it one summary per heat.
+    """
+    return rows.withColumn("heat", F.spark_partition_id() % PIECES)
+
+
 def _is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Whether a key may hold ``CROWDED_SHARE`` of the rows, by a sketch of 500 counters per task."""
     key = F.xxhash64(*keys)
@@ -76,10 +85,9 @@ def with_running_sums(lines: DataFrame, **amounts: Column) -> DataFrame:
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark already keeps only each task's first rows before it shuffles. With hundreds of thousands
-    of tasks even those are too many for one reducer, so they go through heats before the final.
+    Spark keeps only each task's first rows before it shuffles, and those go through heats before the final.
     """
-    rows = rows.withColumn("heat", F.spark_partition_id() % PIECES)
+    rows = in_heats(rows)
     for group in ([*keys, "heat"], keys):
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         rows = rows.withColumn(rank, place).where(F.col(rank) <= count)

@@ -6,14 +6,16 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.measures import sums
 from tallyloom.functions.periods import order_month_start, order_year, period_start
 from tallyloom.functions.rows import one_row_each
+from tallyloom.operators.large_groups import in_heats
 
-# 2^14 registers give a standard error of about 0.8% in at most 16 kB.
-_HLL_PRECISION = 14
+# 2^12 registers give a standard error of about 1.6% in at most 4 kB.
+_HLL_PRECISION = 12
 
-# Quantiles are off by at most 1/4000 of the rows in rank.
-_QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size takes about 200 kB, and 99 of 100 ranks are off by under 0.04% of the rows.
+_KLL_SIZE = 8192
 
 QUANTILE_MEASURES = ("sales", "profit", "profit_margin")
 PERCENT_POINTS = (1, 10, 50, 80, 90, 99)
@@ -50,13 +52,17 @@ def order_count_estimates(sketches: DataFrame) -> DataFrame:
 
 def yearly_quantiles(sales: DataFrame, percent_points: Sequence[int] = PERCENT_POINTS) -> DataFrame:
     """Approximate quantiles of each of ``QUANTILE_MEASURES`` per year. Each is a value that occurs."""
-    fractions = [point / 100 for point in percent_points]
-    quantiles = (F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias(name) for name in QUANTILE_MEASURES)
-    by_point = F.map_from_arrays(F.lit(list(percent_points)), "quantiles")
+    sketches = (F.kll_sketch_agg_double(name, _KLL_SIZE).alias(name) for name in QUANTILE_MEASURES)
+    merged = (F.kll_merge_agg_double(name, _KLL_SIZE).alias(name) for name in QUANTILE_MEASURES)
+    quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([point / 100 for point in percent_points]))
+    by_point = F.map_from_arrays(F.lit(list(percent_points)), quantiles)
     return (
-        sales.groupBy(order_year())
-        .agg(F.count("*").alias("line_count"), *quantiles)
-        .unpivot(["year", "line_count"], list(QUANTILE_MEASURES), "measure_name", "quantiles")
+        in_heats(sales.select(order_year(), *QUANTILE_MEASURES))
+        .groupBy("year", "heat")
+        .agg(F.count("*").alias("line_count"), *sketches)
+        .groupBy("year")
+        .agg(*sums("line_count"), *merged)
+        .unpivot(["year", "line_count"], list(QUANTILE_MEASURES), "measure_name", "sketch")
         .select("*", F.explode(by_point).alias("percent_point", "quantile_value"))
         .select("year", "measure_name", "percent_point", "line_count", "quantile_value")
     )
@@ -71,12 +77,14 @@ def frequent_products(order_lines: DataFrame, min_share: float = 0.01) -> DataFr
     error = min_share / 20
     cut = min_share - error
     most_above_cut, counters = ceil(1 / (cut - error)), ceil(3.5 / error)
-    frequent = F.call_function("approx_top_k", F.col("product_id"), F.lit(most_above_cut), F.lit(counters))
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {most_above_cut})")
     return (
-        order_lines.where("order_date IS NOT NULL AND product_id IS NOT NULL")
-        .groupBy(order_year())
-        .agg(F.count("*").alias("year_lines"), frequent.alias("frequent"))
-        .select("*", F.inline("frequent").alias("product_id", "approx_lines"))
+        in_heats(order_lines.where("order_date IS NOT NULL AND product_id IS NOT NULL"))
+        .groupBy(order_year(), "heat")
+        .agg(F.count("*").alias("year_lines"), F.expr(f"approx_top_k_accumulate(product_id, {counters}) AS sketch"))
+        .groupBy("year")
+        .agg(*sums("year_lines"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .select("year", "year_lines", F.inline(frequent).alias("product_id", "approx_lines"))
         .where(F.col("approx_lines") >= cut * F.col("year_lines"))
         .select("year", "product_id", "year_lines", "approx_lines")
     )

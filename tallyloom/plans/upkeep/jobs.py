@@ -1,7 +1,8 @@
 """Jobs that change or check the stored sales.
 
 They never write to ``data_dir``'s own tables unless it is also the warehouse: a warehouse without
-a sales table first gets a copy of the input's.
+a sales table first gets a copy of the input's. A batch of uploads is known by its ``since``: the
+same moment again adds nothing, and a new one must lie after all uploads that were added before.
 """
 
 from datetime import UTC, datetime

@@ -16,36 +16,35 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
-DATE_FIELDS = ("order_date", "ship_date")
-
-LABEL_FIELDS = (
-    "ship_mode",
-    "customer_id",
-    "customer_name",
-    "segment",
-    "country",
-    "city",
-    "state",
-    "postal_code",
-    "region",
-    "product_id",
-    "category",
-    "sub_category",
-    "product_name",
-)
-
 # The 21 fields of an order line, in the order in which an export writes them.
 ORDER_LINES = _schema(
     row_id=StringType(),
     order_id=StringType(),
-    **dict.fromkeys(DATE_FIELDS, DateType()),
-    **dict.fromkeys(LABEL_FIELDS, StringType()),
+    order_date=DateType(),
+    ship_date=DateType(),
+    ship_mode=StringType(),
+    customer_id=StringType(),
+    customer_name=StringType(),
+    segment=StringType(),
+    country=StringType(),
+    city=StringType(),
+    state=StringType(),
+    postal_code=StringType(),
+    region=StringType(),
+    product_id=StringType(),
+    category=StringType(),
+    sub_category=StringType(),
+    product_name=StringType(),
     sales=DoubleType(),
     quantity=LongType(),
     discount=DoubleType(),
     profit=DoubleType(),
 )
 RECORD_FIELDS = tuple(ORDER_LINES.names)
+DATE_FIELDS = ("order_date", "ship_date")
+
+# The fields that describe shipment, customer, place and product.
+LABEL_FIELDS = RECORD_FIELDS[RECORD_FIELDS.index("ship_mode") : RECORD_FIELDS.index("sales")]
 
 RAW_RECORDS = _schema(**dict.fromkeys(RECORD_FIELDS, StringType()))
 

@@ -3,8 +3,11 @@
 None uses a watermark: a watermark drops late rows, and then results would depend on delivery order.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +31,20 @@ ALERT_ONE_IN = 5
 _ENVELOPE = ("message_id", "published_at", "store_id")
 
 
+def _thinned(messages: DataFrame) -> DataFrame:
+    """The deliveries with at most one copy of a message per Arrow batch.
+
+    A stream's ``dropDuplicates`` does nothing before its shuffle, so a message that the queue
+    redelivers without end would flood one task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
+
+    return messages.mapInArrow(first_copies, messages.schema)
+
+
 def _each_once(checked: DataFrame, *columns: Column | str) -> DataFrame:
     """The columns of each message's first delivery. Payloads are parsed before this, so they are not shuffled."""
     return checked.select(*_ENVELOPE, *columns).dropDuplicates(["message_id"])
@@ -40,13 +57,14 @@ def _keep(changes: DataFrame, table: Table, key: list[str], interval: str | None
 def ingest_messages(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each message once, to ``message_sales`` or, with its reason, to ``rejected_messages``."""
     sales, quarantine = warehouse.table("message_sales"), warehouse.table("rejected_messages")
+    checked = check_lines(_thinned(messages), "payload")
     rejected_payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
-    first_deliveries = _each_once(check_lines(messages, "payload"), *SALES_COLUMNS, "reason", rejected_payload)
+    first_deliveries = _each_once(checked, *SALES_COLUMNS, "reason", rejected_payload)
 
     def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows) as checked:
-            quarantine.append(rejected_lines(checked, *_ENVELOPE, text="payload"), batch)
-            sales.append(accepted(checked, *_ENVELOPE), batch)
+        with cached(rows) as new_messages:
+            quarantine.append(rejected_lines(new_messages, *_ENVELOPE, text="payload"), batch)
+            sales.append(accepted(new_messages, *_ENVELOPE), batch)
 
     return start(first_deliveries, "append", sales, write, interval)
 
@@ -55,7 +73,7 @@ def alert_high_value(
     messages: DataFrame, warehouse: Warehouse, interval: str | None = None, threshold: float = HIGH_VALUE_THRESHOLD
 ) -> StreamingQuery:
     """Append an alert to ``high_value_alerts`` for each high-value message, saying whether it makes a loss."""
-    high_value = clean_payloads(messages, *_ENVELOPE).where(F.col("sales") > threshold)
+    high_value = clean_payloads(_thinned(messages), *_ENVELOPE).where(F.col("sales") > threshold)
     alerts = _each_once(high_value, "order_id", "order_date", "sales", "profit", "quantity", profit_status("profit"))
     table = warehouse.table("high_value_alerts")
     return start(alerts, "append", table, table.append, interval)
@@ -65,7 +83,7 @@ def keep_hourly_sales(messages: DataFrame, warehouse: Warehouse, interval: str |
     """Keep ``hourly_sales`` per store and UTC hour of sale, counting messages published a day late apart."""
     sold_at, late = F.coalesce("sold_at", "published_at"), F.col("late")
     is_late = F.unix_micros("published_at") - F.unix_micros(sold_at) > LATE_AFTER_HOURS * MICROS_PER_HOUR
-    sales = clean_payloads(messages, *_ENVELOPE, "sold_at")
+    sales = clean_payloads(_thinned(messages), *_ENVELOPE, "sold_at")
     key = ["store_id", "hour_start"]
     hourly = (
         _each_once(sales, "sales", "profit", utc_hour(sold_at).alias("hour_start"), is_late.alias("late"))
@@ -84,7 +102,7 @@ def keep_reject_rates(messages: DataFrame, warehouse: Warehouse, interval: str |
     """Keep ``reject_rates`` per store and UTC day, with an ``alert`` where many messages are rejected."""
     rejected, total = F.col("rejected_count"), F.col("message_count")
     rates = (
-        _each_once(check_lines(messages, "payload"), "reason", "order_date")
+        _each_once(check_lines(_thinned(messages), "payload"), "reason", "order_date")
         .groupBy("store_id", utc_date(F.col("published_at")).alias("publish_date"))
         .agg(
             F.count("*").alias("message_count"),

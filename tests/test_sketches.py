@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from tallyloom.operators.sketches import PERCENT_POINTS, QUANTILE_MEASURES, frequent_products
+from tallyloom.operators.sketches import PERCENT_POINTS, QUANTILE_MEASURES, frequent_products, yearly_quantiles
 from tallyloom.plans.sketches import jobs
 from tests.building import frame_of, month
 from tests.comparing import run_sql
@@ -45,6 +45,13 @@ def test_quantiles_are_values_within_a_thousandth_of_their_rank(spark, data_dir)
         assert below <= (point / 100 + 0.001) * lines + 1 and up_to >= (point / 100 - 0.001) * lines - 1
 
 
+def test_quantiles_stay_that_close_when_many_full_sketches_are_merged(spark):
+    places = spark.range(2_000_000, numPartitions=20).selectExpr("double(id * 7919 % 2000000) AS place")
+    sales = places.selectExpr("date '2024-01-01' AS order_date", *(f"place AS {name}" for name in QUANTILE_MEASURES))
+    for row in yearly_quantiles(sales).collect():
+        assert row.quantile_value / 2_000_000 == pytest.approx(row.percent_point / 100, abs=0.001)
+
+
 def test_all_best_sellers_are_found_and_no_rare_product(spark, data_dir):
     sql = """
         SELECT year(order_date) AS year, product_id, count(*), sum(count(*)) OVER (PARTITION BY year)
@@ -62,5 +69,6 @@ def test_a_product_on_the_limit_is_found_among_far_more_products_than_counters(s
     rare = [str(no) for no in Random(1).choices(range(60_000), k=98_101)]
     products = 1000 * ["on the limit"] + rare + 899 * ["too rare"]
     lines = frame_of(spark, [{"product_id": product_id, "order_date": month(0)} for product_id in products])
-    (found,) = frequent_products(lines.coalesce(1)).collect()
-    assert found.product_id == "on the limit" and abs(found.approx_lines - 1000) <= 100
+    for tasks in (1, 3):
+        (found,) = frequent_products(lines.coalesce(tasks)).collect()
+        assert found.product_id == "on the limit" and abs(found.approx_lines - 1000) <= 100
