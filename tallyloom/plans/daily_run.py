@@ -21,7 +21,9 @@ from tallyloom.forecasting.total_sales import fit_sales_model
 from tallyloom.functions.measures import money_sum
 from tallyloom.operators import reports
 from tallyloom.plans.ingest.load import load_csv
-from tallyloom.sources.warehouse import Table, Warehouse, checked_name
+from tallyloom.sources.folders import checked_name
+from tallyloom.sources.tables import Table
+from tallyloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 

@@ -19,9 +19,9 @@ from tallyloom.forecasting import (
 from tallyloom.forecasting.intervals import CONFIDENCE_LEVEL, HORIZON_MONTHS
 from tallyloom.operators import reports
 from tallyloom.operators.series import PRODUCT, REGION_CATEGORY, product_series, region_category_series
+from tallyloom.sources.inputs import read_table
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.tables import read_table, store
-from tallyloom.sources.warehouse import Warehouse
+from tallyloom.sources.warehouse import Warehouse, store
 
 
 def _regional_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,5 +158,6 @@ def loss_line_classifier(
     """Train and store a model of which lines make a loss, and score the lines it did not learn from."""
     known, open_lines = loss_lines.split_at(read_table(spark, data_dir, "order_lines"), first_scored_day)
     stored = Warehouse(spark, warehouse).model("loss_line_classifier")
-    stored.publish(lambda draft: loss_lines.train(known).save(draft.path))
+    with stored.new_version() as draft:
+        loss_lines.train(known).save(draft.path)
     return loss_lines.score(LogisticRegressionModel.load(stored.current().path), open_lines)

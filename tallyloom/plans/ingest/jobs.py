@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import audit, cleaning, parsing, repair
 from tallyloom.plans.ingest.load import load_new_files
-from tallyloom.sources.tables import read_lines, read_table, spread_for_parsing, store
-from tallyloom.sources.warehouse import Warehouse
+from tallyloom.sources.inputs import read_lines, read_table, spread_for_parsing
+from tallyloom.sources.warehouse import Warehouse, store
 
 
 def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:

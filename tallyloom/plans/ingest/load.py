@@ -13,9 +13,10 @@ from tallyloom.operators.large_groups import lookup
 from tallyloom.schemas import DATE_FIELDS, SALES_COLUMNS
 from tallyloom.sources.csv_files import read_body_lines, read_numbered_lines
 from tallyloom.sources.folders import Folder
+from tallyloom.sources.inputs import spread_for_parsing
 from tallyloom.sources.scratch import materialize
-from tallyloom.sources.tables import spread_for_parsing, store
-from tallyloom.sources.warehouse import Warehouse, WrittenRows
+from tallyloom.sources.tables import WrittenRows
+from tallyloom.sources.warehouse import Warehouse, store
 
 logger = logging.getLogger(__name__)
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.functions.measures import HIGH_VALUE_THRESHOLD
 from tallyloom.operators import dashboard, demand, monitoring, profitability, reports
-from tallyloom.sources.tables import read_table, store
-from tallyloom.sources.warehouse import Table, Warehouse
+from tallyloom.sources.inputs import read_table
+from tallyloom.sources.tables import Table
+from tallyloom.sources.warehouse import Warehouse, store
 
 
 def monthly_sales(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

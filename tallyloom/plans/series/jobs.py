@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import series
-from tallyloom.sources.tables import read_table, store
+from tallyloom.sources.inputs import read_table
+from tallyloom.sources.warehouse import store
 
 
 def region_category_series(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

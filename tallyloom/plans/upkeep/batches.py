@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.measures import money_sum
 from tallyloom.operators.cleaning import clean_lines
 from tallyloom.operators.reports import monthly_state
-from tallyloom.sources.warehouse import Table
+from tallyloom.sources.tables import Table
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.operators import merging, quality, reports
 from tallyloom.operators.cleaning import clean_lines, clean_payloads, conform_order_lines
 from tallyloom.plans.upkeep.batches import Batch, add_to_monthly_state, add_to_partitions, uploads_around
-from tallyloom.sources.tables import read_lines, read_table, sales_table, store
-from tallyloom.sources.warehouse import Warehouse
+from tallyloom.sources.inputs import read_lines, read_table, sales_table
+from tallyloom.sources.warehouse import Warehouse, store
 
 
 def dedupe_sales_data(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -8,10 +8,19 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+VALID_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.+-]*")
+
 # Parquet pages carry their own checksums, so Hadoop need not put a .crc file beside each local file.
 _WITHOUT_CRC_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
+def checked_name(name: str) -> str:
+    """The name of a table, model or batch, if it is safe as part of a path."""
+    if not VALID_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is not a valid name: use letters, digits and _ . + -")
+    return name
+
+
 class Folder:
     """A path in shared storage, with the few Hadoop file operations that the warehouse needs."""
 
@@ -36,6 +45,10 @@ class Folder:
         """The bytes of all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def glob(self, pattern: str) -> str:
+        """A glob pattern below the folder, in which the folder's own path is taken literally."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path) + f"/{pattern}"
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder is missing."""
         entries = self._matches(pattern)
@@ -73,8 +86,7 @@ class Folder:
             stream.close()
 
     def _matches(self, pattern: str):
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        return self._files.globStatus(self._hadoop_path(f"{literal_path}/{pattern}")) or ()
+        return self._files.globStatus(self._hadoop_path(self.glob(pattern))) or ()
 
 
 class TemporaryFolder(Folder):

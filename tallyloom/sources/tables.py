@@ -1,39 +1,199 @@
-"""Reading a job's input tables and storing its result."""
+"""Parquet tables that change all at once or not at all, and whose writes can be repeated safely.
 
-from pyspark.sql import DataFrame, SparkSession
+Spark's own overwrite deletes a table before it writes the new rows, and its append doubles them
+when it is retried. Here Spark writes to a draft, which one rename then publishes::
 
-from tallyloom.schemas import INPUT_TABLES
-from tallyloom.sources.warehouse import Table, Warehouse
+    <warehouse>/<table>/version-00000002/batch=<name>/[order_date=.../]part-*.parquet
 
+A replacement adds a version, and an append adds a batch to the current version. A write under a
+batch name that the table already holds does nothing.
+"""
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table from a folder that is either a warehouse or holds ``<name>.parquet``."""
-    table = Warehouse(spark, data_dir).table(name)
-    if table.exists():
-        return table.read()
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from typing import Self
+from uuid import uuid4
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-def spread_for_parsing(scan: DataFrame) -> DataFrame:
-    """A table's rows, spread over the cores if their scan would leave most of them idle.
+from tallyloom.session import LISTING_TASKS, setting
+from tallyloom.sources.folders import Folder, checked_name
+from tallyloom.sources.versions import VERSION, Versions
 
-    Spark sizes a scan by compressed bytes, which says little about the work of parsing text.
+# A table with a key is compacted when it has this many batches, so that reading it stays cheap.
+MAX_KEYED_BATCHES = 32
+
+DECLARATION_FILE = "_table.json"
+_BATCH = "batch="
+
+
+@dataclass(frozen=True)
+class WrittenRows:
+    """Unpartitioned Parquet files in a table's ``draft``, which a write moves instead of copying.
+
+    They may have further columns, but the table shows only those in ``dtypes``.
+    """
+
+    files: Folder
+    dtypes: list[tuple[str, str]]
+
+
+Rows = DataFrame | WrittenRows
+
+
+@dataclass(frozen=True)
+class Declaration:
+    """What a table's version records about itself. ``columns`` maps names to SQL types."""
+
+    columns: dict[str, str]
+    partition_by: Sequence[str]
+    notes: Sequence[str]
+    key: Sequence[str]
+
+    @classmethod
+    def of(cls, version: Folder) -> Self:
+        return cls(**json.loads(version.read_text(DECLARATION_FILE)))
+
+    @property
+    def shown(self) -> dict[str, str]:
+        """The columns that readers see and appends must supply."""
+        return {name: sql_type for name, sql_type in self.columns.items() if name not in self.notes}
+
+
+class Table(Versions):
+    """A Parquet table with a declared schema. Writes return the table, so that ``read`` can follow."""
+
+    key: Sequence[str] = ()
+
+    def batches(self) -> list[str]:
+        """The sorted names of the batches that make up the table."""
+        names = self.current().names(f"{_BATCH}*") if self.exists() else []
+        return [name.removeprefix(_BATCH) for name in names]
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a write under this name was published, even if a rewrite has absorbed it since."""
+        return self.folder.last_name(f"{VERSION}*/{_BATCH}{checked_name(batch)}") is not None
+
+    def replace(
+        self, rows: Rows, batch: str | None = None, partition_by: Sequence[str] = (), notes: Sequence[str] = ()
+    ) -> Self:
+        """Create or replace the table. The rows may be derived from its present contents.
+
+        ``notes`` names columns that describe this rewrite only, and that later appends need not supply.
+        """
+        if batch and self.has_batch(batch):
+            return self
+        declaration = Declaration(dict(rows.dtypes), partition_by, notes, self.key)
+        with self.new_version() as draft:
+            draft.write_text(DECLARATION_FILE, json.dumps(asdict(declaration)))
+            _write(rows, draft / f"{_BATCH}{batch or uuid4().hex}", partition_by)
+        return self
+
+    def append(self, rows: Rows, batch: str | None = None, partition_by: Sequence[str] = ()) -> Self:
+        """Add the rows without touching a stored file. A missing table is created as by ``replace``."""
+        if not self.exists():
+            return self.replace(rows, batch, partition_by)
+        if batch and self.has_batch(batch):
+            return self
+        version = self.current()
+        declaration = Declaration.of(version)
+        if rows.dtypes != list(declaration.shown.items()):
+            raise ValueError(f"{self.folder.path} is declared as {declaration.shown}, not {dict(rows.dtypes)}")
+        with self.draft() as draft:
+            _write(rows, draft, declaration.partition_by)
+            draft.publish_as(version / f"{_BATCH}{batch or uuid4().hex}")
+        return self
+
+    def compact(self) -> Self:
+        """Rewrite the same rows as one batch of evenly sized files."""
+        if partition_by := Declaration.of(self.current()).partition_by:
+            return self.replace(self.read(), partition_by=partition_by)
+        return self.replace(self.read().hint("rebalance"))
+
+    def read(self, *also: str) -> DataFrame:
+        """The rows as they are now. ``also`` adds stored notes, or ``batch`` for each row's batch."""
+        return self._scan(f"{_BATCH}*", *also)
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that one write put into the current version."""
+        return self._scan(f"{_BATCH}{checked_name(batch)}")
+
+    def read_partitions(self, pattern: str) -> DataFrame:
+        """The rows of the partitions whose value matches a glob pattern. No other file is even listed."""
+        return self._scan(f"{_BATCH}*/*={pattern}")
+
+    def select_statement(self, *also: str) -> str:
+        """Spark SQL that reads the current version without this library."""
+        version = self.current()
+        columns = Declaration.of(version).shown | dict.fromkeys(also, "string")
+        typed = ", ".join(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
+        if version.last_name(f"{_BATCH}*/[a-zA-Z]*"):
+            return f"SELECT {typed} FROM parquet.`{version.full_path()}`"
+        return f"SELECT {typed} FROM (SELECT {', '.join(f'NULL AS `{name}`' for name in columns)}) LIMIT 0"
+
+    def _scan(self, folders: str, *also: str) -> DataFrame:
+        version = self.current()
+        declaration = Declaration.of(version)
+        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in declaration.columns.items())
+        reader = self.spark.read.schema(f"{schema}, batch string").option("basePath", version.path)
+        paths = [version.glob(folders)] if version.last_name(folders) else []
+        with setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            return reader.parquet(*paths).select(*declaration.shown, *also)
+
+
+class KeyedTable(Table):
+    """A table that is changed row by row, as a stream does.
+
+    Only the changes are appended, and reading takes each key's row from its latest batch.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+    def __init__(self, folder: Folder, key: Sequence[str]):
+        super().__init__(folder)
+        self.key = key
+
+    def upsert(self, changes: DataFrame, batch: str) -> Self:
+        """Insert or replace rows; one with a true ``removed`` deletes its key. Batch names must ascend."""
+        if len(self.batches()) >= MAX_KEYED_BATCHES and not self.has_batch(batch):
+            self.compact()
+        return self.append(_with_removed(changes), batch)
+
+    def compact(self) -> Self:
+        """Rewrite the current rows as one batch, whose name sorts before those of later ones."""
+        return self.replace(_with_removed(self.read()), f"{self.batches()[-1]}.compacted")
+
+    def read(self, *also: str, among: DataFrame | None = None) -> DataFrame:
+        """The current rows. ``among`` holds values of some key columns, and keeps the rows that have them."""
+        changes = super().read("batch")
+        if among is not None:
+            changes = changes.join(among, among.columns, "left_semi")
+        return self.spark.sql(self._current_rows("{changes}", also), changes=changes)
+
+    def select_statement(self, *also: str) -> str:
+        return self._current_rows(f"({super().select_statement('batch')})", also)
+
+    def _current_rows(self, changes: str, also: Sequence[str]) -> str:
+        row = f"struct({_listed([*Declaration.of(self.current()).shown, *also])})"
+        latest = f"SELECT max_by({row}, batch) AS latest FROM {changes} GROUP BY {_listed(self.key)}"
+        return f"SELECT latest.* EXCEPT (removed) FROM ({latest}) WHERE NOT latest.removed"
 
 
-def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered lines of the uploaded files, ready to be parsed."""
-    return spread_for_parsing(read_table(spark, data_dir, "csv_lines"))
+def _listed(names: Iterable[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
 
 
-def store(rows: DataFrame, warehouse: str | None, name: str) -> DataFrame:
-    """Create or replace a warehouse table, and return its rows as stored."""
-    return Warehouse(rows.sparkSession, warehouse).table(name).replace(rows).read()
+def _with_removed(rows: DataFrame) -> DataFrame:
+    return rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
 
 
-def sales_table(spark: SparkSession, data_dir: str, warehouse: str | None) -> Table:
-    """The warehouse's sales table, started as a copy of the input's if it is missing."""
-    table = Warehouse(spark, warehouse).table("sales_data")
-    return table if table.exists() else table.replace(read_table(spark, data_dir, "sales_data"))
+def _write(rows: Rows, folder: Folder, partition_by: Sequence[str]) -> None:
+    if isinstance(rows, WrittenRows):
+        rows.files.publish_as(folder)
+    elif not partition_by:
+        folder.write_parquet(rows.write)
+    else:
+        # Rebalancing gives a small partition one file and splits a large one over many tasks. Opening
+        # files costs more than their bytes suggest, so small tasks are not merged below the core count.
+        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1):
+            folder.write_parquet(rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by))

@@ -1,258 +1,49 @@
-"""The warehouse: a folder of Parquet tables that change all at once or not at all.
+"""The warehouse: the tables and models under one root folder."""
 
-Spark's overwrite deletes a table before it writes the new rows, and its append cannot be repeated
-safely. Here Spark writes to a hidden folder, which one rename then publishes::
-
-    <warehouse>/<table>/version-00000002/batch=<name>/[order_date=.../]part-*.parquet
-
-A replacement adds a version, an append adds a batch to the newest version, and readers see the
-newest version. A write under a batch name that the table already holds does nothing, which makes
-retries and restarts safe. A table takes one writer at a time, and the file system must rename
-folders atomically. Nothing published is deleted; ``superseded`` lists what a retention policy may expire.
-"""
-
-from __future__ import annotations
-
-import json
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from uuid import uuid4
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyloom.session import LISTING_TASKS, setting
-from tallyloom.sources.folders import Folder, TemporaryFolder
+from tallyloom.sources.folders import VALID_NAME, Folder, checked_name
 from tallyloom.sources.scratch import scratch_folder
-
-# A table with a key is compacted when it has this many batches, so that reading it stays cheap.
-MAX_KEYED_BATCHES = 32
-
-_NAME = r"[A-Za-z0-9][A-Za-z0-9_.+-]*"
-_VERSION = "version-"
-_BATCH = "batch="
-_UNPUBLISHED = "_unpublished-"
-_DECLARATION = "_table.json"
-
-
-def checked_name(name: str) -> str:
-    """The name of a table, model or batch, if it is safe as part of a path."""
-    if not re.fullmatch(_NAME, name):
-        raise ValueError(f"{name!r} is not a valid name: use letters, digits and _ . + -")
-    return name
+from tallyloom.sources.tables import DECLARATION_FILE, Declaration, KeyedTable, Table
+from tallyloom.sources.versions import Versions
 
 
 class Warehouse:
-    """The tables and models under one root folder. Without a root they go to scratch space."""
+    """Gives access to tables and models by name. Without a root they go to scratch space."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or scratch_folder(spark).path)
 
     def table(self, name: str) -> Table:
-        return Table(self, name)
+        """A table, which need not exist yet. One that is stored with a key comes as a ``KeyedTable``."""
+        table = Table(self._folder(name))
+        key = table.exists() and Declaration.of(table.current()).key
+        return self.keyed_table(name, key) if key else table
+
+    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table that has one row for each value of the key columns."""
+        return KeyedTable(self._folder(name), key)
 
     def model(self, name: str) -> Versions:
         """The place of a model that Spark ML saves and loads in its own format."""
-        return Versions(self, name)
+        return Versions(self._folder(name))
 
     def contents(self) -> list[Versions]:
         """All stored tables and models."""
-        names = (name for name in Folder(self.spark, self.root).names() if re.fullmatch(_NAME, name))
-        return [stored for stored in map(self.model, names) if stored.exists()]
+        names = filter(VALID_NAME.fullmatch, Folder(self.spark, self.root).names())
+        return [stored for name in names if (stored := Versions(self._folder(name))).exists()]
 
     def tables(self) -> list[Table]:
         """All stored tables."""
-        return [self.table(stored.name) for stored in self.contents() if (stored.current() / _DECLARATION).exists()]
-
-
-class Versions:
-    """A folder whose contents are replaced by publishing a new numbered version."""
-
-    def __init__(self, warehouse: Warehouse, name: str):
-        self.spark = warehouse.spark
-        self.name = checked_name(name)
-        self.folder = Folder(self.spark, f"{warehouse.root}/{name}")
-
-    def exists(self) -> bool:
-        return self._number() > 0
-
-    def current(self) -> Folder:
-        if not (number := self._number()):
-            raise FileNotFoundError(f"nothing is stored at {self.folder.path}")
-        return self._version(number)
-
-    def draft(self) -> TemporaryFolder:
-        """A hidden folder from which a rename can publish files. Whatever is left in it is removed."""
-        return TemporaryFolder(self.folder, _UNPUBLISHED)
-
-    def publish(self, write: Callable[[Folder], None]) -> None:
-        """Let ``write`` fill a hidden folder, then make that folder the current version."""
-        following = self._version(self._number() + 1)
-        with self.draft() as draft:
-            write(draft)
-            draft.publish_as(following)
-
-    def superseded(self) -> list[str]:
-        """Paths of older versions and of the drafts of killed writers, which no new reader needs."""
-        names = self.folder.names(f"{_VERSION}*")[:-1] + self.folder.names(f"{_UNPUBLISHED}*")
-        return [f"{self.folder.path}/{name}" for name in names]
-
-    def _number(self) -> int:
-        return int((self.folder.last_name(f"{_VERSION}*") or "0").removeprefix(_VERSION))
-
-    def _version(self, number: int) -> Folder:
-        return self.folder / f"{_VERSION}{number:08d}"
-
-
-@dataclass(frozen=True)
-class WrittenRows:
-    """Unpartitioned Parquet files in a table's ``draft``, which a write moves instead of copying.
-
-    They may have further columns, but the table shows only those in ``dtypes``.
-    """
-
-    files: Folder
-    dtypes: list[tuple[str, str]]
-
-
-@dataclass(frozen=True)
-class _Declaration:
-    """What a table's version records about itself. ``columns`` maps names to SQL types."""
-
-    columns: dict[str, str]
-    partition_by: Sequence[str] = ()
-    notes: Sequence[str] = ()
-    key: Sequence[str] = ()
-
-    @classmethod
-    def of(cls, version: Folder) -> _Declaration:
-        return cls(**json.loads(version.read_text(_DECLARATION)))
-
-    @property
-    def dtypes(self) -> list[tuple[str, str]]:
-        return [(name, sql_type) for name, sql_type in self.columns.items() if name not in self.notes]
-
-
-class Table(Versions):
-    """A Parquet table with a declared schema. Writes return the table, so that ``read`` can follow."""
-
-    def batches(self) -> list[str]:
-        """The sorted names of the batches that make up the table."""
-        names = self.current().names(f"{_BATCH}*") if self.exists() else []
-        return [name.removeprefix(_BATCH) for name in names]
-
-    def has_batch(self, batch: str) -> bool:
-        """Whether a write under this name was published, even if a rewrite has absorbed it since."""
-        return self.folder.last_name(f"{_VERSION}*/{_BATCH}{checked_name(batch)}") is not None
-
-    def replace(self, rows: DataFrame | WrittenRows, batch: str | None = None, **layout: Sequence[str]) -> Table:
-        """Create or replace the table. The rows may be derived from its present contents.
-
-        ``partition_by`` names partition columns. ``notes`` names columns that describe this rewrite
-        only: they are stored with the rows, but later appends need not supply them.
-        """
-        declaration = _Declaration(dict(rows.dtypes), **layout)
-
-        def write(draft: Folder) -> None:
-            draft.write_text(_DECLARATION, json.dumps(asdict(declaration)))
-            _write(rows, draft / f"{_BATCH}{batch or uuid4().hex}", declaration.partition_by)
-
-        if not (batch and self.has_batch(batch)):
-            self.publish(write)
-        return self
-
-    def append(self, rows: DataFrame | WrittenRows, batch: str | None = None, **layout: Sequence[str]) -> Table:
-        """Add the rows without touching a stored file. A missing table is created as by ``replace``."""
-        if not self.exists():
-            return self.replace(rows, batch, **layout)
-        version = self.current()
-        declaration = _Declaration.of(version)
-        if rows.dtypes != declaration.dtypes:
-            raise ValueError(f"{self.folder.path} is declared as {declaration.dtypes}, not {rows.dtypes}")
-        if not (batch and self.has_batch(batch)):
-            with self.draft() as draft:
-                _write(rows, draft, declaration.partition_by)
-                draft.publish_as(version / f"{_BATCH}{batch or uuid4().hex}")
-        return self
-
-    def upsert(self, changes: DataFrame, batch: str, key: Sequence[str]) -> Table:
-        """Insert or replace rows by key; one with a true ``removed`` deletes its key. Batch names must ascend.
-
-        Only the changes are written, and reading takes each key's row from its latest batch.
-        """
-        if len(self.batches()) >= MAX_KEYED_BATCHES and not self.has_batch(batch):
-            self.compact()
-        marked = changes if "removed" in changes.columns else changes.withColumn("removed", F.lit(False))
-        return self.append(marked, batch, key=key)
-
-    def compact(self) -> Table:
-        """Rewrite the same rows as one batch of evenly sized files."""
-        declaration, rows = _Declaration.of(self.current()), self.read()
-        if declaration.key:
-            current = rows.withColumn("removed", F.lit(False))
-            return self.replace(current, f"{self.batches()[-1]}.compacted", key=declaration.key)
-        if declaration.partition_by:
-            return self.replace(rows, partition_by=declaration.partition_by)
-        return self.replace(rows.hint("rebalance"))
-
-    def read(self, *also: str, among: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now; later writes do not change the result.
-
-        ``also`` adds stored notes, or ``batch`` for each row's batch. ``among`` keeps the rows that
-        match it in all its columns, which in a table with a key must be key columns.
-        """
-        declaration, rows = self._scan()
-        columns = [name for name, _ in declaration.dtypes] + list(also)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if not declaration.key:
-            return rows.select(*columns)
-        latest = rows.groupBy(*declaration.key).agg(F.max_by(F.struct(*columns), "batch").alias("latest"))
-        return latest.select("latest.*").where("NOT removed").drop("removed")
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one write put into the current version."""
-        return self._scan(f"{_BATCH}{batch}")[1].drop("batch")
-
-    def read_partitions(self, pattern: str) -> DataFrame:
-        """The rows of the partitions whose value matches a glob pattern. No other file is even listed."""
-        declaration, rows = self._scan(f"{_BATCH}*/*={pattern}")
-        return rows.select(*(name for name, _ in declaration.dtypes))
-
-    def select_statement(self) -> str:
-        """Spark SQL that reads the current version, later appends included, without this library."""
-        version = self.current()
-        declaration = _Declaration.of(version)
-        rows, names = f"parquet.{_quoted([version.full_path()])}", [name for name, _ in declaration.dtypes]
-        if not declaration.key:
-            return f"SELECT {_quoted(names)} FROM {rows}"
-        key = _quoted(declaration.key)
-        latest = f"SELECT max_by(struct({_quoted(names)}), batch) AS latest FROM {rows} GROUP BY {key}"
-        return f"SELECT * EXCEPT (removed) FROM (SELECT latest.* FROM ({latest})) WHERE NOT removed"
-
-    def _scan(self, folders: str = f"{_BATCH}*") -> tuple[_Declaration, DataFrame]:
-        version = self.current()
-        declaration = _Declaration.of(version)
-        schema = ", ".join(f"{_quoted([name])} {sql_type}" for name, sql_type in declaration.columns.items())
-        reader = self.spark.read.schema(f"{schema}, batch string").option("basePath", version.path)
-        paths = [f"{version.path}/{folders}"] if version.last_name(folders) else []
-        with setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return declaration, reader.parquet(*paths)
-
+        return [self.table(stored.name) for stored in self.contents() if (stored.current() / DECLARATION_FILE).exists()]
 
-def _quoted(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name.replace('`', '``')}`" for name in names)
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{checked_name(name)}")
 
 
-def _write(rows: DataFrame | WrittenRows, folder: Folder, partition_by: Sequence[str]) -> None:
-    if isinstance(rows, WrittenRows):
-        rows.files.publish_as(folder)
-    elif not partition_by:
-        folder.write_parquet(rows.write)
-    else:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks. Opening
-        # files costs more than their bytes suggest, so small tasks are not merged below the core count.
-        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1):
-            folder.write_parquet(rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by))
+def store(rows: DataFrame, warehouse: str | None, name: str) -> DataFrame:
+    """Create or replace a warehouse table, and return its rows as stored."""
+    return Warehouse(rows.sparkSession, warehouse).table(name).replace(rows).read()

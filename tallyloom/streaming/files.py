@@ -8,7 +8,7 @@ from tallyloom.operators.reports import monthly_sales
 from tallyloom.plans.ingest.load import load_lines
 from tallyloom.sources.csv_files import without_first_lines
 from tallyloom.sources.warehouse import Warehouse
-from tallyloom.streaming.sinks import start
+from tallyloom.streaming.sinks import keep_up_to_date, start
 
 
 def ingest_files(file_feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -21,6 +21,6 @@ def ingest_files(file_feed: DataFrame, warehouse: Warehouse, interval: str | Non
 
 
 def keep_monthly_sales(lines: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Replace ``live_monthly_sales`` after each batch of numbered lines. No month ever closes."""
-    table = warehouse.table("live_monthly_sales")
-    return start(monthly_sales(clean_lines(lines)), "complete", table, table.replace, interval)
+    """Keep ``live_monthly_sales`` as numbered lines stream in. No month ever closes."""
+    table = warehouse.keyed_table("live_monthly_sales", ["year", "month"])
+    return keep_up_to_date(monthly_sales(clean_lines(lines)), table, interval)

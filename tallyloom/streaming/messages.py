@@ -4,7 +4,6 @@ None uses a watermark: a watermark drops late rows, and then results would depen
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,9 @@ from tallyloom.operators.cleaning import accepted, check_lines, clean_payloads
 from tallyloom.operators.merging import newest_versions
 from tallyloom.schemas import SALES_COLUMNS
 from tallyloom.sources.scratch import cached
-from tallyloom.sources.warehouse import Table, Warehouse
-from tallyloom.streaming.sinks import start
+from tallyloom.sources.tables import KeyedTable
+from tallyloom.sources.warehouse import Warehouse
+from tallyloom.streaming.sinks import keep_up_to_date, start
 
 LATE_AFTER_HOURS = 24
 
@@ -50,10 +50,6 @@ def _each_once(checked: DataFrame, *columns: Column | str) -> DataFrame:
     return checked.select(*_ENVELOPE, *columns).dropDuplicates(["message_id"])
 
 
-def _keep(changes: DataFrame, table: Table, key: list[str], interval: str | None) -> StreamingQuery:
-    return start(changes, "update", table, partial(table.upsert, key=key), interval)
-
-
 def ingest_messages(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each message once, to ``message_sales`` or, with its reason, to ``rejected_messages``."""
     sales, quarantine = warehouse.table("message_sales"), warehouse.table("rejected_messages")
@@ -95,7 +91,7 @@ def keep_hourly_sales(messages: DataFrame, warehouse: Warehouse, interval: str |
             F.count_if(late).alias("late_count"),
         )
     )
-    return _keep(hourly, warehouse.table("hourly_sales"), key, interval)
+    return keep_up_to_date(hourly, warehouse.keyed_table("hourly_sales", key), interval)
 
 
 def keep_reject_rates(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -112,7 +108,7 @@ def keep_reject_rates(messages: DataFrame, warehouse: Warehouse, interval: str |
         .withColumn("reject_share", rejected / total)
         .withColumn("alert", (rejected >= ALERT_MIN_REJECTS) & (ALERT_ONE_IN * rejected > total))
     )
-    return _keep(rates, warehouse.table("reject_rates"), ["store_id", "publish_date"], interval)
+    return keep_up_to_date(rates, warehouse.keyed_table("reject_rates", ["store_id", "publish_date"]), interval)
 
 
 def _newest_lines(messages: DataFrame) -> DataFrame:
@@ -123,20 +119,20 @@ def _newest_lines(messages: DataFrame) -> DataFrame:
 
 def keep_current_sales(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``current_sales``, the newest version of every order line."""
-    return _keep(_newest_lines(messages), warehouse.table("current_sales"), ["row_id"], interval)
+    return keep_up_to_date(_newest_lines(messages), warehouse.keyed_table("current_sales", ["row_id"]), interval)
 
 
-def _file_under_orders(changed_lines: DataFrame, lines: Table, batch: str) -> None:
+def _file_under_orders(changed_lines: DataFrame, lines: KeyedTable, batch: str) -> None:
     """Store the lines by order, and take each out of the order that a correction has moved it from."""
     filed = changed_lines.selectExpr("order_id", "row_id", "sales", "profit", "published_at", "false AS removed")
     if lines.exists():
         new_orders = filed.selectExpr("row_id", "order_id AS new_order_id")
         moved = lines.read(among=filed.select("row_id")).join(new_orders, "row_id").where("order_id != new_order_id")
         filed = filed.unionByName(moved.drop("new_order_id").withColumn("removed", F.lit(True)))
-    lines.upsert(filed, batch, key=["order_id", "row_id"])
+    lines.upsert(filed, batch)
 
 
-def _touched_orders(lines: Table, batch: str) -> DataFrame:
+def _touched_orders(lines: KeyedTable, batch: str) -> DataFrame:
     """The totals of the orders in a batch of lines; ``removed`` marks those that have no line left.
 
     Totals are added up afresh and not adjusted, as an order's latest time cannot be subtracted from.
@@ -153,13 +149,14 @@ def _touched_orders(lines: Table, batch: str) -> DataFrame:
 
 def keep_order_profitability(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``current_orders``: each order's totals and profit status over the newest versions of its lines."""
-    lines, orders = warehouse.table("current_order_lines"), warehouse.table("current_orders")
+    lines = warehouse.keyed_table("current_order_lines", ["order_id", "row_id"])
+    orders = warehouse.keyed_table("current_orders", ["order_id"])
 
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows) as changed_lines:
             # Filling the cache first updates the stream's state once, not once per use of the rows.
             changed_lines.count()
             _file_under_orders(changed_lines, lines, batch)
-        orders.upsert(_touched_orders(lines, batch), batch, key=["order_id"])
+        orders.upsert(_touched_orders(lines, batch), batch)
 
     return start(_newest_lines(messages), "update", orders, write, interval)

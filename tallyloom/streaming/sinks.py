@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.sources.warehouse import Table
+from tallyloom.sources.tables import KeyedTable, Table
 
 
 def start(
@@ -38,3 +38,8 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def keep_up_to_date(aggregates: DataFrame, table: KeyedTable, interval: str | None) -> StreamingQuery:
+    """Start or resume a stream that merges the groups which each micro-batch changes into the table."""
+    return start(aggregates, "update", table, table.upsert, interval)

@@ -9,7 +9,7 @@ from tallyloom.plans.ingest.load import land_csv, load_csv, load_new_files
 from tallyloom.plans.statements import statement
 from tallyloom.schemas import SALES_DATA
 from tallyloom.sources.csv_files import read_body_lines, read_numbered_lines
-from tallyloom.sources.warehouse import Table
+from tallyloom.sources.tables import Table
 from tests.building import HEADER, NOON, csv_line, frame, upload, write_csv
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 

@@ -10,7 +10,7 @@ from tallyloom.operators.parsing import parse_records
 from tallyloom.plans.reports import jobs as reports
 from tallyloom.session import session_with
 from tallyloom.sources.csv_files import read_body_lines
-from tallyloom.sources.tables import read_table
+from tallyloom.sources.inputs import read_table
 from tests.building import HEADER, write_csv
 
 # The JVM interprets any method with more bytes of code than this, many times slower.

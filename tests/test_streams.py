@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyloom.sources.warehouse import Table
+from tallyloom.sources.tables import Table
 from tallyloom.streaming import feeds, files, messages
 from tests.building import HEADER, NOON, arrow_table, csv_line, message, upload, write_csv
 from tests.comparing import assert_same_rows

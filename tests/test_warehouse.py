@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 
 from tallyloom.plans import maintenance
-from tallyloom.sources import warehouse as warehouse_module
+from tallyloom.sources import tables
 from tallyloom.sources.scratch import checkpoint_root
+from tallyloom.sources.warehouse import Warehouse
 from tests.building import frame, frame_of, sale
 from tests.comparing import assert_same_rows
 
@@ -51,16 +52,17 @@ def test_an_append_must_have_the_declared_schema(spark, warehouse):
 
 def test_the_slower_of_two_writers_fails_instead_of_mixing_its_rows_in(spark, warehouse):
     table = warehouse.table("numbers")
-
-    def overtaken(draft) -> None:
-        draft.write_text("marker", "")
+    with pytest.raises(OSError, match="could not publish"), table.new_version() as overtaken:
+        overtaken.write_text("marker", "")
         table.replace(spark.range(2))
-
-    with pytest.raises(OSError, match="could not publish"):
-        table.publish(overtaken)
     assert ids(table.read()) == [0, 1]
 
 
+def test_the_root_is_no_glob_pattern(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "sales [2024] {a,b}")).table("numbers")
+    assert ids(table.replace(spark.range(2)).append(spark.range(1)).read()) == [0, 0, 1]
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_hidden", "a*"])
 def test_names_cannot_leave_the_warehouse(warehouse, name):
     with pytest.raises(ValueError, match="not a valid name"):
@@ -79,12 +81,12 @@ def test_partitions_survive_an_append_untouched_and_go_with_a_replacement(spark,
 
 
 def test_a_keyed_table_shows_each_keys_latest_row_across_compactions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_KEYED_BATCHES", 2)
-    table = warehouse.table("stock")
+    monkeypatch.setattr(tables, "MAX_KEYED_BATCHES", 2)
+    table = warehouse.keyed_table("stock", ["item"])
     batches = [{"a": 1, "b": 1, "c": 1, None: 1}, {"a": 2, "b": 0, "c": 0}, {"b": 3, None: 3}]
     for no, counts in [*enumerate(batches), (0, batches[0])]:
         changes = [{"item": item, "units": units, "removed": units == 0} for item, units in counts.items()]
-        table.upsert(frame_of(spark, changes), f"batch-{no}", key=["item"])
+        table.upsert(frame_of(spark, changes), f"batch-{no}")
     assert_same_rows(table.read(), [("a", 2), ("b", 3), (None, 3)])
     assert len(table.batches()) == 2
 
@@ -99,15 +101,15 @@ def test_the_warehouse_answers_sql_and_lists_what_may_expire(spark, warehouse):
 def test_catalog_views_show_the_tables_as_last_published(spark, warehouse):
     sales = frame(spark, "sales_data", [sale(), sale(order_date=None)])
     warehouse.table("by_day").replace(sales, partition_by=["order_date"])
-    stock = warehouse.table("stock").upsert(spark.range(2).selectExpr("id", "1 AS units"), "a", key=["id"])
-    stock.upsert(spark.range(2).selectExpr("id", "2 AS units", "id = 0 AS removed"), "b", key=["id"])
+    stock = warehouse.keyed_table("stock", ["id"]).upsert(spark.range(2).selectExpr("id", "1 AS units"), "a")
+    stock.upsert(spark.range(2).selectExpr("id", "2 AS units", "id = 0 AS removed"), "b")
     views = maintenance.publish_to_catalog(spark, warehouse.root)
     assert_same_rows(views, [("retail", "by_day"), ("retail", "stock")])
-    warehouse.table("by_day").replace(sales.limit(0))
+    warehouse.table("by_day").replace(sales.limit(0), partition_by=["order_date"])
     assert_same_rows(spark.table("retail.by_day"), sales)
     assert_same_rows(spark.table("retail.stock"), [(1, 2)])
     maintenance.publish_to_catalog(spark, warehouse.root)
-    assert spark.table("retail.by_day").isEmpty()
+    assert spark.table("retail.by_day").isEmpty() and spark.table("retail.by_day").dtypes == sales.dtypes
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
