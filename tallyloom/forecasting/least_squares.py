@@ -22,7 +22,10 @@ SEASON = 12
 
 _BOUND = 0.99
 _ITERATIONS = 40
-_FITS_AT_ONCE = 1024
+
+# The values that are solved for together. A stray old date can make a series thousands of months long.
+_VALUES_AT_ONCE = 2**17
+
 _RESULT = ", ".join(f"{name} double" for name in (*TERMS, "squared_error")) + ", recent_errors array<double>"
 
 
@@ -119,9 +122,10 @@ def fit_arma(series: Column, free_terms: Column, scan_moving_averages: bool = Fa
     def fit_batch(values: pd.Series, free: pd.Series) -> pd.DataFrame:
         fits = []
         # Series of similar length go together, so that little is padded.
-        for _, similar in values.groupby(values.map(lambda one: (len(one) // 64).bit_length())):
-            for first in range(0, len(similar), _FITS_AT_ONCE):
-                rows = similar.index[first : first + _FITS_AT_ONCE]
+        for longest, similar in values.groupby(values.map(lambda one: max(2 ** len(one).bit_length(), 128))):
+            fits_at_once = max(_VALUES_AT_ONCE // longest, 1)
+            for first in range(0, len(similar), fits_at_once):
+                rows = similar.index[first : first + fits_at_once]
                 with np.errstate(all="ignore"):
                     solved = _solve(list(values[rows]), np.stack(free[rows]).T, scan_moving_averages)
                 fits.append(solved.set_index(rows))

@@ -46,7 +46,7 @@ def _is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
-    """Join the rows to a materialized table with few rows per key, however many of them share a key.
+    """Join the rows to a stored table with few rows per key, however many of them share a key.
 
     A small table is broadcast, and the rows stay where they are. Otherwise the rows of crowded keys
     are salted with a hash of the ``spread_by`` columns. Unlike a random salt, that stays the same

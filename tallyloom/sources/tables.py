@@ -163,13 +163,17 @@ class KeyedTable(Table):
         """Rewrite the current rows as one batch, whose name sorts before those of later ones."""
         return self.replace(_with_removed(self.read()), f"{self.batches()[-1]}.compacted")
 
-    def read(self, *also: str, among: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``among`` holds values of some key columns, and keeps the rows that have them."""
-        changes = super().read("batch")
-        if among is not None:
-            changes = changes.join(among, among.columns, "left_semi")
+    def changes(self) -> DataFrame:
+        """Every stored change, with its ``batch``."""
+        return super().read("batch")
+
+    def latest(self, changes: DataFrame, *also: str) -> DataFrame:
+        """The current rows of some keys, given all ``changes`` of those keys."""
         return self.spark.sql(self._current_rows("{changes}", also), changes=changes)
 
+    def read(self, *also: str) -> DataFrame:
+        return self.latest(self.changes(), *also)
+
     def select_statement(self, *also: str) -> str:
         return self._current_rows(f"({super().select_statement('batch')})", also)
 

@@ -15,6 +15,7 @@ from tallyloom.functions.measures import HIGH_VALUE_THRESHOLD, money, money_tota
 from tallyloom.functions.periods import MICROS_PER_HOUR, utc_date, utc_hour
 from tallyloom.operators.audit import rejected_lines
 from tallyloom.operators.cleaning import accepted, check_lines, clean_payloads
+from tallyloom.operators.large_groups import lookup
 from tallyloom.operators.merging import newest_versions
 from tallyloom.schemas import SALES_COLUMNS
 from tallyloom.sources.scratch import cached
@@ -127,8 +128,8 @@ def _file_under_orders(changed_lines: DataFrame, lines: KeyedTable, batch: str)
     filed = changed_lines.selectExpr("order_id", "row_id", "sales", "profit", "published_at", "false AS removed")
     if lines.exists():
         new_orders = filed.selectExpr("row_id", "order_id AS new_order_id")
-        moved = lines.read(among=filed.select("row_id")).join(new_orders, "row_id").where("order_id != new_order_id")
-        filed = filed.unionByName(moved.drop("new_order_id").withColumn("removed", F.lit(True)))
+        elsewhere = lines.changes().join(new_orders, "row_id").where("order_id != new_order_id")
+        filed = filed.unionByName(lines.latest(elsewhere).withColumn("removed", F.lit(True)))
     lines.upsert(filed, batch)
 
 
@@ -139,7 +140,7 @@ def _touched_orders(lines: KeyedTable, batch: str) -> DataFrame:
     """
     touched = lines.read_batch(batch).select("order_id").distinct()
     return (
-        lines.read(among=touched)
+        lines.latest(lookup(lines.changes(), touched, ["order_id"], "left_semi", spread_by=["row_id"]))
         .unionByName(touched, allowMissingColumns=True)
         .groupBy("order_id")
         .agg(F.count("row_id").alias("line_count"), *money_totals(), F.max("published_at").alias("last_published_at"))

@@ -36,6 +36,7 @@ SERIES = {
     **{f"{months} months": simulated(months) for months in (1, 2, 5, 6, 13, 24, 25)},
     "zeros": np.zeros(40),
     "one sale": np.eye(30)[0],
+    "a stray sale long ago": np.concatenate([[50.0], np.zeros(3000), simulated(30)]),
     "returns": -simulated(30),
     "autoregressive": simulated(360, ar=0.5),
     "moving average": simulated(360, ma=0.7),
