@@ -22,6 +22,12 @@ def error(guesses, actual) -> float:
     return np.abs(guesses - actual).sum()
 
 
+@pytest.fixture(scope="module")
+def large_results(spark, large_dir) -> dict[str, pd.DataFrame]:
+    names = ("forecast_backtest", "forecast_product_demand", "global_demand_model", "loss_line_classifier")
+    return dict(zip(names, side_by_side(lambda name: getattr(jobs, name)(spark, large_dir).toPandas(), *names)))
+
+
 def test_the_stored_sales_model_carries_the_yearly_season_forward(spark, large_dir, warehouse):
     sql = "SELECT date_trunc('month', order_date) AS m, sum(sales) FROM sales_data WHERE m IS NOT NULL GROUP BY m"
     monthly = totals(sql, large_dir).to_numpy()
@@ -52,8 +58,8 @@ def test_the_chart_shows_the_observed_months_and_then_six_more(spark, tmp_path):
     assert [row[:3] for row in chart] == actual + [(month(no), "forecast", None) for no in range(3, 9)]
 
 
-def test_regional_forecasts_beat_last_years_sales_and_cover_about_four_months_in_five(spark, large_dir):
-    tested = jobs.forecast_backtest(spark, large_dir).toPandas()
+def test_regional_forecasts_beat_last_years_sales_and_cover_about_four_months_in_five(large_results):
+    tested = large_results["forecast_backtest"]
     dense = tested.groupby(["region", "category"]).filter(lambda series: (series.actual_sales > 1000).all())
     assert len(dense) >= 10 * 18
     assert error(dense.forecast_value, dense.actual_sales) < error(dense.baseline_sales, dense.actual_sales)
@@ -97,9 +103,9 @@ def test_daily_forecasts_beat_the_same_weekday_a_year_before(spark, large_dir):
     assert 0.6 < ((ahead.interval_lower <= actual) & (actual <= ahead.interval_upper)).mean() < 0.97
 
 
-def test_product_forecasts_follow_last_years_demand(spark, large_dir):
+def test_product_forecasts_follow_last_years_demand(large_results, large_dir):
     sql = "SELECT product_id, sum(quantity) FROM order_lines WHERE order_date BETWEEN '2024-01-01' AND '2024-06-30'"
-    forecasts = jobs.forecast_product_demand(spark, large_dir).toPandas().groupby("product_id").forecast_value.sum()
+    forecasts = large_results["forecast_product_demand"].groupby("product_id").forecast_value.sum()
     year_before = totals(f"{sql} AND product_id IS NOT NULL GROUP BY ALL", large_dir).reindex(forecasts.index).fillna(0)
     assert 0.7 < forecasts.sum() / year_before.sum() < 1.6
     assert forecasts.corr(year_before) > 0.88
@@ -117,8 +123,8 @@ def test_new_rare_discontinued_and_returned_products_all_get_sane_forecasts(spar
     assert means["returned"] == 0 and means["discontinued"] < 0.1 < means["rare"] < means["steady"]
 
 
-def test_the_global_demand_model_beats_repeating_last_month(spark, large_dir):
-    rows = jobs.global_demand_model(spark, large_dir).toPandas()
+def test_the_global_demand_model_beats_repeating_last_month(large_results):
+    rows = large_results["global_demand_model"]
     assert error(rows.predicted_quantity, rows.actual_quantity) < error(rows.baseline_quantity, rows.actual_quantity)
 
 
@@ -137,8 +143,8 @@ def test_no_demand_prediction_depends_on_its_own_month(spark, awkward_dir, tmp_p
     assert_same_rows(*side_by_side(predictions, awkward_dir, write_tables(tmp_path, order_lines=lines)))
 
 
-def test_the_classifier_ranks_later_losses_above_later_profits(spark, large_dir):
-    scored = jobs.loss_line_classifier(spark, large_dir).where("is_loss IS NOT NULL").toPandas()
+def test_the_classifier_ranks_later_losses_above_later_profits(large_results):
+    scored = large_results["loss_line_classifier"].dropna(subset="is_loss").astype({"is_loss": bool})
     losses, others = scored.is_loss.sum(), (~scored.is_loss).sum()
     area_under_curve = (scored.loss_probability.rank()[scored.is_loss].mean() - (losses + 1) / 2) / others
     assert area_under_curve > 0.89

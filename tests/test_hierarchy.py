@@ -6,7 +6,7 @@ import pytest
 from tallyloom.forecasting.hierarchy import reconcile
 from tallyloom.plans.forecasts import jobs
 from tests.building import frame_of, month
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, side_by_side
 
 
 def includes(node, pair) -> bool:
@@ -40,9 +40,11 @@ def test_both_solvers_find_the_nearest_forecasts_that_add_up(spark, max_direct_n
 
 
 def test_the_job_reconciles_the_ordinary_forecasts_of_awkward_series(spark, awkward_dir):
-    rows = jobs.forecast_reconciled(spark, awkward_dir).collect()
+    rows, ordinary = side_by_side(
+        lambda job: job(spark, awkward_dir).collect(), jobs.forecast_reconciled, jobs.forecast_by_region_category
+    )
     assert_least_squares(rows)
     assert_same_rows(
         [row[1:6] for row in rows if row.node_level == "region_category"],
-        [row[:5] for row in jobs.forecast_by_region_category(spark, awkward_dir).collect()],
+        [row[:5] for row in ordinary],
     )

@@ -1,15 +1,30 @@
 """Every job that has a plain SQL statement beside it returns that statement's rows."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallyloom.cli import BATCH_JOBS
 from tallyloom.plans.statements import STATEMENT_FILES, statement
-from tests.comparing import assert_matches_sql, side_by_side
+from tests.comparing import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", [name for name in BATCH_JOBS if name in STATEMENT_FILES])
-def test_job_matches_its_statement(spark, name, medium_dir, awkward_dir, empty_dir):
-    def compare(data_dir: str) -> None:
-        assert_matches_sql(BATCH_JOBS[name](spark, data_dir), statement(name), data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, medium_dir, awkward_dir, empty_dir) -> Iterator[dict[tuple[str, str], Future]]:
+    """The comparisons of all selected tests. Small jobs spend most time in planning, so they run in threads."""
+    folders = {"ordinary": medium_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def compare(name: str, tables: str) -> None:
+        assert_matches_sql(BATCH_JOBS[name](spark, folders[tables]), statement(name), folders[tables])
 
-    side_by_side(compare, medium_dir, awkward_dir, empty_dir)
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(8) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name in BATCH_JOBS if name in STATEMENT_FILES])
+def test_job_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
