@@ -21,6 +21,11 @@ def checked_name(name: str) -> str:
     return name
 
 
+def _literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A path in shared storage, with the few Hadoop file operations that the warehouse needs."""
 
@@ -45,9 +50,10 @@ class Folder:
         """The bytes of all files below the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
-    def glob(self, pattern: str) -> str:
-        """A glob pattern below the folder, in which the folder's own path is taken literally."""
-        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path) + f"/{pattern}"
+    def paths(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, as paths that Spark's readers take literally."""
+        entries = self._matches(pattern)
+        return [_literal(entries[index].getPath().toString()) for index in range(len(entries))]
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder is missing."""
@@ -86,7 +92,7 @@ class Folder:
             stream.close()
 
     def _matches(self, pattern: str):
-        return self._files.globStatus(self._hadoop_path(self.glob(pattern))) or ()
+        return self._files.globStatus(self._hadoop_path(f"{_literal(self.path)}/{pattern}")) or ()
 
 
 class TemporaryFolder(Folder):

@@ -114,7 +114,7 @@ class Table(Versions):
 
     def read(self, *also: str) -> DataFrame:
         """The rows as they are now. ``also`` adds stored notes, or ``batch`` for each row's batch."""
-        return self._scan(f"{_BATCH}*", *also)
+        return self._scan(".", *also)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one write put into the current version."""
@@ -138,9 +138,8 @@ class Table(Versions):
         declaration = Declaration.of(version)
         schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in declaration.columns.items())
         reader = self.spark.read.schema(f"{schema}, batch string").option("basePath", version.path)
-        paths = [version.glob(folders)] if version.last_name(folders) else []
         with setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return reader.parquet(*paths).select(*declaration.shown, *also)
+            return reader.parquet(*version.paths(folders)).select(*declaration.shown, *also)
 
 
 class KeyedTable(Table):

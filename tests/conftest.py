@@ -47,7 +47,7 @@ def medium_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """Enough rows to judge the accuracy of models and sketches."""
+    """Enough rows to measure the accuracy of models and sketches."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
