@@ -20,6 +20,9 @@ MAX_BROADCAST_BYTES = 10 * 2**20
 CROWDED_SHARE = 0.002
 PIECES = 512
 
+# Crowded keys are looked for by at most this many tasks, whose sketches one task merges.
+MAX_SKETCHES = 16_384
+
 LINES_PER_BLOCK = 65_536
 FILE_BLOCK = ["file_name", "block"]
 
@@ -41,7 +44,7 @@ def in_heats(rows: DataFrame) -> DataFrame:
 def _is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Whether a key may hold ``CROWDED_SHARE`` of the rows, by a sketch of 500 counters per task."""
     key = F.xxhash64(*keys)
-    hashes = rows.select(key.alias("key")).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    hashes = rows.select(key.alias("key")).coalesce(MAX_SKETCHES)
     return key.isin(hashes.freqItems(["key"], CROWDED_SHARE).first()[0])
 
 

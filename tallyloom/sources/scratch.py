@@ -1,8 +1,9 @@
 """Scratch space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark import StorageLevel
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.folders import Folder, TemporaryFolder
 
+# Computes rows once into a scratch table, and returns that table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -28,13 +32,27 @@ def scratch_folder(spark: SparkSession) -> Folder:
     return TemporaryFolder(Folder(spark, checkpoint_root(spark)), "tallyloom-").until_exit()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a scratch table and return that table, which cuts the lineage safely."""
-    table = scratch_folder(rows.sparkSession) / "rows"
+def _stored(rows: DataFrame, table: Folder) -> DataFrame:
     table.write_parquet(rows.write)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table and return that table, which cuts the lineage safely.
+
+    The table lasts until the application ends, so it may be part of a result.
+    """
+    return _stored(rows, scratch_folder(rows.sparkSession) / "rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize``, whose tables are removed when the ``with`` block ends."""
+    numbers = count()
+    with TemporaryFolder(Folder(spark, checkpoint_root(spark)), "tallyloom-") as folder:
+        yield lambda rows: _stored(rows, folder / f"rows-{next(numbers)}")
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of the folders from which a table, such as a materialized one, is read."""
     folders = {unquote(file.rpartition("/")[0]) for file in table.inputFiles()}
