@@ -149,9 +149,10 @@ class Mix:
         return self.stretches.where("words > 0").select(*columns)
 
     def usage(self) -> DataFrame:
-        """One row per document: ``doc_id``, ``size``, ``source_size``, its source's ``target``, and words ``taken``."""
-        per_row = self.stretches.groupBy("row_no", "doc_id", "size", "source_size", "target")
-        return per_row.agg(F.sum("words").alias("taken")).drop("row_no")
+        """One row per document: its ``size``, that and the ``target`` of its ``source``, and the words ``taken``."""
+        columns = ("doc_id", "size", "source_size", "target")
+        per_row = self.stretches.groupBy("row_no", *columns, "source").agg(F.sum("words").alias("taken"))
+        return per_row.select(*columns, "taken", "source")
 
     def mixed_documents(self) -> DataFrame:
         """The documents with all their columns, once for each epoch that takes words of them.
