@@ -11,7 +11,7 @@ probability of the rarer ones passes to the level below.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.measures import sums
 from tallyloom.llm import ragged
 from tallyloom.llm.words import BATCH_BYTES, find_words, letters_and_digits
 from tallyloom.sources.scratch import scratch_tables
@@ -116,11 +117,24 @@ def _word_counts(pairs: DataFrame) -> DataFrame:
     as_second = "named_struct('key', word, 'ordinary', least(ordinary, 1), 'toxic', least(toxic, 1), 'followed', 0L)"
     as_first = "named_struct('key', context, 'ordinary', 0L, 'toxic', 0L, 'followed', ordinary + toxic)"
     roles = pairs.selectExpr(f"inline(array({as_second}, {as_first}))")
-    return roles.groupBy("key").agg(*(F.sum(name).alias(name) for name in ("ordinary", "toxic", "followed")))
+    return roles.groupBy("key").agg(*sums("ordinary", "toxic", "followed"))
 
 
-def _leans_toxic(toxic: Column, toxic_share: float) -> Column:
-    odds = LEANING_ODDS * toxic_share / (1 - toxic_share)
+class _Totals(NamedTuple):
+    ordinary: int
+    toxic: int
+
+    @classmethod
+    def of(cls, counts: DataFrame) -> Self:
+        return cls(*(total or 0 for total in counts.groupBy().sum(*cls._fields).first()))
+
+    @property
+    def toxic_share(self) -> float:
+        return (self.toxic + 1) / (sum(self) + 2)
+
+
+def _leans_toxic(toxic: Column, totals: _Totals) -> Column:
+    odds = LEANING_ODDS * totals.toxic_share / (1 - totals.toxic_share)
     total = toxic + F.col("ordinary")
     expected = total * odds / (1 + odds)
 
@@ -146,10 +160,10 @@ def _commonest(counts: DataFrame, max_entries: int) -> pd.DataFrame:
     return counts.where(grade >= lowest).toArrow().to_pandas()
 
 
-def _class_counts(counts: pd.DataFrame, leans: np.ndarray, toxic_share: float) -> np.ndarray:
+def _class_counts(counts: pd.DataFrame, leans: np.ndarray, totals: _Totals) -> np.ndarray:
     """Each class's counts, on the scale of both together: its own and one shared, or else all shared."""
-    own = counts[["ordinary", "toxic"]].to_numpy()
-    return np.where(leans[:, None], own / [1 - toxic_share, toxic_share] + 1, own.sum(axis=1, keepdims=True))
+    own, shares = counts[["ordinary", "toxic"]].to_numpy(), [1 - totals.toxic_share, totals.toxic_share]
+    return np.where(leans[:, None], own / shares + 1, own.sum(axis=1, keepdims=True))
 
 
 def _discounted(
@@ -173,7 +187,9 @@ def _with_last_row(values: np.ndarray, last: float) -> np.ndarray:
     return np.vstack([values, [last, last]])
 
 
-def _estimate(stems: pd.DataFrame, words: pd.DataFrame, pairs: pd.DataFrame, total: int, share: float) -> ModelPair:
+def _estimate(
+    stems: pd.DataFrame, words: pd.DataFrame, pairs: pd.DataFrame, continuations: _Totals, occurrences: _Totals
+) -> ModelPair:
     """The models from the entries of each level. An expression also leans toxic if what it backs off to does."""
     stem_keys, word_keys = pd.Index(stems["key"].to_numpy()), pd.Index(words["key"].to_numpy())
     stem_of_word = stem_keys.get_indexer(word_keys.to_numpy() >> SPELLING_BITS)
@@ -184,12 +200,13 @@ def _estimate(stems: pd.DataFrame, words: pd.DataFrame, pairs: pd.DataFrame, tot
     pair_leans = pairs["leans"].to_numpy(bool) | word_leans[second]
 
     def unconditional(counts: pd.DataFrame, leans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _discounted(counts, _class_counts(counts, leans, share), np.zeros(len(counts), int), np.array([total]))
+        by_class = _class_counts(counts, leans, continuations)
+        return _discounted(counts, by_class, np.zeros(len(counts), int), np.array([sum(continuations)]))
 
     of_stems, stems_left = unconditional(stems, stem_leans)
     of_words, words_left = unconditional(words, word_leans)
     followed = words["followed"].to_numpy()
-    of_pairs, pairs_left = _discounted(pairs, _class_counts(pairs, pair_leans, share), first, followed)
+    of_pairs, pairs_left = _discounted(pairs, _class_counts(pairs, pair_leans, occurrences), first, followed)
     by_stem = words_left * (_with_last_row(of_stems, 0) + stems_left / 2**STEM_BITS) / 2**SPELLING_BITS
     return ModelPair(
         letters_and_digits(),
@@ -205,12 +222,12 @@ def fit_model_pair(examples: DataFrame, max_entries: int) -> ModelPair:
     with scratch_tables(examples.sparkSession) as store:
         pairs = store(_pair_counts(examples))
         words = store(_word_counts(pairs))
-        class_sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("ordinary", "toxic")]
-        stems = store(words.groupBy(F.shiftright("key", SPELLING_BITS).alias("key")).agg(*class_sums))
-        ordinary, toxic = stems.agg(*class_sums).first()
-        share = (toxic + 1) / (ordinary + toxic + 2)
-        entries = (
-            _commonest(counts.select("*", _leans_toxic(F.col(evidence), share)), max_entries)
-            for counts, evidence in ((stems, "toxic"), (words, "toxic"), (pairs, "settings"))
+        stems = store(words.groupBy(F.shiftright("key", SPELLING_BITS).alias("key")).agg(*sums(*_Totals._fields)))
+        continuations, occurrences = _Totals.of(stems), _Totals.of(pairs)
+        return _estimate(
+            _commonest(stems.select("*", _leans_toxic(F.col("toxic"), continuations)), max_entries),
+            _commonest(words.select("*", _leans_toxic(F.col("toxic"), continuations)), max_entries),
+            _commonest(pairs.select("*", _leans_toxic(F.col("settings"), occurrences)), max_entries),
+            continuations,
+            occurrences,
         )
-        return _estimate(*entries, ordinary + toxic, share)
