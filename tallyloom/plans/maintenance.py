@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.sources.tables import TARGET_FILE_BYTES
 from tallyloom.sources.warehouse import Warehouse
 
 
@@ -24,16 +25,15 @@ def publish_to_catalog(spark: SparkSession, warehouse: str, database: str = "ret
     return spark.sql("SHOW VIEWS IN IDENTIFIER(?)", [database]).where("NOT isTemporary").drop("isTemporary")
 
 
-def compact_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """Rewrite a table that many small appends have scattered, and return its unchanged rows."""
-    return Warehouse(spark, warehouse).table(table).compact().read()
+def compact_table(spark: SparkSession, warehouse: str, table: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the small files or the changes that appends and streams leave, and return the unchanged rows."""
+    return Warehouse(spark, warehouse).table(table).compact(file_bytes).read()
 
 
 def superseded_folders(spark: SparkSession, warehouse: str) -> DataFrame:
-    """List the warehouse's old versions and abandoned writes, for a retention policy to expire.
+    """List the warehouse's old versions, replaced files and abandoned writes, for a retention policy to expire.
 
-    An old version is also the proof that its batches were written, so keep it for as long as a run
-    that wrote to it may be started again.
+    No job needs them again. Only readers and writes that are under way while they are listed still do.
     """
     folders = [(stored.name, path) for stored in Warehouse(spark, warehouse).contents() for path in stored.superseded()]
     return spark.createDataFrame(folders, "name string, path string")

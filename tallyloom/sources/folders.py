@@ -21,7 +21,7 @@ def checked_name(name: str) -> str:
     return name
 
 
-def _literal(path: str) -> str:
+def literal(path: str) -> str:
     """The glob pattern that matches just this path."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
@@ -32,6 +32,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._hadoop_path(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -53,7 +54,7 @@ class Folder:
     def paths(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, as paths that Spark's readers take literally."""
         entries = self._matches(pattern)
-        return [_literal(entries[index].getPath().toString()) for index in range(len(entries))]
+        return [literal(entries[index].getPath().toString()) for index in range(len(entries))]
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder is missing."""
@@ -65,12 +66,24 @@ class Folder:
         entries = self._matches(pattern)
         return entries[-1].getPath().getName() if entries else None
 
-    def publish_as(self, target: Folder) -> None:
-        """Rename this finished folder into place, failing if another writer got there first."""
-        renamed = not target.exists() and self._files.rename(self._location, target._location)
-        # Hadoop moves a folder into a target that has appeared since the check above.
-        if not renamed or (target / self._location.getName()).exists():
-            raise OSError(f"could not publish {self.path} as {target.path}")
+    def hidden_paths(self) -> list[str]:
+        """What Spark's readers pass over, at any depth, when they are given this path or glob pattern."""
+        hidden, level = [], self.path
+        while self._files.globStatus(self._hadoop_path(level)):
+            entries = self._files.globStatus(self._hadoop_path(f"{level}/[_.]*")) or ()
+            hidden += (entries[index].getPath().toString() for index in range(len(entries)))
+            level += "/[^_.]*"
+        given = self._files.globStatus(self._location) or ()
+        files = (given[index].getPath() for index in range(len(given)) if given[index].isFile())
+        return [*hidden, *(file.toString() for file in files if file.getName()[0] in "_.")]
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a small file appear whole, failing if it exists. Even object stores move one file at once."""
+        with TemporaryFolder(self, "_draft-") as draft:
+            draft.write_text(name, text)
+            target = self._hadoop_path(self._location, name)
+            if self._files.exists(target) or not self._files.rename(self._hadoop_path(draft._location, name), target):
+                raise OSError(f"could not publish {self.path}/{name}")
 
     def write_parquet(self, writer: DataFrameWriter) -> None:
         """Create the folder, which must be new, from a writer's rows."""
@@ -92,7 +105,7 @@ class Folder:
             stream.close()
 
     def _matches(self, pattern: str):
-        return self._files.globStatus(self._hadoop_path(f"{_literal(self.path)}/{pattern}")) or ()
+        return self._files.globStatus(self._hadoop_path(f"{literal(self.path)}/{pattern}")) or ()
 
 
 class TemporaryFolder(Folder):
@@ -103,12 +116,18 @@ class TemporaryFolder(Folder):
 
     def __init__(self, parent: Folder, prefix: str):
         super().__init__(parent.spark, f"{parent.path}/{prefix}{uuid4().hex}")
+        self._is_kept = False
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._files.delete(self._location, True)
+        if not self._is_kept:
+            self._files.delete(self._location, True)
+
+    def keep(self) -> None:
+        """Let the folder outlast its ``with`` block."""
+        self._is_kept = True
 
     def until_exit(self) -> Self:
         """Instead of a ``with`` block: create the folder, and have it removed when the application ends."""

@@ -23,7 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
+    context.setCheckpointDir(TemporaryFolder(Folder(spark, tempfile.gettempdir()), "tallyloom-").until_exit().path)
     return context.getCheckpointDir()
 
 

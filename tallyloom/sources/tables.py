@@ -1,202 +1,306 @@
 """Parquet tables that change all at once or not at all, and whose writes can be repeated safely.
 
 Spark's own overwrite deletes a table before it writes the new rows, and its append doubles them
-when it is retried. Here Spark writes to a draft, which one rename then publishes::
+when it is retried. Here Spark writes each batch to a new folder, which the next version then lists::
 
-    <warehouse>/<table>/version-00000002/batch=<name>/[order_date=.../]part-*.parquet
+    <warehouse>/<table>/write=<unique>/batch=<name>/[order_date=.../]part-*.parquet
+    <warehouse>/<table>/version-0000000002.json
 
-A replacement adds a version, and an append adds a batch to the current version. A write under a
-batch name that the table already holds does nothing.
+The current version names the batches that the table includes, and a write under such a name does nothing.
 """
 
-import json
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import Self
-from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.session import LISTING_TASKS, setting
-from tallyloom.sources.folders import Folder, checked_name
-from tallyloom.sources.versions import VERSION, Versions
+from tallyloom.sources.folders import Folder, checked_name, literal
+from tallyloom.sources.versions import Version, Versions
 
-# A table with a key is compacted when it has this many batches, so that reading it stays cheap.
-MAX_KEYED_BATCHES = 32
+TARGET_FILE_BYTES = 128 * 2**20
 
-DECLARATION_FILE = "_table.json"
-_BATCH = "batch="
+# What the folders of writes without a batch name are called.
+_UNNAMED, _COMPACTED = "~unnamed", "~compacted"
 
 
 @dataclass(frozen=True)
 class WrittenRows:
-    """Unpartitioned Parquet files in a table's ``draft``, which a write moves instead of copying.
+    """Unpartitioned Parquet files in a table's ``draft``, under ``batch=<name>``, which a write only has to list.
 
     They may have further columns, but the table shows only those in ``dtypes``.
     """
 
-    files: Folder
+    draft: Folder
     dtypes: list[tuple[str, str]]
 
 
 Rows = DataFrame | WrittenRows
 
 
-@dataclass(frozen=True)
-class Declaration:
-    """What a table's version records about itself. ``columns`` maps names to SQL types."""
+def numbered(series: str, number: int) -> str:
+    """The name of a batch in a series that is written in ascending order. A table remembers only the last."""
+    return f"{series}~{number:019d}"
+
+
+def _series_and_number(batch: str) -> tuple[str, int]:
+    series, _, number = batch.partition("~")
+    return checked_name(series), int(number or 0)
+
+
+def _includes(version: Version, batch: str | None) -> bool:
+    if batch is None:
+        return False
+    series, number = _series_and_number(batch)
+    return series in version.applied and number <= version.applied[series]
+
+
+def _with_batch(version: Version, batch: str | None) -> Version:
+    return replace(version, applied=dict([*version.applied.items(), _series_and_number(batch)])) if batch else version
 
-    columns: dict[str, str]
-    partition_by: Sequence[str]
-    notes: Sequence[str]
-    key: Sequence[str]
 
-    @classmethod
-    def of(cls, version: Folder) -> Self:
-        return cls(**json.loads(version.read_text(DECLARATION_FILE)))
+def _file(version: Version) -> str:
+    """SQL for the path of a row's file within the table's folder."""
+    return f"substring_index(_metadata.file_path, '/', {-3 - len(version.partition_by)})"
 
-    @property
-    def shown(self) -> dict[str, str]:
-        """The columns that readers see and appends must supply."""
-        return {name: sql_type for name, sql_type in self.columns.items() if name not in self.notes}
+
+def _is_among(version: Version, files: Collection[str]) -> str:
+    return f"{_file(version)} IN ({', '.join(map(repr, files))})" if files else "false"
+
+
+def _part_of(file: str) -> str:
+    return "/".join(file.split("/")[:2])
+
+
+def _batch_of(part: str) -> str:
+    return part.partition("/batch=")[2]
+
+
+def _listed(names: Iterable[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)
+
+
+def _groups_to_merge(sizes: dict[str, int], file_bytes: int) -> list[list[str]]:
+    """Each partition's files of under half the target size, in groups that reach the target at most."""
+
+    def partition(file: str) -> list[str]:
+        return file.split("/")[2:-1]
+
+    groups = []
+    for _, files in groupby(sorted((file for file in sizes if 2 * sizes[file] < file_bytes), key=partition), partition):
+        small, room = list(files), 0
+        first_part, *other_parts = set(map(_part_of, small))
+        if len(small) == 1 or (not other_parts and _batch_of(first_part) == _COMPACTED):
+            continue
+        for file in small:
+            if sizes[file] > room:
+                groups.append([])
+                room = file_bytes
+            groups[-1].append(file)
+            room -= sizes[file]
+    return groups
 
 
 class Table(Versions):
     """A Parquet table with a declared schema. Writes return the table, so that ``read`` can follow."""
 
     key: Sequence[str] = ()
-
-    def batches(self) -> list[str]:
-        """The sorted names of the batches that make up the table."""
-        names = self.current().names(f"{_BATCH}*") if self.exists() else []
-        return [name.removeprefix(_BATCH) for name in names]
+    view: str | None = None
 
     def has_batch(self, batch: str) -> bool:
-        """Whether a write under this name was published, even if a rewrite has absorbed it since."""
-        return self.folder.last_name(f"{VERSION}*/{_BATCH}{checked_name(batch)}") is not None
-
-    def replace(
-        self, rows: Rows, batch: str | None = None, partition_by: Sequence[str] = (), notes: Sequence[str] = ()
-    ) -> Self:
-        """Create or replace the table. The rows may be derived from its present contents.
-
-        ``notes`` names columns that describe this rewrite only, and that later appends need not supply.
-        """
-        if batch and self.has_batch(batch):
-            return self
-        declaration = Declaration(dict(rows.dtypes), partition_by, notes, self.key)
-        with self.new_version() as draft:
-            draft.write_text(DECLARATION_FILE, json.dumps(asdict(declaration)))
-            _write(rows, draft / f"{_BATCH}{batch or uuid4().hex}", partition_by)
+        """Whether the table includes a write under this name, even if a rewrite has absorbed it since."""
+        return _includes(self.current(), batch)
+
+    def replace(self, rows: Rows, batch: str | None = None, partition_by: Sequence[str] = ()) -> Self:
+        """Create or rebuild the table. It then includes none of its earlier batches."""
+        before = self.current()
+        if not _includes(before, batch):
+            parts = self._write(rows, batch or _UNNAMED, partition_by)
+            layout = {"columns": dict(rows.dtypes), "partition_by": partition_by, "key": self.key, "view": self.view}
+            self.publish(_with_batch(Version(before.number, parts, **layout), batch))
         return self
 
     def append(self, rows: Rows, batch: str | None = None, partition_by: Sequence[str] = ()) -> Self:
         """Add the rows without touching a stored file. A missing table is created as by ``replace``."""
-        if not self.exists():
+        before = self.current()
+        if not before.number:
             return self.replace(rows, batch, partition_by)
-        if batch and self.has_batch(batch):
+        if _includes(before, batch):
             return self
-        version = self.current()
-        declaration = Declaration.of(version)
-        if rows.dtypes != list(declaration.shown.items()):
-            raise ValueError(f"{self.folder.path} is declared as {declaration.shown}, not {dict(rows.dtypes)}")
-        with self.draft() as draft:
-            _write(rows, draft, declaration.partition_by)
-            draft.publish_as(version / f"{_BATCH}{batch or uuid4().hex}")
+        if rows.dtypes != list(before.shown.items()):
+            raise ValueError(f"{self.folder.path} is declared as {before.shown}, not {dict(rows.dtypes)}")
+        parts = self._write(rows, batch or _UNNAMED, before.partition_by)
+        now = self.current()
+        if (now.applied, now.shown, now.partition_by) != (before.applied, before.shown, before.partition_by):
+            raise OSError(f"could not publish to {self.folder.path}: another writer got there first")
+        self.publish(_with_batch(replace(now, parts=[*now.parts, *parts]), batch))
         return self
 
-    def compact(self) -> Self:
-        """Rewrite the same rows as one batch of evenly sized files."""
-        if partition_by := Declaration.of(self.current()).partition_by:
-            return self.replace(self.read(), partition_by=partition_by)
-        return self.replace(self.read().hint("rebalance"))
+    def rewrite(
+        self, rows: DataFrame, batch: str | None = None, notes: Sequence[str] = (), files: Collection[str] | None = None
+    ) -> Self:
+        """Put rows that were derived from the table, or from some of its ``files``, in their place.
+
+        The table goes on including its earlier batches. ``notes`` names further columns that describe
+        this rewrite only, and that later appends need not supply.
+        """
+        before = self.current()
+        if not _includes(before, batch):
+            staying = set() if files is None else self.file_sizes().keys() - files
+            parts = self._write(rows, batch or _UNNAMED, before.partition_by)
+            swapped = self._swapped(before, parts, files or (), staying)
+            self.publish(_with_batch(replace(swapped, columns=dict(rows.dtypes), notes=notes), batch))
+        return self
+
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> Self:
+        """Merge each partition's small files. Other files stay, so a second compaction changes nothing."""
+        before, sizes = self.current(), self.file_sizes()
+        groups = _groups_to_merge(sizes, file_bytes)
+        if groups:
+            group_of = {file: number for number, group in enumerate(groups) for file in group}
+            tasks = max(self.spark.sparkContext.defaultParallelism, 2 * sum(map(sizes.get, group_of)) // file_bytes + 1)
+            plan = self.spark.createDataFrame(pa.table({"file": [*group_of], "merged_file": [*group_of.values()]}))
+            rows = self.read_files(group_of, "file").join(plan, "file")
+            arranged = rows.repartitionById(min(tasks, len(groups)), F.col("merged_file").cast("int"))
+            parts = self._write(arranged.select(*before.shown), _COMPACTED, before.partition_by, rebalance=False)
+            self.publish(self._swapped(before, parts, group_of, sizes.keys() - group_of))
+        return self
+
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each current data file, by its path within the table. Any scan lists as much."""
+        version = self.current()
+        with setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
+            files = self.spark.read.load(self._paths(version.parts), "binaryFile", recursiveFileLookup=True)
+        current = files.where(f"NOT {_is_among(version, version.replaced_files)}")
+        return dict(current.selectExpr(_file(version), "length").coalesce(1).collect()) if version.parts else {}
 
     def read(self, *also: str) -> DataFrame:
-        """The rows as they are now. ``also`` adds stored notes, or ``batch`` for each row's batch."""
-        return self._scan(".", *also)
+        """The rows as they are now. ``also`` adds stored notes, or each row's ``batch`` or ``file``."""
+        version = self.current()
+        return self._scan(version, self._paths(version.parts), *also)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one write put into the current version."""
-        return self._scan(f"{_BATCH}{checked_name(batch)}")
+        version = self.current()
+        return self._scan(version, self._paths(part for part in version.parts if _batch_of(part) == batch))
+
+    def read_files(self, files: Collection[str], *also: str) -> DataFrame:
+        """The rows of some data files. No other file is opened."""
+        version = self.current()
+        return self._scan(version, self._paths(set(map(_part_of, files))), *also, where=_is_among(version, files))
 
     def read_partitions(self, pattern: str) -> DataFrame:
         """The rows of the partitions whose value matches a glob pattern. No other file is even listed."""
-        return self._scan(f"{_BATCH}*/*={pattern}")
-
-    def select_statement(self, *also: str) -> str:
-        """Spark SQL that reads the current version without this library."""
         version = self.current()
-        columns = Declaration.of(version).shown | dict.fromkeys(also, "string")
-        typed = ", ".join(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items())
-        if version.last_name(f"{_BATCH}*/[a-zA-Z]*"):
-            return f"SELECT {typed} FROM parquet.`{version.full_path()}`"
-        return f"SELECT {typed} FROM (SELECT {', '.join(f'NULL AS `{name}`' for name in columns)}) LIMIT 0"
+        return self._scan(version, [path for part in version.parts for path in self.folder.paths(f"{part}/*={pattern}")])
 
-    def _scan(self, folders: str, *also: str) -> DataFrame:
+    def select_statement(self) -> str:
+        """Spark SQL that reads the current version without this library."""
         version = self.current()
-        declaration = Declaration.of(version)
-        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in declaration.columns.items())
-        reader = self.spark.read.schema(f"{schema}, batch string").option("basePath", version.path)
+        return f"SELECT * EXCEPT (batch) FROM {self._subquery(version, version.parts)}"
+
+    def _subquery(self, version: Version, parts: Sequence[str]) -> str:
+        typed = ", ".join(f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in version.shown.items())
+        root, is_replaced = literal(self.folder.full_path()), _is_among(version, version.replaced_files)
+        selects = [
+            f"SELECT {typed}, '{_batch_of(part)}' AS batch FROM parquet.`{root}/{part}` WHERE NOT {is_replaced}"
+            for part in parts
+        ]
+        nulls = ", ".join(f"NULL AS `{name}`" for name in version.shown)
+        nothing = f"SELECT {typed}, '' AS batch FROM (SELECT {nulls}) LIMIT 0"
+        return f"({' UNION ALL '.join(selects) or nothing})"
+
+    def _paths(self, parts: Iterable[str]) -> list[str]:
+        return [literal(f"{self.folder.path}/{part}") for part in parts]
+
+    def _scan(self, version: Version, paths: list[str], *also: str, where: str = "true") -> DataFrame:
+        if not version.number:
+            raise FileNotFoundError(f"nothing is stored at {self.folder.path}")
+        schema = ", ".join(f"`{name}` {sql_type}" for name, sql_type in version.columns.items())
+        reader = self.spark.read.schema(f"{schema}, write string, batch string").option("basePath", self.folder.path)
         with setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            return reader.parquet(*version.paths(folders)).select(*declaration.shown, *also)
+            rows = reader.parquet(*paths).where(f"{where} AND NOT {_is_among(version, version.replaced_files)}")
+        extra = (F.expr(f"{_file(version)} AS file") if name == "file" else name for name in also)
+        return rows.select(*version.shown, *extra)
+
+    def _write(self, rows: Rows, batch: str, partition_by: Sequence[str], rebalance: bool = True) -> list[str]:
+        """Write the rows where no reader looks yet. Returns their part, unless that holds no file."""
+        if isinstance(rows, WrittenRows):
+            draft = rows.draft
+        elif not partition_by:
+            with self.draft() as draft:
+                (draft / f"batch={batch}").write_parquet(rows.write)
+        else:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks. Opening
+            # files costs more than their bytes suggest, so small tasks are not merged below the core count.
+            arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
+            smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+            with self.draft() as draft, setting(rows.sparkSession, smallest_task, 1):
+                (draft / f"batch={batch}").write_parquet(arranged.write.partitionBy(*partition_by))
+        return [f"{draft.name}/batch={batch}"] if draft.last_name(f"batch={batch}/[a-zA-Z]*") else []
+
+    def _swapped(self, read: Version, parts: list[str], going: Iterable[str], staying: Collection[str]) -> Version:
+        """The current version with new parts in place of files that were read. Appends since then are kept."""
+        now = self.current()
+        if list(now.parts[: len(read.parts)]) != list(read.parts) or now.replaced_files != read.replaced_files:
+            raise OSError(f"could not publish to {self.folder.path}: another writer got there first")
+        in_use = set(map(_part_of, staying))
+        return replace(
+            now,
+            parts=[*(part for part in read.parts if part in in_use), *parts, *now.parts[len(read.parts) :]],
+            replaced_files=[file for file in (*read.replaced_files, *going) if _part_of(file) in in_use],
+        )
 
 
 class KeyedTable(Table):
     """A table that is changed row by row, as a stream does.
 
-    Only the changes are appended, and reading takes each key's row from its latest batch.
+    Only the changes are appended. Reading resolves those since the last compaction, and takes all other
+    rows from the compacted part as they are. A ``view``, SQL over ``{rows}``, is applied to the result.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str]):
+    def __init__(self, folder: Folder, key: Sequence[str], view: str | None = None):
         super().__init__(folder)
-        self.key = key
+        self.key, self.view = key, view
 
     def upsert(self, changes: DataFrame, batch: str) -> Self:
-        """Insert or replace rows; one with a true ``removed`` deletes its key. Batch names must ascend."""
-        if len(self.batches()) >= MAX_KEYED_BATCHES and not self.has_batch(batch):
-            self.compact()
+        """Insert or replace one row per key; a true ``removed`` deletes the key. Batch names must ascend."""
         return self.append(_with_removed(changes), batch)
 
-    def compact(self) -> Self:
-        """Rewrite the current rows as one batch, whose name sorts before those of later ones."""
-        return self.replace(_with_removed(self.read()), f"{self.batches()[-1]}.compacted")
-
-    def changes(self) -> DataFrame:
-        """Every stored change, with its ``batch``."""
-        return super().read("batch")
-
-    def latest(self, changes: DataFrame, *also: str) -> DataFrame:
-        """The current rows of some keys, given all ``changes`` of those keys."""
-        return self.spark.sql(self._current_rows("{changes}", also), changes=changes)
-
-    def read(self, *also: str) -> DataFrame:
-        return self.latest(self.changes(), *also)
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> Self:
+        """Fold the changes into one part, which keeps reading cheap. Changes that come meanwhile are kept."""
+        before = self.current()
+        if len(before.parts) > 1:
+            rows = _with_removed(self._resolved(before, "{rows}")).hint("rebalance")
+            with setting(self.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", file_bytes):
+                parts = self._write(rows, _COMPACTED, ())
+            self.publish(self._swapped(before, parts, (), ()))
+        return self
 
-    def select_statement(self, *also: str) -> str:
-        return self._current_rows(f"({super().select_statement('batch')})", also)
+    def read(self) -> DataFrame:
+        return self._resolved(self.current(), self.view or "{rows}")
 
-    def _current_rows(self, changes: str, also: Sequence[str]) -> str:
-        row = f"struct({_listed([*Declaration.of(self.current()).shown, *also])})"
-        latest = f"SELECT max_by({row}, batch) AS latest FROM {changes} GROUP BY {_listed(self.key)}"
-        return f"SELECT latest.* EXCEPT (removed) FROM ({latest}) WHERE NOT latest.removed"
+    def select_statement(self) -> str:
+        version = self.current()
+        base, recent = (self._subquery(version, parts) for parts in (version.parts[:1], version.parts[1:]))
+        return self._statement(version, self.view or "{rows}").format(base=base, recent=recent)
 
+    def _resolved(self, version: Version, view: str) -> DataFrame:
+        first, later = self._paths(version.parts[:1]), self._paths(version.parts[1:])
+        base, recent = self._scan(version, first), self._scan(version, later, "batch")
+        return self.spark.sql(self._statement(version, view), base=base, recent=recent)
 
-def _listed(names: Iterable[str]) -> str:
-    return ", ".join(f"`{name}`" for name in names)
+    def _statement(self, version: Version, view: str) -> str:
+        columns, same_key = _listed(version.shown), " AND ".join(f"b.`{name}` <=> r.`{name}`" for name in self.key)
+        unchanged = f"SELECT {columns} FROM {{base}} b ANTI JOIN {{recent}} r ON {same_key}"
+        latest = f"SELECT max_by(struct({columns}), batch) AS latest FROM {{recent}} GROUP BY {_listed(self.key)}"
+        rows = f"(SELECT * EXCEPT (removed) FROM ({unchanged} UNION ALL SELECT latest.* FROM ({latest})) WHERE NOT removed)"
+        return view.replace("{rows}", rows)
 
 
 def _with_removed(rows: DataFrame) -> DataFrame:
     return rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
-
-
-def _write(rows: Rows, folder: Folder, partition_by: Sequence[str]) -> None:
-    if isinstance(rows, WrittenRows):
-        rows.files.publish_as(folder)
-    elif not partition_by:
-        folder.write_parquet(rows.write)
-    else:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks. Opening
-        # files costs more than their bytes suggest, so small tasks are not merged below the core count.
-        with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1):
-            folder.write_parquet(rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by))

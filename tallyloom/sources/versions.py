@@ -1,20 +1,45 @@
-"""Replacing a folder's contents all at once: write to a hidden draft, then rename it into place.
+"""Changing what a folder holds all at once, on any file system, object stores included.
 
-This takes one writer at a time and a file system that renames folders atomically. Nothing that was
-published is deleted, so a reader of an older version is never disturbed.
+Data is written once, to a folder of its own, and never moved. It counts only when a small version file, written
+last, lists it. Nothing that was listed is deleted, so a reader of an older version is never disturbed.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 
 from tallyloom.sources.folders import Folder, TemporaryFolder
 
-VERSION = "version-"
-_DRAFT = "_draft-"
+_VERSION = "version-"
+_WRITE = "write="
+
+
+@dataclass(frozen=True)
+class Version:
+    """What a table or model consists of. Number 0 is the version before the first."""
+
+    number: int = 0
+    # The folders that hold the data, and the files in them that no longer count.
+    parts: Sequence[str] = ()
+    replaced_files: Sequence[str] = ()
+    # The named batches that the data includes, and for a numbered series of them the last number.
+    applied: dict[str, int] = field(default_factory=dict)
+    # A table's columns with their SQL types, and how they are laid out and read.
+    columns: dict[str, str] = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
+    notes: Sequence[str] = ()
+    key: Sequence[str] = ()
+    view: str | None = None
+
+    @property
+    def shown(self) -> dict[str, str]:
+        """The columns that readers see and appends must supply."""
+        return {name: sql_type for name, sql_type in self.columns.items() if name not in self.notes}
 
 
 class Versions:
-    """A folder of numbered versions, of which the highest is current."""
+    """A folder with numbered versions, of which the highest is current. It takes one writer at a time."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -22,32 +47,44 @@ class Versions:
         self.name = folder.path.rpartition("/")[2]
 
     def exists(self) -> bool:
-        return self._number() > 0
+        return self.folder.last_name(f"{_VERSION}*") is not None
 
-    def current(self) -> Folder:
-        if not (number := self._number()):
-            raise FileNotFoundError(f"nothing is stored at {self.folder.path}")
-        return self._version(number)
-
-    def draft(self) -> TemporaryFolder:
-        """A hidden folder from which a rename can publish files. Whatever is left in it is removed."""
-        return TemporaryFolder(self.folder, _DRAFT)
+    def current(self) -> Version:
+        name = self.folder.last_name(f"{_VERSION}*")
+        return Version(**json.loads(self.folder.read_text(name))) if name else Version()
 
     @contextmanager
-    def new_version(self) -> Iterator[Folder]:
-        """A draft that becomes the current version if the ``with`` block succeeds."""
-        following = self._version(self._number() + 1)
-        with self.draft() as draft:
-            yield draft
-            draft.publish_as(following)
+    def draft(self) -> Iterator[Folder]:
+        """A new folder for data that a version may then list. It is removed if the ``with`` block fails."""
+        with TemporaryFolder(self.folder, _WRITE) as folder:
+            yield folder
+            folder.keep()
+
+    def publish(self, changed: Version) -> None:
+        """Make a changed version the next one, failing if another writer has published since it was read."""
+        following = replace(changed, number=changed.number + 1)
+        self.folder.publish_text(f"{_VERSION}{following.number:010d}.json", json.dumps(asdict(following)))
 
     def superseded(self) -> list[str]:
-        """Paths of older versions and of the drafts of killed writers, which no new reader needs."""
-        names = self.folder.names(f"{VERSION}*")[:-1] + self.folder.names(f"{_DRAFT}*")
+        """Paths that no new reader needs: older versions, replaced data, and what unfinished writes left."""
+        current = self.current()
+        in_use = {part.partition("/")[0] for part in current.parts}
+        unused = [name for name in self.folder.names(f"{_WRITE}*") if name not in in_use]
+        names = [*self.folder.names(f"{_VERSION}*")[:-1], *unused, *current.replaced_files]
         return [f"{self.folder.path}/{name}" for name in names]
 
-    def _number(self) -> int:
-        return int((self.folder.last_name(f"{VERSION}*") or "0").removeprefix(VERSION))
 
-    def _version(self, number: int) -> Folder:
-        return self.folder / f"{VERSION}{number:08d}"
+class StoredModel(Versions):
+    """A model that Spark ML saves and loads in its own format."""
+
+    def replace(self, model) -> str:
+        """Save the model in place of the present one, and return the path to load it from."""
+        number = self.current().number
+        with self.draft() as folder:
+            model.save(folder.path)
+        self.publish(Version(number, parts=[folder.name]))
+        return self.path()
+
+    def path(self) -> str:
+        (part,) = self.current().parts
+        return f"{self.folder.path}/{part}"

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.folders import VALID_NAME, Folder, checked_name
 from tallyloom.sources.scratch import scratch_folder
-from tallyloom.sources.tables import DECLARATION_FILE, Declaration, KeyedTable, Table
-from tallyloom.sources.versions import Versions
+from tallyloom.sources.tables import KeyedTable, Table
+from tallyloom.sources.versions import StoredModel, Versions
 
 
 class Warehouse:
@@ -20,16 +20,16 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """A table, which need not exist yet. One that is stored with a key comes as a ``KeyedTable``."""
         table = Table(self._folder(name))
-        key = table.exists() and Declaration.of(table.current()).key
-        return self.keyed_table(name, key) if key else table
+        stored = table.current()
+        return self.keyed_table(name, stored.key, stored.view) if stored.key else table
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, key: Sequence[str], view: str | None = None) -> KeyedTable:
         """A table that has one row for each value of the key columns."""
-        return KeyedTable(self._folder(name), key)
+        return KeyedTable(self._folder(name), key, view)
 
-    def model(self, name: str) -> Versions:
+    def model(self, name: str) -> StoredModel:
         """The place of a model that Spark ML saves and loads in its own format."""
-        return Versions(self._folder(name))
+        return StoredModel(self._folder(name))
 
     def contents(self) -> list[Versions]:
         """All stored tables and models."""
@@ -38,7 +38,7 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """All stored tables."""
-        return [self.table(stored.name) for stored in self.contents() if (stored.current() / DECLARATION_FILE).exists()]
+        return [self.table(stored.name) for stored in self.contents() if stored.current().columns]
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{checked_name(name)}")

@@ -1,5 +1,6 @@
 """Builders of small input tables. Every name, amount and fault in them is made up for the tests."""
 
+import shutil
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyloom.schemas import INPUT_TABLES, LABEL_FIELDS, RECORD_FIELDS
+from tallyloom.sources.warehouse import Warehouse
 
 HEADER = ",".join(RECORD_FIELDS)
 NOON = datetime(2024, 10, 1, 12, tzinfo=UTC)
@@ -92,3 +94,13 @@ def write_csv(path: Path, *lines: str, ending: str = "\n") -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes("".join(line + ending for line in lines).encode())
     return str(path.parent)
+
+
+def only_what_is_current(warehouse: Warehouse, folder: Path) -> Warehouse:
+    """A copy of the warehouse as a retention policy would leave it."""
+    expired = {path for stored in warehouse.contents() for path in stored.superseded()}
+
+    def left_out(parent: str, names: list[str]) -> list[str]:
+        return [name for name in names if f"{parent}/{name}" in expired]
+
+    return Warehouse(warehouse.spark, shutil.copytree(warehouse.root, folder / "tidied", ignore=left_out))

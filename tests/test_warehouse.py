@@ -3,14 +3,15 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyloom.plans import maintenance
-from tallyloom.sources import tables
-from tallyloom.sources.scratch import checkpoint_root
+from tallyloom.sources.scratch import checkpoint_root, scratch_tables
+from tallyloom.sources.tables import Table, numbered
 from tallyloom.sources.warehouse import Warehouse
-from tests.building import frame, frame_of, sale
+from tests.building import frame, frame_of, only_what_is_current, sale
 from tests.comparing import assert_same_rows
 
 
@@ -41,7 +42,7 @@ def test_a_named_batch_counts_once_even_after_compaction(spark, warehouse):
     assert ids(table.read_batch("second")) == [1]
     maintenance.compact_table(spark, warehouse.root, "numbers")
     assert ids(table.append(spark.range(5), "first").read()) == [0, 1]
-    assert len(table.batches()) == 1
+    assert len(table.current().parts) == 1
 
 
 def test_an_append_must_have_the_declared_schema(spark, warehouse):
@@ -52,9 +53,10 @@ def test_an_append_must_have_the_declared_schema(spark, warehouse):
 
 def test_the_slower_of_two_writers_fails_instead_of_mixing_its_rows_in(spark, warehouse):
     table = warehouse.table("numbers")
-    with pytest.raises(OSError, match="could not publish"), table.new_version() as overtaken:
-        overtaken.write_text("marker", "")
-        table.replace(spark.range(2))
+    overtaken = table.current()
+    table.replace(spark.range(2))
+    with pytest.raises(OSError, match="could not publish"):
+        table.publish(overtaken)
     assert ids(table.read()) == [0, 1]
 
 
@@ -80,22 +82,26 @@ def test_partitions_survive_an_append_untouched_and_go_with_a_replacement(spark,
     assert [Path(file).parent.name for file in table.read().inputFiles()] == ["order_date=2024-05-05"]
 
 
-def test_a_keyed_table_shows_each_keys_latest_row_across_compactions(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_KEYED_BATCHES", 2)
+def test_a_keyed_table_shows_each_keys_latest_row_across_compactions(spark, warehouse):
     table = warehouse.keyed_table("stock", ["item"])
     batches = [{"a": 1, "b": 1, "c": 1, None: 1}, {"a": 2, "b": 0, "c": 0}, {"b": 3, None: 3}]
     for no, counts in [*enumerate(batches), (0, batches[0])]:
         changes = [{"item": item, "units": units, "removed": units == 0} for item, units in counts.items()]
-        table.upsert(frame_of(spark, changes), f"batch-{no}")
+        table.upsert(frame_of(spark, changes), numbered("batch", no))
+        if no == 1:
+            table.compact()
     assert_same_rows(table.read(), [("a", 2), ("b", 3), (None, 3)])
-    assert len(table.batches()) == 2
+    assert len(table.current().parts) == 2
 
 
 def test_the_warehouse_answers_sql_and_lists_what_may_expire(spark, warehouse):
-    warehouse.table("numbers").replace(spark.range(2)).replace(spark.range(5))
+    table = warehouse.table("numbers").replace(spark.range(2))
+    first_version = [("numbers", str(path)) for path in Path(table.folder.path).glob("[vw]*")]
+    table.replace(spark.range(5))
     assert maintenance.query_warehouse(spark, warehouse.root, "SELECT sum(id) FROM numbers").first()[0] == 10
     expired = maintenance.superseded_folders(spark, warehouse.root)
-    assert_same_rows(expired, [("numbers", f"{warehouse.root}/numbers/version-00000001")])
+    assert len(first_version) == 2
+    assert_same_rows(expired, first_version)
 
 
 def test_catalog_views_show_the_tables_as_last_published(spark, warehouse):
@@ -116,3 +122,53 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(cluster)
+
+
+def test_files_count_only_once_a_version_lists_them(spark, warehouse, monkeypatch):
+    table = warehouse.table("numbers").append(spark.range(2)).append(spark.range(2, 4))
+
+    def stop(*_) -> None:
+        raise KeyboardInterrupt
+
+    for write in (table.compact, lambda: table.append(spark.range(9), "late"), lambda: table.replace(spark.range(9))):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(Table, "publish", stop)
+            write()
+        assert ids(table.read()) == [0, 1, 2, 3]
+    assert sum("write=" in path for path in table.superseded()) == 3
+    assert ids(table.append(spark.range(1), "late").compact().read()) == [0, 0, 1, 2, 3]
+
+
+def test_compaction_merges_only_small_files_up_to_the_target_and_only_once(spark, warehouse, tmp_path):
+    table = warehouse.table("numbers").append(spark.range(0, 20_000, numPartitions=1))
+    (large,) = table.file_sizes()
+    table.append(spark.range(20_000, 32_000, numPartitions=12))
+    target = 5 * max(size for file, size in table.file_sizes().items() if file != large)
+    compacted = table.compact(target).current()
+    assert len(table.file_sizes()) == 1 + 3 and large in table.file_sizes()
+    assert table.compact(target).current() == compacted
+    assert ids(only_what_is_current(warehouse, tmp_path).table("numbers").read()) == list(range(32_000))
+
+
+def test_changes_that_arrive_during_a_compaction_are_kept(spark, warehouse, monkeypatch):
+    table, write = warehouse.keyed_table("stock", ["id"]), Table._write
+
+    def change(count: int) -> None:
+        table.upsert(spark.range(count).selectExpr("id", f"{count} AS units"), numbered("batch", 9 - count))
+
+    def write_beside_a_stream(*arguments) -> list[str]:
+        monkeypatch.undo()
+        change(1)
+        return write(*arguments)
+
+    change(3)
+    change(2)
+    monkeypatch.setattr(Table, "_write", write_beside_a_stream)
+    assert_same_rows(table.compact().read(), [(0, 1), (1, 2), (2, 3)])
+
+
+def test_scratch_tables_are_released_when_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        files = [Path(urlparse(file).path) for file in store(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
