@@ -1,9 +1,11 @@
 """The load: uploaded CSV files are parsed, cleaned and appended to the warehouse's sales table."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from tallyloom.operators.audit import load_issues
 from tallyloom.operators.cleaning import accepted, check_lines, clean_lines
 from tallyloom.operators.large_groups import lookup
 from tallyloom.schemas import DATE_FIELDS, SALES_COLUMNS
-from tallyloom.sources.csv_files import read_body_lines, read_numbered_lines
-from tallyloom.sources.folders import Folder
+from tallyloom.session import setting
+from tallyloom.sources.csv_files import hidden_uploads, read_body_lines, read_numbered_lines
 from tallyloom.sources.inputs import spread_for_parsing
 from tallyloom.sources.scratch import materialize
 from tallyloom.sources.tables import WrittenRows
@@ -24,54 +26,70 @@ logger = logging.getLogger(__name__)
 def load_csv(
     spark: SparkSession,
     input_path: str,
-    warehouse: str | None = None,
+    warehouse: str,
     table: str = "sales_data",
     batch: str | None = None,
     replace: bool = False,
 ) -> DataFrame:
     """Append the sales in the CSV files at ``input_path`` to a table, and return the whole table.
 
-    The table is created if it is missing. Dropped lines and unreadable dates go to ``<table>_issues``.
+    The table is created if it is missing. Dropped lines and unreadable dates go to ``<table>_issues``,
+    as do the names of files that Spark cannot read because they start with _ or a dot.
     Loading the same files again adds their rows again, unless both loads name the same ``batch``.
     With ``replace`` the rows take the place of the table's earlier ones.
     """
     tables = Warehouse(spark, warehouse)
-    load_lines(read_body_lines(spark, input_path), tables, table, batch or uuid4().hex, replace)
+    lines, hidden = read_body_lines(spark, input_path), hidden_uploads(spark, input_path)
+    load_lines(lines, hidden, tables, table, batch or uuid4().hex, replace)
     return tables.table(table).read()
 
 
-def _write_by_outcome(checked: DataFrame, folder: Folder) -> DataFrame:
-    """Write the checked lines, the loaded apart from the dropped, with only the text that their log needs.
-
-    Rebalancing gives full-sized files however small the uploads are.
-    """
+def rows_to_write(body_lines: DataFrame, batch: str) -> DataFrame:
+    """The checked lines with only the text that their log needs. Those to load name their ``batch``."""
     unread_dates = (F.when(F.isnull(name), F.col(f"{name}_text")).alias(f"{name}_text") for name in DATE_FIELDS)
     dropped_text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
-    loaded = F.isnull("reason").alias("loaded")
-    narrow = checked.select(*SALES_COLUMNS, "file_name", "reason", dropped_text, *unread_dates, loaded)
-    folder.write_parquet(narrow.hint("rebalance").write.partitionBy("loaded"))
-    return folder.spark.read.schema(narrow.schema).parquet(folder.path)
+    in_batch = F.when(F.isnull("reason"), batch).alias("batch")
+    return check_lines(body_lines).select(*SALES_COLUMNS, "file_name", "reason", dropped_text, *unread_dates, in_batch)
+
 
+def _with_hidden_files(issues: DataFrame, hidden: Sequence[str]) -> DataFrame:
+    if not hidden:
+        return issues
+    logger.warning("%d uploads, such as %s, must be renamed before they can be loaded", len(hidden), hidden[0])
+    files = issues.sparkSession.createDataFrame(pa.table({"file_name": hidden})).coalesce(1)
+    skipped = files.selectExpr("file_name", "true AS dropped", "'hidden_file' AS reason")
+    return issues.unionByName(skipped, allowMissingColumns=True)
 
-def load_lines(body_lines: DataFrame, warehouse: Warehouse, table: str, batch: str, replace: bool = False) -> None:
-    """Parse and write the lines once, then publish their issues and, last, their sales as one batch each."""
+
+def load_lines(
+    body_lines: DataFrame, hidden: Sequence[str], warehouse: Warehouse, table: str, batch: str, replace: bool = False
+) -> None:
+    """Parse the lines and write them straight from the scan, then publish their issues and, last, their sales."""
     sales, issues = warehouse.table(table), warehouse.table(f"{table}_issues")
     if sales.has_batch(batch):
         return
-    with sales.draft() as draft:
-        checked = _write_by_outcome(check_lines(body_lines), draft / "lines")
-        issues.append(load_issues(checked).hint("rebalance"), batch)
-        rows, files = accepted(checked), draft / "lines" / "loaded=true"
-        publish = sales.replace if replace else sales.append
-        publish(WrittenRows(files, rows.dtypes) if files.exists() else rows, batch)
-
-    counts = issues.read_batch(batch).selectExpr("count_if(dropped)", "count_if(NOT dropped)").first()
+    rows = rows_to_write(body_lines, batch)
+    # A task keeps a file open for its loaded and one for its dropped lines, instead of sorting them apart.
+    with sales.draft() as draft, setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 3):
+        draft.write_parquet(rows.write.partitionBy("batch"))
+        checked = warehouse.spark.read.schema(rows.schema).parquet(*draft.paths("."))
+        issues.append(_with_hidden_files(load_issues(checked), hidden), batch)
+    publish = sales.replace if replace else sales.append
+    publish(WrittenRows(draft, accepted(checked).dtypes), batch)
+
+    of_lines = issues.read_batch(batch).where("reason != 'hidden_file'")
+    counts = of_lines.selectExpr("count_if(dropped)", "count_if(NOT dropped)").first()
     if any(counts):
         logger.warning("%d lines dropped and %d dates unreadable; see %s", *counts, issues.folder.path)
 
 
-def land_csv(spark: SparkSession, input_path: str, warehouse: str | None = None) -> DataFrame:
-    """Store the numbered lines of the CSV files as the table ``csv_lines``, for the audits and repairs."""
+def land_csv(spark: SparkSession, input_path: str, warehouse: str) -> DataFrame:
+    """Store the numbered lines of the CSV files as the table ``csv_lines``, for the audits and repairs.
+
+    An audit must see every file, so files whose names start with _ or a dot are refused.
+    """
+    if hidden := hidden_uploads(spark, input_path):
+        raise ValueError(f"{len(hidden)} uploads, such as {hidden[0]}, must be renamed before they can be read")
     return store(read_numbered_lines(spark, input_path), warehouse, "csv_lines")
 
 
@@ -85,9 +103,9 @@ def load_new_files(
     completes that record from the stored rows before it looks for new files.
     """
     sales, record = warehouse.table(table), warehouse.table(f"{table}_files")
-    for batch in sorted(set(sales.batches()) - set(record.batches())):
+    for batch in sorted(sales.current().applied.keys() - record.current().applied):
         record.append(sales.read_batch(batch).select("file_name", "run_no").distinct(), batch)
-    run_no = len(record.batches()) + 1
+    run_no = len(record.current().applied) + 1
 
     found = lines.groupBy("file_name").agg(F.min("uploaded_at").alias("arrived_at"))
     if uploaded_before is not None:

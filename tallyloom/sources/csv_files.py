@@ -1,40 +1,36 @@
-"""Reading uploaded CSV files as physical lines, with large files split over many tasks.
+"""Reading uploaded CSV files as physical lines. Small files share a task, and large ones are split over many.
 
 Spark's CSV reader takes a file's first *non-blank* line for its header and drops blank lines
-unseen, so the files are read as text. The text reader does not number lines. It does say where a
-split starts, though, and in a task that reads a single split a row's place is its line's place.
+unseen, so the files are read as text. The text reader does not number lines. It does say which
+file and split a line is from, though, and a task delivers each of its splits whole and in order.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions.rows import place_in_task
-from tallyloom.session import LISTING_TASKS, session_with
+from tallyloom.session import LISTING_TASKS, setting
+from tallyloom.sources.folders import Folder
 from tallyloom.sources.scratch import materialize
 
 # Only a line feed ends a line. A carriage return before it is dropped; any other is text.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-# The most text that one task reads. Parsing costs far more per byte than an ordinary scan.
-SPLIT_BYTES = 32 * 2**20
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    with setting(spark, LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        return spark.read.options(**TEXT_OPTIONS).text(path)
 
-def one_split_per_task(spark: SparkSession, split_bytes: int = SPLIT_BYTES) -> SparkSession:
-    """A copy of the session in which opening a file counts as a full task, so that no two splits share one."""
-    session = session_with(
-        spark,
-        {
-            "spark.sql.files.maxPartitionBytes": split_bytes,
-            "spark.sql.files.openCostInBytes": split_bytes,
-            LISTING_TASKS: spark.sparkContext.defaultParallelism,
-        },
-    )
-    session.conf.unset("spark.sql.files.maxPartitionNum")
-    return session
 
+def hidden_uploads(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders under the path that Spark cannot read, because their names start with _ or a dot.
 
-def _scan(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
-    return one_split_per_task(spark, split_bytes).read.options(**TEXT_OPTIONS).text(path)
+    Checksums and the markers of finished jobs are not uploads.
+    """
+    return [found for found in Folder(spark, path).hidden_paths() if not found.endswith((".crc", "/_SUCCESS"))]
 
 
 def scanned_lines(text: DataFrame) -> DataFrame:
@@ -47,36 +43,43 @@ def scanned_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def without_first_lines(lines: DataFrame) -> DataFrame:
-    """``file_name`` and ``line_text`` of all but each file's first line.
+def _place_in_split() -> Column:
+    """The place of each of the ``scanned_lines`` in its split, from 1, before anything has moved them.
 
-    Takes the ``scanned_lines`` of a ``one_split_per_task`` session, before anything has moved them.
+    No built-in function sees the row before without a shuffle. Python gets one number per line and no text.
     """
-    placed = lines.withColumn("place", place_in_task())
+
+    def places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_split, last_place = None, 0
+        for batch in batches:
+            splits, position = batch.to_numpy(), np.arange(len(batch))
+            opens_split = np.append(splits[0] != last_split, splits[1:] != splits[:-1])
+            place = 1 + position - np.maximum.accumulate(np.where(opens_split, position, -last_place))
+            last_split, last_place = splits[-1], place[-1]
+            yield pa.array(place)
+
+    return F.arrow_udf(places, "long").asNondeterministic()(F.xxhash64("file_name", "split_start"))
+
+
+def without_first_lines(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``line_text`` of all ``scanned_lines`` but each file's first."""
+    placed = lines.withColumn("place", _place_in_split())
     return placed.where("split_start > 0 OR place > 1").select("file_name", "line_text")
 
 
-def read_body_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_body_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines after the first of a file, or of all files under a folder, in one pass without a shuffle."""
-    return without_first_lines(scanned_lines(_scan(spark, path, split_bytes)))
+    return without_first_lines(scanned_lines(_scan(spark, path)))
 
 
-def read_numbered_lines(spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files in the layout of ``csv_lines``, which the audits and repairs take.
 
-    The splits of large files are counted first; files that fit one split are read only once.
+    The lines are stored before their splits are counted, because a second scan might split the files differently.
     """
-    text = _scan(spark, path, split_bytes)
     lines_before = F.sum("count").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("count")
-    offsets = (
-        scanned_lines(text.where(F.col("_metadata.file_size") > split_bytes))
-        .groupBy("file_name", "split_start")
-        .count()
-        .select("file_name", "split_start", lines_before.alias("lines_before"))
-    )
-    return (
-        scanned_lines(text)
-        .withColumn("place", place_in_task())
-        .join(materialize(offsets), ["file_name", "split_start"], "left")
-        .selectExpr("file_name", "coalesce(lines_before, 0) + place AS line_no", "uploaded_at", "line_text")
+    placed = materialize(scanned_lines(_scan(spark, path)).withColumn("place", _place_in_split()))
+    splits = placed.groupBy("file_name", "split_start").count().withColumn("lines_before", lines_before)
+    return placed.join(splits.where("split_start > 0"), ["file_name", "split_start"], "left").selectExpr(
+        "file_name", "coalesce(lines_before, 0) + place AS line_no", "uploaded_at", "line_text"
     )

@@ -10,10 +10,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyloom.schemas import CSV_LINES, SALE_MESSAGES
 from tallyloom.session import session_with
-from tallyloom.sources.csv_files import TEXT_OPTIONS, one_split_per_task, scanned_lines
+from tallyloom.sources.csv_files import TEXT_OPTIONS, scanned_lines
 
 FILES_PER_BATCH = 1000
 
+# The setting in which the session of a file feed names the folder that it reads.
+UPLOAD_PATH = "tallyloom.upload.path"
+
 # A copy or correction must be recognised however late it comes, so the state of messages cannot
 # expire. It is kept on disk instead of the heap, and each batch uploads only its changes.
 _STATE_ON_DISK = {
@@ -36,7 +39,7 @@ def file_feed(
     spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH, state_partitions: int | None = None
 ) -> DataFrame:
     """The lines of the CSV files that land under ``path``. A file must be complete when it appears."""
-    arrivals = _arrivals(one_split_per_task(spark), files_per_batch, state_partitions)
+    arrivals = _arrivals(session_with(spark, {UPLOAD_PATH: path}), files_per_batch, state_partitions)
     return scanned_lines(arrivals.options(**TEXT_OPTIONS).text(path))
 
 

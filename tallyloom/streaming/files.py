@@ -6,16 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.operators.cleaning import clean_lines
 from tallyloom.operators.reports import monthly_sales
 from tallyloom.plans.ingest.load import load_lines
-from tallyloom.sources.csv_files import without_first_lines
+from tallyloom.sources.csv_files import hidden_uploads, without_first_lines
 from tallyloom.sources.warehouse import Warehouse
+from tallyloom.streaming.feeds import UPLOAD_PATH
 from tallyloom.streaming.sinks import keep_up_to_date, start
 
 
 def ingest_files(file_feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Append each line of the arriving files to ``sales_data`` once, and its issues to ``sales_data_issues``."""
+    """Append each line of the arriving files to ``sales_data`` once, and its issues to ``sales_data_issues``.
+
+    A file that Spark cannot read because of its name is reported there once after each start.
+    """
+    reported = set()
 
     def write(lines: DataFrame, batch: str) -> None:
-        load_lines(without_first_lines(lines), warehouse, "sales_data", batch)
+        hidden = set(hidden_uploads(warehouse.spark, file_feed.sparkSession.conf.get(UPLOAD_PATH)))
+        load_lines(without_first_lines(lines), sorted(hidden - reported), warehouse, "sales_data", batch)
+        reported.update(hidden)
 
     return start(file_feed, "append", warehouse.table("sales_data"), write, interval)
 

@@ -8,21 +8,24 @@ import pytest
 from tallyloom.plans.ingest.load import land_csv, load_csv, load_new_files
 from tallyloom.plans.statements import statement
 from tallyloom.schemas import SALES_DATA
+from tallyloom.session import session_with
 from tallyloom.sources.csv_files import read_body_lines, read_numbered_lines
 from tallyloom.sources.tables import Table
 from tests.building import HEADER, NOON, csv_line, frame, upload, write_csv
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
+OPEN_COST = "spark.sql.files.openCostInBytes"
+
 
 def row_ids(sales) -> list[str]:
     return sorted(row.row_id for row in sales.collect())
 
 
-def test_a_load_of_real_files_matches_its_statement(spark, tmp_path, small_dir):
+def test_a_load_of_real_files_matches_its_statement(spark, tmp_path, small_dir, warehouse):
     whole_files = "SELECT min(line_no) > 1, list(line_text ORDER BY line_no) FROM csv_lines GROUP BY file_name"
     for no, (lacks_first_line, texts) in enumerate(run_sql(whole_files, small_dir)[1]):
         write_csv(tmp_path / f"{no}.csv", *[""] * lacks_first_line, *texts)
-    assert_matches_sql(load_csv(spark, str(tmp_path)), statement("loaded_sales"), small_dir)
+    assert_matches_sql(load_csv(spark, str(tmp_path), warehouse.root), statement("loaded_sales"), small_dir)
 
 
 def test_only_the_first_physical_line_of_each_file_is_skipped(spark, tmp_path):
@@ -38,13 +41,34 @@ def test_files_that_span_many_splits_keep_every_line_and_its_number(spark, tmp_p
     texts = [f"line {no}" + "x" * (700 if no % 20 == 1 else no % 7) for no in range(1, 61)]
     for name in ("a.csv", "b.csv"):
         write_csv(tmp_path / name, *texts)
-    body = read_body_lines(spark, str(tmp_path), split_bytes=256)
+    in_small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": 256, OPEN_COST: 0})
+    body = read_body_lines(in_small_splits, str(tmp_path))
     assert body.rdd.getNumPartitions() > 10
     assert_same_rows(body.select("line_text"), 2 * [(text,) for text in texts[1:]])
-    numbered = read_numbered_lines(spark, str(tmp_path), split_bytes=256)
+    numbered = read_numbered_lines(in_small_splits, str(tmp_path))
     assert_same_rows(numbered.select("line_no", "line_text"), 2 * list(enumerate(texts, 1)))
 
 
+def test_many_files_in_one_task_each_lose_exactly_their_first_line(spark, tmp_path):
+    for length in range(12):
+        write_csv(tmp_path / f"{length}.csv", *(f"line {no}" for no in range(1, length + 1)))
+    settings = {OPEN_COST: 0, "spark.sql.files.minPartitionNum": 1, "spark.sql.execution.arrow.maxRecordsPerBatch": 3}
+    body = read_body_lines(session_with(spark, settings), str(tmp_path))
+    assert body.rdd.getNumPartitions() == 1
+    assert_same_rows(body.select("line_text"), [(f"line {no}",) for length in range(12) for no in range(2, length + 1)])
+
+
+def test_uploads_that_spark_hides_are_reported(spark, tmp_path, warehouse, caplog):
+    for name in ("_east.csv", "deeper/.west.csv", "_late/b.csv", "_SUCCESS", "a.csv"):
+        folder = write_csv(tmp_path / "in" / name, HEADER, csv_line(row_id=name))
+    assert row_ids(load_csv(spark, folder, warehouse.root)) == ["a.csv"]
+    issues = warehouse.table("sales_data_issues").read().selectExpr("substring_index(file_name, '/in/', -1)", "reason")
+    assert_same_rows(issues, [(name, "hidden_file") for name in ("_east.csv", "deeper/.west.csv", "_late")])
+    assert "3 uploads" in caplog.text
+    with pytest.raises(ValueError, match="must be renamed"):
+        land_csv(spark, f"{folder}/*.csv", warehouse.root)
+
+
 def test_landed_files_become_the_table_of_numbered_lines(spark, tmp_path, warehouse):
     land_csv(spark, write_csv(tmp_path / "in" / "a.csv", HEADER, "", "x"), warehouse.root)
     lines = warehouse.table("csv_lines").read()
@@ -70,8 +94,8 @@ def test_a_load_logs_its_issues_and_leaves_no_draft_behind(spark, tmp_path, ware
     assert not warehouse.table("sales_data").superseded()
 
 
-def test_a_load_without_a_good_line_still_creates_the_table(spark, tmp_path):
-    sales = load_csv(spark, write_csv(tmp_path / "a.csv", HEADER, "short"))
+def test_a_load_without_a_good_line_still_creates_the_table(spark, tmp_path, warehouse):
+    sales = load_csv(spark, write_csv(tmp_path / "in" / "a.csv", HEADER, "short"), warehouse.root)
     assert sales.schema == SALES_DATA and sales.isEmpty()
 
 

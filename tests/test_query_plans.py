@@ -1,17 +1,19 @@
 """What keeps the jobs fast on large tables, as far as their plans show it."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tallyloom.operators.audit import file_audit
-from tallyloom.operators.cleaning import accepted, check_lines, clean_all_fields, clean_records
+from tallyloom.operators.cleaning import check_lines, clean_all_fields, clean_records
 from tallyloom.operators.parsing import parse_records
+from tallyloom.plans.ingest.load import load_csv
 from tallyloom.plans.reports import jobs as reports
 from tallyloom.session import session_with
-from tallyloom.sources.csv_files import read_body_lines
+from tallyloom.sources.folders import Folder
 from tallyloom.sources.inputs import read_table
-from tests.building import HEADER, write_csv
+from tests.building import HEADER, sale, write_csv, write_tables
 
 # The JVM interprets any method with more bytes of code than this, many times slower.
 HUGE_METHOD_BYTES = 8000
@@ -26,10 +28,21 @@ def plan_of(capsys):
     return explained
 
 
-def test_files_are_cleaned_in_one_pass_without_python_and_each_line_is_split_once(spark, tmp_path, plan_of):
-    plan = plan_of(accepted(check_lines(read_body_lines(spark, write_csv(tmp_path / "a.csv", HEADER)))))
-    assert "Exchange" not in plan and "Python" not in plan
-    assert plan.count("regexp_extract_all") == 1
+def test_a_load_writes_straight_from_the_scan_and_no_text_passes_through_python(
+    spark, tmp_path, warehouse, plan_of, monkeypatch
+):
+    plans, write = [], Folder.write_parquet
+
+    def explain_and_write(folder: Folder, writer) -> None:
+        plans.append(plan_of(writer._df))
+        write(folder, writer)
+
+    monkeypatch.setattr(Folder, "write_parquet", explain_and_write)
+    load_csv(spark, write_csv(tmp_path / "in" / "a.csv", HEADER), warehouse.root)
+    lines, issues = plans
+    assert "Exchange" not in lines + issues
+    assert lines.count("regexp_extract_all") == 1
+    assert len(re.findall(r"\) \w*Python", lines)) == 1 and re.search(r"\[places\(xxhash64\([^()]*, 42\)\)#\d+L\]", lines)
 
 
 @pytest.mark.parametrize(
@@ -63,3 +76,9 @@ def test_a_date_range_prunes_the_partitioned_table(spark, awkward_dir, plan_of):
     cards = reports.date_range_daily_kpis(spark, awkward_dir)
     assert re.search(r"PartitionFilters: .*>= 2024-10-01.*<= 2024-12-31", plan_of(cards))
     assert cards.inputFiles() and all("/order_date=2024-1" in file for file in cards.inputFiles())
+
+
+def test_a_range_across_new_year_lists_only_its_two_months(spark, tmp_path):
+    days = [date(2023, 6, 1), date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 1)]
+    data_dir = write_tables(tmp_path, sales_data=[sale(order_date=day) for day in days])
+    assert len(reports.date_range_daily_kpis(spark, data_dir, None, *days[1:3]).inputFiles()) == 2
