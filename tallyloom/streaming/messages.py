@@ -6,20 +6,20 @@ None uses a watermark: a watermark drops late rows, and then results would depen
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyloom.functions.measures import HIGH_VALUE_THRESHOLD, money, money_totals, profit_status, sum_if
+from tallyloom.functions.measures import HIGH_VALUE_THRESHOLD, money, profit_status, sum_if
 from tallyloom.functions.periods import MICROS_PER_HOUR, utc_date, utc_hour
 from tallyloom.operators.audit import rejected_lines
 from tallyloom.operators.cleaning import accepted, check_lines, clean_payloads
-from tallyloom.operators.large_groups import lookup
 from tallyloom.operators.merging import newest_versions
 from tallyloom.schemas import SALES_COLUMNS
 from tallyloom.sources.scratch import cached
-from tallyloom.sources.tables import KeyedTable
 from tallyloom.sources.warehouse import Warehouse
 from tallyloom.streaming.sinks import keep_up_to_date, start
 
@@ -31,30 +31,38 @@ ALERT_ONE_IN = 5
 
 _ENVELOPE = ("message_id", "published_at", "store_id")
 
+_ORDERS_FROM_PIECES = """
+SELECT order_id, sum(lines) AS line_count, round(sum(sales), 2) AS total_sales, round(sum(profit), 2) AS total_profit,
+       max(published_at) AS last_published_at, if(total_profit > 0, 'Profitable', 'Loss') AS profit_status
+FROM {rows}
+GROUP BY order_id
+"""
+
 
-def _thinned(messages: DataFrame) -> DataFrame:
-    """The deliveries with at most one copy of a message per Arrow batch.
+def _thinned(rows: DataFrame, key: str) -> DataFrame:
+    """Only the newest row of each key in each Arrow batch.
 
-    A stream's ``dropDuplicates`` does nothing before its shuffle, so a message that the queue
-    redelivers without end would flood one task.
+    A stream's keyed state does nothing before its shuffle, so a message that the queue redelivers without
+    end, or a line that is corrected without end, would flood one task.
     """
 
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def newest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
+            ordered = batch.sort_by([("published_at", "descending"), ("message_id", "descending")])
+            yield ordered.take(np.unique(ordered[key].dictionary_encode().indices, return_index=True)[1])
 
-    return messages.mapInArrow(first_copies, messages.schema)
+    return rows.mapInArrow(newest, rows.schema)
 
 
 def _each_once(checked: DataFrame, *columns: Column | str) -> DataFrame:
     """The columns of each message's first delivery. Payloads are parsed before this, so they are not shuffled."""
-    return checked.select(*_ENVELOPE, *columns).dropDuplicates(["message_id"])
+    return _thinned(checked.select(*_ENVELOPE, *columns), "message_id").dropDuplicates(["message_id"])
 
 
 def ingest_messages(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Append each message once, to ``message_sales`` or, with its reason, to ``rejected_messages``."""
     sales, quarantine = warehouse.table("message_sales"), warehouse.table("rejected_messages")
-    checked = check_lines(_thinned(messages), "payload")
+    checked = check_lines(messages, "payload")
     rejected_payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
     first_deliveries = _each_once(checked, *SALES_COLUMNS, "reason", rejected_payload)
 
@@ -70,7 +78,7 @@ def alert_high_value(
     messages: DataFrame, warehouse: Warehouse, interval: str | None = None, threshold: float = HIGH_VALUE_THRESHOLD
 ) -> StreamingQuery:
     """Append an alert to ``high_value_alerts`` for each high-value message, saying whether it makes a loss."""
-    high_value = clean_payloads(_thinned(messages), *_ENVELOPE).where(F.col("sales") > threshold)
+    high_value = clean_payloads(messages, *_ENVELOPE).where(F.col("sales") > threshold)
     alerts = _each_once(high_value, "order_id", "order_date", "sales", "profit", "quantity", profit_status("profit"))
     table = warehouse.table("high_value_alerts")
     return start(alerts, "append", table, table.append, interval)
@@ -80,7 +88,7 @@ def keep_hourly_sales(messages: DataFrame, warehouse: Warehouse, interval: str |
     """Keep ``hourly_sales`` per store and UTC hour of sale, counting messages published a day late apart."""
     sold_at, late = F.coalesce("sold_at", "published_at"), F.col("late")
     is_late = F.unix_micros("published_at") - F.unix_micros(sold_at) > LATE_AFTER_HOURS * MICROS_PER_HOUR
-    sales = clean_payloads(_thinned(messages), *_ENVELOPE, "sold_at")
+    sales = clean_payloads(messages, *_ENVELOPE, "sold_at")
     key = ["store_id", "hour_start"]
     hourly = (
         _each_once(sales, "sales", "profit", utc_hour(sold_at).alias("hour_start"), is_late.alias("late"))
@@ -99,7 +107,7 @@ def keep_reject_rates(messages: DataFrame, warehouse: Warehouse, interval: str |
     """Keep ``reject_rates`` per store and UTC day, with an ``alert`` where many messages are rejected."""
     rejected, total = F.col("rejected_count"), F.col("message_count")
     rates = (
-        _each_once(check_lines(_thinned(messages), "payload"), "reason", "order_date")
+        _each_once(check_lines(messages, "payload"), "reason", "order_date")
         .groupBy("store_id", utc_date(F.col("published_at")).alias("publish_date"))
         .agg(
             F.count("*").alias("message_count"),
@@ -123,41 +131,54 @@ def keep_current_sales(messages: DataFrame, warehouse: Warehouse, interval: str
     return keep_up_to_date(_newest_lines(messages), warehouse.keyed_table("current_sales", ["row_id"]), interval)
 
 
-def _file_under_orders(changed_lines: DataFrame, lines: KeyedTable, batch: str) -> None:
-    """Store the lines by order, and take each out of the order that a correction has moved it from."""
-    filed = changed_lines.selectExpr("order_id", "row_id", "sales", "profit", "published_at", "false AS removed")
-    if lines.exists():
-        new_orders = filed.selectExpr("row_id", "order_id AS new_order_id")
-        elsewhere = lines.changes().join(new_orders, "row_id").where("order_id != new_order_id")
-        filed = filed.unionByName(lines.latest(elsewhere).withColumn("removed", F.lit(True)))
-    lines.upsert(filed, batch)
-
-
-def _touched_orders(lines: KeyedTable, batch: str) -> DataFrame:
-    """The totals of the orders in a batch of lines; ``removed`` marks those that have no line left.
+def _line_changes(messages: DataFrame) -> DataFrame:
+    """Each new version of a line with a ``sign`` of 1, and the version that it supersedes with -1.
 
-    Totals are added up afresh and not adjusted, as an order's latest time cannot be subtracted from.
+    The state holds each line's newest version. Row ids that differ only in their last two characters share
+    an entry, so consecutive lines cost one call together.
     """
-    touched = lines.read_batch(batch).select("order_id").distinct()
+    types = {"published_at": "long", "message_id": "long", "row_id": "string", "order_id": "string"}
+    types |= {"sales": "double", "profit": "double"}
+
+    def changes(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = {line[2]: line for line in zip(*state.get)} if state.exists else {}
+        after = dict(before)
+        for frame in arrivals:
+            for line in zip(*(frame[name].tolist() for name in types)):
+                after[line[2]] = max(line, after.get(line[2], line))
+        if added := [line for row_id, line in after.items() if line != before.get(row_id)]:
+            state.update(tuple(map(list, zip(*after.values()))))
+            retracted = [(*before[line[2]], -1) for line in added if line[2] in before]
+            yield pd.DataFrame([(*line, 1) for line in added] + retracted, columns=[*types, "sign"])
+
+    versions = clean_payloads(messages, *_ENVELOPE).withColumn("published_at", F.unix_micros("published_at"))
+    changed_line = ", ".join(f"{name} {kind}" for name, kind in (types | {"sign": "long"}).items())
+    newest_lines = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
     return (
-        lines.latest(lookup(lines.changes(), touched, ["order_id"], "left_semi", spread_by=["row_id"]))
-        .unionByName(touched, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(F.count("row_id").alias("line_count"), *money_totals(), F.max("published_at").alias("last_published_at"))
-        .select("*", profit_status("total_profit"), (F.col("line_count") == 0).alias("removed"))
+        _thinned(versions.select(*types), "row_id")
+        .withColumn("id_range", F.expr("left(row_id, length(row_id) - 2)"))
+        .groupBy("id_range")
+        .applyInPandasWithState(changes, changed_line, newest_lines, "append", GroupStateTimeout.NoTimeout)
+        .withColumn("published_at", F.timestamp_micros("published_at"))
     )
 
 
 def keep_order_profitability(messages: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep ``current_orders``: each order's totals and profit status over the newest versions of its lines."""
-    lines = warehouse.keyed_table("current_order_lines", ["order_id", "row_id"])
-    orders = warehouse.keyed_table("current_orders", ["order_id"])
+    """Keep ``current_orders``: each order's totals and profit status over the newest versions of its lines.
 
-    def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows) as changed_lines:
-            # Filling the cache first updates the stream's state once, not once per use of the rows.
-            changed_lines.count()
-            _file_under_orders(changed_lines, lines, batch)
-        orders.upsert(_touched_orders(lines, batch), batch)
-
-    return start(_newest_lines(messages), "update", orders, write, interval)
+    A micro-batch touches only the state of its own lines. An order is kept in one piece for each moment at
+    which lines of it were published, as a rule just one, and reading the table adds the pieces up. That spreads
+    a standing order over the tasks, and lets a correction take back an order's latest time.
+    """
+    # Spark warns against chained state because of watermarks, and there is none.
+    messages.sparkSession.conf.set("spark.sql.streaming.statefulOperator.checkCorrectness.enabled", "false")
+    # An absurd amount is kept apart, since taking it back out of a sum would also take the cents of the others.
+    magnitude = F.expr("int(log(1e9, greatest(abs(sales), abs(profit), 1))) AS magnitude")
+    pieces = (
+        _line_changes(messages)
+        .groupBy("order_id", "published_at", magnitude)
+        .agg(F.sum("sign").alias("lines"), *(F.expr(f"sum(sign * {name}) AS {name}") for name in ("sales", "profit")))
+        .withColumn("removed", F.col("lines") == 0)
+    )
+    table = warehouse.keyed_table("current_orders", ["order_id", "published_at", "magnitude"], _ORDERS_FROM_PIECES)
+    return keep_up_to_date(pieces, table, interval)

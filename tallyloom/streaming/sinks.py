@@ -1,15 +1,26 @@
 """Exactly-once writes from streams into warehouse tables.
 
-Spark repeats a micro-batch under the same number after a stop. The number becomes the table's batch
-name, so the repeat writes nothing that is already there.
+Spark repeats a micro-batch under the same number after a stop. The query's id and that number
+become the table's batch name, so the repeat writes nothing that is already there.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyloom.sources.tables import KeyedTable, Table
+from tallyloom.sources.tables import KeyedTable, Table, numbered
+
+_PROGRESS, _WRITER = "_stream", "stream."
+
+
+def _checked_writer(table: Table) -> str:
+    """The name under which the stream writes. A table that another stream has written to is refused."""
+    writer = _WRITER + json.loads(table.folder.read_text(f"{_PROGRESS}/metadata"))["id"]
+    if any(name.startswith(_WRITER) and name != writer for name in table.current().applied):
+        raise RuntimeError(f"{table.folder.path} was written with another checkpoint: restore it or use a new table")
+    return writer
 
 
 def start(
@@ -23,7 +34,7 @@ def start(
     """
 
     def write_once(batch_rows: DataFrame, number: int) -> None:
-        batch = f"stream-{number:012d}"
+        batch = numbered(_checked_writer(table), number)
         if table.has_batch(batch):
             # The stream's own state advances only if the repeated batch is computed.
             batch_rows.write.format("noop").mode("append").save()
@@ -33,7 +44,7 @@ def start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{table.folder.path}/_stream")
+        .option("checkpointLocation", f"{table.folder.path}/{_PROGRESS}")
         .foreachBatch(write_once)
         .trigger(**trigger)
         .start()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyloom.sources.tables import Table
-from tallyloom.streaming import feeds, files, messages
+from tallyloom.streaming import feeds, files, messages, sinks
 from tests.building import HEADER, NOON, arrow_table, csv_line, message, upload, write_csv
 from tests.comparing import assert_same_rows
 
@@ -112,7 +112,7 @@ def test_a_correction_takes_its_line_out_of_another_order_across_a_crash(deliver
         return message(message_id, payload, published_at=NOON + message_id * HOUR)
 
     deliver(messages.keep_order_profitability, line(1, 1, "A", -5), line(2, 2, "A", 20), line(3, 3, "B", 1))
-    crash_after_writing("current_order_lines")
+    crash_after_writing("current_orders")
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         deliver(messages.keep_order_profitability, line(4, 2, "", 7), line(5, 3, "", 2))
     deliver(messages.keep_order_profitability)
@@ -120,3 +120,27 @@ def test_a_correction_takes_its_line_out_of_another_order_across_a_crash(deliver
         warehouse.table("current_orders").read(),
         [("A", 1, 100.0, -5.0, NOON + HOUR, "Loss"), ("", 2, 200.0, 9.0, NOON + 5 * HOUR, "Profitable")],
     )
+
+
+def test_a_micro_batch_reads_no_stored_row_and_an_absurd_amount_leaves_no_trace(deliver, warehouse, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "_scan")
+        deliver(messages.keep_order_profitability, message(1, csv_line(sales="1e30")), message(2, csv_line(row_id=2)))
+        deliver(messages.keep_order_profitability, message(3, csv_line(sales=0.01)), message(1, csv_line(sales="1e30")))
+    assert_same_rows(warehouse.table("current_orders").compact().read(), [("A", 2, 100.01, 50.0, NOON, "Profitable")])
+
+
+def test_a_new_checkpoint_is_refused_instead_of_dropping_rows(deliver, warehouse, monkeypatch):
+    deliver(messages.keep_current_sales, message(1, csv_line(row_id=1)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="another checkpoint"):
+        patch.setattr(sinks, "_PROGRESS", "_elsewhere")
+        deliver(messages.keep_current_sales, message(2, csv_line(row_id=2)))
+    deliver(messages.keep_current_sales)
+    assert_same_rows(warehouse.table("current_sales").read().select("row_id"), [("1",), ("2",)])
+
+
+def test_a_stream_reports_a_file_that_spark_hides_once(spark, tmp_path, warehouse):
+    for name in ("_east.csv", "a.csv", "b.csv"):
+        folder = write_csv(tmp_path / "in" / name, HEADER, csv_line())
+    files.ingest_files(feeds.file_feed(spark, folder, files_per_batch=1), warehouse).awaitTermination()
+    assert_same_rows(warehouse.table("sales_data_issues").read().select("reason"), [("hidden_file",)])
