@@ -3,10 +3,15 @@
 With b the pairs' forecasts, a those of the sums, and S the matrix that adds pairs up to sums, the
 closest coherent forecasts are b + S'u, where (I + SS') u = a - Sb. So the only unknowns are one
 ``correction`` per sum and month, and each pair takes the corrections of the three sums it is in.
+
+Conjugate gradients solve that at any size. As in Spark ML's solvers, the pairs stay on the executors, which
+multiply by the matrix, and only the vector of unknowns passes back and forth.
 """
 
+import json
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +22,12 @@ from tallyloom.sources.scratch import materialize
 
 NODE = ("node_level", "region", "category")
 
-# Up to this many nodes, one month's equations are solved directly in one task, in about 50 MB.
-MAX_NODES_FOR_DIRECT_SOLVE = 2000
+# A hierarchy whose regions and categories, times the months, are more than this is refused.
+MAX_UNKNOWNS = 1_000_000
 
+# No forecast is off by more than this share of the largest.
 _TOLERANCE = 1e-9
-_SUM_AND_MONTH = ["node", "horizon_step"]
+_LEVELS = ("region", "category", "total")
 
 
 def _node(*labels: str) -> Column:
@@ -39,74 +45,75 @@ def _to_all_nodes(pairs: DataFrame, *columns: Column | str) -> DataFrame:
     return pairs.select(F.inline(F.array(_node("region", "category"), *_sums())), *columns)
 
 
-def _links(pairs: DataFrame, *columns: str) -> DataFrame:
-    """The entries of S: one row per pair, month and sum that the pair is in."""
-    return pairs.select("region", "category", "horizon_step", F.explode(F.array(*_sums())).alias("node"), *columns)
-
-
-def _add_up(pairs: DataFrame, value: str) -> DataFrame:
-    """S times a value per pair."""
-    return _links(pairs, value).groupBy(*_SUM_AND_MONTH).agg(F.sum(value).alias("added_up"))
-
-
-def _hand_down(pairs: DataFrame, sums: DataFrame, value: str) -> DataFrame:
-    """S' times a value per sum."""
-    return (
-        _links(pairs, "base_forecast")
-        .join(sums.select(*_SUM_AND_MONTH, value), _SUM_AND_MONTH)
-        .groupBy("region", "category", "horizon_step", "base_forecast")
-        .agg(F.sum(value).alias("handed_down"))
-    )
-
-
-def _solve_directly(pairs: DataFrame, gaps: DataFrame) -> DataFrame:
-    def solve_month(links: pd.DataFrame) -> pd.DataFrame:
-        sums = links.drop_duplicates("node_key")
-        rows, columns = pd.factorize(links["node_key"])[0], links.groupby(["region", "category"]).ngroup()
-        adding = np.zeros((len(sums), columns.max() + 1))
-        adding[rows, columns] = 1
-        correction = np.linalg.solve(np.eye(len(sums)) + adding @ adding.T, sums["gap"])
-        return sums[["node", "horizon_step"]].assign(correction=correction)
-
-    schema = gaps.withColumnRenamed("gap", "correction").schema
-    links = _links(pairs).join(gaps, _SUM_AND_MONTH).withColumn("node_key", F.to_json("node"))
-    return links.groupBy("horizon_step").applyInPandas(solve_month, schema)
+def _handed_down(values: np.ndarray) -> Column:
+    """S' times a value per unknown: for each pair, the total of the values of its three ``sums``."""
+    listed = F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
+    return F.aggregate("sums", F.lit(0.0), lambda so_far, unknown: so_far + F.get(listed, unknown))
 
 
-def _solve_iteratively(pairs: DataFrame, gaps: DataFrame) -> DataFrame:
-    """Conjugate gradients over all months at once, with the matrix applied by joins and aggregates."""
-    correction, gap, direction, effect = map(F.col, ("correction", "gap", "direction", "effect"))
+def _added_up(pairs: DataFrame, *values: Column | str) -> np.ndarray:
+    """S times each of the values per pair."""
+    named = {f"value_{no}": F.col(value) if isinstance(value, str) else value for no, value in enumerate(values)}
+    links = pairs.withColumns(named).withColumn("unknown", F.explode("sums"))
+    totals = links.groupBy("unknown").sum(*named).toArrow().sort_by("unknown")
+    return np.array([column.to_numpy() for column in totals.columns[1:]], float)
 
-    def total(rows: DataFrame, value: Column) -> float:
-        return rows.select(F.sum(value)).first()[0] or 0.0
 
-    state = materialize(gaps.withColumns({"correction": F.lit(0.0), "direction": gap}))
-    remaining = initial = total(state, gap * gap)
-    while remaining > _TOLERANCE**2 * initial:
-        echo = _add_up(_hand_down(pairs, state, "direction"), "handed_down")
-        state = state.join(echo, _SUM_AND_MONTH).withColumn("effect", direction + F.col("added_up"))
-        state = materialize(state.drop("added_up"))
-        stride = remaining / total(state, direction * effect)
-        state = state.withColumns({"correction": correction + stride * direction, "gap": gap - stride * effect})
-        before, remaining = remaining, total(state, gap * gap)
-        state = state.withColumn("direction", gap + remaining / before * direction)
-    return state
+def _grid_solver(level: np.ndarray, month: np.ndarray, members: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Solves the equations as if every region sold every category, in proportion to their numbers of members.
 
-
-def reconcile(base: DataFrame, max_direct_nodes: int = MAX_NODES_FOR_DIRECT_SOLVE) -> DataFrame:
-    """Add to each node's ``base_forecast`` the coherent ``reconciled_forecast`` nearest in least squares.
-
-    A hierarchy of ordinary size is solved directly; a larger one by distributed iteration.
+    The matrix is then a diagonal plus rank three per month, which Woodbury's identity inverts. For a full grid
+    that is the answer, and for a ragged one it leaves few iterations.
     """
+    diagonal, cell, cells = 1 + members, 3 * month + level, 3 * (month.max(initial=0) + 1)
+    pairs = np.bincount(cell, members, cells)[::3]
+    inner = np.multiply.outer(pairs.clip(1), np.linalg.inv(1 - np.eye(3)))
+    inner += np.bincount(cell, members**2 / diagonal, cells).reshape(-1, 3, 1) * np.eye(3)
+
+    def solve(gap: np.ndarray) -> np.ndarray:
+        shared = np.linalg.solve(inner, np.bincount(cell, members * gap / diagonal, cells).reshape(-1, 3, 1))
+        return (gap - members * shared.ravel()[cell]) / diagonal
+
+    return solve
+
+
+def _corrections(pairs: DataFrame, level: np.ndarray, month: np.ndarray, forecasts: np.ndarray) -> np.ndarray:
+    """The unknowns, given the level, month and base forecast of the sum that each belongs to."""
+    added_up, members = _added_up(pairs, "base_forecast", F.lit(1))
+    gap, roughly_solved = forecasts - added_up, _grid_solver(level, month, members)
+    allowed = _TOLERANCE * np.abs([forecasts, added_up / members]).max(initial=0)
+    corrections, direction, before = np.zeros(len(gap)), 0, 1
+    # Without rounding errors, as many steps as a month has unknowns would always do.
+    for _ in range(2 * len(gap) + 10):
+        if not np.isfinite(gap).all():
+            break
+        if np.linalg.norm(gap) <= allowed:
+            return corrections
+        rough = roughly_solved(gap)
+        direction, before = rough + gap @ rough / before * direction, gap @ rough
+        effect = direction + _added_up(pairs, _handed_down(direction))[0]
+        stride = before / (direction @ effect)
+        corrections, gap = corrections + stride * direction, gap - stride * effect
+    raise ArithmeticError(f"the forecasts could not be reconciled: they still differ by {np.linalg.norm(gap)}")
+
+
+def reconcile(base: DataFrame) -> DataFrame:
+    """Add to each node's ``base_forecast`` the coherent ``reconciled_forecast`` nearest in least squares."""
     base = materialize(base)
+    sums = base.where("node_level != 'region_category'").limit(MAX_UNKNOWNS + 1).toArrow()
+    if len(sums) > MAX_UNKNOWNS:
+        raise ValueError(f"cannot reconcile more than {MAX_UNKNOWNS} forecasts of regions and categories")
+    unknowns = base.sparkSession.createDataFrame(sums.append_column("unknown", [np.arange(len(sums), dtype=np.int32)]))
     pairs = base.where("node_level = 'region_category'")
-    gaps = (
-        base.withColumn("node", F.struct(*NODE))
-        .join(_add_up(pairs, "base_forecast"), _SUM_AND_MONTH)
-        .selectExpr(*_SUM_AND_MONTH, "base_forecast - added_up AS gap")
-    )
-    solve = _solve_directly if base.where("horizon_step = 1").count() <= max_direct_nodes else _solve_iteratively
-    corrected = _hand_down(pairs, solve(pairs, gaps), "correction")
+    for name in _LEVELS:
+        keys = [*{name} & {*NODE}, "horizon_step"]
+        of_level = unknowns.where(F.col("node_level") == name).select(*keys, F.col("unknown").alias(f"{name}_sum"))
+        pairs = pairs.join(F.broadcast(of_level), keys)
+    pairs = materialize(pairs.select(*base.columns, F.array(*(f"{name}_sum" for name in _LEVELS)).alias("sums")))
+
+    level = np.array([_LEVELS.index(name) for name in sums["node_level"].to_pylist()], int)
+    corrections = _corrections(pairs, level, sums["horizon_step"].to_numpy(), sums["base_forecast"].to_numpy())
+    corrected = pairs.withColumn("handed_down", _handed_down(corrections))
     return (
         _to_all_nodes(corrected, "horizon_step", F.expr("base_forecast + handed_down AS reconciled_forecast"))
         .unionByName(base, allowMissingColumns=True)

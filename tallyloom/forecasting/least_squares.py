@@ -3,7 +3,7 @@
 Each Arrow batch is solved as a whole. Arrays have time on the first axis and one fit per column,
 and no column depends on another. The model of a zero-mean series w, with B the lag, is
 
-    (1 - ar1 B - ar2 B^2) w = (1 + ma1 B + ma2 B^2) (1 + seasonal_ma B^12) e
+    (1 - ar1 B - ar2 B^2 - ...) w = (1 + ma1 B + ma2 B^2 + ...) (1 + seasonal_ma B^12) e
 """
 
 import sys
@@ -17,62 +17,69 @@ from pyspark.sql import functions as F
 # The solver travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TERMS = ("ar1", "ar2", "ma1", "ma2", "seasonal_ma")
 SEASON = 12
 
 _BOUND = 0.99
-_ITERATIONS = 40
+
+# A fit ends when a step changes its squared error by less than this share.
+_TOLERANCE = 1e-6
 
 # The values that are solved for together. A stray old date can make a series thousands of months long.
 _VALUES_AT_ONCE = 2**17
 
-_RESULT = ", ".join(f"{name} double" for name in (*TERMS, "squared_error")) + ", recent_errors array<double>"
+
+def terms(order: int) -> list[str]:
+    """The names of the coefficients of models up to an order."""
+    return [*(f"{kind}{lag}" for kind in ("ar", "ma") for lag in range(1, order + 1)), "seasonal_ma"]
 
 
 def _coefficients(point):
     """Map partial autocorrelations to coefficients. Any point within the bounds gives a stable model."""
-    ar1, ar2, ma1, ma2, seasonal_ma = point
-    return ar1 * (1 - ar2), ar2, ma1 * (1 + ma2), ma2, seasonal_ma
-
-
-def _errors(w, point):
-    """The one-step errors, with everything before the series taken as 0."""
-    ar1, ar2, ma1, ma2, seasonal_ma = _coefficients(point)
-    errors = w + np.zeros_like(ma1)
-    for lag, weight in ((1, ar1), (2, ar2)):
+    order, ar, ma = len(point) // 2, [], []
+    for new_ar, new_ma in zip(point[:order], point[order:-1]):
+        ar = [*(one - new_ar * mirrored for one, mirrored in zip(ar, ar[::-1])), new_ar]
+        ma = [*(one + new_ma * mirrored for one, mirrored in zip(ma, ma[::-1])), new_ma]
+    return ar, ma, point[-1]
+
+
+def _errors(w, observed, point):
+    """The one-step errors. Values and errors before the series, or that are not observed, are taken as 0."""
+    ar, ma, seasonal_ma = _coefficients(point)
+    errors = w + np.zeros_like(ma[0])
+    for lag, weight in enumerate(ar, 1):
         if np.any(weight):
             errors[lag:] -= weight * w[:-lag]
-    feedback = [(lag, weight) for lag, weight in ((1, ma1), (2, ma2)) if np.any(weight)]
+    feedback = [(lag, weight) for lag, weight in enumerate(ma, 1) if np.any(weight)]
     if np.any(seasonal_ma):
         feedback += [(SEASON + lag, seasonal_ma * weight) for lag, weight in [(0, 1), *feedback]]
     for t in range(len(errors)):
         for lag, weight in feedback:
             if t >= lag:
                 errors[t] -= weight * errors[t - lag]
+        errors[t] *= observed[t]
     return errors
 
 
-def _scan_moving_averages(w, observed):
+def _scan_moving_averages(w, observed, order):
     """The best point of a grid over ``ma1`` and ``seasonal_ma``, denser near the bounds where errors bend most."""
     grid = _BOUND * np.sin(np.linspace(-np.pi / 2, np.pi / 2, 25))
-    start, least = np.zeros((len(TERMS), w.shape[1])), (w**2).sum(axis=0)
+    start, least = np.zeros((2 * order + 1, w.shape[1])), (w**2).sum(axis=0)
     for seasonal_ma in grid:
-        errors = _errors(w[:, None], (0, 0, grid[:, None], 0, seasonal_ma))
-        squares = np.einsum("tgf,tgf,tf->gf", errors, errors, observed)
+        errors = _errors(w[:, None], observed[:, None], (0, grid[:, None], seasonal_ma))
+        squares = np.einsum("tgf,tgf->gf", errors, errors)
         better = squares.min(axis=0) < least
         least[better] = squares.min(axis=0)[better]
-        start[TERMS.index("ma1"), better] = grid[squares.argmin(axis=0)][better]
-        start[TERMS.index("seasonal_ma"), better] = seasonal_ma
+        start[order, better], start[-1, better] = grid[squares.argmin(axis=0)][better], seasonal_ma
     return start
 
 
 def _damped_step(w, observed, free, point, damping):
     """One Levenberg-Marquardt step within the bounds: the new point, and the share of the error it saves."""
     nudge = 1e-6
-    errors = _errors(w, point) * observed
     moving = np.flatnonzero(free.any(axis=1))
-    nudged = point[:, None] + nudge * np.eye(len(TERMS))[:, moving, None]
-    slopes = (_errors(w[:, None], nudged) * observed[:, None] - errors[:, None]) / nudge
+    nudges = np.column_stack([np.zeros(len(point)), nudge * np.eye(len(point))[:, moving]])
+    around = _errors(w[:, None], observed[:, None], point[:, None] + nudges[..., None])
+    errors, slopes = around[:, 0], (around[:, 1:] - around[:, :1]) / nudge
     downhill = -np.einsum("tkf,tf->kf", slopes, errors)
     movable = free[moving] & ~((np.abs(point[moving]) >= _BOUND) & (downhill * point[moving] > 0))
     slopes *= movable
@@ -81,41 +88,48 @@ def _damped_step(w, observed, free, point, damping):
     stepped = point.copy()
     stepped[moving] += np.linalg.solve(curvature, (downhill * movable).T[..., None])[..., 0].T
     stepped = stepped.clip(-_BOUND, _BOUND)
-    return stepped, 1 - ((_errors(w, stepped) * observed) ** 2).sum(axis=0) / squares
+    return stepped, 1 - (_errors(w, observed, stepped) ** 2).sum(axis=0) / squares
 
 
 def _descend(w, observed, free, point):
-    """Take damped steps from the point, each fit for as long as they still change its error."""
+    """Take damped steps until each fit meets the tolerance. Returns the points, and which fits did meet it.
+
+    That always ends: a step either lowers the error by the tolerance, or makes the next one eight times smaller.
+    """
     damping, open_fits = np.full(w.shape[1], 0.1), np.flatnonzero(free.any(axis=0) & w.any(axis=0))
-    for _ in range(_ITERATIONS):
-        if not len(open_fits):
-            break
+    converged = np.ones(w.shape[1], bool)
+    while len(open_fits):
         stepped, gain = _damped_step(*(part.take(open_fits, -1) for part in (w, observed, free, point, damping)))
         point[:, open_fits[gain > 0]] = stepped[:, gain > 0]
         damping[open_fits] = np.maximum(damping[open_fits] * np.where(gain > 0, 0.5, 8), 1e-6)
-        open_fits = open_fits[np.abs(gain) > 1e-6]
-    return point
+        converged[open_fits] = np.isfinite(gain)
+        open_fits = open_fits[np.abs(gain) > _TOLERANCE]
+    return point, converged
 
 
 def _solve(series, free, scan):
-    """One row of results per series. Shorter series are padded, and ``observed`` masks the padding."""
+    """One row of results per series. Shorter series are padded with months that are not observed."""
     lengths = np.array([len(values) for values in series])
-    observed = (np.arange(lengths.max())[:, None] < lengths).astype(float)
-    w = np.zeros(observed.shape)
-    w.T[observed.T > 0] = np.concatenate(series)
-    scaled = np.nan_to_num(w / np.abs(w).max(axis=0))
-    start = _scan_moving_averages(scaled, observed) if scan else np.zeros(free.shape)
-    point = _descend(scaled, observed, free, start)
-    errors = _errors(w, point) * observed
-    fits = pd.DataFrame(dict(zip(TERMS, _coefficients(point)), squared_error=(errors**2).sum(axis=0)))
-    return fits.assign(recent_errors=[errors[:end, no][::-1][: SEASON + 2].copy() for no, end in enumerate(lengths)])
-
-
-def fit_arma(series: Column, free_terms: Column, scan_moving_averages: bool = False) -> Column:
-    """A struct of the ``TERMS``, ``squared_error`` and ``recent_errors`` (newest first) for each row.
-
-    ``series`` is a non-empty array of doubles, and ``free_terms`` an array that says of each term
-    whether it is fitted or stays 0. The descent starts from 0. For a model of just ``ma1`` and
+    w = np.full((lengths.max(), len(lengths)), np.nan)
+    w.T[np.arange(lengths.max()) < lengths[:, None]] = np.concatenate(series)
+    observed = 1.0 - np.isnan(w)
+    w[np.isnan(w)] = 0
+    scaled, order = np.nan_to_num(w / np.abs(w).max(axis=0)), len(free) // 2
+    start = _scan_moving_averages(scaled, observed, order) if scan else np.zeros(free.shape)
+    point, converged = _descend(scaled, observed, free, start)
+    errors, (ar, ma, seasonal_ma) = _errors(w, observed, point), _coefficients(point)
+    return pd.DataFrame(dict(zip(terms(order), [*ar, *ma, seasonal_ma]))).assign(
+        squared_error=(errors**2).sum(axis=0),
+        converged=converged,
+        errors=[errors[:end, no][::-1].copy() for no, end in enumerate(lengths)],
+    )
+
+
+def fit_arma(series: Column, free_terms: list[Column], scan_moving_averages: bool = False) -> Column:
+    """A struct of the ``terms``, ``squared_error``, ``converged`` and ``errors`` (newest first) for each row.
+
+    ``series`` is a non-empty array of doubles, NaN where a month is missing. ``free_terms`` says of each of
+    the ``terms`` whether it is fitted or stays 0. The descent starts from 0. For a model of just ``ma1`` and
     ``seasonal_ma``, ``scan_moving_averages`` starts it near the global minimum instead.
     """
 
@@ -131,5 +145,7 @@ def fit_arma(series: Column, free_terms: Column, scan_moving_averages: bool = Fa
                 fits.append(solved.set_index(rows))
         return pd.concat(fits).sort_index()
 
+    figures = ", ".join(f"{name} double" for name in (*terms(len(free_terms) // 2), "squared_error"))
+    result = f"{figures}, converged boolean, errors array<double>"
     # Marked so that Catalyst calls it once per row and not once per field that is read.
-    return F.pandas_udf(fit_batch, _RESULT).asNondeterministic()(series, free_terms)
+    return F.pandas_udf(fit_batch, result).asNondeterministic()(series, F.array(*free_terms))

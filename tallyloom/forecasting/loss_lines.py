@@ -12,13 +12,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import scratch_tables
 
 _HASH_BUCKETS = 4096
 _RIDGE = 1e-4
 
-# With so few features the loss stops falling after about eight iterations.
-_ITERATIONS = 15
+# The fit ends when the loss falls by less than this share. Spark also wants a limit on the iterations.
+_TOLERANCE = 1e-6
+_NO_LIMIT = 2**31 - 1
 
 
 def _features() -> dict[str, Column]:
@@ -54,8 +55,11 @@ def train(order_lines: DataFrame) -> LogisticRegressionModel:
     cases = order_lines.withColumns(labelled).groupBy(*labelled).count()
     # Laplace's rule: one featureless count for either outcome defines the model even without examples.
     prior = order_lines.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS count")
-    regression = LogisticRegression(weightCol="count", regParam=_RIDGE, maxIter=_ITERATIONS, family="binomial")
-    return regression.fit(materialize(_hashed(cases.unionByName(prior, allowMissingColumns=True))))
+    regression = LogisticRegression(
+        weightCol="count", regParam=_RIDGE, tol=_TOLERANCE, maxIter=_NO_LIMIT, family="binomial"
+    )
+    with scratch_tables(order_lines.sparkSession) as store:
+        return regression.fit(store(_hashed(cases.unionByName(prior, allowMissingColumns=True))))
 
 
 def score(model: LogisticRegressionModel, order_lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.forecasting.arima import fit_models, forecast
 from tallyloom.forecasting.intervals import CONFIDENCE_LEVEL, HORIZON_MONTHS, normal_score
-from tallyloom.functions.measures import sum_if, sums
+from tallyloom.functions.measures import sum_if
 from tallyloom.functions.periods import order_month_start
 from tallyloom.operators.large_groups import lookup
 from tallyloom.operators.series import PRODUCT, product_series
@@ -30,7 +30,7 @@ def product_demand(order_lines: DataFrame) -> DataFrame:
         order_lines.where("order_date IS NOT NULL")
         .fillna({"category": ""})
         .groupBy("product_id", order_month_start().alias("order_date"), "category")
-        .agg(F.count("*").alias("lines"), *sums("quantity"))
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("quantity"))
     )
     first_category = F.expr("min(struct(order_date, -lines, category)).category AS category")
     products = product_series(months).join(months.groupBy("product_id").agg(first_category), "product_id")

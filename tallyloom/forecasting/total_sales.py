@@ -3,11 +3,37 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.forecasting.arima import fit_models
+from tallyloom.forecasting.arima import MAX_ORDER, fit_models
 from tallyloom.functions.measures import money, money_sum
 from tallyloom.operators.series import monthly_series
 
-GAP_FILLINGS = ("zero", "interpolate")
+GAP_FILLINGS = ("skip", "zero", "interpolate")
+
+# An isolated month is a stray if it misses the line of the others by so many times their median miss.
+STRAY_MISSES = 3
+
+
+def _without_gaps_and_strays(series: DataFrame) -> DataFrame:
+    """Null for the sales of empty months, and of isolated ones far off the line, as a mistyped date makes them.
+
+    The line is that of the median rise from one year to the next, which a few such months cannot tilt.
+    """
+    whole, in_order = Window.partitionBy(), Window.orderBy("month_start")
+    sales, rise = F.col("sales"), F.coalesce(F.median("rise").over(whole), F.lit(0.0))
+    is_isolated = 2 * F.col("company") < F.median(F.when(sales.isNotNull(), F.col("company"))).over(whole)
+    is_far_off = F.col("miss") > STRAY_MISSES * F.median("miss").over(whole)
+    return (
+        series.withColumn("sales", F.when(F.col("observations") > 0, F.col("total_sales")))
+        .withColumns(
+            {
+                "rise": (sales - F.lag(sales, 12).over(in_order)) / 12,
+                "company": F.count(sales).over(in_order.rowsBetween(-6, 6)),
+            }
+        )
+        .withColumn("level", sales - rise * F.expr("12 * year(month_start) + month(month_start)"))
+        .withColumn("miss", F.abs(F.col("level") - F.median("level").over(whole)))
+        .select("month_start", F.when(~(is_isolated & is_far_off), sales).alias("total_sales"))
+    )
 
 
 def _interpolated(series: DataFrame) -> DataFrame:
@@ -30,24 +56,26 @@ def whole_months(monthly: DataFrame, sales: DataFrame) -> DataFrame:
     return monthly.where(F.col("month") < first_open_month)
 
 
-def fit_sales_model(monthly: DataFrame, fill_gaps: str = "zero") -> DataFrame:
+def fit_sales_model(monthly: DataFrame, fill_gaps: str = "skip", max_order: int = MAX_ORDER) -> DataFrame:
     """The model of a ``reports.sales_forecast_data`` table as one row, or none without a dated month.
 
-    A month without rows keeps its place in the calendar. It counts as no sales, or with
-    ``fill_gaps='interpolate'`` as a month whose data is missing.
+    A month without rows keeps its place in the calendar. By default it has no weight in the fit, and nor has a
+    stray month. With ``fill_gaps='zero'`` it counts as no sales, and with 'interpolate' as its neighbours suggest.
     """
     if fill_gaps not in GAP_FILLINGS:
         raise ValueError(f"fill_gaps must be one of {GAP_FILLINGS}, not {fill_gaps!r}")
     dated = monthly.where("month IS NOT NULL").withColumnRenamed("month", "order_date")
     # Whole cents, so that the order in which lines were added up cannot sway the fit.
     series = monthly_series(dated, (), total_sales=money_sum("total_sales"), observations=F.count("*"))
+    if fill_gaps != "zero":
+        series = _interpolated(series) if fill_gaps == "interpolate" else _without_gaps_and_strays(series)
     coverage = F.struct(
         F.min("order_date").alias("first_month"),
         F.count("*").alias("observed_months"),
         F.avg("total_sales").alias("mean_sales"),
     )
     return (
-        fit_models(_interpolated(series) if fill_gaps == "interpolate" else series, keys=())
+        fit_models(series, keys=(), max_order=max_order)
         .withColumns({"coverage": dated.select(coverage).scalar(), "span_months": F.col("series_months").cast("long")})
         .select("*", "coverage.*")
         .drop("coverage")

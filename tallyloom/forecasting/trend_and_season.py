@@ -30,15 +30,15 @@ def _with_trend(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     like_months = Window.partitionBy(*keys, F.expr("month(month_start) % seasons"))
     explained = F.expr("try_divide(co_spread * co_spread, time_spread)")
     noise = F.try_divide(F.greatest(F.col("spread") - explained, F.lit(0.0)), F.expr("months - seasons - 1"))
-    slope = _signal_share(explained, noise) * F.expr("co_spread / time_spread")
+    slope = _signal_share(explained, noise) * F.expr("coalesce(try_divide(co_spread, time_spread), 0)")
     return (
-        series.withColumns({"like_y": F.avg("y").over(like_months), "like_t": F.avg("t").over(like_months)})
+        series.withColumns({"like_y": F.avg("y").over(like_months), "like_t": F.avg("seen_t").over(like_months)})
         .withColumns(
             {
                 "mean_y": F.avg("y").over(whole),
-                "mean_t": F.avg("t").over(whole),
+                "mean_t": F.avg("seen_t").over(whole),
                 "spread": F.expr("sum(pow(y - like_y, 2))").over(whole),
-                "time_spread": F.expr("sum(pow(t - like_t, 2))").over(whole),
+                "time_spread": F.expr("sum(pow(seen_t - like_t, 2))").over(whole),
                 "co_spread": F.expr("sum((y - like_y) * (t - like_t))").over(whole),
             }
         )
@@ -52,11 +52,12 @@ def _with_season(trended: DataFrame, keys: Sequence[str]) -> DataFrame:
     whole = Window.partitionBy(*keys)
     fixed_misfit = F.expr("sum(pow(y - trend - swing, 2))").over(whole)
     proportional_misfit = F.expr("sum(pow(y - trend - relative_swing * trend, 2))").over(whole)
-    is_positive = F.expr("min(least(y, trend))").over(whole) > 0
-    kept = _signal_share(F.expr("sum(swing * swing)").over(whole), F.expr("(seasons - 1) * noise"))
+    is_positive = F.expr("min(if(isnull(y), NULL, least(y, trend)))").over(whole) > 0
+    explained = F.expr("sum(if(isnull(y), 0, swing * swing))").over(whole)
+    kept = _signal_share(explained, F.expr("(seasons - 1) * noise"))
     return (
-        trended.withColumn("swing", F.expr("like_y - mean_y - slope * (like_t - mean_t)"))
-        .withColumn("relative_swing", F.expr("try_divide(swing, like_y - swing)"))
+        trended.withColumn("swing", F.expr("coalesce(like_y - mean_y - slope * (like_t - mean_t), 0)"))
+        .withColumn("relative_swing", F.expr("if(isnull(like_y), 0, try_divide(swing, like_y - swing))"))
         .withColumns(
             {
                 "kept": F.when(F.col("seasons") > 1, kept).otherwise(0.0),
@@ -71,12 +72,14 @@ def with_trend_and_season(series: DataFrame, keys: Sequence[str], value: str) ->
 
     ``slope`` is the trend's rise per month. It is measured between like calendar months, so that
     the season cannot tilt it. ``shape_parameters`` counts the degrees of freedom that the split uses.
+    A month with a null value keeps its place but has no weight, and no deviation.
     """
-    months = F.count("*").over(Window.partitionBy(*keys))
+    months, t = F.count(value).over(Window.partitionBy(*keys)), F.expr("12D * year(month_start) + month(month_start)")
     numbered = series.withColumns(
         {
             "y": F.col(value).cast("double"),
-            "t": F.expr("12D * year(month_start) + month(month_start)"),
+            "t": t,
+            "seen_t": F.when(F.isnotnull(value), t),
             "months": months,
             "seasons": F.when(months >= SEASON_MIN_MONTHS, 12).otherwise(1),
         }
@@ -87,6 +90,6 @@ def with_trend_and_season(series: DataFrame, keys: Sequence[str], value: str) ->
         "trend",
         "IF(is_proportional, 1 + kept * relative_swing, 1D) AS season_factor",
         "IF(is_proportional, 0D, kept * swing) AS season_offset",
-        "coalesce(try_divide(y - season_offset, season_factor) - trend, 0D) AS deviation",
+        "if(isnull(y), NULL, coalesce(try_divide(y - season_offset, season_factor) - trend, 0D)) AS deviation",
         "1 + int(slope != 0) + kept * (seasons - 1) AS shape_parameters",
     )

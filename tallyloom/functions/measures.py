@@ -22,9 +22,14 @@ def sum_if(condition: Column, amount: str) -> Column:
     return F.sum(F.when(condition, F.col(amount)).otherwise(0))
 
 
+def units() -> Column:
+    """The aggregate sum of ``quantity`` as a decimal, which no accepted lines can overflow."""
+    return F.sum(F.col("quantity").cast("decimal(38, 0)"))
+
+
 def sums(*names: str) -> list[Column]:
     """The unrounded sums of the columns under their own names, so that they can be added up again."""
-    return [F.sum(name).alias(name) for name in names]
+    return [(units() if name == "quantity" else F.sum(name)).alias(name) for name in names]
 
 
 def commonest(value: str, count: str) -> Column:
@@ -38,8 +43,8 @@ def money_totals() -> list[Column]:
 
 
 def totals() -> list[Column]:
-    """The aggregates ``total_sales``, ``total_profit`` and ``total_quantity``."""
-    return [*money_totals(), F.sum("quantity").alias("total_quantity")]
+    """The aggregates ``total_sales``, ``total_profit`` and ``total_quantity``, which is null beyond 64 bits."""
+    return [*money_totals(), units().try_cast("long").alias("total_quantity")]
 
 
 def mean_margin() -> Column:
@@ -47,6 +52,11 @@ def mean_margin() -> Column:
     return F.round(F.avg("profit_margin"), 4).alias("avg_profit_margin")
 
 
+def zero_below(size: float, value: Column) -> Column:
+    """The value, or 0 where it is so small as to be floating-point noise."""
+    return F.when(F.abs(value) < size, 0.0).otherwise(value)
+
+
 def margin(profit: Column, sales: Column) -> Column:
     """Profit over sales, 0 where nothing was sold."""
     return F.when(sales == 0, 0.0).otherwise(profit / sales)

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyloom.functions.arrays import median_of_sorted
-from tallyloom.functions.measures import money, money_sum
+from tallyloom.functions.measures import money, money_sum, zero_below
 from tallyloom.functions.periods import period_start
+from tallyloom.sources.scratch import materialize
 
 REGION_CATEGORY = ("region", "category")
 PRODUCT = ("product_id",)
@@ -27,17 +28,21 @@ def by_month(keys: Sequence[str]) -> WindowSpec:
 def _gapless(lines: DataFrame, keys: Sequence[str], grain: str, period: str, totals: Mapping[str, Column]) -> DataFrame:
     """Totals per series and period, from the series' first period to the whole table's last.
 
-    Each period also emits the empty ones that follow it, so no calendar has to be joined.
+    Each period also emits the empty ones that follow it, so no calendar has to be joined. The lines are read
+    once: the table's last period comes from their stored totals, those without a key included.
     """
     start, step = period_start("order_date", grain), F.expr(f"INTERVAL 1 {grain}")
     following = F.lead("observed").over(Window.partitionBy(*keys).orderBy("observed"))
     is_observed = F.col(period) == F.col("observed")
     filled = (F.coalesce(F.when(is_observed, F.col(name)), F.lit(0)).alias(name) for name in totals)
+    by_period = lines.where("order_date IS NOT NULL").groupBy(*keys, start.alias("observed"))
+    observed, table_end = by_period.agg(*(total.alias(name) for name, total in totals.items())), F.col("observed")
+    if keys:
+        observed = materialize(observed)
+        table_end = observed.select(F.max("observed")).scalar()
     return (
-        lines.dropna(subset=[*keys, "order_date"])
-        .groupBy(*keys, start.alias("observed"))
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({"gap_end": following - step, "table_end": lines.select(F.max(start)).scalar()})
+        observed.dropna(subset=list(keys))
+        .withColumns({"gap_end": following - step, "table_end": table_end})
         .withColumn(period, F.explode(F.sequence("observed", F.coalesce("gap_end", "table_end"), step)))
         .select(*keys, period, *filled)
     )
@@ -65,10 +70,6 @@ def product_series(order_lines: DataFrame) -> DataFrame:
     return monthly_series(order_lines, PRODUCT, quantity=F.sum("quantity"))
 
 
-def _zero_below(size: float, value: Column) -> Column:
-    return F.when(F.abs(value) < size, 0.0).otherwise(value)
-
-
 def decompose(series: DataFrame, keys: Sequence[str] = REGION_CATEGORY) -> DataFrame:
     """Classical additive decomposition of monthly ``total_sales``, for series of two years or more."""
     whole, in_order = Window.partitionBy(*keys), by_month(keys)
@@ -76,7 +77,7 @@ def decompose(series: DataFrame, keys: Sequence[str] = REGION_CATEGORY) -> DataF
     sales, effect = F.col("total_sales"), F.col("effect")
     inner_months = F.sum(sales).over(in_order.rowsBetween(-5, 5))
     outer_months = F.lag(sales, 6).over(in_order) + F.lead(sales, 6).over(in_order)
-    parts = (_zero_below(1e-6, F.col(part)).alias(part) for part in ("trend", "seasonal", "remainder"))
+    parts = (zero_below(1e-6, F.col(part)).alias(part) for part in ("trend", "seasonal", "remainder"))
     return (
         series.withColumns(
             {
@@ -112,7 +113,7 @@ def autocorrelation(
             *keys,
             (F.col("place") + 1).alias("lag_months"),
             "series_months",
-            _zero_below(1e-9, F.try_divide("product", "squares")).alias("autocorrelation"),
+            zero_below(1e-9, F.try_divide("product", "squares")).alias("autocorrelation"),
         )
         .where("lag_months < series_months")
     )

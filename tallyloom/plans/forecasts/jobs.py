@@ -10,6 +10,7 @@ from tallyloom.forecasting import (
     arima,
     backtest,
     daily_sales,
+    explanation,
     hierarchy,
     loss_lines,
     next_month_demand,
@@ -32,8 +33,9 @@ def sales_forecast_model(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    fill_gaps: str = "zero",
+    fill_gaps: str = "skip",
     drop_partial_last_month: bool = False,
+    max_order: int = arima.MAX_ORDER,
 ) -> DataFrame:
     """Rebuild the monthly series, train and store the model of total sales, and describe it.
 
@@ -44,7 +46,7 @@ def sales_forecast_model(
     monthly = store(reports.sales_forecast_data(sales), root, "sales_forecast_data")
     if drop_partial_last_month:
         monthly = total_sales.whole_months(monthly, sales)
-    model = store(total_sales.fit_sales_model(monthly, fill_gaps), root, "sales_forecast_model")
+    model = store(total_sales.fit_sales_model(monthly, fill_gaps, max_order), root, "sales_forecast_model")
     return model.select(
         "first_month", "last_month", "observed_months", "span_months", "mean_sales", "model_form", "residual_sd"
     )
@@ -80,14 +82,15 @@ def forecast_trend(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return total_sales.forecast_trend(tables.table("sales_forecast_data").read(), ahead).orderBy("month_start")
 
 
-def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def arima_order_search(spark: SparkSession, data_dir: str, max_order: int = arima.MAX_ORDER) -> DataFrame:
     """Report every ARIMA candidate of each region and category, and which one is chosen."""
-    return arima.order_search(_regional_series(spark, data_dir), REGION_CATEGORY)
+    return arima.order_search(_regional_series(spark, data_dir), REGION_CATEGORY, max_order=max_order)
 
 
-def product_arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_arima_order_search(spark: SparkSession, data_dir: str, max_order: int = arima.MAX_ORDER) -> DataFrame:
     """Report every ARIMA candidate of each product's monthly demand, and which one is chosen."""
-    return arima.order_search(product_series(read_table(spark, data_dir, "order_lines")), PRODUCT, "quantity")
+    series = product_series(read_table(spark, data_dir, "order_lines"))
+    return arima.order_search(series, PRODUCT, "quantity", max_order)
 
 
 def forecast_by_region_category(
@@ -105,6 +108,19 @@ def forecast_by_region_category(
     return store(ahead.select(*REGION_CATEGORY, *figures), root, "forecast_by_region_category")
 
 
+def forecast_explained(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    horizon: int = HORIZON_MONTHS,
+    confidence_level: float = CONFIDENCE_LEVEL,
+) -> DataFrame:
+    """Rebuild the forecasts by region and category that allow for spikes and steps, with the parts of each month."""
+    series = _regional_series(spark, data_dir)
+    explained = explanation.explained_forecast(series, REGION_CATEGORY, horizon, confidence_level)
+    return store(explained, warehouse, "forecast_explained")
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the forecasts by region and category on the last eighteen months."""
     return backtest.backtest(materialize(_regional_series(spark, data_dir)), REGION_CATEGORY)
@@ -157,7 +173,5 @@ def loss_line_classifier(
 ) -> DataFrame:
     """Train and store a model of which lines make a loss, and score the lines it did not learn from."""
     known, open_lines = loss_lines.split_at(read_table(spark, data_dir, "order_lines"), first_scored_day)
-    stored = Warehouse(spark, warehouse).model("loss_line_classifier")
-    with stored.new_version() as draft:
-        loss_lines.train(known).save(draft.path)
-    return loss_lines.score(LogisticRegressionModel.load(stored.current().path), open_lines)
+    path = Warehouse(spark, warehouse).model("loss_line_classifier").replace(loss_lines.train(known))
+    return loss_lines.score(LogisticRegressionModel.load(path), open_lines)

@@ -94,7 +94,7 @@ def test_most_samples_of_a_process_get_its_orders_and_on_average_its_coefficient
 def test_each_candidate_is_as_likely_as_the_best_point_of_a_fine_grid(spark, candidates):
     split = with_trend_and_season(series_frame(spark, {"": SERIES["autoregressive"]}), ["name"], "total_sales")
     deviations = [0, 0, *split.orderBy("month_start").toPandas().deviation]
-    for model in candidates.where("name = 'autoregressive'").collect():
+    for model in candidates.where("name = 'autoregressive' AND seasonal_q = 0").collect():
         is_fitted = (model.p > 0, model.p > 1, model.q > 0, model.q > 1)
         ar1, ar2, ma1, ma2 = np.meshgrid(*(np.linspace(-0.5, 0.5, 101) if free else 0 for free in is_fitted))
         errors = [0 * ar1, 0 * ar1]
@@ -106,17 +106,49 @@ def test_each_candidate_is_as_likely_as_the_best_point_of_a_fine_grid(spark, can
 
 def test_each_candidates_forecast_follows_the_textbook_recursion(candidates):
     models = candidates.where("name IN ('moving average', 'random walk')")
-    computed = {row[:4]: row.forecast_value for row in forecast(models, ["name", "p", "q", "horizon_step"]).collect()}
+    ahead = forecast(models, ["name", "model_form", "horizon_step"])
+    computed = {row[:3]: row.forecast_value for row in ahead.collect()}
     for model in models.collect():
         levels, errors = model.recent_deviations[::-1], model.recent_errors[::-1]
         for step in range(1, 7):
             past = np.diff(levels, model.d)
             following = model.ar1 * past[-1] + model.ar2 * past[-2] + model.ma1 * errors[-1] + model.ma2 * errors[-2]
+            following += model.seasonal_ma * (errors[-12] + model.ma1 * errors[-13] + model.ma2 * errors[-14])
             levels.append(following + model.d * levels[-1])
             errors.append(0)
             level = model.last_trend + model.slope * step + levels[-1]
             expected = level * model.recent_factors[-step] + model.recent_offsets[-step]
-            assert computed[model.name, model.p, model.q, step] == pytest.approx(expected)
+            assert computed[model.name, model.model_form, step] == pytest.approx(expected)
+
+
+def test_a_seasonal_process_selects_the_seasonal_term_and_a_longer_memory_a_higher_order(spark):
+    shocks = np.random.default_rng(1).normal(0, 10, 400)
+    third_order = shocks.copy()
+    for t in range(3, len(shocks)):
+        third_order[t] -= 0.6 * third_order[t - 3]
+    series = series_frame(spark, {"seasonal": 1000 + shocks[12:] + 0.7 * shocks[:-12], "third": 1000 + third_order})
+    seasonal, third = fit_models(series, ["name"], max_order=3).orderBy("name").collect()
+    assert seasonal.seasonal_ma == pytest.approx(0.7, abs=0.1) and "(0,0,1)[12]" in seasonal.model_form
+    assert (third.p, third.q, third.ar3) == (3, 0, pytest.approx(-0.6, abs=0.1))
+
+
+def test_every_candidate_is_listed_and_either_converged_or_has_too_few_months(candidates):
+    assert {row["count"] for row in candidates.groupBy("name").count().collect()} == {12}
+    assert all(row.converged or row.ruled_out_by == "too_few_months" for row in candidates.collect())
+    fitted = candidates.where("name = '6 months' AND log_likelihood IS NOT NULL").select("p", "q", "seasonal_q")
+    assert_same_rows(fitted, [(0, 0, 0), (1, 0, 0), (0, 1, 0)])
+
+
+def test_the_residual_deviation_is_in_the_units_of_the_series(spark):
+    values = (simulated(60, ar=0.7) + 30 * MONTHS[:60]) * (1 + PATTERN[MONTHS[:60] % 12] / 100)
+    series = series_frame(spark, {"": values})
+    model = fit_candidates(series, ["name"]).where("p = 1 AND q = 0 AND seasonal_q = 0").first()
+    split = with_trend_and_season(series, ["name"], "total_sales").orderBy("month_start").toPandas()
+    before = split.deviation.shift(fill_value=0)
+    expected = before + model.ar1 * split.deviation.diff().shift().fillna(0) if model.d else model.ar1 * before
+    errors = (values - (split.trend + expected) * split.season_factor)[model.d :]
+    assert "multiplicative" in model.model_form
+    assert model.residual_sd == pytest.approx(np.sqrt((errors**2).sum() / (60 - model.shape_parameters - 1)))
 
 
 def test_a_series_has_the_same_model_alone_as_among_others(spark, candidates):

@@ -8,9 +8,10 @@ import pytest
 
 from tallyloom.forecasting.daily_sales import forecast_daily
 from tallyloom.operators.series import PRODUCT, REGION_CATEGORY
+from tallyloom.plans.daily_run import run_day
 from tallyloom.plans.forecasts import jobs
 from tests.awkward import awkward_tables
-from tests.building import frame, month, order_line, sale, write_tables
+from tests.building import HEADER, csv_line, frame, month, order_line, sale, write_csv, write_tables
 from tests.comparing import assert_same_rows, run_sql, side_by_side
 
 
@@ -51,6 +52,22 @@ def test_gaps_can_be_interpolated_and_an_unfinished_month_left_out(spark, tmp_pa
     assert_same_rows(ahead.select("forecast_month", "forecast_value"), [(month(8), 180.0), (month(9), 190.0)])
 
 
+@pytest.mark.parametrize("missing", [[30], [58], [1, 2, 3, 14, 26, 57]])
+def test_an_exact_series_with_missing_months_is_continued(spark, tmp_path, missing):
+    exact = [1000.0 + 20 * no + 300 * (no % 12 in (2, 11)) for no in range(66)]
+    sales = [sale(order_date=month(no), sales=exact[no]) for no in range(60) if no not in missing]
+    ahead = jobs.sales_forecast_results(spark, write_tables(tmp_path, sales_data=sales)).orderBy("horizon_step")
+    assert [row.forecast_value for row in ahead.collect()] == pytest.approx(exact[60:])
+
+
+def test_a_stray_date_does_not_move_the_forecast_of_the_daily_run(spark, large_dir, tmp_path, warehouse):
+    warehouse.table("sales_data").replace(spark.read.parquet(f"{large_dir}/sales_data.parquet"))
+    run_day(spark, write_csv(tmp_path / "in" / "a.csv", HEADER, csv_line(order_date="1970-01-01")), warehouse.root, "day")
+    with_stray, without = warehouse.table("sales_forecast_results").read(), jobs.sales_forecast_results(spark, large_dir)
+    assert warehouse.table("sales_forecast_model").read().first().span_months == 660
+    assert_same_rows(with_stray.selectExpr("int(forecast_value)"), without.selectExpr("int(forecast_value)"))
+
+
 def test_the_chart_shows_the_observed_months_and_then_six_more(spark, tmp_path):
     data_dir = write_tables(tmp_path, sales_data=[sale(order_date=day) for day in (month(0), month(2), None)])
     chart = jobs.forecast_trend(spark, data_dir).collect()
@@ -71,10 +88,11 @@ def test_regional_forecasts_beat_last_years_sales_and_cover_about_four_months_in
 )
 def test_the_order_search_chooses_each_series_lowest_criterion(spark, awkward_dir, job, keys):
     by_series = job(spark, awkward_dir).toPandas().groupby(list(keys))
-    assert len(by_series) > 5 and (by_series.size() == 6).all()
+    assert len(by_series) > 5 and (by_series.size() == 12).all()
     for _, candidates in by_series:
-        assert list(candidates[candidates.is_chosen].aicc) == [candidates.aicc.min()]
-        terms, months = candidates.p + candidates.q + 1, candidates.series_months - candidates.d
+        assert list(candidates[candidates.is_chosen].aicc) == [candidates[candidates.ruled_out_by.isna()].aicc.min()]
+        candidates = candidates[candidates.ruled_out_by != "too_few_months"]
+        terms, months = candidates.eval("p + q + seasonal_q + 1"), candidates.series_months - candidates.d
         penalty = 2 * terms + 2 * terms * (terms + 1) / (months - terms - 1)
         assert np.allclose(candidates.aicc, penalty - 2 * candidates.log_likelihood)
 

@@ -1,4 +1,4 @@
-"""Reconciled forecasts are the least-squares ones, by either solver."""
+"""Reconciled forecasts are the least-squares ones, at any size."""
 
 import numpy as np
 import pytest
@@ -24,19 +24,41 @@ def assert_least_squares(rows: list) -> None:
         assert [node.reconciled_forecast for node in nodes] == pytest.approx(nearest, abs=1e-7 * np.abs(base).max())
 
 
-@pytest.mark.parametrize("max_direct_nodes", [2000, 0])
-def test_both_solvers_find_the_nearest_forecasts_that_add_up(spark, max_direct_nodes):
-    nodes = [
-        ("total", None, None, 100.0),
-        ("region", "", None, 20.0),
-        ("region", "south", None, -5.0),
-        ("category", None, "desks", 70.0),
-        ("region_category", "", "desks", 30.0),
-        ("region_category", "south", "desks", 10.0),
-    ]
+def base_forecasts(spark, nodes: list[tuple]):
     names = ("node_level", "region", "category", "base_forecast", "forecast_month", "horizon_step")
-    base = frame_of(spark, [dict(zip(names, (*node, month(0), 1))) for node in nodes])
-    assert_least_squares(reconcile(base, max_direct_nodes).collect())
+    return frame_of(spark, [dict(zip(names, (*node, month(0), 1))) for node in nodes])
+
+
+SMALL = [
+    ("total", None, None, 100.0),
+    ("region", "", None, 20.0),
+    ("region", "south", None, -5.0),
+    ("category", None, "desks", 70.0),
+    ("region_category", "", "desks", 30.0),
+    ("region_category", "south", "desks", 10.0),
+]
+
+
+def test_the_nearest_forecasts_that_add_up_are_found_and_then_stay(spark):
+    rows = reconcile(base_forecasts(spark, SMALL)).collect()
+    assert_least_squares(rows)
+    again = reconcile(base_forecasts(spark, [(*row[:3], row.reconciled_forecast) for row in rows])).collect()
+    assert [row.reconciled_forecast for row in again] == pytest.approx([row.base_forecast for row in again])
+
+
+def test_a_ragged_hierarchy_of_over_two_thousand_nodes(spark):
+    draw = np.random.default_rng(1)
+    pairs = {(f"r{int(150 * one**2)}", f"c{int(60 * other**3)}") for one, other in draw.random((3300, 2))}
+    nodes = [("total", None, None), *(("region_category", *pair) for pair in sorted(pairs))]
+    nodes += [("region", region, None) for region in sorted(dict(pairs))]
+    nodes += [("category", None, category) for category in sorted({category for _, category in pairs})]
+    assert len(nodes) > 2000
+    assert_least_squares(reconcile(base_forecasts(spark, [(*node, draw.normal(0, 1000)) for node in nodes])).collect())
+
+
+def test_forecasts_that_cannot_be_reconciled_fail_loudly(spark):
+    with pytest.raises(ArithmeticError, match="could not be reconciled"):
+        reconcile(base_forecasts(spark, [("total", None, None, float("nan")), *SMALL[1:]]))
 
 
 def test_the_job_reconciles_the_ordinary_forecasts_of_awkward_series(spark, awkward_dir):
