@@ -39,7 +39,10 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, datetime: _moment}
+_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, datetime | None: _moment}
+
+# Without a warehouse these jobs change a scratch copy, which is of no use to a command.
+_NEED_A_WAREHOUSE = ("dedupe_sales_data", "upsert_sales_data")
 
 
 def _jobs_of(module: ModuleType) -> list[Callable[..., DataFrame]]:
@@ -76,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
             option = f"--{parameter.name.replace('_', '-')}"
             if parameter.annotation is bool:
                 command.add_argument(option, action="store_true")
-            elif parameter.default is parameter.empty:
+            elif parameter.default is parameter.empty or (option == "--warehouse" and name in _NEED_A_WAREHOUSE):
                 command.add_argument(option, required=True)
             else:
                 read = _OPTION_TYPES.get(parameter.annotation, str)

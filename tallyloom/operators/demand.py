@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.measures import money_sum
+from tallyloom.functions.measures import money_sum, sums
 from tallyloom.functions.periods import order_month, order_month_start, order_year
 from tallyloom.operators.large_groups import lookup
 from tallyloom.sources.scratch import materialize
@@ -34,16 +34,17 @@ def seasonal_demand_index(order_lines: DataFrame) -> DataFrame:
 
 def new_and_returning_customers(order_lines: DataFrame) -> DataFrame:
     """Each month's customers, orders and sales, split into 'new', 'returning' and 'unknown' customers."""
-    lines = (
+    orders = materialize(
         order_lines.where("order_date IS NOT NULL")
         .fillna({"customer_id": "", "sales": 0.0})
-        .select("customer_id", "order_id", "row_id", "sales", order_month_start())
+        .groupBy("customer_id", order_month_start(), "order_id")
+        .agg(*sums("sales"))
     )
-    first_months = materialize(lines.groupBy("customer_id").agg(F.min("month_start").alias("first_month")))
+    first_months = materialize(orders.groupBy("customer_id").agg(F.min("month_start").alias("first_month")))
     is_known = F.col("customer_id") != ""
     kind = F.when(~is_known, "unknown").when(F.expr("month_start = first_month"), "new").otherwise("returning")
     return (
-        lookup(lines, first_months, ["customer_id"], "inner", spread_by=["row_id", "order_id", "sales"])
+        lookup(orders, first_months, ["customer_id"], "inner", spread_by=["order_id", "month_start"])
         .groupBy("month_start", kind.alias("customer_kind"))
         .agg(
             F.count_distinct(F.when(is_known, F.col("customer_id"))).alias("customer_count"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.measures import money_sum
 from tallyloom.operators.large_groups import lookup
 from tallyloom.schemas import SALES_COLUMNS
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import Store, materialize
 
 
 def distinct_with_copies(sales: DataFrame) -> DataFrame:
@@ -27,29 +27,27 @@ def newest_versions(sales: DataFrame, newest_by: Sequence[str]) -> DataFrame:
     return newest.select("row_id", "newest.*").select(*sales.columns)
 
 
-def merge_by_row_id(target: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_by_row_id(target: DataFrame, changes: DataFrame, corrected: DataFrame) -> DataFrame:
     """The target after ``changes``, which hold one row per row id, with each row's ``merge_action``.
 
-    The corrected ids are found from the ids alone. While they are few, no sales row is shuffled.
+    ``corrected`` are the stored row ids that both hold. While they are few, no sales row is shuffled.
     """
-    changes = materialize(changes.select(*SALES_COLUMNS))
-    corrected = materialize(target.select("row_id").distinct().join(changes, "row_id", "left_semi"))
     kept = lookup(target, corrected, ["row_id"], "left_anti", spread_by=SALES_COLUMNS)
     merged = changes.join(corrected.withColumn("merge_action", F.lit("updated")), "row_id", "left")
     return kept.withColumn("merge_action", F.lit("kept")).unionByName(merged.fillna({"merge_action": "inserted"}))
 
 
-def from_first_source(sources: Mapping[str, DataFrame]) -> DataFrame:
+def from_first_source(sources: Mapping[str, DataFrame], store: Store = materialize) -> DataFrame:
     """The distinct rows of several sources, each row id only from the first source that reports it."""
     numbered = (rows.withColumn("source_no", F.lit(number)) for number, rows in enumerate(sources.values()))
-    versions = materialize(reduce(DataFrame.unionByName, numbered).distinct())
+    versions = store(reduce(DataFrame.unionByName, numbered).distinct())
     contested = (
         versions.groupBy("row_id")
         .agg(F.min("source_no").alias("first_source"), F.max("source_no").alias("last_source"))
         .where("first_source < last_source")
     )
     return (
-        lookup(versions, materialize(contested), ["row_id"], "left", spread_by=SALES_COLUMNS)
+        lookup(versions, store(contested), ["row_id"], "left", spread_by=SALES_COLUMNS)
         .where("first_source IS NULL OR source_no = first_source")
         .select(F.get(F.lit(list(sources)), "source_no").alias("source_name"), *SALES_COLUMNS)
     )

@@ -15,6 +15,7 @@ from tallyloom.functions.measures import (
     sum_if,
     sums,
     totals,
+    zero_below,
 )
 from tallyloom.functions.periods import order_month_start, order_year
 from tallyloom.operators.large_groups import top_rows, with_overall_rank
@@ -114,6 +115,60 @@ def product_profit_ranking(order_lines: DataFrame, count: int = 10) -> DataFrame
     return ranked.select(*league, "profit_rank", "product_id", "product_name", "total_sales", "total_profit")
 
 
+def _product_effects(order_lines: DataFrame) -> DataFrame:
+    """Per product, and year in or after one with rows: its profit before and after, and the effects in between."""
+    sold_in_both = "coalesce(before.quantity > 0 AND after.quantity > 0, false)"
+    rise_in_price = "after.sales / after.quantity - before.sales / before.quantity"
+    fall_in_cost = "(before.sales - before.profit) / before.quantity - (after.sales - after.profit) / after.quantity"
+    amounts = (money_sum(F.col(name).cast("double")).alias(name) for name in ("quantity", "sales", "profit"))
+    return (
+        order_lines.where("category IS NOT NULL AND order_date IS NOT NULL")
+        .fillna(0, ["quantity", "sales", "profit"])
+        .groupBy("category", "product_id", order_year())
+        .agg(F.struct(*amounts).alias("sold"))
+        .selectExpr("category", "product_id", "stack(2, year, NULL, sold, year + 1, sold, NULL) AS (year, before, after)")
+        .groupBy("category", "product_id", "year")
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+        .selectExpr(
+            "category",
+            "year",
+            "coalesce(before.profit, 0) AS profit_before",
+            "coalesce(after.profit, 0) AS profit_after",
+            f"if({sold_in_both}, (after.quantity - before.quantity) * before.profit / before.quantity, 0) AS volume",
+            f"if({sold_in_both}, after.quantity * ({rise_in_price}), 0) AS price",
+            f"if({sold_in_both}, after.quantity * ({fall_in_cost}), 0) AS cost",
+            f"if({sold_in_both}, 0, profit_after - profit_before) AS assortment",
+        )
+    )
+
+
+def profit_change_bridge(order_lines: DataFrame) -> DataFrame:
+    """Per category and year after its first, four effects that add up to the change in profit.
+
+    Products that sold units in both years count by their change in volume, price and cost. All others, which
+    came, went or were only returned, make up the assortment effect.
+    """
+    profits, effects = ("profit_before", "profit_after"), ("volume", "price", "cost", "assortment")
+    in_order, is_own_year = Window.partitionBy("category").orderBy("year"), F.col("covered") == F.col("year")
+    last_year = F.max("year").over(Window.partitionBy()) - 1
+    own = {name: F.when(is_own_year, F.col(name)).otherwise(0.0) for name in (*profits, *effects)}
+    return (
+        _product_effects(order_lines)
+        .groupBy("category", "year")
+        .agg(*sums(*profits, *effects))
+        .withColumns({"last_year": last_year, "first_year": F.min("year").over(in_order)})
+        .withColumn("until", F.coalesce(F.lead("year").over(in_order) - 1, F.greatest("year", "last_year")))
+        .withColumn("covered", F.explode(F.sequence("year", "until")))
+        .where("covered > first_year AND covered <= last_year")
+        .select(
+            "category",
+            F.col("covered").alias("year"),
+            *(money(own[name]).alias(name) for name in profits),
+            *(zero_below(1e-6, own[name]).alias(f"{name}_effect") for name in effects),
+        )
+    )
+
+
 def discount_margin_regression(order_lines: DataFrame) -> DataFrame:
     """Per sub-category, the least-squares line of margin on discount and the discount at which it hits 0."""
     discounts_vary = F.min("discount") < F.max("discount")

@@ -51,7 +51,7 @@ def monthly_figures(state: DataFrame) -> DataFrame:
         "month",
         money("sales").alias("total_sales"),
         money("profit").alias("total_profit"),
-        F.col("quantity").alias("total_quantity"),
+        F.col("quantity").try_cast("long").alias("total_quantity"),
         F.round(F.col("profit_margin") / F.col("line_count"), 4).alias("avg_profit_margin"),
         "line_count",
     )

@@ -1,6 +1,6 @@
 """Jobs over the uploaded lines (``csv_lines``) and the split records (``raw_records``)."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,13 +81,8 @@ def repeated_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_new_files_only(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None = None,
-    backfill_until: datetime = datetime(2024, 7, 1, tzinfo=UTC),
+    spark: SparkSession, data_dir: str, warehouse: str, uploaded_before: datetime | None = None
 ) -> DataFrame:
-    """Load each file once: a backfill run of the older files, a run of the rest, and a run for stragglers."""
-    tables = Warehouse(spark, warehouse)
-    load_new_files(read_table(spark, data_dir, "csv_lines"), tables, uploaded_before=backfill_until)
-    load_new_files(read_table(spark, data_dir, "csv_lines"), tables)
-    return load_new_files(read_table(spark, data_dir, "csv_lines"), tables)
+    """Load the files that no earlier run has loaded, or those of them that arrived before a moment."""
+    lines = read_table(spark, data_dir, "csv_lines")
+    return load_new_files(lines, Warehouse(spark, warehouse), uploaded_before=uploaded_before)

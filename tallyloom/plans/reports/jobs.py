@@ -1,7 +1,6 @@
 """Jobs that report on the sales table (``sales_data``) and the order system's extract (``order_lines``)."""
 
 from datetime import date
-from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,8 +62,9 @@ def date_range_daily_kpis(
     table = Warehouse(spark, warehouse).table("sales_data_partitioned")
     if not table.exists():
         _partition_sales(data_dir, table)
-    nearby = table.read_partitions(f"{commonprefix([first_day.isoformat(), last_day.isoformat()])}*")
-    return dashboard.daily_kpis(nearby, first_day, last_day)
+    first, last = (12 * day.year + day.month - 1 for day in (first_day, last_day))
+    months = ",".join(f"{month // 12:04d}-{month % 12 + 1:02d}" for month in range(first, last + 1))
+    return dashboard.daily_kpis(table.read_partitions(f"{{{months}}}-*"), first_day, last_day)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +144,11 @@ def product_profit_ranking(spark: SparkSession, data_dir: str, count: int = 10)
     return profitability.product_profit_ranking(read_table(spark, data_dir, "order_lines"), count)
 
 
+def profit_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each category's change in yearly profit by volume, prices, costs and assortment."""
+    return profitability.profit_change_bridge(read_table(spark, data_dir, "order_lines"))
+
+
 def discount_margin_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the discount at which each sub-category stops being profitable."""
     return profitability.discount_margin_regression(read_table(spark, data_dir, "order_lines"))

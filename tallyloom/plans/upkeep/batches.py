@@ -1,43 +1,54 @@
-"""Adding batches of sales to stored tables without reading their history. Each batch counts once."""
+"""Adding uploads to stored tables without reading their history. Each upload counts once.
+
+A table records, in the same step as its rows, the time of the last upload that it includes. A batch is what
+came after that, so batches cannot overlap or leave a gap, however they are cut and however often one is tried.
+Uploads must become visible in the order of their ``uploaded_at``.
+"""
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import money_sum
 from tallyloom.operators.cleaning import clean_lines
-from tallyloom.operators.reports import monthly_state
-from tallyloom.sources.tables import Table
+from tallyloom.operators.reports import monthly_figures, monthly_state
+from tallyloom.sources.inputs import spread_for_parsing
+from tallyloom.sources.tables import Table, numbered
+
+_UPLOADS = "uploads"
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Sales rows under a name that a rerun repeats, so that a table can tell it already has them."""
-
     name: str
     sales: DataFrame
 
 
-def uploads_around(lines: DataFrame, moment: datetime) -> tuple[Batch, Batch]:
-    """The sales uploaded before the moment, and those since.
+def _missing_uploads(table: Table, lines: DataFrame) -> Batch | None:
+    """The sales of the lines that were uploaded after the last that the table includes, up to the latest."""
+    included = table.current().applied.get(_UPLOADS)
+    if included is not None:
+        lines = lines.where(F.col("uploaded_at") > F.timestamp_micros(F.lit(included)))
+    latest = lines.select(F.unix_micros(F.max("uploaded_at"))).first()[0]
+    if latest is None:
+        return None
+    lines = lines.where(F.col("uploaded_at") <= F.timestamp_micros(F.lit(latest)))
+    return Batch(numbered(_UPLOADS, latest), clean_lines(spread_for_parsing(lines)))
 
-    The first batch has the same name for any moment: only a table's first run takes in the backlog.
-    """
-    is_earlier = F.col("uploaded_at") < moment
-    return (
-        Batch("backlog", clean_lines(lines.where(is_earlier))),
-        Batch(f"since-{moment.astimezone(UTC):%Y%m%dT%H%M%SZ}", clean_lines(lines.where(~is_earlier))),
-    )
 
+def add_to_partitions(table: Table, history: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the missing uploads to a date-partitioned table, and report each stored date before and after.
 
-def add_to_partitions(table: Table, batch: Batch) -> DataFrame:
-    """Add a batch to a date-partitioned table, and report each stored date before and after it."""
-    is_added = F.col("batch") == batch.name
+    A missing table starts as the sales in ``history``.
+    """
+    if not table.exists():
+        table.replace(history, partition_by=["order_date"])
+    if batch := _missing_uploads(table, lines):
+        table.append(batch.sales, batch.name)
+    is_added = F.col("batch") == batch.name if batch else F.lit(False)
     return (
-        table.append(batch.sales, batch.name, partition_by=["order_date"])
-        .read("batch")
+        table.read("batch")
         .groupBy("order_date")
         .agg(
             F.count_if(~is_added).alias("rows_before"),
@@ -48,6 +59,13 @@ def add_to_partitions(table: Table, batch: Batch) -> DataFrame:
     )
 
 
-def add_to_monthly_state(state: Table, batch: Batch) -> None:
-    """Merge a batch into the stored ``reports.monthly_state``."""
-    state.replace(monthly_state(batch.sales, state.read() if state.exists() else None), batch.name)
+def add_to_monthly_state(state: Table, history: DataFrame, lines: DataFrame) -> DataFrame:
+    """Merge the missing uploads into the stored monthly sums, and give the monthly figures.
+
+    Missing sums start as those of the sales in ``history``.
+    """
+    if not state.exists():
+        state.replace(monthly_state(history))
+    if batch := _missing_uploads(state, lines):
+        state.rewrite(monthly_state(batch.sales, state.read()), batch.name)
+    return monthly_figures(state.read())

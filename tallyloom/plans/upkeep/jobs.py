@@ -1,69 +1,92 @@
 """Jobs that change or check the stored sales.
 
 They never write to ``data_dir``'s own tables unless it is also the warehouse: a warehouse without
-a sales table first gets a copy of the input's. A batch of uploads is known by its ``since``: the
-same moment again adds nothing, and a new one must lie after all uploads that were added before.
+a sales table first gets a copy of the input's.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.operators import merging, quality, reports
+from tallyloom.operators import history, merging, quality, star_schema
 from tallyloom.operators.cleaning import clean_lines, clean_payloads, conform_order_lines
-from tallyloom.plans.upkeep.batches import Batch, add_to_monthly_state, add_to_partitions, uploads_around
+from tallyloom.plans.upkeep.batches import add_to_monthly_state, add_to_partitions
+from tallyloom.plans.upkeep.rewrites import compact_partitions, merge_into
 from tallyloom.sources.inputs import read_lines, read_table, sales_table
+from tallyloom.sources.scratch import scratch_tables
+from tallyloom.sources.tables import TARGET_FILE_BYTES
 from tallyloom.sources.warehouse import Warehouse, store
 
+_UPLOAD_ORDER = ("uploaded_at", "file_name", "line_no")
+
+
+def _uploads(spark: SparkSession, data_dir: str, before: datetime | None) -> DataFrame:
+    lines = read_table(spark, data_dir, "csv_lines")
+    return lines if before is None else lines.where(F.col("uploaded_at") < before)
+
 
 def dedupe_sales_data(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rewrite the sales table without exact copies, noting how many rows each row stood for."""
     table = sales_table(spark, data_dir, warehouse)
-    return table.replace(merging.distinct_with_copies(table.read()), notes=["copies"]).read("copies")
+    return table.rewrite(merging.distinct_with_copies(table.read()), notes=["copies"]).read("copies")
 
 
 def upsert_sales_data(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the uploaded lines into the sales table, the latest upload of a row id replacing its rows."""
-    table = sales_table(spark, data_dir, warehouse)
-    upload_order = ("uploaded_at", "file_name", "line_no")
-    changes = merging.newest_versions(clean_lines(read_lines(spark, data_dir), *upload_order), upload_order)
-    return table.replace(merging.merge_by_row_id(table.read(), changes), notes=["merge_action"]).read("merge_action")
+    changes = merging.newest_versions(clean_lines(read_lines(spark, data_dir), *_UPLOAD_ORDER), _UPLOAD_ORDER)
+    return merge_into(sales_table(spark, data_dir, warehouse), changes)
 
 
 def partition_late_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None = None,
-    since: datetime = datetime(2024, 12, 1, tzinfo=UTC),
+    spark: SparkSession, data_dir: str, warehouse: str, uploaded_before: datetime | None = None
 ) -> DataFrame:
-    """Add the lines uploaded since a moment to the date-partitioned table, touching only their dates.
+    """Add the uploads that the date-partitioned table lacks, touching only their dates.
 
-    A missing table is first built from the sales table and the earlier uploads.
+    A missing table is first built from the sales table. ``uploaded_before`` leaves later uploads to a later run.
     """
     table = Warehouse(spark, warehouse).table("sales_data_partitioned")
-    earlier, later = uploads_around(read_lines(spark, data_dir), since)
-    if not table.exists():
-        history = read_table(spark, data_dir, "sales_data").unionByName(earlier.sales)
-        table.replace(history, earlier.name, partition_by=["order_date"])
-    return add_to_partitions(table, later)
+    sales, lines = read_table(spark, data_dir, "sales_data"), _uploads(spark, data_dir, uploaded_before)
+    return add_to_partitions(table, sales, lines)
+
+
+def compact_sales_table(spark: SparkSession, warehouse: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the small files of the date-partitioned table, and report on each date.
+
+    Afterwards ``superseded_folders`` lists the replaced files for deletion.
+    """
+    return compact_partitions(Warehouse(spark, warehouse).table("sales_data_partitioned"), file_bytes)
 
 
 def monthly_sales_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse: str | None = None,
-    since: datetime = datetime(2024, 7, 1, tzinfo=UTC),
+    spark: SparkSession, data_dir: str, warehouse: str, uploaded_before: datetime | None = None
 ) -> DataFrame:
-    """Add the lines uploaded since a moment to the stored monthly sums, and give the monthly figures.
+    """Add the uploads that the stored monthly sums lack, and give the monthly figures.
 
-    Missing sums are first started from the sales table, to which the earlier uploads are added.
+    Missing sums are first started from the sales table. ``uploaded_before`` leaves later uploads to a later run.
     """
     state = Warehouse(spark, warehouse).table("monthly_sales_state")
-    earlier, later = uploads_around(read_lines(spark, data_dir), since)
-    add_to_monthly_state(state, Batch("history", read_table(spark, data_dir, "sales_data")))
-    add_to_monthly_state(state, earlier)
-    add_to_monthly_state(state, later)
-    return reports.monthly_figures(state.read())
+    sales, lines = read_table(spark, data_dir, "sales_data"), _uploads(spark, data_dir, uploaded_before)
+    return add_to_monthly_state(state, sales, lines)
+
+
+def sales_line_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild the table of every version of every uploaded line, with the time during which it held."""
+    with scratch_tables(spark) as keep:
+        versions = history.line_history(clean_lines(read_lines(spark, data_dir), *_UPLOAD_ORDER), keep)
+        return store(versions, warehouse, "sales_line_history")
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Rebuild ``customers``, ``products``, ``places`` and ``sales_facts``, check them, and return them joined."""
+    tables, lines, stored = Warehouse(spark, warehouse), read_table(spark, data_dir, "order_lines"), {}
+    for dimension in star_schema.DIMENSIONS:
+        table = tables.table(f"{dimension.name}s")
+        stored[dimension] = table.replace(dimension.members(lines, table.read() if table.exists() else None)).read()
+    with scratch_tables(spark) as keep:
+        facts = store(star_schema.sales_facts(lines, stored, keep), tables.root, "sales_facts")
+    star_schema.check_references(facts, stored)
+    return star_schema.with_dimensions(facts, stored)
 
 
 def multi_source_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -73,7 +96,8 @@ def multi_source_ingest(spark: SparkSession, data_dir: str, warehouse: str | Non
         "order_lines": conform_order_lines(read_table(spark, data_dir, "order_lines")),
         "sale_messages": clean_payloads(read_table(spark, data_dir, "sale_messages")),
     }
-    return store(merging.from_first_source(sources), warehouse, "sales_all_sources")
+    with scratch_tables(spark) as keep:
+        return store(merging.from_first_source(sources, keep), warehouse, "sales_all_sources")
 
 
 def reconcile_files_with_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,3 +25,13 @@ def test_a_failed_run_shows_its_report_and_exits_with_1(tmp_path, warehouse, cap
     places = ["--input-path", str(tmp_path / "nowhere"), "--warehouse", warehouse.root]
     assert main(["run_day", *places, "--run-id", "monday", "--retry-delay", "0"]) == 1
     assert "upstream_failed" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "command",
+    ["load_csv", "land_csv", "dedupe_sales_data", "upsert_sales_data", "partition_late_refresh", "ingest_new_files_only"],
+)
+def test_commands_that_load_or_change_data_need_a_warehouse(capsys, command):
+    with pytest.raises(SystemExit):
+        main([command])
+    assert capsys.readouterr().err.endswith(", --warehouse\n")

@@ -1,22 +1,27 @@
 """Jobs that change stored tables can be run again without changing them further."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from pathlib import Path
 
 import pytest
 
+from tallyloom.plans.reports.jobs import sales_data_partitioned
 from tallyloom.plans.upkeep import jobs
-from tests.building import HEADER, csv_line, frame, sale, upload, write_tables
+from tallyloom.sources.versions import Versions
+from tests.building import HEADER, csv_line, frame, only_what_is_current, sale, upload, write_tables
 from tests.comparing import assert_same_rows
 
 SALES = [sale(row_id="1"), sale(row_id="1"), sale(row_id="2"), sale(row_id="2"), sale(row_id="2", sales=5.0)]
+SPRING, WINTER = datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 12, 1, tzinfo=UTC)
+LINES = [
+    *upload("z", [HEADER, csv_line(row_id=2, sales=10), csv_line(row_id=3, sales=20)], SPRING),
+    *upload("a", [HEADER, csv_line(row_id=2, sales=30), csv_line(row_id=3, sales="n/a")], WINTER),
+]
 
 
 @pytest.fixture
 def data_dir(tmp_path) -> str:
-    spring, winter = (datetime(2024, month, 1, tzinfo=UTC) for month in (3, 12))
-    lines = upload("z", [HEADER, csv_line(row_id=2, sales=10), csv_line(row_id=3, sales=20)], spring)
-    lines += upload("a", [HEADER, csv_line(row_id=2, sales=30), csv_line(row_id=3, sales="n/a")], winter)
-    return write_tables(tmp_path / "tables", sales_data=SALES, csv_lines=lines)
+    return write_tables(tmp_path / "tables", sales_data=SALES, csv_lines=LINES)
 
 
 def test_a_second_deduplication_removes_nothing_and_loads_can_follow(spark, data_dir, warehouse):
@@ -34,12 +39,60 @@ def test_the_latest_readable_upload_wins_and_merging_again_changes_no_row(spark,
 
 
 def test_a_repeated_late_batch_adds_nothing_twice(spark, data_dir, warehouse):
+    jobs.partition_late_refresh(spark, data_dir, warehouse.root, WINTER)
+    for expected in [(7, 1, 8, 465.0), (8, 0, 8, 465.0)]:
+        assert_same_rows(jobs.partition_late_refresh(spark, data_dir, warehouse.root).drop("order_date"), [expected])
+
+
+@pytest.mark.parametrize(
+    ("job", "count"), [(jobs.monthly_sales_incremental, "line_count"), (jobs.partition_late_refresh, "rows_after")]
+)
+def test_uploads_count_once_across_repeats_later_cuts_expiry_and_new_uploads(
+    spark, data_dir, warehouse, tmp_path, job, count
+):
+    def figures(root: str, month: int | None = None) -> tuple:
+        cut = month and datetime(2024, month, 1, tzinfo=UTC)
+        return tuple(job(spark, data_dir, root, cut).select("total_sales", count).first())
+
+    assert [figures(warehouse.root, month) for month in (3, 7, 10)] == [(405.0, 5), (435.0, 7), (435.0, 7)]
+    assert [figures(warehouse.root, month) for month in (None, None, 7)] == [(465.0, 8)] * 3
+    tidied = only_what_is_current(warehouse, tmp_path).root
+    assert figures(tidied) == (465.0, 8)
+    new_upload = upload("new", [HEADER, csv_line(sales=35)], datetime(2024, 12, 2, tzinfo=UTC))
+    write_tables(Path(data_dir), sales_data=SALES, csv_lines=LINES + new_upload)
+    assert figures(tidied) == (500.0, 9)
+
+
+def test_a_refresh_completes_a_table_that_was_built_or_rebuilt_from_the_sales(spark, data_dir, warehouse):
     for _ in range(2):
+        sales_data_partitioned(spark, data_dir, warehouse.root)
         dates = jobs.partition_late_refresh(spark, data_dir, warehouse.root)
-        assert_same_rows(dates.drop("order_date"), [(7, 1, 8, 465.0)])
+        assert_same_rows(dates.drop("order_date"), [(5, 3, 8, 465.0)])
 
 
-def test_a_repeated_batch_counts_once_in_the_monthly_sums(spark, data_dir, warehouse):
-    for _ in range(2):
-        months = jobs.monthly_sales_incremental(spark, data_dir, warehouse.root)
-        assert_same_rows(months.select("total_sales", "line_count"), [(465.0, 8)])
+def test_compaction_leaves_one_file_a_date_and_the_uploads_applied(spark, tmp_path, warehouse):
+    data_dir = write_tables(tmp_path / "tables", sales_data=[*SALES, sale(order_date=None)], csv_lines=LINES)
+    for cut in (datetime(2024, 7, 1, tzinfo=UTC), None):
+        jobs.partition_late_refresh(spark, data_dir, warehouse.root, cut)
+    for files_before in (3, 1):
+        expected = [(date(2024, 1, 15), 8, 465.0, files_before, 1), (None, 1, 100.0, 1, 1)]
+        assert_same_rows(jobs.compact_sales_table(spark, warehouse.root), expected)
+    tidied = only_what_is_current(warehouse, tmp_path).root
+    assert len(list(Path(tidied).rglob("*.parquet"))) == 2
+    assert_same_rows(jobs.partition_late_refresh(spark, data_dir, tidied).select("rows_after"), [(8,), (1,)])
+
+
+def test_a_correction_rewrites_only_its_file_and_a_stop_leaves_the_old_rows(spark, tmp_path, warehouse, monkeypatch):
+    table = warehouse.table("sales_data")
+    table.replace(frame(spark, "sales_data", [sale(row_id=str(no)) for no in range(40)]).repartition(4))
+    files = table.file_sizes().keys()
+    data_dir = write_tables(tmp_path / "tables", csv_lines=upload("a", [HEADER, csv_line(row_id=7, sales=1)]))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Versions, "publish")
+        jobs.upsert_sales_data(spark, data_dir, warehouse.root)
+    assert table.file_sizes().keys() == files
+
+    merged = jobs.upsert_sales_data(spark, data_dir, warehouse.root).select("row_id", "sales", "merge_action")
+    assert_same_rows(merged, [("7", 1.0, "updated"), *((str(no), 100.0, "kept") for no in range(40) if no != 7)])
+    assert len(files & table.file_sizes().keys()) == 3
+    assert_same_rows(spark.sql(table.select_statement()), table.read())
