@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import ModuleType
 
@@ -45,7 +45,7 @@ _OPTION_TYPES = {int: int, float: float, date: date.fromisoformat, datetime | No
 _NEED_A_WAREHOUSE = ("dedupe_sales_data", "upsert_sales_data")
 
 
-def _jobs_of(module: ModuleType) -> list[Callable[..., DataFrame]]:
+def jobs_of(module: ModuleType) -> list[Callable[..., DataFrame]]:
     """The module's own public functions from a session to a DataFrame."""
     functions = (value for name, value in vars(module).items() if inspect.isfunction(value) and name[0] != "_")
     return [
@@ -61,7 +61,7 @@ def _jobs_of(module: ModuleType) -> list[Callable[..., DataFrame]]:
 BATCH_JOBS = {
     job.__name__: job
     for module in (daily_run, load, ingest, upkeep, reports, series, forecasts, sketches, maintenance)
-    for job in _jobs_of(module)
+    for job in jobs_of(module)
 }
 
 
@@ -70,10 +70,9 @@ def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     return commands.add_parser(name, help=description.splitlines()[0], description=description)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyloom", description="Load, report on and forecast retail sales.")
+def _add_commands(parser: argparse.ArgumentParser, jobs: Mapping[str, Callable], streams: Mapping[str, tuple]) -> None:
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, job in BATCH_JOBS.items():
+    for name, job in jobs.items():
         command = _add_command(commands, name, job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option = f"--{parameter.name.replace('_', '-')}"
@@ -85,25 +84,25 @@ def _parser() -> argparse.ArgumentParser:
                 read = _OPTION_TYPES.get(parameter.annotation, str)
                 command.add_argument(option, type=read, default=parameter.default, help="default: %(default)s")
         command.add_argument("--output", help="a new folder for the whole result as Parquet, instead of a preview")
-    for name, (_, job) in STREAMS.items():
+    for name, (_, job) in streams.items():
         command = _add_command(commands, name, job)
         command.add_argument("--input-path", required=True, help="the folder in which files arrive")
         command.add_argument("--warehouse", required=True)
         command.add_argument("--files-per-batch", type=int, default=feeds.FILES_PER_BATCH)
         command.add_argument("--state-partitions", type=int, help="fixed at the stream's first start")
         command.add_argument("--interval", help="such as '1 minute'; without it the stream stops once caught up")
-    return parser
 
 
-def _run_stream(spark: SparkSession, name: str, input_path: str, warehouse: str, interval: str | None, **pace) -> int:
-    feed, job = STREAMS[name]
+def _run_stream(
+    spark: SparkSession, feed: Callable, job: Callable, input_path: str, warehouse: str, interval: str | None, **pace
+) -> int:
     job(feed(spark, input_path, **pace), Warehouse(spark, warehouse), interval).awaitTermination()
     return 0
 
 
-def _run_batch_job(spark: SparkSession, name: str, output: str | None, **options) -> int:
+def _run_batch_job(spark: SparkSession, job: Callable, output: str | None, **options) -> int:
     try:
-        result, exit_code = BATCH_JOBS[name](spark, **options), 0
+        result, exit_code = job(spark, **options), 0
     except daily_run.RunFailed as failure:
         logging.error("%s", failure)
         result, exit_code = failure.report, 1
@@ -114,12 +113,24 @@ def _run_batch_job(spark: SparkSession, name: str, output: str | None, **options
     return exit_code
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the process's exit code."""
-    options = vars(_parser().parse_args(arguments))
+def run_command(
+    parser: argparse.ArgumentParser,
+    jobs: Mapping[str, Callable],
+    streams: Mapping[str, tuple],
+    arguments: Sequence[str] | None,
+) -> int:
+    """Run the one of the jobs and streams that the arguments name, and return the process's exit code."""
+    _add_commands(parser, jobs, streams)
+    options = vars(parser.parse_args(arguments))
     command = options.pop("command")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder(f"tallyloom {command}").getOrCreate()
-    run = _run_stream if command in STREAMS else _run_batch_job
-    return run(spark, command, **options)
+    if command in streams:
+        return _run_stream(spark, *streams[command], **options)
+    return _run_batch_job(spark, jobs[command], **options)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="tallyloom", description="Load, report on and forecast retail sales.")
+    return run_command(parser, BATCH_JOBS, STREAMS, arguments)

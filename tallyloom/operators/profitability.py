@@ -120,13 +120,14 @@ def _product_effects(order_lines: DataFrame) -> DataFrame:
     sold_in_both = "coalesce(before.quantity > 0 AND after.quantity > 0, false)"
     rise_in_price = "after.sales / after.quantity - before.sales / before.quantity"
     fall_in_cost = "(before.sales - before.profit) / before.quantity - (after.sales - after.profit) / after.quantity"
+    in_its_year_and_the_next = "stack(2, year, NULL, sold, year + 1, sold, NULL)"
     amounts = (money_sum(F.col(name).cast("double")).alias(name) for name in ("quantity", "sales", "profit"))
     return (
         order_lines.where("category IS NOT NULL AND order_date IS NOT NULL")
         .fillna(0, ["quantity", "sales", "profit"])
         .groupBy("category", "product_id", order_year())
         .agg(F.struct(*amounts).alias("sold"))
-        .selectExpr("category", "product_id", "stack(2, year, NULL, sold, year + 1, sold, NULL) AS (year, before, after)")
+        .selectExpr("category", "product_id", f"{in_its_year_and_the_next} AS (year, before, after)")
         .groupBy("category", "product_id", "year")
         .agg(F.max("before").alias("before"), F.max("after").alias("after"))
         .selectExpr(

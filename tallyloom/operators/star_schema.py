@@ -66,7 +66,8 @@ class Dimension:
         if earlier is None:
             members = members.withColumn("earlier_key", F.lit(None).cast("long"))
         else:
-            members = members.join(earlier.select(self._member(), F.col(self.key).alias("earlier_key")), "member", "left")
+            earlier_keys = earlier.select(self._member(), F.col(self.key).alias("earlier_key"))
+            members = members.join(earlier_keys, "member", "left")
         wanted = F.coalesce("earlier_key", _usual_key())
         claim = F.row_number().over(Window.partitionBy(wanted).orderBy(F.isnull("earlier_key"), "member"))
         key = F.when(F.col("claim") == 1, wanted).otherwise(F.xxhash64("member", "claim"))

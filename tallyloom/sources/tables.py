@@ -196,7 +196,8 @@ class Table(Versions):
     def read_partitions(self, pattern: str) -> DataFrame:
         """The rows of the partitions whose value matches a glob pattern. No other file is even listed."""
         version = self.current()
-        return self._scan(version, [path for part in version.parts for path in self.folder.paths(f"{part}/*={pattern}")])
+        matching = [path for part in version.parts for path in self.folder.paths(f"{part}/*={pattern}")]
+        return self._scan(version, matching)
 
     def select_statement(self) -> str:
         """Spark SQL that reads the current version without this library."""
@@ -298,8 +299,8 @@ class KeyedTable(Table):
         columns, same_key = _listed(version.shown), " AND ".join(f"b.`{name}` <=> r.`{name}`" for name in self.key)
         unchanged = f"SELECT {columns} FROM {{base}} b ANTI JOIN {{recent}} r ON {same_key}"
         latest = f"SELECT max_by(struct({columns}), batch) AS latest FROM {{recent}} GROUP BY {_listed(self.key)}"
-        rows = f"(SELECT * EXCEPT (removed) FROM ({unchanged} UNION ALL SELECT latest.* FROM ({latest})) WHERE NOT removed)"
-        return view.replace("{rows}", rows)
+        resolved = f"{unchanged} UNION ALL SELECT latest.* FROM ({latest})"
+        return view.replace("{rows}", f"(SELECT * EXCEPT (removed) FROM ({resolved}) WHERE NOT removed)")
 
 
 def _with_removed(rows: DataFrame) -> DataFrame:

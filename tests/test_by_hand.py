@@ -25,9 +25,15 @@ class Case(NamedTuple):
 
 
 def monthly(values: list[float], **labels) -> list[dict]:
-    return [order_line(order_date=month(no), sales=value, quantity=int(value), **labels) for no, value in enumerate(values)]
+    amounts = ({"sales": value, "quantity": int(value)} for value in values)
+    return [order_line(order_date=month(no), **amount, **labels) for no, amount in enumerate(amounts)]
 
 
+def daily(values: list[float]) -> list[dict]:
+    return [order_line(order_date=DAY + timedelta(no), sales=value) for no, value in enumerate(values)]
+
+
+SLASHED_DATES = ("1/2/2024", "2/2/2024", "13/2/2024", "2/30/2024")
 DIRTY_FILES = [
     *upload("a", [HEADER, csv_line(), csv_line(order_date="soon", sales=0.5), "", HEADER, csv_line(sales="n/a")]),
     *upload("b", [None, "cut"], LATER),
@@ -43,13 +49,7 @@ CASES = {
         [("parse", "blank", 1, 1), ("parse", "short", 1, 1), ("parse", "header", 1, 1), ("clean", "bad_sales", 1, 1)],
     ),
     "date_format_profile": Case(
-        {
-            "csv_lines": upload(
-                "a",
-                [HEADER]
-                + [csv_line(order_date=day, ship_date=" ") for day in ("1/2/2024", "2/2/2024", "13/2/2024", "2/30/2024")],
-            )
-        },
+        {"csv_lines": upload("a", [HEADER, *(csv_line(order_date=day, ship_date=" ") for day in SLASHED_DATES)])},
         [
             ("a", "order_date", "m/d/Y", 2, 1),
             ("a", "order_date", "d/m/Y", 1, 0),
@@ -64,7 +64,7 @@ CASES = {
     ),
     "multi_source_ingest": Case(
         {
-            "csv_lines": upload("a", [HEADER, csv_line(), csv_line(), csv_line(sales=50), csv_line(row_id=2, sales="?")]),
+            "csv_lines": upload("a", [HEADER, *[csv_line()] * 2, csv_line(sales=50), csv_line(row_id=2, sales="?")]),
             "order_lines": [order_line(sales=1.0), order_line(row_id="2", order_id=None, sales=None)],
             "sale_messages": [message(1, csv_line(row_id=2)), message(2, csv_line(row_id=3)), message(3, None)],
         },
@@ -186,7 +186,12 @@ CASES = {
         where="rolled_up IN (7, 9, 11, 13, 15)",
     ),
     "sales_and_order_growth": Case(
-        {"sales_data": [sale(order_date=month(0)), sale(order_date=month(12)), sale(order_date=month(12), order_id="", sales=50.0)]},
+        {
+            "sales_data": [
+                *(sale(order_date=month(no)) for no in (0, 12)),
+                sale(order_date=month(12), order_id="", sales=50.0),
+            ]
+        },
         [
             (month(0), 100.0, 1, None, None, None, None),
             (month(1), 0.0, 0, -1.0, None, -1.0, None),
@@ -195,12 +200,12 @@ CASES = {
         ],
     ),
     "daily_running_totals": Case(
-        {"sales_data": [sale(order_date=date(2023, 12, 5), sales=14.0), sale(order_date=JANUARY, sales=70.0, profit=1.0)]},
+        {"sales_data": [sale(order_date=date(2023, 12, 5), sales=14.0), sale(order_date=JANUARY, sales=70.0)]},
         [
             (date(2023, 12, 10), 0.0, None, None, 14.0, 25.0),
             (date(2023, 12, 11), 0.0, 2.0, None, 14.0, 25.0),
             (date(2023, 12, 12), 0.0, 0.0, None, 14.0, 25.0),
-            (JANUARY, 70.0, 10.0, 3.0, 70.0, 1.0),
+            (JANUARY, 70.0, 10.0, 3.0, 70.0, 25.0),
         ],
         where="day(order_date) IN (10, 11, 12, 1)",
     ),
@@ -270,7 +275,7 @@ CASES = {
     "discount_margin_regression": Case(
         {
             "order_lines": [
-                *(order_line(sub_category="a", discount=off, profit=gain) for off, gain in ((0, 30), (0.2, 0), (0.4, 0))),
+                *(order_line(sub_category="a", discount=off, profit=0.0 if off else 30.0) for off in (0.0, 0.2, 0.4)),
                 *(order_line(sub_category="flat", discount=off) for off in (0.0, 0.5)),
                 *(order_line(sub_category="once", sales=sales) for sales in (100.0, 0.0)),
             ]
@@ -293,7 +298,7 @@ CASES = {
         ],
     ),
     "seasonal_demand_index": Case(
-        {"order_lines": [order_line(order_date=month(no), quantity=units) for no, units in {0: 1, 1: 3, 12: 50, 26: -1}.items()]},
+        {"order_lines": monthly([1.0, 3.0, *[0.0] * 10, 50.0, *[0.0] * 11, -1.0])},
         [(1, 2, 51, 7.5), (2, 2, 3, 4.5), *((number, 2, 0, 0.0) for number in range(3, 13))],
         columns="month years_used total_quantity seasonal_index",
     ),
@@ -313,7 +318,12 @@ CASES = {
         ],
     ),
     "region_category_series": Case(
-        {"order_lines": [order_line(region=""), order_line(region="", sales=None), order_line(region=None, order_date=MARCH)]},
+        {
+            "order_lines": [
+                *(order_line(region="", sales=sales) for sales in (100.0, None)),
+                order_line(region=None, order_date=MARCH),
+            ]
+        },
         [("", JANUARY, 1, 2, 100.0), ("", FEBRUARY, 2, 0, 0.0), ("", MARCH, 3, 0, 0.0)],
         columns="region month_start month_no line_count total_sales",
     ),
@@ -330,11 +340,12 @@ CASES = {
     ),
     "series_autocorrelation": Case(
         {"order_lines": monthly([1.0, 3.0, 1.0, 3.0], product_id="zigzag") + monthly([2.0] * 4, product_id="flat")},
-        [("zigzag", 1, 4, -0.75), ("zigzag", 2, 4, 0.5), ("zigzag", 3, 4, -0.25), *(("flat", lag, 4, None) for lag in (1, 2, 3))],
+        [("zigzag", 1, 4, -0.75), ("zigzag", 2, 4, 0.5), ("zigzag", 3, 4, -0.25)]
+        + [("flat", lag, 4, None) for lag in (1, 2, 3)],
     ),
     "series_spike_cleaning": Case(
-        {"order_lines": [order_line(order_date=DAY + timedelta(no), sales=sales) for no, sales in enumerate((0.3, 0.2, 0.4, 0.81, -0.2))]},
-        [(0.3, 0.3, False, 0.3), (0.2, 0.3, False, 0.2), (0.4, 0.3, False, 0.4), (0.81, 0.3, True, 0.3), (-0.2, 0.3, False, -0.2)],
+        {"order_lines": daily([0.3, 0.2, 0.4, 0.81, -0.2])},
+        [(0.81, 0.3, True, 0.3), *((sales, 0.3, False, sales) for sales in (0.3, 0.2, 0.4, -0.2))],
         columns="total_sales local_median is_outlier cleaned_sales",
     ),
     "series_step_changes": Case(

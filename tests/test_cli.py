@@ -29,7 +29,15 @@ def test_a_failed_run_shows_its_report_and_exits_with_1(tmp_path, warehouse, cap
 
 @pytest.mark.parametrize(
     "command",
-    ["load_csv", "land_csv", "dedupe_sales_data", "upsert_sales_data", "partition_late_refresh", "ingest_new_files_only"],
+    [
+        "load_csv",
+        "land_csv",
+        "ingest_new_files_only",
+        "dedupe_sales_data",
+        "upsert_sales_data",
+        "partition_late_refresh",
+        "monthly_sales_incremental",
+    ],
 )
 def test_commands_that_load_or_change_data_need_a_warehouse(capsys, command):
     with pytest.raises(SystemExit):

@@ -7,10 +7,10 @@ from tallyloom.forecasting.explanation import PARTS, explained_forecast
 from tallyloom.plans.forecasts.jobs import forecast_explained
 from tests.test_arima import EXACT, SERIES, series_frame
 
-PLAIN = EXACT["line plus pattern"][:54] + 500
+PLAIN, MONTHS = EXACT["line plus pattern"][:54] + 500, np.arange(54)
 EVENTS = {
-    **{f"spike {at} {size}": ("spike", size * (np.arange(54) == at)) for at in (0, 20, 47) for size in (-550, 2000)},
-    **{f"step {at} {size}": ("level_shift", size * (np.arange(54) >= at)) for at in (12, 25, 36) for size in (-550, 900)},
+    **{f"spike {at} {size}": ("spike", size * (MONTHS == at)) for at in (0, 20, 47) for size in (-550, 2000)},
+    **{f"step {at} {size}": ("level_shift", size * (MONTHS >= at)) for at in (12, 25, 36) for size in (-550, 900)},
 }
 
 

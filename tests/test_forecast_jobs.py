@@ -62,8 +62,10 @@ def test_an_exact_series_with_missing_months_is_continued(spark, tmp_path, missi
 
 def test_a_stray_date_does_not_move_the_forecast_of_the_daily_run(spark, large_dir, tmp_path, warehouse):
     warehouse.table("sales_data").replace(spark.read.parquet(f"{large_dir}/sales_data.parquet"))
-    run_day(spark, write_csv(tmp_path / "in" / "a.csv", HEADER, csv_line(order_date="1970-01-01")), warehouse.root, "day")
-    with_stray, without = warehouse.table("sales_forecast_results").read(), jobs.sales_forecast_results(spark, large_dir)
+    uploads = write_csv(tmp_path / "in" / "a.csv", HEADER, csv_line(order_date="1970-01-01"))
+    run_day(spark, uploads, warehouse.root, "day")
+    with_stray = warehouse.table("sales_forecast_results").read()
+    without = jobs.sales_forecast_results(spark, large_dir)
     assert warehouse.table("sales_forecast_model").read().first().span_months == 660
     assert_same_rows(with_stray.selectExpr("int(forecast_value)"), without.selectExpr("int(forecast_value)"))
 

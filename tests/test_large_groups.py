@@ -62,7 +62,6 @@ def test_overall_ranks_run_on_across_sorted_ranges(skewed):
 def test_jobs_give_the_same_rows_on_their_paths_for_huge_tables(as_if_huge, awkward_dir):
     side_by_side(
         lambda name: assert_matches_sql(BATCH_JOBS[name](as_if_huge, awkward_dir), statement(name), awkward_dir),
-        "ingest_new_files_only",
         "multi_source_ingest",
         "new_and_returning_customers",
         "order_value_deciles",
@@ -71,3 +70,13 @@ def test_jobs_give_the_same_rows_on_their_paths_for_huge_tables(as_if_huge, awkw
         "repeated_file_detection",
         "upsert_sales_data",
     )
+
+
+def test_jobs_without_a_statement_give_the_same_rows_on_either_path(spark, request, awkward_dir, tmp_path):
+    def results(session, folder: str) -> list:
+        jobs = ("ingest_new_files_only", "sales_line_history", "sales_star_schema")
+        return side_by_side(lambda name: BATCH_JOBS[name](session, awkward_dir, folder).collect(), *jobs)
+
+    ordinary = results(spark, f"{tmp_path}/ordinary")
+    for rows, expected in zip(results(request.getfixturevalue("as_if_huge"), f"{tmp_path}/huge"), ordinary):
+        assert_same_rows(rows, expected)

@@ -22,8 +22,9 @@ def result(spark, small_dir) -> Callable[[str], pd.DataFrame]:
 
     @cache
     def of(name: str) -> pd.DataFrame:
-        is_job = name in BATCH_JOBS
-        return BATCH_JOBS[name](spark, small_dir).toPandas() if is_job else pd.read_parquet(f"{small_dir}/{name}.parquet")
+        if name in BATCH_JOBS:
+            return BATCH_JOBS[name](spark, small_dir).toPandas()
+        return pd.read_parquet(f"{small_dir}/{name}.parquet")
 
     return of
 

@@ -42,7 +42,8 @@ def test_a_load_writes_straight_from_the_scan_and_no_text_passes_through_python(
     lines, issues = plans
     assert "Exchange" not in lines + issues
     assert lines.count("regexp_extract_all") == 1
-    assert len(re.findall(r"\) \w*Python", lines)) == 1 and re.search(r"\[places\(xxhash64\([^()]*, 42\)\)#\d+L\]", lines)
+    assert len(re.findall(r"\) \w*Python", lines)) == 1
+    assert re.search(r"\[places\(xxhash64\([^()]*, 42\)\)#\d+L\]", lines)
 
 
 @pytest.mark.parametrize(
