@@ -4,6 +4,9 @@ A vector is described by its nearest pivots in order, and entered in the inverte
 vectors of a list are candidates if they share enough pivots, and are linked if their exact cosine reaches the
 threshold. A long list is cut into blocks that meet pairwise in tiles, so none is capped. A tile returns one row
 per linked vector, never its pairs, and a pair counts only in the first list that holds both.
+
+The vectors within half the threshold's angle of a pivot are its core. The triangle inequality verifies all their
+pairs at once, so a crowd of near copies is counted with work in proportion to it and needs no tiles of its own.
 """
 
 from collections.abc import Iterator
@@ -24,6 +27,7 @@ from tallyloom.operators.large_groups import lookup
 from tallyloom.sources.scratch import Store, materialize, scratch_tables
 
 _SCORES_AT_ONCE = 2**21
+_NO_CORE = -1
 
 
 def _unit(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -80,6 +84,7 @@ class PivotIndex:
         """Pivots for each length of vector.
 
         They keep twice the threshold's angle apart. Several inside one group of copies would split it at random.
+        Each then moves to the centre of the sampled vectors that it is linked with.
         """
         count = max(vectors.count(), 1)
         wanted = min(ceil(8 * sqrt(count)), self.max_pivots)
@@ -87,39 +92,49 @@ class PivotIndex:
         pivots = {}
         for length, sample in _by_length(lowest.limit(wanted).select("embedding").toArrow()):
             apart, kept = _unit(sample["embedding"]).astype(np.float32), 0
+            centres = np.zeros_like(apart)
             for candidate in apart:
-                if not np.any(apart[:kept] @ candidate > 2 * self.threshold**2 - 1):
-                    apart[kept], kept = candidate, kept + 1
-            pivots[length] = apart[:kept]
+                cosines = apart[:kept] @ candidate
+                centres[:kept][cosines >= self.threshold] += candidate
+                if not np.any(cosines > 2 * self.threshold**2 - 1):
+                    apart[kept], centres[kept], kept = candidate, candidate, kept + 1
+            pivots[length] = centres[:kept] / np.linalg.norm(centres[:kept], axis=1, keepdims=True)
         return pivots
 
-    def _nearest(self, vectors: np.ndarray, pivots: np.ndarray | None) -> np.ndarray:
+    def _nearest(self, cosines: np.ndarray) -> np.ndarray:
         """Each vector's nearest pivots in order. Without enough pivots, all vectors are described alike."""
-        if pivots is None or len(pivots) <= self.described_by:
-            return np.tile(np.arange(self.described_by, dtype=np.int32), (len(vectors), 1))
-        distances = -(vectors @ pivots.T)
-        nearest = np.argpartition(distances, self.described_by, axis=1)[:, : self.described_by]
-        order = np.take_along_axis(distances, nearest, axis=1).argsort(axis=1)
+        if cosines.shape[1] <= self.described_by:
+            return np.tile(np.arange(self.described_by, dtype=np.int32), (len(cosines), 1))
+        nearest = np.argpartition(-cosines, self.described_by, axis=1)[:, : self.described_by]
+        order = np.argsort(-np.take_along_axis(cosines, nearest, axis=1), axis=1)
         return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
 
+    def _cores(self, cosines: np.ndarray, length: int) -> np.ndarray:
+        """The core that each vector is in, by more than single precision can be off."""
+        is_inside = cosines.max(axis=1) >= sqrt((1 + self.threshold) / 2) + (length + 4) * 2**-23
+        return np.where(is_inside, cosines.argmax(axis=1) | length << 32, _NO_CORE)
+
     def _lists(self, nearest: np.ndarray, length: int) -> np.ndarray:
         choices = list(combinations(range(self.listed_under), self.list_pivots))
         return ragged.scramble(nearest.astype(np.uint64) | length << 32)[:, choices].sum(axis=2).view(np.int64)
 
     def describe(self, batches: Iterator[pa.RecordBatch], pivots: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's ``nearest`` pivots and its ``lists``."""
+        """Add each vector's ``core``, its ``nearest`` pivots and its ``lists``."""
         for length, rows in (group for batch in batches for group in _by_length(batch)):
-            at_once = _SCORES_AT_ONCE // max(len(pivots.get(length, ())), length) + 1
+            of_length = pivots.get(length, np.zeros((1, length), np.float32))
+            at_once = _SCORES_AT_ONCE // max(of_length.shape) + 1
             for start in range(0, len(rows), at_once):
                 part = rows.slice(start, at_once)
-                nearest = self._nearest(_unit(part["embedding"]), pivots.get(length))
+                cosines = _unit(part["embedding"]).astype(np.float32) @ of_length.T
+                nearest = self._nearest(cosines)
+                part = part.append_column("core", pa.array(self._cores(cosines, length)))
                 part = part.append_column("nearest", ragged.as_lists(nearest))
                 yield part.append_column("lists", ragged.as_lists(self._lists(nearest, length)))
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """Each linked ``node`` of a tile, the rows that it is linked with there, and the least node it reaches."""
         tile = tile.sort_by("node")
-        nodes, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+        nodes, copies, block, core = (tile[name].to_numpy() for name in ("node", "copies", "block", "core"))
         left, right = (np.flatnonzero(block == tile[side][0].as_py()) for side in ("left_block", "right_block"))
         if not len(left) or not len(right):
             return pa.table({"node": nodes[:0], "links": nodes[:0], "reached": nodes[:0]})
@@ -127,6 +142,7 @@ class PivotIndex:
         lists = self._lists(nearest, vectors.shape[1])
         linked = _shared_counts(nearest[left], nearest[right]) >= self.min_shared
         linked &= _shared_counts(lists[left], lists[right], lists[right] < tile["list"][0].as_py()) == 0
+        linked &= (core[left, None] != core[right]) | (core[right] == _NO_CORE)
         if left[0] == right[0]:
             linked = np.triu(linked, 1)
         rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
@@ -145,23 +161,42 @@ def _is_usable(vector: Column) -> Column:
     return is_complete & (low > -infinity) & (high < infinity) & ((low < 0) | (high > 0))
 
 
-def _tile_results(vectors: DataFrame, index: PivotIndex, store: Store) -> DataFrame:
-    pivots = index.choose_pivots(vectors)
-    narrow = vectors.select("node", "copies", "embedding")
-    schema = f"{narrow.schema.toDDL()}, nearest array<int>, lists array<long>"
-    described = store(narrow.mapInArrow(lambda batches: index.describe(batches, pivots), schema))
+def _described(vectors: DataFrame, index: PivotIndex) -> DataFrame:
+    pivots, narrow = index.choose_pivots(vectors), vectors.select("node", "copies", "embedding")
+    schema = f"{narrow.schema.toDDL()}, core long, nearest array<int>, lists array<long>"
+    return narrow.mapInArrow(lambda batches: index.describe(batches, pivots), schema)
+
+
+def _links_in_cores(described: DataFrame, store: Store) -> DataFrame:
+    inside = described.where(F.col("core") != _NO_CORE).select("core", "node", "copies")
+    cores = store(inside.groupBy("core").agg(F.sum("copies").alias("rows"), F.min("node").alias("reached")))
+    return lookup(inside, cores, ["core"], "inner", ["node"]).selectExpr("node", "rows - copies AS links", "reached")
+
+
+def _links_in_tiles(described: DataFrame, index: PivotIndex, store: Store) -> DataFrame:
+    """A long list has ``outer`` blocks, and then ``inner`` ones of its largest core, which need not meet each other."""
     entries = described.withColumn("list", F.explode("lists")).drop("lists")
-    lists = entries.groupBy("list").agg(F.ceil(F.count("*") / index.block_vectors).alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    tiled = (
-        lookup(entries, store(lists.where("blocks > 1")), ["list"], "left", ["node"])
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    largest = F.max(F.when(F.col("core") != _NO_CORE, F.struct("count", "core")))
+    lists = entries.groupBy("list", "core").count().groupBy("list").agg(F.sum("count").alias("n"), largest.alias("main"))
+    long_lists = lists.where(F.col("n") > index.block_vectors).selectExpr(
+        "list",
+        "main.core AS main_core",
+        f"ceil((n - coalesce(main.count, 0)) / {index.block_vectors}) AS outer",
+        f"ceil(main.count / {index.block_vectors}) AS inner",
+    )
+    outer, inner, spread = F.col("outer"), F.col("inner"), F.xxhash64("node")
+    is_inner = F.col("core") == F.col("main_core")
+    partners = F.when(is_inner, outer).otherwise(outer + inner)
+    return (
+        lookup(entries, store(long_lists), ["list"], "left", ["node"])
+        .fillna({"outer": 1, "inner": 0})
+        .withColumn("block", F.when(is_inner, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)))
+        .withColumn("partner", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
         .withColumns({"left_block": F.least("block", "partner"), "right_block": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .drop("main_core", "outer", "inner", "partner")
+        .groupBy("list", "left_block", "right_block")
+        .applyInArrow(lambda tile: index.verify(tile), "node long, links long, reached long")
     )
-    tiles = tiled.groupBy("list", "left_block", "right_block")
-    return store(tiles.applyInArrow(lambda tile: index.verify(tile), "node long, links long, reached long"))
 
 
 def find_similar_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex()) -> DataFrame:
@@ -183,7 +218,8 @@ def find_similar_vectors(embeddings: DataFrame, index: PivotIndex = PivotIndex()
     )
     with scratch_tables(embeddings.sparkSession) as store:
         vectors = store(distinct.withColumn("node", F.monotonically_increasing_id()))
-        found = _tile_results(vectors, index, store)
+        described = store(_described(vectors, index))
+        found = store(_links_in_tiles(described, index, store).unionByName(_links_in_cores(described, store)))
         components = connected_components(found.selectExpr("node AS a", "reached AS b"), store)
         counted = vectors.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         linked = counted.selectExpr("node", "key", "first_id", "copies - 1 + coalesce(links, 0) AS n_links")

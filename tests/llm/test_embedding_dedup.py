@@ -38,7 +38,8 @@ def by_all_pairs(vectors: np.ndarray) -> list[tuple]:
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it(spark, index):
     draw = np.random.default_rng(1)
     centres = unit(draw.normal(size=(4000, 64)))
-    found = search(spark, np.vstack([centres, turned(centres[:2000], 0.9501, draw), turned(centres[2000:], 0.9499, draw)]), index)
+    above, below = turned(centres[:2000], 0.9501, draw), turned(centres[2000:], 0.9499, draw)
+    found = search(spark, np.vstack([centres, above, below]), index)
     assert np.mean([row.n_links for row in found[:2000]]) >= 0.97
     assert all(row.n_links <= 1 for row in found) and not any(row.n_links for row in found[2000:4000])
 
@@ -54,6 +55,19 @@ def test_a_crowd_of_near_copies_is_counted_exactly_across_tiles(spark, without_b
     assert_same_rows(search(spark, vectors, PivotIndex(block_vectors=64)), by_all_pairs(vectors))
 
 
+def test_a_loose_crowd_is_counted_exactly_inside_and_outside_its_core(spark):
+    draw = np.random.default_rng(3)
+    centre = np.tile(unit(draw.normal(size=(1, 8))), (100, 1))
+    vectors = np.vstack([turned(centre, cosine, draw) for cosine in (0.999, 0.988, 0.986, 0.97)])
+    assert_same_rows(search(spark, vectors, PivotIndex(block_vectors=50)), by_all_pairs(vectors))
+
+
+def test_a_tight_crowd_needs_no_tiles_however_small_they_are(spark):
+    draw = np.random.default_rng(4)
+    crowd = turned(np.tile(unit(draw.normal(size=(1, 16))), (50_000, 1)), 0.995, draw)
+    assert {row[1:3] for row in search(spark, crowd, PivotIndex(block_vectors=2))} == {(49_999, 0)}
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0], [-inf, 1.0]] * 2
@@ -61,7 +75,8 @@ def test_unusable_vectors_link_with_nothing(spark):
     rows = spark.createDataFrame([*enumerate(unusable), *usable, (24, [-1.0, 0.0]), (24, [-1.0, 0.0])], SCHEMA)
     alone = [(vec_id, 0, vec_id, True) for vec_id in (*range(14), 22, 23)]
     linked = [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), (24, 1, 24, True), (24, 1, 24, True)]
-    assert_same_rows(find_similar_vectors(rows.selectExpr("*", "1 AS key", "2 AS node", "3 AS n_links")), alone + linked)
+    with_clashing_columns = rows.selectExpr("*", "1 AS key", "2 AS node", "3 AS n_links")
+    assert_same_rows(find_similar_vectors(with_clashing_columns), alone + linked)
 
 
 def test_no_vectors_give_no_rows(spark):
@@ -70,4 +85,5 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_the_job_matches_all_pairs(spark, small_dir):
     stored = jobs.read_corpus_table(spark, small_dir, "embeddings").orderBy("vec_id").collect()
-    assert_same_rows(jobs.similar_embeddings(spark, small_dir), by_all_pairs(np.array([row.embedding for row in stored])))
+    vectors = np.array([row.embedding for row in stored])
+    assert_same_rows(jobs.similar_embeddings(spark, small_dir), by_all_pairs(vectors))
