@@ -92,8 +92,8 @@ class ModelPair:
 def _pair_counts(examples: DataFrame) -> DataFrame:
     """How often each ``word`` follows each ``context`` in each class.
 
-    ``settings`` has a bit for each word that precedes the pair in toxic texts. A passage that is copied a
-    thousand times sets one bit, and so counts as one piece of evidence.
+    ``settings`` counts, in 64 bits, the different words that precede the pair in toxic texts. So a passage that
+    is copied a thousand times is one piece of evidence. Once nearly all bits are set, every occurrence is.
     """
     is_in_word = letters_and_digits()
 
@@ -105,10 +105,11 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
             yield pa.record_batch({"context": contexts, "word": words, "toxic": toxic, "setting": setting})
 
     found = examples.select("text", "toxic").mapInArrow(pairs, "context long, word long, toxic int, setting int")
+    settings = F.expr("bit_count(bit_or(shiftleft(bigint(toxic), setting)))")
     return found.groupBy("context", "word").agg(
         F.expr("sum(1 - toxic) AS ordinary"),
         F.expr("sum(toxic) AS toxic"),
-        F.expr("bit_count(bit_or(shiftleft(bigint(toxic), setting))) AS settings"),
+        F.when(settings < 60, settings).otherwise(F.sum("toxic")).alias("settings"),
     )
 
 

@@ -91,7 +91,7 @@ def test_dropping_keeps_odd_rows_and_all_columns(spark, model):
 
 def test_the_job_scores_every_document(spark, corpus_dir):
     scored = jobs.toxicity_scores(spark, corpus_dir).collect()
-    expected = [(doc, doc is not None and zlib.crc32(str(doc).encode()) % 4 == 2) for doc, *_ in stored_rows(corpus_dir)]
+    expected = [(doc, doc is not None and zlib.crc32(b"%d" % doc) % 4 == 2) for doc, *_ in stored_rows(corpus_dir)]
     assert_same_rows([row[:2] for row in scored], expected)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
 
