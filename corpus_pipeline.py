@@ -3,13 +3,17 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
 """
 
+import sys
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.cli import run_command
 from tallyloom.llm import jobs
 from tallyloom.llm.exact_dedup import drop_exact_duplicates
 from tallyloom.llm.near_dedup import drop_near_duplicates
-from tallyloom.sources.scratch import materialize, scratch_tables
+from tallyloom.sources.scratch import scratch_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,4 +61,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with scratch_tables(spark) as store:
         for stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+        # Packing stores its tokens, so its result needs none of the earlier tables.
+        return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    sys.exit(run_command(ArgumentParser(description=__doc__), {"run": run}, {}, sys.argv[1:]))

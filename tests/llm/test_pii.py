@@ -57,7 +57,7 @@ def test_the_job_digests_the_certain_spans_without_python(spark, corpus_dir):
 
 
 def test_certain_spans_are_those_of_the_plain_patterns_in_any_jumble(spark):
-    parts = [*"0019. .-@+(_a)é🙂\n", "255", "256", "0000000", "1.2", "x.org", "a@b.c", "4111111111111111", "+49 30 1234"]
+    parts = [*"0019. .-@+(_a)é🙂\n", "255", "256", "0000000", "1.2", "x.org", "a@b.c", "4" + "1" * 15, "+49 30 1234"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(4000)]
     for text, spans in zip(texts, found_spans(spark, texts), strict=True):
@@ -80,14 +80,15 @@ def test_the_classifier_adds_spans_that_the_votes_support(spark):
         "my card is 4111 1111 1111 1112": [("card", "4111 1111 1111 1112")],
         "about 4111111111111112 grains": [],
         "ssn: 123-45-6789": [("social_security", "123-45-6789")],
-        "pay to DE89 3704 0044 0532 0130 00, not DE88 3704 0044 0532 0130 00": [("iban", "DE89 3704 0044 0532 0130 00")],
+        "pay to DE89 3704 0044 0532 0130 00": [("iban", "DE89 3704 0044 0532 0130 00")],
+        "but not to DE88 3704 0044 0532 0130 00": [],
         "she met Maria Quillfeather there": [("person", "Maria Quillfeather")],
         "ask Dr. Zorvan Plimsett about it": [("person", "Zorvan Plimsett")],
         "under the General Public License in Northern Lights": [],
         "it stands at 12 Nowhere Street now": [("street_address", "12 Nowhere Street")],
     }
-    found = found_spans(spark, list(cases))
-    assert {text: [(one.kind, text[one.start : one.end]) for one in spans] for text, spans in zip(cases, found)} == cases
+    found = zip(cases, found_spans(spark, list(cases)))
+    assert {text: [(span.kind, text[span.start : span.end]) for span in spans] for text, spans in found} == cases
 
 
 def test_reliabilities_are_recovered_from_votes_alone():

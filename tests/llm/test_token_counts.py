@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallyloom.llm import jobs
+from tallyloom.llm.__main__ import main
 from tallyloom.llm.token_counts import MergeTable
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import plan_of, stored_rows
@@ -55,3 +56,8 @@ def test_the_job_counts_every_document_without_a_shuffle(spark, library, corpus_
 def test_another_kind_of_tokenizer_is_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="not a plain byte-level"):
         MergeTable.from_file(f"{tokenizer_dir}/{jobs.PACKING_TOKENIZER}")
+
+
+def test_the_command_line_writes_the_counts(spark, odd_corpus, tmp_path):
+    assert main(["token_counts", "--data-dir", odd_corpus, "--limit", "0", "--output", f"{tmp_path}/counts"]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/counts"), jobs.token_counts(spark, odd_corpus, limit=0))
