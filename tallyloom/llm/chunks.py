@@ -8,9 +8,6 @@ import pyarrow as pa
 
 from tallyloom.llm.ragged import cut_bytes, flat_bytes
 
-# So much text is cut at a time. More would share more chunks, and take more memory.
-BATCH_BYTES = 4 * 2**20
-
 _ANY = set(range(256))
 # The last byte but one of every white space character beyond ASCII.
 _MAYBE_SPACE = {0x80, 0x81, 0x9A, 0xC2}

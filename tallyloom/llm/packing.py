@@ -3,6 +3,7 @@
 Token ids are held as binary values of little-endian unsigned 32-bit integers, as ``numpy.frombuffer`` reads them.
 """
 
+import os
 from collections.abc import Iterator
 from itertools import batched
 from struct import pack
@@ -14,15 +15,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyloom.llm import ragged
-from tallyloom.llm.chunks import BATCH_BYTES, Chunks, cut_into_chunks
+from tallyloom.llm.chunks import Chunks, cut_into_chunks
 from tallyloom.llm.documents import doc_id, whole_text
 from tallyloom.llm.prefix_sums import LOCAL_OFFSETS, add_local_offsets, with_global_offsets
 from tallyloom.sources.scratch import materialize
 
 ID_BYTES = 4
+BATCH_BYTES = 2**20
 
-# A Python worker remembers the ids of so many chunks of up to so many characters: about 100 MB.
-REMEMBERED_CHUNKS = 600_000
+# A Python worker remembers the ids of so many chunks of up to so many characters: about 60 MB.
+REMEMBERED_CHUNKS = 340_000
 REMEMBERED_LENGTH = 32
 
 # Has every kind of cut between chunks, beside what tokenizers are apt to join across them.
@@ -78,6 +80,8 @@ def _token_stream(documents: DataFrame, tokenizer_path: str, end_id: int) -> Dat
         return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "size": sizes})
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, but the library would start a thread for each core of the machine.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         return add_local_offsets(map(tokenized, ragged.small_batches(batches, BATCH_BYTES)))
 
     schema = f"doc_id long, ids binary, size long, {LOCAL_OFFSETS}"

@@ -20,9 +20,12 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyloom.llm import ragged
-from tallyloom.llm.chunks import BATCH_BYTES, cut_into_chunks
+from tallyloom.llm.chunks import cut_into_chunks
 from tallyloom.llm.documents import doc_id, whole_text
 
+# So much text is counted at a time. More would merge fewer words twice, and take more memory.
+BATCH_BYTES = 4 * 2**20
+
 NO_MERGE = np.iinfo(np.uint32).max
 
 # The bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256 on.
