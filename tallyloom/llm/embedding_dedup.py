@@ -177,7 +177,8 @@ def _links_in_tiles(described: DataFrame, index: PivotIndex, store: Store) -> Da
     """A long list has ``outer`` blocks, and then ``inner`` ones of its largest core, which need not meet each other."""
     entries = described.withColumn("list", F.explode("lists")).drop("lists")
     largest = F.max(F.when(F.col("core") != _NO_CORE, F.struct("count", "core")))
-    lists = entries.groupBy("list", "core").count().groupBy("list").agg(F.sum("count").alias("n"), largest.alias("main"))
+    by_core = entries.groupBy("list", "core").count()
+    lists = by_core.groupBy("list").agg(F.sum("count").alias("n"), largest.alias("main"))
     long_lists = lists.where(F.col("n") > index.block_vectors).selectExpr(
         "list",
         "main.core AS main_core",

@@ -44,7 +44,7 @@ def odd_rows() -> list[tuple]:
         (None, "No id at all", "a"),
         (None, "THE SAME ROW TWICE, with a line of some length.", "a"),
         (None, None, None),
-        (-(2**63), "Ärger ÄRGER İ 漢字 🙂  \x00 é", "Z"),
+        (-(2**63), "Ärger ÄRGER İ 漢字 🙂 \u00a0\x00 e\u0301", "Z"),
         (2**63 - 1, "  the same row twice, with a line of some length.\r\nEnd\n", "a"),
     ]
 

@@ -13,7 +13,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import plan_of, stored_rows
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85  　 .,;:!?'\"-<|>0aAsé漢🙂́՘Σ",
+    *" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u1680.,;:!?'\"-<|>0aAsé漢🙂\u0301\u0558Σ",
     *("'s", "'ll", "the", "  ", "aaaa", "123", "<|endoftext|>", "<|startoftext|>", "<|endoftext"),
 ]
 TEXTS = st.lists(st.one_of(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), st.text()), max_size=20)
