@@ -16,7 +16,7 @@ from tallyloom.schemas import DATE_FIELDS, SALES_COLUMNS
 from tallyloom.session import setting
 from tallyloom.sources.csv_files import hidden_uploads, read_body_lines, read_numbered_lines
 from tallyloom.sources.inputs import spread_for_parsing
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import materialize, scratch_tables
 from tallyloom.sources.tables import WrittenRows
 from tallyloom.sources.warehouse import Warehouse, store
 
@@ -90,7 +90,8 @@ def land_csv(spark: SparkSession, input_path: str, warehouse: str) -> DataFrame:
     """
     if hidden := hidden_uploads(spark, input_path):
         raise ValueError(f"{len(hidden)} uploads, such as {hidden[0]}, must be renamed before they can be read")
-    return store(read_numbered_lines(spark, input_path), warehouse, "csv_lines")
+    with scratch_tables(spark) as keep:
+        return store(read_numbered_lines(spark, input_path, keep), warehouse, "csv_lines")
 
 
 def load_new_files(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.session import LISTING_TASKS, setting
 from tallyloom.sources.folders import Folder
-from tallyloom.sources.scratch import materialize
+from tallyloom.sources.scratch import Store, materialize
 
 # Only a line feed ends a line. A carriage return before it is dropped; any other is text.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -72,13 +72,13 @@ def read_body_lines(spark: SparkSession, path: str) -> DataFrame:
     return without_first_lines(scanned_lines(_scan(spark, path)))
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, store: Store = materialize) -> DataFrame:
     """Every line of the files in the layout of ``csv_lines``, which the audits and repairs take.
 
     The lines are stored before their splits are counted, because a second scan might split the files differently.
     """
     lines_before = F.sum("count").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("count")
-    placed = materialize(scanned_lines(_scan(spark, path)).withColumn("place", _place_in_split()))
+    placed = store(scanned_lines(_scan(spark, path)).withColumn("place", _place_in_split()))
     splits = placed.groupBy("file_name", "split_start").count().withColumn("lines_before", lines_before)
     return placed.join(splits.where("split_start > 0"), ["file_name", "split_start"], "left").selectExpr(
         "file_name", "coalesce(lines_before, 0) + place AS line_no", "uploaded_at", "line_text"

@@ -1,7 +1,6 @@
 """Explained forecasts on made-up series with a known spike or step, and on ordinary sales."""
 
 import numpy as np
-import pytest
 
 from tallyloom.forecasting.explanation import PARTS, explained_forecast
 from tallyloom.plans.forecasts.jobs import forecast_explained
