@@ -4,7 +4,9 @@ A join or a window function sends each whole group to one task. These helpers cu
 pieces, work on the pieces in parallel, and bring together only one summary row of each piece.
 """
 
+import json
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,12 +18,14 @@ from tallyloom.sources.scratch import materialize, stored_bytes
 # A lookup table is broadcast while its Parquet files are no larger than this.
 MAX_BROADCAST_BYTES = 10 * 2**20
 
-# A key on at least this share of all rows is crowded, and is spread over this many pieces.
-CROWDED_SHARE = 0.002
-PIECES = 512
+# A key on at least this share of all rows is crowded. A sketch of so many counters errs by under half that share.
+CROWDED_SHARE = 0.0005
+_COUNTERS = 16_000
 
-# Crowded keys are looked for by at most this many tasks, whose sketches one task merges.
-MAX_SKETCHES = 16_384
+# A crowded key is cut into pieces of which so many fill an average task.
+PIECES_PER_TASK = 16
+
+HEATS = 512
 
 LINES_PER_BLOCK = 65_536
 FILE_BLOCK = ["file_name", "block"]
@@ -33,31 +37,52 @@ def line_block() -> Column:
 
 
 def in_heats(rows: DataFrame) -> DataFrame:
-    """Add ``heat``, which deals the tasks out to ``PIECES`` groups.
+    """Add ``heat``, which deals the tasks out to ``HEATS`` groups.
 
     With hundreds of thousands of tasks, even one summary from each is too much for a single reducer.
     Grouping by heat first leaves it one summary per heat.
     """
-    return rows.withColumn("heat", F.spark_partition_id() % PIECES)
+    return rows.withColumn("heat", F.spark_partition_id() % HEATS)
 
 
-def _is_crowded(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether a key may hold ``CROWDED_SHARE`` of the rows, by a sketch of 500 counters per task."""
+def _pieces(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces a key's rows are cut: one, or for a crowded key a number in proportion to them."""
     key = F.xxhash64(*keys)
-    hashes = rows.select(key.alias("key")).coalesce(MAX_SKETCHES)
-    return key.isin(hashes.freqItems(["key"], CROWDED_SHARE).first()[0])
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    commonest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {ceil(1 / CROWDED_SHARE)})"
+    total, counted = (
+        in_heats(rows.select(key.alias("key")))
+        .groupBy("heat")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(key, {_COUNTERS}) AS sketch"))
+        # All heats form one group. Without a group, tasks that have no sketch would fail to combine them.
+        .groupBy((F.col("heat") >= 0).alias("all"))
+        .agg(F.sum("rows"), F.expr(commonest))
+        .drop("all")
+        .first()
+    ) or (0, [])
+    piece_rows = max(total / PIECES_PER_TASK / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    least = max(CROWDED_SHARE * total, piece_rows)
+    crowded = {item: ceil(count / piece_rows) for item, count in counted if count > least}
+    by_key = F.from_json(F.lit(json.dumps(crowded)), "map<string, int>").cast("map<long, int>")
+    return F.when(key.isin(*crowded), by_key[key]).otherwise(1) if crowded else F.lit(1)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    crowded_by: Sequence[str] | None = None,
+) -> DataFrame:
     """Join the rows to a stored table with few rows per key, however many of them share a key.
 
     A small table is broadcast, and the rows stay where they are. Otherwise the rows of crowded keys
     are salted with a hash of the ``spread_by`` columns. Unlike a random salt, that stays the same
-    when a task is run again.
+    when a task is run again. ``crowded_by`` names a part of the keys that is cheaper to count than all.
     """
     if stored_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    pieces = F.when(_is_crowded(rows, keys), PIECES).otherwise(1)
+    pieces = _pieces(rows, crowded_by or keys)
     salted = rows.withColumn("piece", F.pmod(F.hash(*spread_by), pieces))
     copies = table.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copies, [*keys, "piece"], how).drop("piece")

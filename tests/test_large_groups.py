@@ -38,6 +38,12 @@ def test_a_salted_lookup_spreads_a_key_that_holds_half_of_the_rows(as_if_huge, s
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 6000 / 5
 
 
+def test_a_salted_lookup_copies_only_crowded_keys_and_copes_without_rows(as_if_huge, skewed):
+    pieces = dict(skewed.select("key", large_groups._pieces(skewed, ["key"])).collect())
+    assert pieces.pop(0) in (64, 65) and set(pieces.values()) == {1}
+    assert lookup(skewed.limit(0), materialize(as_if_huge.range(3).toDF("key")), ["key"], "left", ["id"]).isEmpty()
+
+
 def test_running_sums_carry_over_blocks_and_gaps(skewed):
     lines = skewed.selectExpr("key % 3 AS file_name", "id AS line_no", "value")
     plain = F.sum("value").over(Window.partitionBy("file_name").orderBy("line_no"))
