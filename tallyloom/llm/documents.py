@@ -31,7 +31,16 @@ def fingerprint(*values: Column | str) -> Column:
 
 def row_key() -> Column:
     """What finds a document again without shuffling its text, even if its id is null or repeated."""
-    return fingerprint(doc_id(), whole_text()).alias("row_key")
+    return F.struct(F.xxhash64(doc_id()).alias("id"), fingerprint(whole_text()).alias("text")).alias("row_key")
+
+
+def joined_by_row(documents: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Each document as a struct ``row``, with the columns of a stored table that has one row per ``row_key``.
+
+    The texts are read once. They stay where they are unless the table is too large to broadcast.
+    """
+    keyed = documents.select(F.struct("*").alias("row"), row_key(), F.spark_partition_id().alias("task"))
+    return lookup(keyed, table, ["row_key"], how, spread_by=["task"], crowded_by=["row_key.id"])
 
 
 def only_kept(documents: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -41,8 +50,7 @@ def only_kept(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     """
     verdicts = decisions.groupBy("row_key").agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))
     thinned = materialize(verdicts.where(~F.col("all")).drop("all"))
-    keyed = documents.select(F.struct("*").alias("row"), row_key(), F.spark_partition_id().alias("task"))
-    marked = lookup(keyed, thinned, ["row_key"], "left", ["task"])
+    marked = joined_by_row(documents, thinned, "left")
     kept = marked.where(F.col("one").isNull())
     if not thinned.where("one").isEmpty():
         kept = kept.unionByName(marked.where("one").dropDuplicates(["row_key"]))

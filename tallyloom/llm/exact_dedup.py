@@ -149,7 +149,7 @@ def find_exact_duplicates(
         {
             "lacks_id": F.col("doc_id").isNull().cast("int"),
             "ranked_id": F.coalesce(ranked(F.col("doc_id")), F.lit(0)),
-            "variant": F.col("row_key.high"),
+            "variant": F.col("row_key.text.high"),
             "copies": F.lit(1),
         }
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.documents import ascii_lower, doc_id, fingerprint, row_key, whole_text
+from tallyloom.llm.documents import ascii_lower, doc_id, fingerprint, joined_by_row, row_key, whole_text
 from tallyloom.operators.large_groups import lookup
 from tallyloom.sources.scratch import materialize, scratch_tables
 
@@ -45,9 +45,8 @@ def drop_repeated_lines(documents: DataFrame, min_length: int = 20, min_document
     shuffled; the texts are, once, if the list of lines to drop is too large to broadcast.
     """
     drops = _positions_to_drop(documents, min_length, min_documents)
-    rows = documents.select(F.struct("*").alias("row"), row_key(), F.spark_partition_id().alias("task"))
     split = (
-        lookup(rows, drops, ["row_key"], "left", ["task"])
+        joined_by_row(documents, drops, "left")
         .select("row", "row.text", F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"))
         .withColumn("lines", _lines())
     )

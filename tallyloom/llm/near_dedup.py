@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import ragged
 from tallyloom.llm.bag_minhash import Bags, band_buckets, shingle_bags, signatures
 from tallyloom.llm.components import connected_components, with_component
-from tallyloom.llm.documents import doc_id, fingerprint, only_kept, row_key, whole_text
+from tallyloom.llm.documents import doc_id, joined_by_row, only_kept, row_key, whole_text
 from tallyloom.llm.prefix_sums import with_offsets_by
 from tallyloom.llm.words import BATCH_BYTES, all_but_spaces
 from tallyloom.operators.large_groups import lookup
@@ -142,13 +142,13 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity, stor
     members = store(lookup(postings, store(buckets.where("nodes > 1").drop("nodes")), ["bucket"], "inner", ["node"]))
 
     anchored = members.groupBy("node").agg(F.min("leader").alias("anchor")).join(nodes, "node")
-    sized = anchored.select("node", "text_key", "anchor", F.greatest("size", F.lit(_LEAST_SHINGLES)).alias("size"))
+    sized = anchored.select("node", "first.row_key", "anchor", F.greatest("size", F.lit(_LEAST_SHINGLES)).alias("size"))
     laid_out = with_offsets_by(sized, ["anchor", "node"], store)
-    homes = store(laid_out.selectExpr("node", "text_key", "size", f"offset DIV {similarity.block_shingles} AS block"))
-    fetched = lookup(texts, homes, ["text_key"], "inner", ["row_key"]).select("node", "text").dropDuplicates(["node"])
+    homes = store(laid_out.selectExpr("node", "row_key", "size", f"offset DIV {similarity.block_shingles} AS block"))
+    fetched = joined_by_row(texts, homes, "inner").select("node", "row.text").dropDuplicates(["node"])
     bodies = store(fetched.join(nodes.select("node", "buckets"), "node"))
 
-    members = members.join(homes.drop("text_key"), "node")
+    members = members.join(homes.drop("row_key"), "node")
     leaders = members.selectExpr("leader AS node", "block").distinct()
     guests = leaders.join(homes.selectExpr("node", "size", "block AS home"), "node").where("block != home")
     components = connected_components(_meet(homes, store(guests), bodies, similarity, store), store)
@@ -169,11 +169,12 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity | None = N
     words; null, empty and blank texts form one class. Long texts are read whole.
     """
     similarity = similarity or Similarity()
-    texts = documents.select(doc_id(), row_key(), fingerprint(whole_text()).alias("text_key"), whole_text())
+    texts = documents.select(doc_id(), row_key(), whole_text())
     schema = f"{texts.drop('text').schema.toDDL()}, size long, buckets array<long>"
-    precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "text_key", "row_no")
+    precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key", "row_no")
     with scratch_tables(documents.sparkSession) as store:
         rows = store(texts.mapInArrow(similarity.sign, schema).withColumn("row_no", F.monotonically_increasing_id()))
+        rows = rows.withColumn("text_key", F.col("row_key.text"))
         nodes = store(
             rows.groupBy("text_key", "size", "buckets").agg(
                 F.min("row_no").alias("node"), F.min(precedence).alias("first"), F.count("*").alias("copies")

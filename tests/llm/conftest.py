@@ -47,4 +47,3 @@ def tokenizer_dir() -> str:
 def without_broadcasts(monkeypatch) -> None:
     """Lookups take the salted path of tables that are too large to broadcast."""
     monkeypatch.setattr(large_groups, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(large_groups, "PIECES", 4)
