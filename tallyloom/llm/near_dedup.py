@@ -128,12 +128,13 @@ def _unsettled(members: DataFrame, components: DataFrame, store: Store) -> DataF
     return store(still_open.selectExpr("bucket", "node", "block", "size", "component != largest AS is_outside"))
 
 
-def _visits(unsettled: DataFrame) -> DataFrame:
+def _visits(unsettled: DataFrame, store: Store) -> DataFrame:
     """The blocks that each outsider must visit. Of two outsiders, the one in the later block goes."""
     stops = unsettled.groupBy("bucket", "block").agg(F.bool_and("is_outside").alias("all_outside"))
     outsiders = unsettled.where("is_outside").selectExpr("bucket", "node", "size", "block AS home")
-    needed = outsiders.join(stops, "bucket").where("block < home OR block > home AND NOT all_outside")
-    return needed.select("node", "block", "size").distinct()
+    possible = lookup(outsiders, store(stops), ["bucket"], "inner", ["node"])
+    needed = possible.where("block < home OR block > home AND NOT all_outside")
+    return store(needed.select("node", "block", "size").distinct())
 
 
 def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -150,14 +151,15 @@ def _components(texts: DataFrame, nodes: DataFrame, similarity: Similarity, stor
 
     members = members.join(homes.drop("row_key"), "node")
     leaders = members.selectExpr("leader AS node", "block").distinct()
-    guests = leaders.join(homes.selectExpr("node", "size", "block AS home"), "node").where("block != home")
-    components = connected_components(_meet(homes, store(guests), bodies, similarity, store), store)
+    leaders = lookup(leaders, homes.selectExpr("node", "size", "block AS home"), ["node"], "inner", ["block"])
+    guests = store(leaders.where("block != home"))
+    components = connected_components(_meet(homes, guests, bodies, similarity, store), store)
 
     unsettled = _unsettled(members, components, store)
     if unsettled.isEmpty():
         return components
     hosts = unsettled.select("node", "block").distinct()
-    links = _meet(hosts, store(_visits(unsettled)), bodies, similarity, store)
+    links = _meet(hosts, _visits(unsettled, store), bodies, similarity, store)
     return connected_components(links.union(components), store)
 
 
