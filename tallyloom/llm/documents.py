@@ -48,8 +48,8 @@ def only_kept(documents: DataFrame, decisions: DataFrame) -> DataFrame:
 
     Where rows are equal in id and text and only one of them is kept, any one of them stays.
     """
-    verdicts = decisions.groupBy("row_key").agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))
-    thinned = materialize(verdicts.where(~F.col("all")).drop("all"))
+    by_key = decisions.groupBy("row_key").agg(F.bool_and("kept").alias("all"), F.bool_or("kept").alias("one"))
+    thinned = materialize(by_key.where(~F.col("all")).drop("all"))
     marked = joined_by_row(documents, thinned, "left")
     kept = marked.where(F.col("one").isNull())
     if not thinned.where("one").isEmpty():

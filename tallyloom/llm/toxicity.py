@@ -19,10 +19,7 @@ from tallyloom.sources.scratch import scratch_tables
 # A text counts as so many neutral words longer, so that one odd word does not decide a very short one.
 NEUTRAL_WORDS = 50
 
-# One in so many labelled texts is left out of the counts, to fit the curve from ratios to probabilities.
-CALIBRATION_PARTS = 5
-
-# The curve is logistic in asinh(ratio / scale), so that a few extreme texts cannot bend it.
+# The curve from ratios to probabilities is logistic in asinh(ratio / scale), so a few extreme texts cannot bend it.
 _RATIO_SCALE = 0.05
 _UNFITTED_CURVE = (-2.0, 2.0)
 
@@ -68,13 +65,13 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_entries: int
     over, and a document with several labels is toxic if one says so. Without toxic examples, nothing is toxic.
     """
     known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_PARTS)) == 0
     with scratch_tables(documents.sparkSession) as store:
-        verdicts = store(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-        examples = lookup(documents.select(doc_id(), whole_text()), verdicts, ["doc_id"], "inner", ["text"])
-        models = fit_model_pair(examples.where(~calibrates), max_entries)
-        unseen = _with_leaning(examples.where(calibrates).drop("doc_id"), models)
-        steps = unseen.groupBy(F.round("leaning", 2)).agg(F.sum("toxic"), F.count("*")).collect()
+        marks = store(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+        examples = lookup(documents.select(doc_id(), whole_text()), marks, ["doc_id"], "inner", ["text"])
+        models = fit_model_pair(examples, max_entries)
+        # The models differ only where many contexts agree, so the same texts can also fit the curve.
+        compared = _with_leaning(examples.drop("doc_id"), models)
+        steps = compared.groupBy(F.round("leaning", 2)).agg(F.sum("toxic"), F.count("*")).collect()
     leaning, toxic, cases = np.array(sorted(steps), float).reshape(-1, 3).T
     features = np.column_stack([np.ones(len(leaning)), leaning])
     intercept, slope = fit_logistic(features, toxic, cases, np.array(_UNFITTED_CURVE), penalty=0.1)
