@@ -131,8 +131,12 @@ class Schedule:
 
 
 def _content() -> Column:
-    """A hash of all of a row's columns, so that rows which share it can stand in for each other."""
-    return fingerprint(F.to_json(F.struct("*").withField("text", fingerprint("text")))).alias("content")
+    """A hash of all of a row's columns, so that rows which share it can stand in for each other.
+
+    It has the nullable fields that it has once stored. A join would otherwise cast it, and shuffle the texts again.
+    """
+    whole_row = F.to_json(F.struct("*").withField("text", fingerprint("text")))
+    return fingerprint(whole_row).cast("struct<high: long, low: long>").alias("content")
 
 
 @dataclass(frozen=True)

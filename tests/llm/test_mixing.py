@@ -8,8 +8,9 @@ import pytest
 
 from tallyloom.llm import jobs, mixing
 from tallyloom.llm.mixing import Schedule, mix_sources, permuted, source_targets
+from tallyloom.session import session_with
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, odd_rows, stored_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, plan_of, stored_rows, with_clashing_columns
 
 # Every word names its source, document and place. Half of the documents come from one source.
 SOURCES = ("hot", "a", "hot", "b", "hot", None)
@@ -95,6 +96,13 @@ def test_two_full_epochs_repeat_every_row_with_words_unchanged(spark):
     assert_same_rows(mix_sources(given, [1], budget=2).mixed_documents(), with_words * 2)
 
 
+def test_texts_are_shuffled_once(spark, small_dir):
+    never_small = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    mixed = jobs.training_mix(jobs.read_corpus_table(never_small, small_dir)).mixed_documents()
+    # One exchange brings the texts, and one what is taken of them.
+    assert len(re.findall(r"Exchange hashpartitioning\([^,]*content", plan_of(mixed))) == 2
+
+
 def test_too_many_sources_are_refused(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_SOURCES", 3)
     with pytest.raises(ValueError, match="more than 3 sources"):
