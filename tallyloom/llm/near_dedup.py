@@ -29,7 +29,7 @@ from tallyloom.operators.large_groups import lookup
 from tallyloom.sources.scratch import Store, materialize, scratch_tables
 
 # A text takes at least this much room in a block, which bounds the number of texts in it.
-_LEAST_SHINGLES = 200
+_LEAST_SHINGLES = 500
 
 
 class _Overlaps:
