@@ -174,16 +174,22 @@ def _links_in_cores(described: DataFrame, store: Store) -> DataFrame:
 
 
 def _links_in_tiles(described: DataFrame, index: PivotIndex, store: Store) -> DataFrame:
-    """A long list has ``outer`` blocks, and then ``inner`` ones of its largest core, which need not meet each other."""
+    """A long list has ``outer`` blocks, and then ``inner`` ones of its largest core, which need not meet each other.
+
+    Inner blocks are about as large as outer ones, so the tiles of a crowded list are like those of any other.
+    """
     entries = described.withColumn("list", F.explode("lists")).drop("lists")
     largest = F.max(F.when(F.col("core") != _NO_CORE, F.struct("count", "core")))
     by_core = entries.groupBy("list", "core").count()
     lists = by_core.groupBy("list").agg(F.sum("count").alias("n"), largest.alias("main"))
-    long_lists = lists.where(F.col("n") > index.block_vectors).selectExpr(
+    inside, smallest = F.coalesce("main.count", F.lit(0)), ceil(index.block_vectors / 8)
+    outside = F.col("n") - inside
+    inner_block = F.least(F.greatest(outside, F.lit(smallest)), F.lit(index.block_vectors))
+    long_lists = lists.where((F.col("n") > index.block_vectors) | (inside > inner_block)).select(
         "list",
-        "main.core AS main_core",
-        f"ceil((n - coalesce(main.count, 0)) / {index.block_vectors}) AS outer",
-        f"ceil(main.count / {index.block_vectors}) AS inner",
+        F.col("main.core").alias("main_core"),
+        F.ceil(outside / index.block_vectors).alias("outer"),
+        F.ceil(inside / inner_block).alias("inner"),
     )
     outer, inner, spread = F.col("outer"), F.col("inner"), F.xxhash64("node")
     is_inner = F.col("core") == F.col("main_core")
