@@ -42,9 +42,11 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
 
 def _works_by_chunks(tokenizer: Tokenizer) -> bool:
     """Whether a text's ids are those of its chunks, one after another."""
-    chunks = cut_into_chunks(pa.array([_PROBE]))
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = _PROBE + "".join(f"a {token}  b{token}." for token in added)
+    chunks = cut_into_chunks(pa.array([probe]))
     in_order = chunks.distinct.take(chunks.sequence).to_pylist()
-    return [b"".join(_encode(tokenizer, in_order))] == _encode(tokenizer, [_PROBE])
+    return [b"".join(_encode(tokenizer, in_order))] == _encode(tokenizer, [probe])
 
 
 def _uncut(texts: pa.Array) -> Chunks:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tallyloom.llm import jobs
 from tallyloom.llm.chunks import cut_into_chunks
-from tallyloom.llm.packing import assemble_sequences, pack_into_pieces
+from tallyloom.llm.packing import _works_by_chunks, assemble_sequences, pack_into_pieces
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose, stored_rows
 from tests.llm.test_token_counts import TEXTS
@@ -74,6 +74,12 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(spark, tmp_path):
     assert_round_trip(pack_into_pieces(documents(spark, rows), path, 1, 3).collect(), rows, by_phrase, 3)
 
 
+def test_an_added_token_that_spans_words_rules_chunks_out(library):
+    extended = Tokenizer.from_str(library.to_str())
+    extended.add_tokens(["new york"])
+    assert _works_by_chunks(library) and not _works_by_chunks(extended)
+
+
 def test_assembled_sequences_are_padded_and_know_their_boundaries(spark, tokenizer_dir):
     rows = [(number, prose(number, 5 + 9 * number)) for number in range(8)]
     pieces = pack_into_pieces(documents(spark, rows), f"{tokenizer_dir}/{jobs.COUNTING_TOKENIZER}", 50256, 64)
