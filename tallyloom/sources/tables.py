@@ -24,6 +24,9 @@ from tallyloom.sources.versions import Version, Versions
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Files are measured without being read, so few tasks do.
+_MEASURING_TASKS = 256
+
 # What the folders of writes without a batch name are called.
 _UNNAMED, _COMPACTED = "~unnamed", "~compacted"
 
@@ -150,7 +153,10 @@ class Table(Versions):
         """
         before = self.current()
         if not _includes(before, batch):
-            staying = set() if files is None else self.file_sizes().keys() - files
+            staying = set()
+            if files is not None:
+                touched = set(map(_part_of, files))
+                staying = (set(before.parts) - touched) | (self.file_sizes(touched).keys() - files)
             parts = self._write(rows, batch or _UNNAMED, before.partition_by)
             swapped = self._swapped(before, parts, files or (), staying)
             self.publish(_with_batch(replace(swapped, columns=dict(rows.dtypes), notes=notes), batch))
@@ -170,13 +176,15 @@ class Table(Versions):
             self.publish(self._swapped(before, parts, group_of, sizes.keys() - group_of))
         return self
 
-    def file_sizes(self) -> dict[str, int]:
-        """The bytes of each current data file, by its path within the table. Any scan lists as much."""
+    def file_sizes(self, parts: Collection[str] | None = None) -> dict[str, int]:
+        """The bytes of each current data file, or of those of some parts, by its path. Any scan lists as much."""
         version = self.current()
+        if not (paths := self._paths(version.parts if parts is None else parts)):
+            return {}
         with setting(self.spark, LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
-            files = self.spark.read.load(self._paths(version.parts), "binaryFile", recursiveFileLookup=True)
+            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
         current = files.where(f"NOT {_is_among(version, version.replaced_files)}")
-        return dict(current.selectExpr(_file(version), "length").coalesce(1).collect()) if version.parts else {}
+        return dict(current.selectExpr(_file(version), "length").coalesce(_MEASURING_TASKS).collect())
 
     def read(self, *also: str) -> DataFrame:
         """The rows as they are now. ``also`` adds stored notes, or each row's ``batch`` or ``file``."""
@@ -245,7 +253,10 @@ class Table(Versions):
         return [f"{draft.name}/batch={batch}"] if draft.last_name(f"batch={batch}/[a-zA-Z]*") else []
 
     def _swapped(self, read: Version, parts: list[str], going: Iterable[str], staying: Collection[str]) -> Version:
-        """The current version with new parts in place of files that were read. Appends since then are kept."""
+        """The current version with new parts in place of all that was read but the ``staying`` files and parts.
+
+        Appends since the reading are kept.
+        """
         now = self.current()
         if list(now.parts[: len(read.parts)]) != list(read.parts) or now.replaced_files != read.replaced_files:
             raise OSError(f"could not publish to {self.folder.path}: another writer got there first")
