@@ -159,6 +159,16 @@ def test_a_yearly_pattern_does_not_move_a_step(spark, tmp_path):
     assert plain == patterned
 
 
+def test_later_days_change_no_earlier_alert_and_no_cleaning_beyond_their_reach(with_changed_lines):
+    def without_late_sales(line: dict) -> list[dict]:
+        return [line | {"sales": 0.0} if line["order_date"] and line["order_date"] >= month(48) else line]
+
+    for job, until in {"daily_sales_alerts": "2024-01-01", "series_spike_cleaning": "2023-12-18"}.items():
+        before, after = (rows.where(rows.order_date < until) for rows in with_changed_lines(job, without_late_sales))
+        assert not before.isEmpty()
+        assert_same_rows(after, before)
+
+
 def test_the_effects_add_up_to_the_change_in_profit(result):
     bridge = result("profit_change_bridge")
     assert np.allclose(bridge.filter(like="effect").sum(axis=1), bridge.profit_after - bridge.profit_before, atol=1e-5)
