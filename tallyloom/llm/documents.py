@@ -1,14 +1,21 @@
 """Expressions over documents, and applying an operator's decisions to them."""
 
+from contextlib import AbstractContextManager
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.large_groups import lookup
+from tallyloom.session import setting
 from tallyloom.sources.scratch import materialize
 
 
+def small_arrow_batches(spark: SparkSession) -> AbstractContextManager:
+    """For the actions in a ``with`` block, send texts to Python 4 MB at a time. Both sides keep a batch's buffers."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20)
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm import ragged
 from tallyloom.llm.bag_minhash import Bags, band_buckets, shingle_bags, signatures
 from tallyloom.llm.components import connected_components, with_component
-from tallyloom.llm.documents import doc_id, joined_by_row, only_kept, row_key, whole_text
+from tallyloom.llm.documents import doc_id, joined_by_row, only_kept, row_key, small_arrow_batches, whole_text
 from tallyloom.llm.prefix_sums import with_offsets_by
 from tallyloom.llm.words import BATCH_BYTES, all_but_spaces
 from tallyloom.operators.large_groups import lookup
@@ -174,7 +174,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity | None = N
     texts = documents.select(doc_id(), row_key(), whole_text())
     schema = f"{texts.drop('text').schema.toDDL()}, size long, buckets array<long>"
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row_key", "row_no")
-    with scratch_tables(documents.sparkSession) as store:
+    with scratch_tables(documents.sparkSession) as store, small_arrow_batches(documents.sparkSession):
         rows = store(texts.mapInArrow(similarity.sign, schema).withColumn("row_no", F.monotonically_increasing_id()))
         rows = rows.withColumn("text_key", F.col("row_key.text"))
         nodes = store(

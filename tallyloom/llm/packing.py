@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from tallyloom.llm import ragged
 from tallyloom.llm.chunks import Chunks, cut_into_chunks
-from tallyloom.llm.documents import doc_id, whole_text
+from tallyloom.llm.documents import doc_id, small_arrow_batches, whole_text
 from tallyloom.llm.prefix_sums import LOCAL_OFFSETS, add_local_offsets, with_global_offsets
 from tallyloom.sources.scratch import materialize
 
@@ -87,7 +87,8 @@ def _token_stream(documents: DataFrame, tokenizer_path: str, end_id: int) -> Dat
         return add_local_offsets(map(tokenized, ragged.small_batches(batches, BATCH_BYTES)))
 
     schema = f"doc_id long, ids binary, size long, {LOCAL_OFFSETS}"
-    return with_global_offsets(materialize(documents.select(doc_id(), whole_text()).mapInArrow(first_pass, schema)))
+    with small_arrow_batches(documents.sparkSession):
+        return with_global_offsets(materialize(documents.select(doc_id(), whole_text()).mapInArrow(first_pass, schema)))
 
 
 def pack_into_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int = 2048) -> DataFrame:

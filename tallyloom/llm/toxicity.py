@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import ragged
-from tallyloom.llm.documents import doc_id, only_kept, row_key, whole_text
+from tallyloom.llm.documents import doc_id, only_kept, row_key, small_arrow_batches, whole_text
 from tallyloom.llm.kneser_ney import ModelPair, fit_model_pair
 from tallyloom.llm.logistic import fit_logistic
 from tallyloom.llm.words import BATCH_BYTES
@@ -55,7 +55,8 @@ class ToxicityModel:
     def drop_toxic(self, documents: DataFrame, threshold: float) -> DataFrame:
         """The documents that score below the threshold, with all their columns."""
         rejected = self.score(documents).where(F.col("score") >= threshold)
-        return only_kept(documents, rejected.withColumn("kept", F.lit(False)))
+        with small_arrow_batches(documents.sparkSession):
+            return only_kept(documents, rejected.withColumn("kept", F.lit(False)))
 
 
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_entries: int = 250_000) -> ToxicityModel:
@@ -65,7 +66,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_entries: int
     over, and a document with several labels is toxic if one says so. Without toxic examples, nothing is toxic.
     """
     known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    with scratch_tables(documents.sparkSession) as store:
+    with scratch_tables(documents.sparkSession) as store, small_arrow_batches(documents.sparkSession):
         marks = store(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         examples = lookup(documents.select(doc_id(), whole_text()), marks, ["doc_id"], "inner", ["text"])
         models = fit_model_pair(examples, max_entries)
