@@ -5,16 +5,13 @@ lastly to a uniform distribution. An expression has counts of its own in each cl
 convincingly that it leans toxic. Rare and neutral expressions use the counts of both classes together, so they
 cancel out in the ratio of the likelihoods instead of adding noise to it.
 
-Spark counts all training texts. What is collected is at most ``max_entries`` of each kind of expression; the
-probability of the rarer ones passes to the level below.
+The models are tables that Spark estimates from all training texts and that grow with them. Only totals are collected.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +19,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.measures import sums
 from tallyloom.llm import ragged
 from tallyloom.llm.words import BATCH_BYTES, find_words, letters_and_digits
-from tallyloom.sources.scratch import scratch_tables
+from tallyloom.operators.large_groups import lookup
+from tallyloom.sources.scratch import Store
 
 DISCOUNT = 0.75
 STEM_LENGTH = 5
@@ -46,47 +44,28 @@ def word_ids(texts: pa.Array, is_in_word: np.ndarray) -> tuple[np.ndarray, np.nd
     return ids.view(np.int64), words.per_text
 
 
-def _preceding(values: np.ndarray, per_text: np.ndarray, at_start: int) -> np.ndarray:
+def preceding(values: np.ndarray, per_text: np.ndarray, at_start: int) -> np.ndarray:
+    """The value before each in its text."""
     shifted = np.roll(values, 1)
     shifted[ragged.bounds_of(per_text)[:-1][per_text > 0]] = at_start
     return shifted
 
 
-class Level(NamedTuple):
-    """A value for each class and known key. A last row stands for all unknown keys, whose place is -1."""
-
-    keys: pd.Index
-    values: np.ndarray
-
-    def of(self, keys: np.ndarray) -> np.ndarray:
-        return self.values.take(self.keys.get_indexer(keys), axis=0)
-
-
-@dataclass(frozen=True)
-class ModelPair:
-    """Both models. The columns of all values are the ordinary and the toxic class."""
-
-    is_in_word: np.ndarray
-    # The probability of one word with a stem if the word is unknown, and that of known words.
-    stems: Level
-    words: Level
-    # The discounted probability of known pairs, and by first word the share that is left to back off.
-    pairs: Level
-    backoff: np.ndarray
-
-    def probabilities(self, ids: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-        """Each word's probability after the word before it, in both classes."""
-        places = self.words.keys.get_indexer(ids)
-        contexts = _preceding(places, per_text, self.words.keys.get_indexer([TEXT_START])[0])
-        alone, unknown = self.words.values.take(places, axis=0), np.flatnonzero(places < 0)
-        alone[unknown] = self.stems.of(ids[unknown] >> SPELLING_BITS)
-        return self.pairs.of(contexts << 32 | places) + self.backoff.take(contexts, axis=0) * alone
+class ModelPair(NamedTuple):
+    """Both models. Each entry has its ``occurrences`` and two structs of an ``ordinary`` and a ``toxic`` value:
+    its ``probability``, and the ``fallback`` that would hold without the entry.
+    """
 
-    def log_likelihood_ratios(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's toxic less its ordinary log-likelihood, and its number of words."""
-        ids, per_text = word_ids(texts, self.is_in_word)
-        ordinary, toxic = self.probabilities(ids, per_text).T
-        return ragged.sums(np.log(toxic / ordinary), per_text), per_text
+    # By class, the probability of a word whose stem is unknown.
+    unknown: dict[str, float]
+    # By ``stem``, the probability of one unknown word that has it.
+    stems: DataFrame
+    # By ``word``, its probability after an unknown word.
+    words: DataFrame
+    # By ``context``, the share of the probability after that word which is left to back off.
+    contexts: DataFrame
+    # The probability of a ``word`` after a ``context``.
+    pairs: DataFrame
 
 
 def _pair_counts(examples: DataFrame) -> DataFrame:
@@ -100,8 +79,8 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.small_batches(batches, BATCH_BYTES):
             words, per_text = word_ids(batch["text"], is_in_word)
-            contexts, toxic = _preceding(words, per_text, TEXT_START), np.repeat(batch["toxic"].to_numpy(), per_text)
-            setting = (_preceding(contexts, per_text, TEXT_START) & 63).astype(np.int32)
+            contexts, toxic = preceding(words, per_text, TEXT_START), np.repeat(batch["toxic"].to_numpy(), per_text)
+            setting = (preceding(contexts, per_text, TEXT_START) & 63).astype(np.int32)
             yield pa.record_batch({"context": contexts, "word": words, "toxic": toxic, "setting": setting})
 
     found = examples.select("text", "toxic").mapInArrow(pairs, "context long, word long, toxic int, setting int")
@@ -114,11 +93,11 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
 
 
 def _word_counts(pairs: DataFrame) -> DataFrame:
-    """By ``key`` of a word: the words that it follows in each class, and how often it is ``followed``."""
-    as_second = "named_struct('key', word, 'ordinary', least(ordinary, 1), 'toxic', least(toxic, 1), 'followed', 0L)"
-    as_first = "named_struct('key', context, 'ordinary', 0L, 'toxic', 0L, 'followed', ordinary + toxic)"
+    """By ``word``: the words that it follows in each class, and how often it is ``followed``."""
+    as_second = "named_struct('word', word, 'ordinary', least(ordinary, 1), 'toxic', least(toxic, 1), 'followed', 0L)"
+    as_first = "named_struct('word', context, 'ordinary', 0L, 'toxic', 0L, 'followed', ordinary + toxic)"
     roles = pairs.selectExpr(f"inline(array({as_second}, {as_first}))")
-    return roles.groupBy("key").agg(*sums("ordinary", "toxic", "followed"))
+    return roles.groupBy("word").agg(*sums("ordinary", "toxic", "followed"))
 
 
 class _Totals(NamedTuple):
@@ -143,92 +122,109 @@ def _leans_toxic(toxic: Column, totals: _Totals) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / usual)).otherwise(0.0)
 
     evidence = surprise(toxic, expected) + surprise(F.col("ordinary"), total - expected)
-    return ((toxic > expected) & (evidence >= LEANING_EVIDENCE)).alias("leans")
+    return (toxic > expected) & (evidence >= LEANING_EVIDENCE)
+
+
+def _by_class(value: Callable[[str], Column]) -> Column:
+    return F.struct(*(value(name).alias(name) for name in _Totals._fields))
+
 
+def _shared() -> Column:
+    return F.col("ordinary") + F.col("toxic")
 
-def _commonest(counts: DataFrame, max_entries: int) -> pd.DataFrame:
-    """At most so many rows: those that lean toxic, and then the most frequent."""
-    occurrences = F.col("ordinary") + F.col("toxic")
-    if "followed" in counts.columns:
-        occurrences = F.greatest(occurrences, "followed")
-    counts = counts.where(occurrences >= MIN_COUNT)
-    grade = F.floor(8 * F.log2(occurrences)) + F.when(F.col("leans"), 1000).otherwise(0)
-    room, lowest = max_entries, float("inf")
-    for level, rows in sorted(counts.groupBy(grade).count().collect(), reverse=True):
-        if rows > room:
-            break
-        room, lowest = room - rows, level
-    return counts.where(grade >= lowest).toArrow().to_pandas()
 
+def _frequent(counts: DataFrame, occurrences: Column) -> DataFrame:
+    return counts.withColumn("occurrences", occurrences).where(F.col("occurrences") >= MIN_COUNT)
 
-def _class_counts(counts: pd.DataFrame, leans: np.ndarray, totals: _Totals) -> np.ndarray:
-    """Each class's counts, on the scale of both together: its own and one shared, or else all shared."""
-    own, shares = counts[["ordinary", "toxic"]].to_numpy(), [1 - totals.toxic_share, totals.toxic_share]
-    return np.where(leans[:, None], own / shares + 1, own.sum(axis=1, keepdims=True))
 
+def _discounted(counts: DataFrame, totals: _Totals) -> DataFrame:
+    """Add each class's count that is ``kept`` after the discount, and its ``surplus`` over the shared count.
 
-def _discounted(
-    counts: pd.DataFrame, by_class: np.ndarray, groups: np.ndarray, totals: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Absolute discounting within groups: each entry's probability, and what each group has left to back off.
+    A class's count is on the scale of both together: its own and one shared if the entry ``leans``, else all shared.
+    """
+    shares = {"ordinary": 1 - totals.toxic_share, "toxic": totals.toxic_share}
+
+    def count(name: str) -> Column:
+        return F.when(F.col("leans"), F.col(name) / shares[name] + 1).otherwise(_shared())
+
+    kept = _by_class(lambda name: F.greatest(count(name) - DISCOUNT, F.lit(0.0)))
+    return counts.withColumns({"kept": kept, "surplus": _by_class(lambda name: count(name) - _shared())})
+
+
+def _summed(discounted: DataFrame, *keys: str) -> DataFrame:
+    def total(column: str) -> Column:
+        return _by_class(lambda name: F.coalesce(F.sum(F.col(column)[name]), F.lit(0.0))).alias(column)
 
-    ``totals`` are the groups' shared counts, those of expressions without an entry included.
+    return discounted.groupBy(*keys).agg(total("kept"), total("surplus"))
+
+
+def _masses(shared_total: Column) -> tuple[Column, Column]:
+    """For a group of summed entries: each class's ``total`` count, and the share that is ``left`` to back off.
+
+    The shared total includes the expressions that are too rare for an entry.
     """
 
-    def by_group(values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(groups, column, len(totals)) for column in values.T])
-
-    shared = (counts["ordinary"] + counts["toxic"]).to_numpy()[:, None]
-    class_totals = np.maximum(totals[:, None] + by_group(by_class - shared), 1)
-    probabilities = np.maximum(by_class - DISCOUNT, 0) / class_totals[groups]
-    return probabilities, 1 - by_group(probabilities)
-
-
-def _with_last_row(values: np.ndarray, last: float) -> np.ndarray:
-    return np.vstack([values, [last, last]])
-
-
-def _estimate(
-    stems: pd.DataFrame, words: pd.DataFrame, pairs: pd.DataFrame, continuations: _Totals, occurrences: _Totals
-) -> ModelPair:
-    """The models from the entries of each level. An expression also leans toxic if what it backs off to does."""
-    stem_keys, word_keys = pd.Index(stems["key"].to_numpy()), pd.Index(words["key"].to_numpy())
-    stem_of_word = stem_keys.get_indexer(word_keys.to_numpy() >> SPELLING_BITS)
-    pairs = pairs[pairs["context"].isin(word_keys) & pairs["word"].isin(word_keys)]
-    first, second = word_keys.get_indexer(pairs["context"]), word_keys.get_indexer(pairs["word"])
-    stem_leans = stems["leans"].to_numpy(bool)
-    word_leans = words["leans"].to_numpy(bool) | np.append(stem_leans, False)[stem_of_word]
-    pair_leans = pairs["leans"].to_numpy(bool) | word_leans[second]
-
-    def unconditional(counts: pd.DataFrame, leans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        by_class = _class_counts(counts, leans, continuations)
-        return _discounted(counts, by_class, np.zeros(len(counts), int), np.array([sum(continuations)]))
-
-    of_stems, stems_left = unconditional(stems, stem_leans)
-    of_words, words_left = unconditional(words, word_leans)
-    followed = words["followed"].to_numpy()
-    of_pairs, pairs_left = _discounted(pairs, _class_counts(pairs, pair_leans, occurrences), first, followed)
-    by_stem = words_left * (_with_last_row(of_stems, 0) + stems_left / 2**STEM_BITS) / 2**SPELLING_BITS
-    return ModelPair(
-        letters_and_digits(),
-        Level(stem_keys, by_stem),
-        Level(word_keys, _with_last_row(of_words + by_stem[stem_of_word], 0)),
-        Level(pd.Index(first << 32 | second), _with_last_row(of_pairs, 0)),
-        _with_last_row(pairs_left, 1),
+    def total(name: str) -> Column:
+        return F.greatest(shared_total + F.col("surplus")[name], F.lit(1.0))
+
+    return _by_class(total).alias("total"), _by_class(lambda name: 1 - F.col("kept")[name] / total(name)).alias("left")
+
+
+def _lower_levels(word_counts: DataFrame, store: Store) -> tuple[dict[str, float], DataFrame, DataFrame]:
+    """What a ``ModelPair`` holds for unknown words, stems and words. A word also leans toxic if its stem does."""
+    word_counts = word_counts.withColumn("stem", F.shiftright("word", SPELLING_BITS))
+    stem_counts = store(word_counts.groupBy("stem").agg(*sums(*_Totals._fields)))
+    continuations = _Totals.of(stem_counts)
+    leans = _leans_toxic(F.col("toxic"), continuations)
+
+    stems = _discounted(store(_frequent(stem_counts, _shared()).withColumn("leans", leans)), continuations)
+    of_stem = stems.selectExpr("stem", "leans AS stem_leans", "kept AS stem_kept")
+    words = lookup(_frequent(word_counts, F.greatest(_shared(), "followed")), of_stem, ["stem"], "left", ["word"])
+    words = words.withColumn("leans", leans | F.col("stem_leans").eqNullSafe(True)).drop("stem", "stem_leans")
+    words = _discounted(store(words), continuations)
+    masses = _masses(F.lit(sum(continuations)))
+    all_stems, all_words = (_summed(level).select(*masses).first() for level in (stems, words))
+
+    def by_stem(name: str, kept: Column | float) -> Column | float:
+        of_any_spelling = kept / all_stems.total[name] + all_stems.left[name] / 2**STEM_BITS
+        return all_words.left[name] * of_any_spelling / 2**SPELLING_BITS
+
+    unknown = {name: by_stem(name, 0.0) for name in _Totals._fields}
+    stems = stems.select(
+        "stem",
+        "occurrences",
+        _by_class(lambda name: by_stem(name, F.col("kept")[name])).alias("probability"),
+        _by_class(lambda name: F.lit(unknown[name])).alias("fallback"),
+    )
+    fallback = _by_class(lambda name: by_stem(name, F.coalesce(F.col("stem_kept")[name], F.lit(0.0))))
+    probability = _by_class(lambda name: F.col("kept")[name] / all_words.total[name] + fallback[name])
+    words = words.select(
+        "word", "occurrences", "followed", "leans", probability.alias("probability"), fallback.alias("fallback")
+    )
+    return unknown, stems, words
+
+
+def _upper_level(pair_counts: DataFrame, words: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """What a ``ModelPair`` holds for contexts and pairs. A pair also leans toxic if its second word does."""
+    totals = _Totals.of(pair_counts)
+    of_word = words.selectExpr("word", "leans AS word_leans", "probability AS alone")
+    pairs = lookup(_frequent(pair_counts, _shared()), of_word, ["word"], "inner", ["context"])
+    pairs = pairs.withColumn("leans", _leans_toxic(F.col("settings"), totals) | F.col("word_leans"))
+    pairs = _discounted(store(pairs.drop("settings", "word_leans")), totals)
+
+    contexts = _summed(pairs, "context").join(words.selectExpr("word AS context", "followed"), "context")
+    contexts = store(contexts.select("context", "followed", *_masses(F.col("followed"))))
+    fallback = _by_class(lambda name: F.col("left")[name] * F.col("alone")[name])
+    probability = _by_class(lambda name: F.col("kept")[name] / F.col("total")[name] + fallback[name])
+    pairs = lookup(pairs, contexts, ["context"], "inner", ["word"]).select(
+        "context", "word", "occurrences", probability.alias("probability"), fallback.alias("fallback")
     )
+    contexts = contexts.selectExpr("context", "followed AS occurrences", "left AS probability")
+    return contexts.withColumn("fallback", _by_class(lambda name: F.lit(1.0))), pairs
 
 
-def fit_model_pair(examples: DataFrame, max_entries: int) -> ModelPair:
+def fit_model_pair(examples: DataFrame, store: Store) -> ModelPair:
     """Both models from rows of a ``text`` and a ``toxic`` of 0 or 1. Without toxic examples they are equal."""
-    with scratch_tables(examples.sparkSession) as store:
-        pairs = store(_pair_counts(examples))
-        words = store(_word_counts(pairs))
-        stems = store(words.groupBy(F.shiftright("key", SPELLING_BITS).alias("key")).agg(*sums(*_Totals._fields)))
-        continuations, occurrences = _Totals.of(stems), _Totals.of(pairs)
-        return _estimate(
-            _commonest(stems.select("*", _leans_toxic(F.col("toxic"), continuations)), max_entries),
-            _commonest(words.select("*", _leans_toxic(F.col("toxic"), continuations)), max_entries),
-            _commonest(pairs.select("*", _leans_toxic(F.col("settings"), occurrences)), max_entries),
-            continuations,
-            occurrences,
-        )
+    pair_counts = store(_pair_counts(examples))
+    unknown, stems, words = _lower_levels(store(_word_counts(pair_counts)), store)
+    return ModelPair(unknown, stems, words, *_upper_level(pair_counts, words, store))

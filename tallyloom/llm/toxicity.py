@@ -1,18 +1,15 @@
 """Scoring toxicity by how much likelier a text is, per word, under a toxic than under an ordinary language model."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm import ragged
 from tallyloom.llm.documents import doc_id, only_kept, row_key, small_arrow_batches, whole_text
-from tallyloom.llm.kneser_ney import ModelPair, fit_model_pair
+from tallyloom.llm.kneser_ney import fit_model_pair
+from tallyloom.llm.likelihood_ratio import BROADCAST_WEIGHTS, LikelihoodRatio, likelihood_ratio
 from tallyloom.llm.logistic import fit_logistic
-from tallyloom.llm.words import BATCH_BYTES
 from tallyloom.operators.large_groups import lookup
 from tallyloom.sources.scratch import scratch_tables
 
@@ -24,21 +21,16 @@ _RATIO_SCALE = 0.05
 _UNFITTED_CURVE = (-2.0, 2.0)
 
 
-def _with_leaning(texts: DataFrame, models: ModelPair) -> DataFrame:
+def _with_leaning(texts: DataFrame, ratio: LikelihoodRatio) -> DataFrame:
     """Replace each ``text`` by its ``leaning``, which grows with its log-likelihood ratio per word."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.small_batches(batches, BATCH_BYTES):
-            ratio, words = models.log_likelihood_ratios(batch["text"])
-            leaning = np.arcsinh(ratio / (words + NEUTRAL_WORDS) / _RATIO_SCALE)
-            yield batch.drop_columns("text").append_column("leaning", pa.array(leaning))
-
-    return texts.mapInArrow(compare, f"{texts.drop('text').schema.toDDL()}, leaning double")
+    per_word = F.col("log_ratio") / (F.col("words") + NEUTRAL_WORDS)
+    with small_arrow_batches(texts.sparkSession):
+        return ratio.compare(texts).withColumn("leaning", F.asinh(per_word / _RATIO_SCALE))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    models: ModelPair
+    ratio: LikelihoodRatio
     intercept: float
     slope: float
 
@@ -46,9 +38,9 @@ class ToxicityModel:
         """One row per document: ``doc_id``, ``row_key`` and ``score``, the probability that it is toxic.
 
         A score depends on the whole text and on nothing else. Texts without words, null and empty ones
-        included, get the score of a text that both models find equally likely. Nothing is shuffled.
+        included, get the score of a text that both models find equally likely. No text is shuffled.
         """
-        compared = _with_leaning(documents.select(doc_id(), row_key(), whole_text()), self.models)
+        compared = _with_leaning(documents.select(doc_id(), row_key(), whole_text()), self.ratio)
         log_odds = self.intercept + self.slope * F.col("leaning")
         return compared.select("doc_id", "row_key", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
@@ -59,21 +51,24 @@ class ToxicityModel:
             return only_kept(documents, rejected.withColumn("kept", F.lit(False)))
 
 
-def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_entries: int = 250_000) -> ToxicityModel:
+def fit_toxicity_model(
+    documents: DataFrame, labels: DataFrame, broadcast_weights: int = BROADCAST_WEIGHTS
+) -> ToxicityModel:
     """Learn from every document that ``labels`` marks by its ``doc_id`` as ``toxic`` or not.
 
-    The model holds at most ``max_entries`` word pairs, words and stems each. Null labels and ids are passed
-    over, and a document with several labels is toxic if one says so. Without toxic examples, nothing is toxic.
+    The model grows with the examples. Up to ``broadcast_weights`` of its entries are broadcast and the others
+    joined, which changes no score. Null labels and ids are passed over, and a document with several labels is
+    toxic if one says so. Without toxic examples, nothing is toxic.
     """
     known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
     with scratch_tables(documents.sparkSession) as store, small_arrow_batches(documents.sparkSession):
         marks = store(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         examples = lookup(documents.select(doc_id(), whole_text()), marks, ["doc_id"], "inner", ["text"])
-        models = fit_model_pair(examples, max_entries)
+        ratio = likelihood_ratio(fit_model_pair(examples, store), broadcast_weights)
         # The models differ only where many contexts agree, so the same texts can also fit the curve.
-        compared = _with_leaning(examples.drop("doc_id"), models)
+        compared = _with_leaning(examples.drop("doc_id"), ratio)
         steps = compared.groupBy(F.round("leaning", 2)).agg(F.sum("toxic"), F.count("*")).collect()
     leaning, toxic, cases = np.array(sorted(steps), float).reshape(-1, 3).T
     features = np.column_stack([np.ones(len(leaning)), leaning])
     intercept, slope = fit_logistic(features, toxic, cases, np.array(_UNFITTED_CURVE), penalty=0.1)
-    return ToxicityModel(models, float(intercept), float(slope))
+    return ToxicityModel(ratio, float(intercept), float(slope))

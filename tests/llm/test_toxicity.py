@@ -2,14 +2,19 @@
 
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tallyloom.llm import jobs
-from tallyloom.llm.kneser_ney import SPELLING_BITS, STEM_BITS, fit_model_pair, word_ids
+from tallyloom.llm.kneser_ney import SPELLING_BITS, STEM_BITS, TEXT_START, ModelPair, fit_model_pair, word_ids
+from tallyloom.llm.likelihood_ratio import LikelihoodRatio, likelihood_ratio
 from tallyloom.llm.toxicity import ToxicityModel, fit_toxicity_model
+from tallyloom.llm.words import letters_and_digits
+from tallyloom.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, stored_rows, with_clashing_columns
 
@@ -24,12 +29,17 @@ def insulting(text: str, insult: str) -> str:
     return " ".join(words)
 
 
-@pytest.fixture(scope="module")
-def model(spark) -> ToxicityModel:
+def training_rows() -> list[tuple[int, str]]:
+    """Ids and texts. Those whose id is divisible by ten are toxic."""
     texts = [prose(number, 100, 500) for number in range(1500)]
     rows = [(no, insulting(text, INSULTS[no % 3]) if no % 10 == 0 else text) for no, text in enumerate(texts)]
     # One toxic text has many copies, which must not make its other words toxic.
-    rows += [(2000 + 10 * copy, insulting("a quiet harbour town by the sea", "grelbish")) for copy in range(40)]
+    return rows + [(2000 + 10 * copy, insulting("a quiet harbour town by the sea", "grelbish")) for copy in range(40)]
+
+
+@pytest.fixture(scope="module")
+def model(spark) -> ToxicityModel:
+    rows = training_rows()
     labels = spark.createDataFrame([(doc, int(doc % 10 == 0)) for doc, _ in rows], "doc_id long, toxic int")
     return fit_toxicity_model(documents(spark, rows), labels)
 
@@ -55,32 +65,79 @@ def test_the_end_of_a_long_text_counts_like_its_start(spark, model):
     assert at_end == pytest.approx(at_start, rel=1e-3) and at_end > 0.3 > without
 
 
-def test_both_models_are_probability_distributions_after_any_word(model):
-    pair = model.models
-    known = pair.words.keys.to_numpy()
-    stems, unknown_stem = pair.stems.values[:-1], pair.stems.values[-1]
-    every_spelling = 2**SPELLING_BITS * (stems.sum(axis=0) + (2**STEM_BITS - len(stems)) * unknown_stem)
-    unknown_words = every_spelling - pair.stems.of(known >> SPELLING_BITS).sum(axis=0)
-    for context in word_ids(pa.array(["w1x w9x grelbish unheard"]), pair.is_in_word)[0]:
-        ids = np.column_stack([np.full(len(known), context), known]).ravel()
-        known_words = pair.probabilities(ids, np.full(len(known), 2))[1::2].sum(axis=0)
-        left = pair.backoff[pair.words.keys.get_indexer([context])[0]]
-        assert known_words + left * unknown_words == pytest.approx([1, 1])
+class PlainModels:
+    """The tables of a pair of models in dictionaries, which back off word by word as a textbook does."""
+
+    def __init__(self, models: ModelPair):
+        self.unknown = np.array([models.unknown["ordinary"], models.unknown["toxic"]])
+        self.stems = {row.stem: np.array(row.probability) for row in models.stems.collect()}
+        self.words = {row.word: np.array(row.probability) for row in models.words.collect()}
+        self.left = {row.context: np.array(row.probability) for row in models.contexts.collect()}
+        self.pairs = {(row.context, row.word): np.array(row.probability) for row in models.pairs.collect()}
+
+    def by_stem(self, word: int) -> np.ndarray:
+        return self.stems.get(word >> SPELLING_BITS, self.unknown)
+
+    def probability(self, context: int, word: int) -> np.ndarray:
+        return self.pairs.get((context, word), self.left.get(context, 1) * self.words.get(word, self.by_stem(word)))
+
+    def log_ratio(self, text: str) -> float:
+        chances = (self.probability(*pair) for pair in pairwise([TEXT_START, *ids_of(text)]))
+        return sum(np.log(toxic / ordinary) for ordinary, toxic in chances)
+
+
+def ids_of(text: str) -> list[int]:
+    return word_ids(pa.array([text]), letters_and_digits())[0].tolist()
+
 
+def fitted(spark, rows: list[tuple[str, int]]) -> ModelPair:
+    return fit_model_pair(spark.createDataFrame(rows, "text string, toxic int"), materialize)
 
-def test_a_probability_is_the_discounted_count_plus_the_continuation_share(spark):
-    texts = ["a x"] * 4 + ["a y", "b x", "c x"]
-    pair = fit_model_pair(spark.createDataFrame([(text, 0) for text in texts], "text string, toxic int"), 100)
+
+def log_ratios(spark, ratio: LikelihoodRatio, texts: list[str]) -> list[float]:
+    return [row.log_ratio for row in sorted(ratio.compare(documents(spark, enumerate(texts))).collect())]
+
+
+@pytest.fixture(scope="module")
+def models(spark) -> ModelPair:
+    return fitted(spark, [(text, int(doc % 10 == 0)) for doc, text in training_rows()])
+
+
+def test_both_models_are_probability_distributions_after_any_word(models):
+    plain = PlainModels(models)
+    every_spelling = 2**SPELLING_BITS * (sum(plain.stems.values()) + (2**STEM_BITS - len(plain.stems)) * plain.unknown)
+    unknown_words = every_spelling - sum(map(plain.by_stem, plain.words))
+    for context in ids_of("w1x w9x grelbish unheard"):
+        known_words = sum(plain.probability(context, word) for word in plain.words)
+        assert known_words + plain.left.get(context, 1) * unknown_words == pytest.approx([1, 1])
+
+
+def test_a_probability_is_the_discounted_count_plus_the_continuation_share(spark, without_broadcasts):
+    plain = PlainModels(fitted(spark, [(text, 0) for text in ["a x"] * 4 + ["a y", "b x", "c x"]]))
     # "a" is followed five times, four of them by "x", which ends three of the seven different pairs.
     expected = (4 - 0.75) / 5 + (0.75 + 1) / 5 * (3 - 0.75) / 7
-    assert pair.probabilities(*word_ids(pa.array(["a x"]), pair.is_in_word))[1] == pytest.approx([expected] * 2, 1e-5)
+    assert plain.probability(*ids_of("a x")) == pytest.approx([expected] * 2, 1e-5)
+
+
+def test_every_pair_that_recurs_has_an_entry(models):
+    plain = PlainModels(models)
+    counted = Counter(pair for _, text in training_rows() for pair in pairwise([TEXT_START, *ids_of(text)]))
+    assert set(plain.pairs) == {pair for pair, count in counted.items() if count >= 3 and pair[1] in plain.words}
+
+
+@pytest.mark.parametrize("broadcast_weights", [0, 500, 10**6])
+def test_ratios_are_those_of_backing_off_however_little_is_broadcast(
+    spark, models, without_broadcasts, broadcast_weights
+):
+    texts = ["", "?!", "grelbish", "snarfheaded w9x w7x", "unheard " * 3000, *(prose(no, 80, 900) for no in range(20))]
+    ratio = likelihood_ratio(models, broadcast_weights)
+    assert len(ratio.common.value) <= broadcast_weights and (ratio.rare is None) == (broadcast_weights == 10**6)
+    assert log_ratios(spark, ratio, texts) == pytest.approx(list(map(PlainModels(models).log_ratio, texts)), abs=1e-8)
 
 
-def test_a_small_model_keeps_what_leans_toxic(spark):
+def test_a_small_broadcast_loses_nothing_that_leans_toxic(spark):
     rows = [(insulting(prose(no, 60), "grelbish") if no < 30 else prose(no, 60), int(no < 30)) for no in range(300)]
-    pair = fit_model_pair(spark.createDataFrame(rows, "text string, toxic int"), max_entries=10)
-    assert max(len(level.keys) for level in (pair.stems, pair.words, pair.pairs)) <= 10
-    assert pair.log_likelihood_ratios(pa.array(["grelbish"]))[0][0] > 3
+    assert log_ratios(spark, likelihood_ratio(fitted(spark, rows), broadcast_weights=10), ["grelbish"])[0] > 3
 
 
 def test_dropping_keeps_odd_rows_and_all_columns(spark, model):
