@@ -16,6 +16,11 @@ def small_arrow_batches(spark: SparkSession) -> AbstractContextManager:
     return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20)
 
 
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """For the actions in a ``with`` block, let Spark free each one's shuffle files as soon as it ends."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 

@@ -2,12 +2,13 @@
 
 Each entry of the models changes the log-likelihood ratio that backing off would give by a fixed weight. So a text's
 ratio is a plain sum, over its words, of the weights of four keys: the stem, the word, the word before, and the pair.
-The commonest weights are broadcast and added where the texts are. Only the keys that they leave open are joined
-with the rarer weights, and where that line is drawn changes no result.
+The commonest weights are broadcast and added where the texts are. Of the other keys, those that pass a Bloom filter
+of the rarer weights are joined with them. The filter misses none, so where the line is drawn changes no result.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from math import log
 
 import numpy as np
@@ -18,18 +19,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import ragged
+from tallyloom.llm.documents import short_lived_shuffles
 from tallyloom.llm.kneser_ney import SPELLING_BITS, STEM_BITS, TEXT_START, ModelPair, preceding, word_ids
 from tallyloom.llm.words import BATCH_BYTES, letters_and_digits
 from tallyloom.operators.large_groups import lookup
 from tallyloom.sources.scratch import materialize, scratch_tables
 
-# At most so many weights are broadcast, which take 32 MB with their keys.
+# At most so many weights are broadcast, and as many cells of the filter: 48 MB in all.
 BROADCAST_WEIGHTS = 2_000_000
 
 # A pair's key spreads its two ids over 64 bits. Other keys have their kind in the bits above the id.
 _ID_BITS = STEM_BITS + SPELLING_BITS
 _STEM, _WORD, _CONTEXT = (kind << _ID_BITS for kind in (1, 2, 3))
 
+# A key sets three bits of one 64-bit cell of the filter, each named by six bits of the key from these places.
+_PROBES = (0, 16, 22)
+
 
 def _keys(ids: np.ndarray, per_text: np.ndarray) -> np.ndarray:
     """A row of four keys for each word."""
@@ -54,24 +59,40 @@ def _weights(models: ModelPair) -> DataFrame:
     return stems.union(words).union(contexts).union(pairs)
 
 
+def _bloom_filter(entries: DataFrame, cells: int) -> np.ndarray:
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {probe}) & 63))" for probe in _PROBES)
+    filled = entries.groupBy(F.pmod("key", F.lit(cells)).alias("cell")).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    bloom = np.zeros(cells, np.int64)
+    bloom[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return bloom
+
+
+def _may_hold(bloom: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = np.bitwise_or.reduce([1 << (keys >> probe & 63) for probe in _PROBES])
+    return bloom[keys % len(bloom)] & bits == bits
+
+
 @dataclass(frozen=True)
 class LikelihoodRatio:
     per_word: float
-    common: Broadcast[pd.Series]
+    # The commonest weights by key, and the filter of the others' keys.
+    broadcast: Broadcast[tuple[pd.Series, np.ndarray]]
     # The stored weights that are not broadcast, if there are any.
     rare: DataFrame | None
 
     def _by_common_weights(self, texts: DataFrame) -> DataFrame:
-        """Replace each ``text`` by its ``words``, its ``log_ratio`` so far, and the ``open_keys`` that may add to it."""
-        per_word, common, has_rare, is_in_word = self.per_word, self.common, self.rare is not None, letters_and_digits()
+        """Replace each ``text`` by its ``words``, its ``log_ratio`` so far, and ``open_keys`` that may add to it."""
+        per_word, broadcast, is_in_word = self.per_word, self.broadcast, letters_and_digits()
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, weights = common.value.index, np.append(common.value.to_numpy(), 0.0)
+            common, bloom = broadcast.value
+            weights = np.append(common.to_numpy(), 0.0)
             for batch in ragged.small_batches(batches, BATCH_BYTES):
                 ids, words = word_ids(batch["text"], is_in_word)
                 keys = _keys(ids, words)
-                places = known.get_indexer(keys.ravel()).reshape(keys.shape)
-                is_open = (places < 0) & has_rare
+                places = common.index.get_indexer(keys.ravel()).reshape(keys.shape)
+                is_open = places < 0
+                is_open[is_open.nonzero()] = _may_hold(bloom, keys[is_open])
                 bounds = ragged.bounds_of(ragged.sums(is_open.sum(axis=1), words)).astype(np.int32)
                 yield (
                     batch.drop_columns("text")
@@ -90,7 +111,7 @@ class LikelihoodRatio:
         begun = self._by_common_weights(texts)
         if self.rare is None:
             return begun.drop("open_keys")
-        with scratch_tables(texts.sparkSession) as store:
+        with scratch_tables(texts.sparkSession) as store, short_lived_shuffles(texts.sparkSession):
             begun = store(begun.withColumn("row_no", F.monotonically_increasing_id()))
             open_keys = begun.select("row_no", F.explode("open_keys").alias("key"))
             found = lookup(open_keys, self.rare, ["key"], "inner", ["row_no"])
@@ -100,18 +121,17 @@ class LikelihoodRatio:
 
 
 def likelihood_ratio(models: ModelPair, broadcast_weights: int = BROADCAST_WEIGHTS) -> LikelihoodRatio:
-    """The ratio of the two models, which no longer needs their tables. No more than the given weights are collected."""
+    """The ratio of the two models, which no longer needs their tables. Only what is broadcast is collected."""
     weights = materialize(_weights(models))
-    room, rare_until = broadcast_weights, -1
-    for grade, entries in sorted(weights.groupBy("grade").count().collect(), reverse=True):
-        if entries > room:
-            rare_until = grade
-            break
-        room -= entries
-    is_rare = F.col("grade") <= rare_until
+    by_grade = sorted(weights.groupBy("grade").count().collect(), reverse=True)
+    taken = accumulate(entries for _, entries in by_grade)
+    rare_grades = {grade: entries for (grade, entries), total in zip(by_grade, taken) if total > broadcast_weights}
+    is_rare = F.col("grade") <= max(rare_grades, default=-1)
     common = weights.where(~is_rare).drop("grade").toArrow().to_pandas().groupby("key")["weight"].sum()
-    return LikelihoodRatio(
-        log(models.unknown["toxic"] / models.unknown["ordinary"]),
-        weights.sparkSession.sparkContext.broadcast(common),
-        weights.where(is_rare).drop("grade") if rare_until >= 0 else None,
-    )
+    rare, bloom = None, np.zeros(1, np.int64)
+    if rare_grades:
+        rare = weights.where(is_rare).drop("grade")
+        # With an odd number of cells, all bits of a key decide on its cell.
+        bloom = _bloom_filter(rare, min(sum(rare_grades.values()) // 2, broadcast_weights) | 1)
+    per_word = log(models.unknown["toxic"] / models.unknown["ordinary"])
+    return LikelihoodRatio(per_word, weights.sparkSession.sparkContext.broadcast((common, bloom)), rare)

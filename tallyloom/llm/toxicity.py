@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.documents import doc_id, only_kept, row_key, small_arrow_batches, whole_text
+from tallyloom.llm.documents import doc_id, only_kept, row_key, short_lived_shuffles, small_arrow_batches, whole_text
 from tallyloom.llm.kneser_ney import fit_model_pair
 from tallyloom.llm.likelihood_ratio import BROADCAST_WEIGHTS, LikelihoodRatio, likelihood_ratio
 from tallyloom.llm.logistic import fit_logistic
@@ -61,7 +61,8 @@ def fit_toxicity_model(
     toxic if one says so. Without toxic examples, nothing is toxic.
     """
     known = labels.select(doc_id(), (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
-    with scratch_tables(documents.sparkSession) as store, small_arrow_batches(documents.sparkSession):
+    spark = documents.sparkSession
+    with scratch_tables(spark) as store, small_arrow_batches(spark), short_lived_shuffles(spark):
         marks = store(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         examples = lookup(documents.select(doc_id(), whole_text()), marks, ["doc_id"], "inner", ["text"])
         ratio = likelihood_ratio(fit_model_pair(examples, store), broadcast_weights)

@@ -125,13 +125,15 @@ def test_every_pair_that_recurs_has_an_entry(models):
     assert set(plain.pairs) == {pair for pair, count in counted.items() if count >= 3 and pair[1] in plain.words}
 
 
-@pytest.mark.parametrize("broadcast_weights", [0, 500, 10**6])
+@pytest.mark.parametrize("broadcast_weights", [0, 500, 5000, 10**6])
 def test_ratios_are_those_of_backing_off_however_little_is_broadcast(
     spark, models, without_broadcasts, broadcast_weights
 ):
     texts = ["", "?!", "grelbish", "snarfheaded w9x w7x", "unheard " * 3000, *(prose(no, 80, 900) for no in range(20))]
     ratio = likelihood_ratio(models, broadcast_weights)
-    assert len(ratio.common.value) <= broadcast_weights and (ratio.rare is None) == (broadcast_weights == 10**6)
+    common, bloom = ratio.broadcast.value
+    assert len(common) <= broadcast_weights and len(bloom) <= broadcast_weights + 1
+    assert (ratio.rare is None) == (broadcast_weights == 10**6)
     assert log_ratios(spark, ratio, texts) == pytest.approx(list(map(PlainModels(models).log_ratio, texts)), abs=1e-8)
 
 
