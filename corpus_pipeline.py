@@ -13,12 +13,13 @@ from tallyloom.cli import run_command
 from tallyloom.llm import jobs
 from tallyloom.llm.exact_dedup import drop_exact_duplicates
 from tallyloom.llm.near_dedup import drop_near_duplicates
+from tallyloom.llm.toxicity import drop_toxic
 from tallyloom.sources.scratch import scratch_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learnt from ``labels`` rejects. Without toxic labels, all stay."""
-    return jobs.toxicity_model(docs, sf_dir).drop_toxic(docs, jobs.TOXICITY_THRESHOLD)
+    return drop_toxic(docs, jobs.toxicity_fit(docs, sf_dir).scores, jobs.TOXICITY_THRESHOLD)
 
 
 def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyloom.llm.pii import find_personal_data
 from tallyloom.llm.pii_labelers import KINDS
 from tallyloom.llm.sharding import assign_shards
 from tallyloom.llm.token_counts import count_tokens
-from tallyloom.llm.toxicity import ToxicityModel, fit_toxicity_model
+from tallyloom.llm.toxicity import ToxicityFit, fit_toxicity
 
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -53,10 +53,10 @@ def training_mix(documents: DataFrame) -> Mix:
     return mix_sources(documents, weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
-def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
-    """The model learnt from those of the folder's labels that are not held out."""
+def toxicity_fit(documents: DataFrame, data_dir: str) -> ToxicityFit:
+    """The model learnt from those of the folder's labels that are not held out, and the documents' scores."""
     labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
-    return fit_toxicity_model(documents, labels.where(~_is_held_out()))
+    return fit_toxicity(documents, labels.where(~_is_held_out()))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -103,7 +103,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC
     """The probability that each document is toxic, and whether its label was held out of training."""
     documents = read_corpus_table(spark, data_dir)
     predicted = (F.col("score") >= threshold).cast("int")
-    scores = toxicity_model(documents, data_dir).score(documents)
+    scores = toxicity_fit(documents, data_dir).scores
     return scores.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 

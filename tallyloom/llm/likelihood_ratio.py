@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm import ragged
-from tallyloom.llm.documents import short_lived_shuffles
+from tallyloom.llm.documents import short_lived_shuffles, small_arrow_batches
 from tallyloom.llm.kneser_ney import SPELLING_BITS, STEM_BITS, TEXT_START, ModelPair, preceding, word_ids
 from tallyloom.llm.words import BATCH_BYTES, letters_and_digits
 from tallyloom.operators.large_groups import lookup
@@ -105,13 +105,13 @@ class LikelihoodRatio:
         return texts.mapInArrow(compare, f"{texts.drop('text').schema.toDDL()}, {added}")
 
     def compare(self, texts: DataFrame) -> DataFrame:
-        """Replace each ``text`` by its number of ``words`` and its toxic less its ordinary log-likelihood,
-        ``log_ratio``. The texts are read once and never shuffled.
+        """A stored table in which each ``text`` is replaced by its number of ``words`` and its toxic less its
+        ordinary log-likelihood, ``log_ratio``. The texts are read once and never shuffled.
         """
-        begun = self._by_common_weights(texts)
-        if self.rare is None:
-            return begun.drop("open_keys")
-        with scratch_tables(texts.sparkSession) as store, short_lived_shuffles(texts.sparkSession):
+        spark, begun = texts.sparkSession, self._by_common_weights(texts)
+        with scratch_tables(spark) as store, small_arrow_batches(spark), short_lived_shuffles(spark):
+            if self.rare is None:
+                return materialize(begun.drop("open_keys"))
             begun = store(begun.withColumn("row_no", F.monotonically_increasing_id()))
             open_keys = begun.select("row_no", F.explode("open_keys").alias("key"))
             found = lookup(open_keys, self.rare, ["key"], "inner", ["row_no"])

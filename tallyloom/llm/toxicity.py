@@ -1,6 +1,7 @@
 """Scoring toxicity by how much likelier a text is, per word, under a toxic than under an ordinary language model."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,11 +22,11 @@ _RATIO_SCALE = 0.05
 _UNFITTED_CURVE = (-2.0, 2.0)
 
 
-def _with_leaning(texts: DataFrame, ratio: LikelihoodRatio) -> DataFrame:
-    """Replace each ``text`` by its ``leaning``, which grows with its log-likelihood ratio per word."""
+def _leanings(documents: DataFrame, ratio: LikelihoodRatio) -> DataFrame:
+    """Each document's ``leaning``, which grows with its log-likelihood ratio per word."""
     per_word = F.col("log_ratio") / (F.col("words") + NEUTRAL_WORDS)
-    with small_arrow_batches(texts.sparkSession):
-        return ratio.compare(texts).withColumn("leaning", F.asinh(per_word / _RATIO_SCALE))
+    compared = ratio.compare(documents.select(doc_id(), row_key(), whole_text()))
+    return compared.withColumn("leaning", F.asinh(per_word / _RATIO_SCALE))
 
 
 @dataclass(frozen=True)
@@ -34,27 +35,35 @@ class ToxicityModel:
     intercept: float
     slope: float
 
+    def calibrated(self, leanings: DataFrame) -> DataFrame:
+        log_odds = self.intercept + self.slope * F.col("leaning")
+        return leanings.select("doc_id", "row_key", (1 / (1 + F.exp(-log_odds))).alias("score"))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """One row per document: ``doc_id``, ``row_key`` and ``score``, the probability that it is toxic.
 
         A score depends on the whole text and on nothing else. Texts without words, null and empty ones
         included, get the score of a text that both models find equally likely. No text is shuffled.
         """
-        compared = _with_leaning(documents.select(doc_id(), row_key(), whole_text()), self.ratio)
-        log_odds = self.intercept + self.slope * F.col("leaning")
-        return compared.select("doc_id", "row_key", (1 / (1 + F.exp(-log_odds))).alias("score"))
+        return self.calibrated(_leanings(documents, self.ratio))
+
+
+class ToxicityFit(NamedTuple):
+    model: ToxicityModel
+    # What ``model.score`` gives for all the documents that it was fitted to, labelled or not.
+    scores: DataFrame
+
 
-    def drop_toxic(self, documents: DataFrame, threshold: float) -> DataFrame:
-        """The documents that score below the threshold, with all their columns."""
-        rejected = self.score(documents).where(F.col("score") >= threshold)
-        with small_arrow_batches(documents.sparkSession):
-            return only_kept(documents, rejected.withColumn("kept", F.lit(False)))
+def _fit_curve(labelled: DataFrame) -> list[float]:
+    """The intercept and slope. One row is collected for each hundredth of leaning, a few thousand at most."""
+    steps = labelled.groupBy(F.round("leaning", 2)).agg(F.sum("toxic"), F.count("*")).collect()
+    leaning, toxic, cases = np.array(sorted(steps), float).reshape(-1, 3).T
+    features = np.column_stack([np.ones(len(leaning)), leaning])
+    return fit_logistic(features, toxic, cases, np.array(_UNFITTED_CURVE), penalty=0.1).tolist()
 
 
-def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, broadcast_weights: int = BROADCAST_WEIGHTS
-) -> ToxicityModel:
-    """Learn from every document that ``labels`` marks by its ``doc_id`` as ``toxic`` or not.
+def fit_toxicity(documents: DataFrame, labels: DataFrame, broadcast_weights: int = BROADCAST_WEIGHTS) -> ToxicityFit:
+    """Learn from every document that ``labels`` marks by its ``doc_id`` as ``toxic`` or not, and score them all.
 
     The model grows with the examples. Up to ``broadcast_weights`` of its entries are broadcast and the others
     joined, which changes no score. Null labels and ids are passed over, and a document with several labels is
@@ -65,11 +74,14 @@ def fit_toxicity_model(
     with scratch_tables(spark) as store, small_arrow_batches(spark), short_lived_shuffles(spark):
         marks = store(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         examples = lookup(documents.select(doc_id(), whole_text()), marks, ["doc_id"], "inner", ["text"])
-        ratio = likelihood_ratio(fit_model_pair(examples, store), broadcast_weights)
+        with scratch_tables(spark) as store_counts:
+            ratio = likelihood_ratio(fit_model_pair(examples, store_counts), broadcast_weights)
+        leanings = _leanings(documents, ratio)
         # The models differ only where many contexts agree, so the same texts can also fit the curve.
-        compared = _with_leaning(examples.drop("doc_id"), ratio)
-        steps = compared.groupBy(F.round("leaning", 2)).agg(F.sum("toxic"), F.count("*")).collect()
-    leaning, toxic, cases = np.array(sorted(steps), float).reshape(-1, 3).T
-    features = np.column_stack([np.ones(len(leaning)), leaning])
-    intercept, slope = fit_logistic(features, toxic, cases, np.array(_UNFITTED_CURVE), penalty=0.1)
-    return ToxicityModel(ratio, float(intercept), float(slope))
+        model = ToxicityModel(ratio, *_fit_curve(lookup(leanings, marks, ["doc_id"], "inner", ["row_key"])))
+    return ToxicityFit(model, model.calibrated(leanings))
+
+
+def drop_toxic(documents: DataFrame, scores: DataFrame, threshold: float) -> DataFrame:
+    """The documents whose scores are below the threshold, with all their columns."""
+    return only_kept(documents, scores.where(F.col("score") >= threshold).withColumn("kept", F.lit(False)))

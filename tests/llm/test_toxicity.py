@@ -12,7 +12,7 @@ import pytest
 from tallyloom.llm import jobs
 from tallyloom.llm.kneser_ney import SPELLING_BITS, STEM_BITS, TEXT_START, ModelPair, fit_model_pair, word_ids
 from tallyloom.llm.likelihood_ratio import LikelihoodRatio, likelihood_ratio
-from tallyloom.llm.toxicity import ToxicityModel, fit_toxicity_model
+from tallyloom.llm.toxicity import ToxicityFit, ToxicityModel, drop_toxic, fit_toxicity
 from tallyloom.llm.words import letters_and_digits
 from tallyloom.sources.scratch import materialize
 from tests.comparing import assert_same_rows
@@ -38,10 +38,15 @@ def training_rows() -> list[tuple[int, str]]:
 
 
 @pytest.fixture(scope="module")
-def model(spark) -> ToxicityModel:
+def fit(spark) -> ToxicityFit:
     rows = training_rows()
     labels = spark.createDataFrame([(doc, int(doc % 10 == 0)) for doc, _ in rows], "doc_id long, toxic int")
-    return fit_toxicity_model(documents(spark, rows), labels)
+    return fit_toxicity(documents(spark, rows), labels)
+
+
+@pytest.fixture(scope="module")
+def model(fit) -> ToxicityModel:
+    return fit.model
 
 
 def scores(spark, model: ToxicityModel, texts: list[str]) -> np.ndarray:
@@ -142,9 +147,14 @@ def test_a_small_broadcast_loses_nothing_that_leans_toxic(spark):
     assert log_ratios(spark, likelihood_ratio(fitted(spark, rows), broadcast_weights=10), ["grelbish"])[0] > 3
 
 
+def test_the_scores_of_a_fit_are_those_of_its_model(spark, fit):
+    assert_same_rows(fit.scores.drop("row_key"), fit.model.score(documents(spark, training_rows())).drop("row_key"))
+
+
 def test_dropping_keeps_odd_rows_and_all_columns(spark, model):
     rude = [(5, "grelbish " * 9, "a"), (None, "snarfhead " * 9, None)]
-    kept = model.drop_toxic(with_clashing_columns(documents(spark, odd_rows() + rude * 2)), 0.3)
+    given = with_clashing_columns(documents(spark, odd_rows() + rude * 2))
+    kept = drop_toxic(given, model.score(given), 0.3)
     assert_same_rows(kept, with_clashing_columns(documents(spark, odd_rows())))
 
 
