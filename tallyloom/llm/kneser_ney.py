@@ -2,8 +2,8 @@
 
 Each backs off from word pairs to words, by the number of different words that they follow, then to stems, and
 lastly to a uniform distribution. An expression has counts of its own in each class only where they show
-convincingly that it leans toxic. Rare and neutral expressions use the counts of both classes together, so they
-cancel out in the ratio of the likelihoods instead of adding noise to it.
+convincingly that it leans toxic. Rare and neutral expressions use the counts of both classes together, and get the
+same part of the count that backs off in either. So they cancel out exactly in the ratio of the likelihoods.
 
 The models are tables that Spark estimates from all training texts and that grow with them. Only totals are collected.
 """
@@ -13,7 +13,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.functions.measures import sums
@@ -53,7 +53,8 @@ def preceding(values: np.ndarray, per_text: np.ndarray, at_start: int) -> np.nda
 
 class ModelPair(NamedTuple):
     """Both models. Each entry has its ``occurrences`` and two structs of an ``ordinary`` and a ``toxic`` value:
-    its ``probability``, and the ``fallback`` that would hold without the entry.
+    its ``probability``, and the ``fallback`` that would hold without the entry. Unless a stem, word or pair
+    ``leans`` toxic, the one is the same multiple of the other in both classes.
     """
 
     # By class, the probability of a word whose stem is unknown.
@@ -138,7 +139,7 @@ def _frequent(counts: DataFrame, occurrences: Column) -> DataFrame:
 
 
 def _discounted(counts: DataFrame, totals: _Totals) -> DataFrame:
-    """Add each class's count that is ``kept`` after the discount, and its ``surplus`` over the shared count.
+    """Add each class's count that is ``kept`` after the discount, and the ``shared_kept`` of both together.
 
     A class's count is on the scale of both together: its own and one shared if the entry ``leans``, else all shared.
     """
@@ -147,30 +148,45 @@ def _discounted(counts: DataFrame, totals: _Totals) -> DataFrame:
     def count(name: str) -> Column:
         return F.when(F.col("leans"), F.col(name) / shares[name] + 1).otherwise(_shared())
 
-    kept = _by_class(lambda name: F.greatest(count(name) - DISCOUNT, F.lit(0.0)))
-    return counts.withColumns({"kept": kept, "surplus": _by_class(lambda name: count(name) - _shared())})
+    def kept(whole: Column) -> Column:
+        return F.greatest(whole - DISCOUNT, F.lit(0.0))
+
+    return counts.withColumns({"kept": _by_class(lambda name: kept(count(name))), "shared_kept": kept(_shared())})
 
 
 def _summed(discounted: DataFrame, *keys: str) -> DataFrame:
-    def total(column: str) -> Column:
-        return _by_class(lambda name: F.coalesce(F.sum(F.col(column)[name]), F.lit(0.0))).alias(column)
+    def total(counts: Column) -> Column:
+        return F.coalesce(F.sum(counts), F.lit(0.0))
 
-    return discounted.groupBy(*keys).agg(total("kept"), total("surplus"))
+    kept = _by_class(lambda name: total(F.col("kept")[name]))
+    return discounted.groupBy(*keys).agg(kept.alias("kept"), total(F.col("shared_kept")).alias("shared_kept"))
 
 
-def _masses(shared_total: Column) -> tuple[Column, Column]:
+def _masses(shared_total: Column, scale_below: dict[str, float]) -> tuple[Column, Column]:
     """For a group of summed entries: each class's ``total`` count, and the share that is ``left`` to back off.
 
-    The shared total includes the expressions that are too rare for an entry.
+    What backs off is shared: the discounts, and the expressions that are too rare for an entry. Each class scales
+    it by its total on the level below over the shared one, which undoes that level's division by the total.
     """
 
+    def backing_off(name: str) -> Column:
+        return (shared_total - F.col("shared_kept")) * scale_below[name]
+
     def total(name: str) -> Column:
-        return F.greatest(shared_total + F.col("surplus")[name], F.lit(1.0))
+        return F.col("kept")[name] + backing_off(name)
 
-    return _by_class(total).alias("total"), _by_class(lambda name: 1 - F.col("kept")[name] / total(name)).alias("left")
+    return _by_class(total).alias("total"), _by_class(lambda name: backing_off(name) / total(name)).alias("left")
 
 
-def _lower_levels(word_counts: DataFrame, store: Store) -> tuple[dict[str, float], DataFrame, DataFrame]:
+class _LowerLevels(NamedTuple):
+    unknown: dict[str, float]
+    stems: DataFrame
+    words: DataFrame
+    # By class, the total count of the words over the shared one.
+    scale: dict[str, float]
+
+
+def _lower_levels(word_counts: DataFrame, store: Store) -> _LowerLevels:
     """What a ``ModelPair`` holds for unknown words, stems and words. A word also leans toxic if its stem does."""
     word_counts = word_counts.withColumn("stem", F.shiftright("word", SPELLING_BITS))
     stem_counts = store(word_counts.groupBy("stem").agg(*sums(*_Totals._fields)))
@@ -182,8 +198,13 @@ def _lower_levels(word_counts: DataFrame, store: Store) -> tuple[dict[str, float
     words = lookup(_frequent(word_counts, F.greatest(_shared(), "followed")), of_stem, ["stem"], "left", ["word"])
     words = words.withColumn("leans", leans | F.col("stem_leans").eqNullSafe(True)).drop("stem", "stem_leans")
     words = _discounted(store(words), continuations)
-    masses = _masses(F.lit(sum(continuations)))
-    all_stems, all_words = (_summed(level).select(*masses).first() for level in (stems, words))
+    shared_total = max(sum(continuations), 1)
+
+    def scale(level: Row) -> dict[str, float]:
+        return {name: total / shared_total for name, total in level.total.asDict().items()}
+
+    all_stems = _summed(stems).select(*_masses(F.lit(shared_total), dict.fromkeys(_Totals._fields, 1.0))).first()
+    all_words = _summed(words).select(*_masses(F.lit(shared_total), scale(all_stems))).first()
 
     def by_stem(name: str, kept: Column | float) -> Column | float:
         of_any_spelling = kept / all_stems.total[name] + all_stems.left[name] / 2**STEM_BITS
@@ -193,6 +214,7 @@ def _lower_levels(word_counts: DataFrame, store: Store) -> tuple[dict[str, float
     stems = stems.select(
         "stem",
         "occurrences",
+        "leans",
         _by_class(lambda name: by_stem(name, F.col("kept")[name])).alias("probability"),
         _by_class(lambda name: F.lit(unknown[name])).alias("fallback"),
     )
@@ -201,23 +223,23 @@ def _lower_levels(word_counts: DataFrame, store: Store) -> tuple[dict[str, float
     words = words.select(
         "word", "occurrences", "followed", "leans", probability.alias("probability"), fallback.alias("fallback")
     )
-    return unknown, stems, words
+    return _LowerLevels(unknown, stems, words, scale(all_words))
 
 
-def _upper_level(pair_counts: DataFrame, words: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+def _upper_level(pair_counts: DataFrame, lower: _LowerLevels, store: Store) -> tuple[DataFrame, DataFrame]:
     """What a ``ModelPair`` holds for contexts and pairs. A pair also leans toxic if its second word does."""
     totals = _Totals.of(pair_counts)
-    of_word = words.selectExpr("word", "leans AS word_leans", "probability AS alone")
+    of_word = lower.words.selectExpr("word", "leans AS word_leans", "probability AS alone")
     pairs = lookup(_frequent(pair_counts, _shared()), of_word, ["word"], "inner", ["context"])
     pairs = pairs.withColumn("leans", _leans_toxic(F.col("settings"), totals) | F.col("word_leans"))
     pairs = _discounted(store(pairs.drop("settings", "word_leans")), totals)
 
-    contexts = _summed(pairs, "context").join(words.selectExpr("word AS context", "followed"), "context")
-    contexts = store(contexts.select("context", "followed", *_masses(F.col("followed"))))
+    contexts = _summed(pairs, "context").join(lower.words.selectExpr("word AS context", "followed"), "context")
+    contexts = store(contexts.select("context", "followed", *_masses(F.col("followed"), lower.scale)))
     fallback = _by_class(lambda name: F.col("left")[name] * F.col("alone")[name])
     probability = _by_class(lambda name: F.col("kept")[name] / F.col("total")[name] + fallback[name])
     pairs = lookup(pairs, contexts, ["context"], "inner", ["word"]).select(
-        "context", "word", "occurrences", probability.alias("probability"), fallback.alias("fallback")
+        "context", "word", "occurrences", "leans", probability.alias("probability"), fallback.alias("fallback")
     )
     contexts = contexts.selectExpr("context", "followed AS occurrences", "left AS probability")
     return contexts.withColumn("fallback", _by_class(lambda name: F.lit(1.0))), pairs
@@ -226,5 +248,5 @@ def _upper_level(pair_counts: DataFrame, words: DataFrame, store: Store) -> tupl
 def fit_model_pair(examples: DataFrame, store: Store) -> ModelPair:
     """Both models from rows of a ``text`` and a ``toxic`` of 0 or 1. Without toxic examples they are equal."""
     pair_counts = store(_pair_counts(examples))
-    unknown, stems, words = _lower_levels(store(_word_counts(pair_counts)), store)
-    return ModelPair(unknown, stems, words, *_upper_level(pair_counts, words, store))
+    lower = _lower_levels(store(_word_counts(pair_counts)), store)
+    return ModelPair(lower.unknown, lower.stems, lower.words, *_upper_level(pair_counts, lower, store))

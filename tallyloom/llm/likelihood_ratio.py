@@ -2,6 +2,8 @@
 
 Each entry of the models changes the log-likelihood ratio that backing off would give by a fixed weight. So a text's
 ratio is a plain sum, over its words, of the weights of four keys: the stem, the word, the word before, and the pair.
+Neutral stems, words and pairs weigh exactly nothing, so the weights grow with the vocabulary and not with its pairs.
+
 The commonest weights are broadcast and added where the texts are. Of the other keys, those that pass a Bloom filter
 of the rarer weights are joined with them. The filter misses none, so where the line is drawn changes no result.
 """
@@ -50,10 +52,10 @@ def _weights(models: ModelPair) -> DataFrame:
     stems, words, contexts, pairs = (
         entries.select(key.alias("key"), weight, grade)
         for entries, key in (
-            (models.stems, F.col("stem") + _STEM),
-            (models.words, F.col("word") + _WORD),
+            (models.stems.where("leans"), F.col("stem") + _STEM),
+            (models.words.where("leans"), F.col("word") + _WORD),
             (models.contexts, F.col("context") + _CONTEXT),
-            (models.pairs, F.shiftleft("context", 64 - _ID_BITS).bitwiseXOR(F.col("word"))),
+            (models.pairs.where("leans"), F.shiftleft("context", 64 - _ID_BITS).bitwiseXOR(F.col("word"))),
         )
     )
     return stems.union(words).union(contexts).union(pairs)

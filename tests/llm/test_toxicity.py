@@ -130,7 +130,14 @@ def test_every_pair_that_recurs_has_an_entry(models):
     assert set(plain.pairs) == {pair for pair, count in counted.items() if count >= 3 and pair[1] in plain.words}
 
 
-@pytest.mark.parametrize("broadcast_weights", [0, 500, 5000, 10**6])
+@pytest.mark.parametrize("level", ["stems", "words", "pairs"])
+def test_neutral_entries_cancel_out(models, level):
+    neutral = getattr(models, level).where("NOT leans").collect()
+    ordinary, toxic = np.array([np.divide(row.probability, row.fallback) for row in neutral]).T
+    assert toxic == pytest.approx(ordinary, rel=1e-12)
+
+
+@pytest.mark.parametrize("broadcast_weights", [0, 50, 200, 500, 5000, 10**6])
 def test_ratios_are_those_of_backing_off_however_little_is_broadcast(
     spark, models, without_broadcasts, broadcast_weights
 ):
@@ -138,7 +145,10 @@ def test_ratios_are_those_of_backing_off_however_little_is_broadcast(
     ratio = likelihood_ratio(models, broadcast_weights)
     common, bloom = ratio.broadcast.value
     assert len(common) <= broadcast_weights and len(bloom) <= broadcast_weights + 1
-    assert (ratio.rare is None) == (broadcast_weights == 10**6)
+    leaning = sum(level.where("leans").count() for level in (models.stems, models.words, models.pairs))
+    weights = leaning + models.contexts.count()
+    assert weights > 200 and (ratio.rare is None) == (broadcast_weights >= weights)
+    assert len(common) + (ratio.rare.count() if ratio.rare else 0) == weights
     assert log_ratios(spark, ratio, texts) == pytest.approx(list(map(PlainModels(models).log_ratio, texts)), abs=1e-8)
 
 
