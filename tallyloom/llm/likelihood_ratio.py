@@ -38,11 +38,12 @@ _STEM, _WORD, _CONTEXT = (kind << _ID_BITS for kind in (1, 2, 3))
 _PROBES = (0, 16, 22)
 
 
-def _keys(ids: np.ndarray, per_text: np.ndarray) -> np.ndarray:
-    """A row of four keys for each word."""
+def _keys(ids: np.ndarray, per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The four keys of each word in order, and their number in each text."""
     contexts = preceding(ids, per_text, TEXT_START)
     pairs = contexts << (64 - _ID_BITS) ^ ids
-    return np.column_stack([(ids >> SPELLING_BITS) + _STEM, ids + _WORD, contexts + _CONTEXT, pairs])
+    kinds = [(ids >> SPELLING_BITS) + _STEM, ids + _WORD, contexts + _CONTEXT, pairs]
+    return np.column_stack(kinds).ravel(), len(kinds) * per_text
 
 
 def _weights(models: ModelPair) -> DataFrame:
@@ -85,22 +86,23 @@ class LikelihoodRatio:
     def _by_common_weights(self, texts: DataFrame) -> DataFrame:
         """Replace each ``text`` by its ``words``, its ``log_ratio`` so far, and ``open_keys`` that may add to it."""
         per_word, broadcast, is_in_word = self.per_word, self.broadcast, letters_and_digits()
+        has_rare = self.rare is not None
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             common, bloom = broadcast.value
             weights = np.append(common.to_numpy(), 0.0)
             for batch in ragged.small_batches(batches, BATCH_BYTES):
                 ids, words = word_ids(batch["text"], is_in_word)
-                keys = _keys(ids, words)
-                places = common.index.get_indexer(keys.ravel()).reshape(keys.shape)
-                is_open = places < 0
-                is_open[is_open.nonzero()] = _may_hold(bloom, keys[is_open])
-                bounds = ragged.bounds_of(ragged.sums(is_open.sum(axis=1), words)).astype(np.int32)
+                keys, per_text = _keys(ids, words)
+                places = common.index.get_indexer(keys)
+                missed = np.flatnonzero((places < 0) & has_rare)
+                still_open = missed[_may_hold(bloom, keys[missed])]
+                bounds = np.searchsorted(still_open, ragged.bounds_of(per_text)).astype(np.int32)
                 yield (
                     batch.drop_columns("text")
                     .append_column("words", pa.array(words))
-                    .append_column("log_ratio", pa.array(ragged.sums(per_word + weights[places].sum(axis=1), words)))
-                    .append_column("open_keys", pa.ListArray.from_arrays(bounds, keys[is_open]))
+                    .append_column("log_ratio", pa.array(per_word * words + ragged.sums(weights[places], per_text)))
+                    .append_column("open_keys", pa.ListArray.from_arrays(bounds, keys[still_open]))
                 )
 
         added = "words long, log_ratio double, open_keys array<long>"
