@@ -10,6 +10,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -18,6 +19,7 @@ from tallyloom.llm import ragged
 from tallyloom.llm.chunks import Chunks, cut_into_chunks
 from tallyloom.llm.documents import doc_id, small_arrow_batches, whole_text
 from tallyloom.llm.prefix_sums import LOCAL_OFFSETS, add_local_offsets, with_global_offsets
+from tallyloom.llm.word_bpe import encode_together, word_end_marks
 from tallyloom.sources.scratch import materialize
 
 ID_BYTES = 4
@@ -53,17 +55,26 @@ def _uncut(texts: pa.Array) -> Chunks:
     return Chunks(texts, np.arange(len(texts)), np.ones(len(texts), np.int64))
 
 
-def _token_ids(chunks: Chunks, tokenizer: Tokenizer, remembered: dict[str, bytes], end_id: int) -> pa.Array:
+def _encode_chunks(chunks: pa.Array, tokenizer: Tokenizer, ends_word: np.ndarray | None) -> pa.Array:
+    """Each chunk's ids. Those that cannot be encoded together are encoded one by one."""
+    ids = pa.nulls(len(chunks), pa.binary()) if ends_word is None else encode_together(tokenizer, ends_word, chunks)
+    left = ids.is_null()
+    return pc.replace_with_mask(ids, left, pa.array(_encode(tokenizer, chunks.filter(left).to_pylist()), pa.binary()))
+
+
+def _token_ids(
+    chunks: Chunks, tokenizer: Tokenizer, ends_word: np.ndarray | None, remembered: dict[str, bytes], end_id: int
+) -> pa.Array:
     """Each text's ids, followed by the end id."""
-    distinct = chunks.distinct.to_numpy(zero_copy_only=False).tolist()
-    ids = list(map(remembered.get, distinct))
-    missing = [place for place, found in enumerate(ids) if found is None]
-    for place, found in zip(missing, _encode(tokenizer, [distinct[place] for place in missing])):
-        ids[place] = found
-        if len(remembered) < REMEMBERED_CHUNKS and len(distinct[place]) <= REMEMBERED_LENGTH:
-            remembered[distinct[place]] = found
-    with_ends = np.insert(chunks.sequence, np.cumsum(chunks.per_text), len(ids))
-    data, bounds = ragged.flat_bytes(pa.array([*ids, _as_bytes([end_id])], pa.binary()).take(with_ends))
+    distinct = chunks.distinct.to_numpy(zero_copy_only=False)
+    known = pa.array([*map(remembered.get, distinct), _as_bytes([end_id])], pa.binary())
+    missing = pc.indices_nonzero(known.is_null()).to_numpy()
+    new = chunks.distinct.take(missing)
+    found = _encode_chunks(new, tokenizer, ends_word)
+    kept = np.flatnonzero(pc.utf8_length(new).to_numpy() <= REMEMBERED_LENGTH)[: REMEMBERED_CHUNKS - len(remembered)]
+    remembered.update(zip(distinct[missing[kept]], found.take(kept).to_numpy(zero_copy_only=False)))
+    with_ends = np.insert(chunks.sequence, np.cumsum(chunks.per_text), len(distinct))
+    data, bounds = ragged.flat_bytes(pc.replace_with_mask(known, known.is_null(), found).take(with_ends))
     return ragged.cut_bytes(data, bounds[ragged.bounds_of(chunks.per_text + 1)], pa.binary())
 
 
@@ -74,7 +85,7 @@ def _token_stream(documents: DataFrame, tokenizer_path: str, end_id: int) -> Dat
     tokenizer.no_padding()
     cut = cut_into_chunks if _works_by_chunks(tokenizer) else _uncut
     # A worker unpickles a broadcast once, so what it remembers serves all its tasks.
-    per_worker = documents.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    per_worker = documents.sparkSession.sparkContext.broadcast((tokenizer, word_end_marks(tokenizer), {}))
 
     def tokenized(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = _token_ids(cut(batch["text"]), *per_worker.value, end_id)

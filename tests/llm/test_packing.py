@@ -7,11 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
-from tallyloom.llm import jobs
+from tallyloom.llm import jobs, packing
 from tallyloom.llm.chunks import cut_into_chunks
-from tallyloom.llm.packing import _works_by_chunks, assemble_sequences, pack_into_pieces
+from tallyloom.llm.packing import _encode_chunks, _works_by_chunks, assemble_sequences, pack_into_pieces
+from tallyloom.llm.word_bpe import word_end_marks
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose, stored_rows
 from tests.llm.test_token_counts import TEXTS
@@ -22,6 +23,11 @@ def library(tokenizer_dir) -> Tokenizer:
     return Tokenizer.from_file(f"{tokenizer_dir}/{jobs.PACKING_TOKENIZER}")
 
 
+@pytest.fixture(scope="module")
+def ends_word(library) -> np.ndarray:
+    return word_end_marks(library)
+
+
 def ids_of(library: Tokenizer, text: str | None) -> list[int]:
     return library.encode(text or "", add_special_tokens=False).ids
 
@@ -43,6 +49,11 @@ def assert_round_trip(pieces: list, rows: list[tuple], library: Tokenizer, seque
     assert_same_rows([(doc_id, tokens, ids) for (_, doc_id, tokens), ids in rebuilt.items()], expected)
 
 
+def assert_encoded_as_by_library(texts: list[str], library: Tokenizer, ends_word: np.ndarray | None) -> None:
+    encoded = _encode_chunks(pa.array(texts, pa.string()), library, ends_word).to_pylist()
+    assert list(map(unpacked, encoded)) == [ids_of(library, text) for text in texts]
+
+
 @settings(max_examples=300, deadline=None)
 @given(texts=TEXTS)
 def test_a_text_has_the_ids_of_its_chunks(library, texts):
@@ -52,6 +63,46 @@ def test_a_text_has_the_ids_of_its_chunks(library, texts):
         assert [token for _ in range(count) for token in ids_of(library, next(in_order))] == ids_of(library, text)
 
 
+@settings(max_examples=100, deadline=None)
+@given(texts=TEXTS)
+def test_texts_encoded_together_keep_their_own_ids(library, ends_word, texts):
+    assert_encoded_as_by_library(texts, library, ends_word)
+
+
+def test_characters_are_lowered_and_split_as_by_the_library(library, ends_word):
+    characters = map(chr, [*range(0x2100), *range(0x2100, 0xD800, 7), *range(0xE000, 0x20000, 31)])
+    texts = [f"{one}A{one}{one}1{one}!{one}'S {one}" for one in characters]
+    assert_encoded_as_by_library([*texts, "", " ", "<|ENDOFTEXT|>", "a<|endoftext|>b", "a</w>b"], library, ends_word)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda tokenizer: setattr(tokenizer, "normalizer", normalizers.NFC()),
+        lambda tokenizer: setattr(tokenizer, "pre_tokenizer", pre_tokenizers.Whitespace()),
+        lambda tokenizer: tokenizer.add_tokens(["ork"]),
+    ],
+    ids=["keeps case", "splits elsewhere", "adds a normalised token"],
+)
+def test_a_tokenizer_that_prepares_texts_otherwise_keeps_its_ids(library, change):
+    change(changed := Tokenizer.from_str(library.to_str()))
+    assert_encoded_as_by_library(["NEW YORK's", " 123", " été"], changed, word_end_marks(changed))
+
+
+def test_only_special_chunks_are_encoded_one_by_one(spark, library, monkeypatch):
+    one_by_one, encode = spark.sparkContext.accumulator(0), packing._encode
+
+    def counting(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+        one_by_one.add(sum("Rare" in text for text in texts))
+        return encode(tokenizer, texts)
+
+    monkeypatch.setattr(packing, "_encode", counting)
+    rows = [(number, f"Rare{number} (Rare-É{number}) Rare漢{number}'s") for number in range(500)]
+    rows.append((500, "Rare<|endoftext|> Rare\x00"))
+    assert_round_trip(jobs.training_pieces(documents(spark, rows)).collect(), rows, library, 2048)
+    assert one_by_one.value == 2
+
+
 def test_every_token_lies_in_exactly_one_piece(spark, library, corpus_dir):
     pieces = jobs.training_pieces(jobs.read_corpus_table(spark, corpus_dir).repartition(3)).collect()
     assert_round_trip(pieces, stored_rows(corpus_dir), library, 2048)
